@@ -15,7 +15,7 @@ from featureloom.settings import INLINE_ROWS
 _MAX_INLINE_LANGUAGES = 32
 
 
-def built_in_stop_words(language: str = "english") -> list[str]:
+def built_in_list(language: str = "english") -> list[str]:
     """The list that ships with Spark for a language such as ``german`` or ``french``."""
     return StopWordsRemover.loadDefaultStopWords(language)
 
