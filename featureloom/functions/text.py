@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from featureloom.functions.arrays import for_each_run, let
 from featureloom.functions.names import ColumnOrName, quoted
 
 
@@ -17,7 +18,7 @@ def ngrams(tokens: str, n: int = 2) -> Column:
         raise ValueError(f"n must be at least 1, got {n}.")
     run = ", ' ', ".join(f"words[i + {offset}]" for offset in range(n))
     starts = f"slice(words, 1, greatest(size(words) - {n - 1}, 0))"
-    return F.expr(_let("words", quoted(tokens), f"transform({starts}, (word, i) -> concat({run}))"))
+    return F.expr(let("words", quoted(tokens), f"transform({starts}, (word, i) -> concat({run}))"))
 
 
 def term_counts(tokens: str) -> Column:
@@ -25,16 +26,5 @@ def term_counts(tokens: str) -> Column:
 
     The tokens are sorted and their runs measured within the row, so no shuffle is needed.
     """
-    places = "slice(sequence(0, size(words)), 2, size(words))"
-    run_ends = f"filter({places}, n -> NOT (words[n - 1] <=> get(words, n)))"
-    run = "named_struct('term', words[n - 1], 'tf', n - coalesce(get(ends, i - 1), 0))"
-    runs = _let("ends", run_ends, f"transform(ends, (n, i) -> {run})")
-    return F.expr(_let("words", f"sort_array({quoted(tokens)})", runs))
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """SQL that computes ``value`` once per row and calls it ``name`` in ``body``.
-
-    Without this, an expression used inside a lambda is computed again for every array entry.
-    """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    counts = for_each_run("words", "named_struct('term', words[{start}], 'tf', {length})")
+    return F.expr(let("words", f"sort_array({quoted(tokens)})", counts))

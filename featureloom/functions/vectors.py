@@ -14,10 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureloom.functions.names import ColumnOrName, as_column, double_sql, quoted
+from featureloom.functions.names import ColumnOrName, as_column
 
-# Up to this width an expression over slots is written out slot by slot, which Spark compiles.
-_MAX_UNROLLED_WIDTH = 64
+# Up to this width, all possible indicator vectors are built once and then looked up.
+_MAX_PREBUILT_WIDTH = 256
 
 
 def all_finite(values: ColumnOrName) -> Column:
@@ -82,8 +82,7 @@ def indicator_vector(slot: ColumnOrName, width: int) -> Column:
     """A sparse vector with 1 in ``slot``; all zeros if the slot is null or beyond the width."""
     slot = as_column(slot)
     is_set = slot.between(0, width - 1)
-    if width <= _MAX_UNROLLED_WIDTH:
-        # A narrow indicator has few possible values, so they are built once and looked up.
+    if width <= _MAX_PREBUILT_WIDTH:
         choices = [{"indices": [hot], "values": [1.0]} for hot in range(width)]
         choices.append({"indices": [], "values": []})
         text = json.dumps([{"type": 0, "size": width, **choice} for choice in choices])
@@ -146,30 +145,6 @@ def nonzero_slots(vector: ColumnOrName) -> Column:
     return F.filter(vector_entries(vector), lambda entry: entry["value"] != 0)["slot"]
 
 
-def dot(array: str, weights: Sequence[float]) -> Column:
-    """The dot product of the named array column with constant ``weights`` of the same width."""
-    name, constants = quoted(array), [double_sql(weight) for weight in weights]
-    if len(constants) <= _MAX_UNROLLED_WIDTH:
-        return F.expr(" + ".join(f"{name}[{slot}] * {c}" for slot, c in enumerate(constants)))
-    products = f"zip_with({name}, array({', '.join(constants)}), (a, b) -> a * b)"
-    return F.expr(f"aggregate({products}, 0D, (total, term) -> total + term)")
-
-
-def euclidean_distance(first: str, second: str, width: int) -> Column:
-    """The Euclidean distance between two named array columns of the given width."""
-    return F.expr(euclidean_distance_sql(first, second, width))
-
-
-def euclidean_distance_sql(first: str, second: str, width: int) -> str:
-    """``euclidean_distance`` as SQL, in which the names may also be lambda variables."""
-    a, b = quoted(first), quoted(second)
-    if width <= _MAX_UNROLLED_WIDTH:
-        gaps = (f"({a}[{slot}] - {b}[{slot}])" for slot in range(width))
-        return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
-    squares = f"zip_with({a}, {b}, (a, b) -> (a - b) * (a - b))"
-    return f"sqrt(aggregate({squares}, 0D, (total, term) -> total + term))"
-
-
 def _listed_value(slots: ColumnOrName, values: ColumnOrName, slot: Column) -> Column:
     place = (F.array_position(slots, slot) - 1).cast("int")
     return F.coalesce(F.get(values, place), F.lit(0.0))

@@ -5,7 +5,7 @@ of them is indexed the same way as one with ten.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from featureloom.errors import NotEnoughRows
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import number_rows
-from featureloom.plans.storage import SizedTable, local_frame, materialize, measure, store
+from featureloom.plans.storage import SizedTable, local_frame, materialize, read_sized, store
 from featureloom.settings import INLINE_ROWS
 
 _TABLE_COLUMNS = "_label string, _index bigint"
@@ -68,8 +68,7 @@ class CategoryIndex:
         """The index that made an indexed column, recovered from that column's metadata."""
         spark, metadata = df.sparkSession, df.schema[column].metadata
         if _TABLE_KEY in metadata:
-            path = metadata[_TABLE_KEY]
-            return cls(replace(measure(spark.read.schema(_TABLE_COLUMNS).parquet(path)), path=path))
+            return cls(read_sized(spark, metadata[_TABLE_KEY], _TABLE_COLUMNS))
         if "vals" in metadata.get("ml_attr", {}):
             return cls.from_labels(spark, metadata["ml_attr"]["vals"])
         raise ValueError(f"The metadata of {column} holds no labels.")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
-from featureloom.functions.vectors import dot
-from featureloom.operators.features.vectors import as_array, width_metadata
+from featureloom.operators.features.vectors import width_metadata, with_dot_products
 from featureloom.operators.stats.moments import vector_moments
 from featureloom.plans.storage import local_frame
 
@@ -46,13 +45,10 @@ class PrincipalComponents:
 
     def transform(self, df: DataFrame, column: str, output: str) -> DataFrame:
         """Add the vector of each row's projections. The mean is not subtracted first."""
-        projections = F.array(*(dot("_entries", component) for component in self.components))
-        return (
-            df.withColumn("_entries", as_array(df, column))
-            .withColumn(output, array_to_vector(projections))
-            .withMetadata(output, width_metadata(len(self.components)))
-            .drop("_entries")
-        )
+        weights = {f"_along_{n}": component for n, component in enumerate(self.components)}
+        vector = array_to_vector(F.array(*weights))
+        described = vector.alias(output, metadata=width_metadata(len(weights)))
+        return with_dot_products(df, column, weights).withColumn(output, described).drop(*weights)
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         """Each component's loading on each slot, with the share of all variance it explains."""

@@ -1,7 +1,7 @@
 """Row-wise transforms of ``pyspark.ml`` vector columns. None of them shuffles."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import feature
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 
 from featureloom.errors import NotEnoughRows
+from featureloom.functions.geometry import Point
 from featureloom.functions.vectors import vector_width
 
 
@@ -87,3 +88,16 @@ def polynomial_expand(df: DataFrame, column: str, output: str, degree: int) -> D
 def cosine_transform(df: DataFrame, column: str, output: str, inverse: bool = False) -> DataFrame:
     """The orthonormal DCT-II of each vector, or its inverse. Widths may differ between rows."""
     return feature.DCT(inputCol=column, outputCol=output, inverse=inverse).transform(df)
+
+
+def with_dot_products(
+    df: DataFrame, column: str, weights: Mapping[str, Sequence[float]]
+) -> DataFrame:
+    """Add one column for each named list of ``weights``: its dot product with the row's vector."""
+    point = Point("_entry", width=len(next(iter(weights.values()))))
+    return (
+        df.withColumn("_entries", as_array(df, column))
+        .withColumns(point.unpack("_entries"))
+        .withColumns({output: point.dot(values) for output, values in weights.items()})
+        .drop("_entries", *point.columns)
+    )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from featureloom.operators.prepare import refuse_leaked_label
 from featureloom.operators.stats.moments import Moments, column_moments
-from featureloom.plans.files import Folder
+from featureloom.plans.files import SharedPath
 
 LINE_COLUMNS = "reg_param double, n_rows bigint, slope double, intercept double, rmse double"
 
@@ -96,12 +96,12 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder that does not hold one yet."""
-        Folder(spark, path).publish_text(_MODEL_FILE, json.dumps(asdict(self)))
+        SharedPath(spark, f"{path}/{_MODEL_FILE}").publish_text(json.dumps(asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
         """Read a model stored by ``save``."""
-        fields = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
+        fields = json.loads(SharedPath(spark, f"{path}/{_MODEL_FILE}").read_text())
         return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.plans.joins import lookup_join, tiled_join
+from featureloom.plans.joins import estimate_counts, lookup_join, tiled_join
 from featureloom.plans.partitions import spread
 from featureloom.plans.storage import SizedTable, gather, materialize, store
 from featureloom.settings import COPIES_PER_GROUP
@@ -14,32 +14,13 @@ from featureloom.settings import COPIES_PER_GROUP
 
 @dataclass(frozen=True)
 class Copies:
-    """A table with a unique ``id``, in which each large group of copies is reduced to one leader.
+    """Which rows ``collapse`` left out of a table, because a ``leader`` stands for them.
 
-    ``leaders`` also holds all rows outside such groups. ``followers`` maps a ``leader`` to the
-    ``follower`` ids that it stands for, and is None if there are no large groups.
+    ``followers`` maps each leader's id to the ``follower`` ids, and is None if there are none.
     """
 
-    leaders: DataFrame
     followers: SizedTable | None
 
-    @classmethod
-    def find(cls, df: DataFrame, columns: Sequence[str]) -> "Copies":
-        """Group rows by a 128-bit fingerprint of ``columns``, so no payload is shuffled."""
-        halves = {f"_fingerprint_{half}": F.xxhash64(F.lit(half), *columns) for half in (0, 1)}
-        marked = df.withColumns(halves)
-        sizes = marked.groupBy(*halves).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-        is_large = F.col("n") > COPIES_PER_GROUP.of(df.sparkSession)
-        groups = gather(sizes.where(is_large).drop("n"), "copy-groups")
-        if groups.n_rows == 0:
-            return cls(df, None)
-
-        grouped = lookup_join(marked, groups, list(halves))
-        leads = F.isnull("leader") | (F.col("leader") == F.col("id"))
-        followers = grouped.where(~leads).select("leader", F.col("id").alias("follower"))
-        leaders = store(grouped.where(leads).select(*df.columns), "leaders")
-        return cls(spread(leaders.df), store(followers, "followers"))
-
     def expand(self, pairs: DataFrame, id_column: str) -> DataFrame:
         """Give every follower the pairs that were found for its leader in ``id_column``."""
         if self.followers is None:
@@ -48,3 +29,24 @@ class Copies:
         led = spread(found).withColumnRenamed(id_column, "leader")
         inherited = tiled_join(led, self.followers, "leader").drop("leader")
         return found.unionByName(inherited.withColumnRenamed("follower", id_column))
+
+
+def collapse(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Copies]:
+    """Reduce each large group of rows that are equal in ``columns`` to one of them.
+
+    ``df`` needs a unique ``id``. Large groups are spotted in a sample and recognised by a 128-bit
+    fingerprint, so a table without any costs one scan and is returned as it is.
+    """
+    halves = {f"_fingerprint_{half}": F.xxhash64(F.lit(half), *columns) for half in (0, 1)}
+    marked, limit = df.withColumns(halves), COPIES_PER_GROUP.of(df.sparkSession)
+    sizes = estimate_counts(marked, list(halves), limit, F.min("id").alias("leader"))
+    groups = gather(sizes.where(F.col("n") > limit), "copy-groups")
+    if groups.n_rows == 0:
+        return df, Copies(None)
+
+    leaders = groups.narrowed(groups.df.drop("n"))
+    grouped = lookup_join(marked, leaders, list(halves), row_counts=groups.df)
+    leads = F.isnull("leader") | (F.col("leader") == F.col("id"))
+    followers = grouped.where(~leads).select("leader", F.col("id").alias("follower"))
+    kept = materialize(grouped.where(leads).select(*df.columns), "leaders")
+    return spread(kept), Copies(store(followers, "followers"))

@@ -11,25 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.vectors import (
-    constant_array,
-    euclidean_distance,
-    euclidean_distance_sql,
-)
+from featureloom.functions.geometry import Point
 from featureloom.operators.features.vectors import as_array
-from featureloom.operators.similarity.copies import Copies
-from featureloom.operators.similarity.grid import Grid
+from featureloom.operators.similarity.copies import Copies, collapse
+from featureloom.operators.similarity.grid import MAX_AXES, Grid
 from featureloom.operators.similarity.projections import HASHES, RandomProjections
 from featureloom.plans.joins import lookup_join, tiled_join
 from featureloom.plans.ordering import smallest, top_k
 from featureloom.plans.partitions import spread
-from featureloom.plans.storage import SizedTable, materialize, store
-
-# More axes than this add probes without separating the points much further.
-_MAX_AXES = 8
+from featureloom.plans.storage import SizedTable, materialize, measure, store
 
 # If the full radius would compare each search with more points than this, radii are narrowed.
-_MAX_COMPARISONS = 2_000
+_MAX_COMPARISONS = 500
 
 # How often the full radius may be halved.
 _MAX_HALVINGS = 28
@@ -37,10 +30,10 @@ _MAX_HALVINGS = 28
 
 @dataclass(frozen=True)
 class PointIndex:
-    """Stored points, prepared once for any number of joins within ``max_distance``."""
+    """Stored points, filed once by ``cell`` for any number of joins within ``max_distance``."""
 
     hasher: RandomProjections
-    points: SizedTable
+    filed: SizedTable
     copies: Copies
     max_distance: float
     cell_width: float
@@ -49,23 +42,22 @@ class PointIndex:
     def build(
         cls, df: DataFrame, key: str, column: str, width: int, max_distance: float
     ) -> "PointIndex":
-        """Hash and store the points, merge large groups of copies and size the grid's cells."""
+        """Merge large groups of copies, size the grid's cells and store the points by cell."""
         if not 0 < max_distance < math.inf:
             raise ValueError(f"max_distance must be positive and finite, got {max_distance}.")
         hasher = _hasher_for(df, width)
-        stored = store(_points(df, key, column, hasher), "points")
-        copies = Copies.find(stored.df, ["point"])
-        points = stored.narrowed(copies.leaders)
-        cell_width, _ = Grid(hasher.n_orthogonal).tune(points, max_distance)
-        return cls(hasher, points, copies, max_distance, cell_width)
+        leaders, copies = collapse(_points(df, key, column), ["point"])
+        points, grid = _on_axes(leaders, hasher), _grid(hasher)
+        cell_width, _ = grid.tune(points, leaders.count(), max_distance)
+        filed = store(grid.file(points, [cell_width]).select("cell", "id", "point"), "points")
+        return cls(hasher, filed, copies, max_distance, cell_width)
 
     def join(self, df: DataFrame, key: str, column: str) -> DataFrame:
         """Every pair of a stored point and one of ``df`` strictly closer than ``max_distance``."""
-        copies = Copies.find(_points(df, key, column, self.hasher), ["point"])
-        searches = _with_reach(copies.leaders, self.max_distance, self.cell_width)
-        pairs = _pairs_in_reach(self.points, searches, [self.cell_width], self.hasher)
-        close = pairs.where(F.col("distance") < self.max_distance)
-        return copies.expand(self.copies.expand(close, "id_a"), "id_b")
+        leaders, copies = collapse(_points(df, key, column), ["point"])
+        searches = _with_reach(_on_axes(leaders, self.hasher), self.max_distance, self.cell_width)
+        pairs = _pairs_in_reach(self.filed, searches, self.hasher)
+        return copies.expand(self.copies.expand(pairs, "id_a"), "id_b")
 
 
 def euclidean_join(
@@ -87,26 +79,30 @@ def nearest_points(
     """For each point of ``b``, the ``k`` nearest of ``a`` strictly closer than ``max_distance``.
 
     Of equal stored points only the ``k`` lowest ids can win, so only those are searched. In crowded
-    data each search is first narrowed to a radius that is known to hold ``k`` points.
+    data each search is first narrowed to a radius that is known to hold ``k`` points, and equal
+    searches are made once.
     """
     if k < 1 or not max_distance > 0:
         raise ValueError(f"k and max_distance must be positive, got {k} and {max_distance}.")
     hasher = _hasher_for(a, width)
-    eligible = top_k(_points(a, key, column, hasher), ["point"], ["id"], k, "_copy")
-    points = store(eligible.drop("_copy"), "points")
-    searches = _points(b, key, column, hasher)
+    grid = _grid(hasher)
+    eligible = top_k(_points(a, key, column), ["point"], ["id"], k, "_copy")
+    points = store(_on_axes(eligible, hasher), "points")
+    searches, copies = _points(b, key, column), Copies(None)
 
     full_radius = max_distance if math.isfinite(max_distance) else _span(points.df, searches, width)
-    cell_width, n_comparisons = Grid(hasher.n_orthogonal).tune(points, full_radius)
+    cell_width, n_comparisons = grid.tune(points.df, points.n_rows, full_radius)
     if n_comparisons <= _MAX_COMPARISONS:
-        searches, cell_widths = _with_reach(searches, full_radius, cell_width), [cell_width]
+        searches = _with_reach(_on_axes(searches, hasher), full_radius, cell_width)
+        cell_widths = [cell_width]
     else:
-        searches = _with_narrowed_reach(points, searches, k, full_radius, hasher)
+        searches, copies = collapse(searches, ["point"])
+        searches = _with_narrowed_reach(points, _on_axes(searches, hasher), k, full_radius, hasher)
         cell_widths = [row.cell_width for row in searches.select("cell_width").distinct().collect()]
 
-    pairs = _pairs_in_reach(points, searches, cell_widths, hasher)
-    close = pairs.where(F.col("distance") < max_distance)
-    return top_k(close, ["id_b"], ["distance", "id_a"], k, "neighbor_rank")
+    filed = measure(grid.file(points.df, cell_widths).select("cell", "id", "point"))
+    pairs = _pairs_in_reach(filed, searches, hasher)
+    return copies.expand(top_k(pairs, ["id_b"], ["distance", "id_a"], k, "neighbor_rank"), "id_b")
 
 
 def nearest_to_point(
@@ -116,22 +112,29 @@ def nearest_to_point(
 
     One scan answers this exactly, without any hashing or shuffle.
     """
-    points = df.select(key, as_array(df, column).alias("point"), constant_array(target).alias("to"))
-    distance = euclidean_distance("point", "to", len(target))
-    return smallest(points.select(distance.alias("distance"), key), k, "neighbor_rank")
+    point = Point("_at", len(target))
+    points = df.select(key, as_array(df, column).alias("_point")).withColumns(point.unpack("_point"))
+    distances = points.select(point.distance_to(target).alias("distance"), key)
+    return smallest(distances, k, "neighbor_rank")
 
 
 def _hasher_for(df: DataFrame, width: int) -> RandomProjections:
-    return RandomProjections.of_table(df) or RandomProjections(width, min(width, _MAX_AXES))
+    return RandomProjections.of_table(df) or RandomProjections(width, min(width, MAX_AXES))
 
 
-def _points(df: DataFrame, key: str, column: str, hasher: RandomProjections) -> DataFrame:
-    hashed = hasher.transform(df, column)
-    return hashed.select(
-        F.col(key).alias("id"),
-        as_array(hashed, column).alias("point"),
-        F.col(HASHES)["projection"].alias("projections"),
-    )
+def _grid(hasher: RandomProjections) -> Grid:
+    return Grid(min(hasher.n_orthogonal, MAX_AXES))
+
+
+def _points(df: DataFrame, key: str, column: str) -> DataFrame:
+    """Each ``id`` and ``point``, and its hashes if the table has them."""
+    hashes = [HASHES] if RandomProjections.of_table(df) else []
+    return df.select(F.col(key).alias("id"), as_array(df, column).alias("point"), *hashes)
+
+
+def _on_axes(points: DataFrame, hasher: RandomProjections) -> DataFrame:
+    axes = _grid(hasher).axes
+    return hasher.project(points, "point", axes).select("id", "point", *axes)
 
 
 def _with_reach(searches: DataFrame, radius: float, cell_width: float) -> DataFrame:
@@ -147,9 +150,9 @@ def _with_narrowed_reach(
     witness of any one cell bounds the distance to the k-th neighbour, and the finest occupied cell
     around a search gives a tight bound.
     """
-    grid = Grid(hasher.n_orthogonal)
+    grid = _grid(hasher)
     halvings = [full_radius / 2**n for n in range(_MAX_HALVINGS + 1)]
-    n_crowded = sum(occupancy > k for occupancy in grid.occupancy(points, halvings))
+    n_crowded = sum(others > k for others in grid.occupancy(points.df, points.n_rows, halvings))
     widths = halvings[: n_crowded + 1]
 
     filed = grid.file(spread(points.df), widths).select("cell", "id", "point")
@@ -159,8 +162,11 @@ def _with_narrowed_reach(
         .agg(F.collect_list("point").alias("witnesses"))
         .where(F.array_size("witnesses") == k)
     )
-    distances = f"transform(witnesses, w -> {euclidean_distance_sql('point', 'w', hasher.width)})"
-    radius = F.least(F.min(F.array_max(F.expr(distances))), F.lit(float(full_radius)))
+    squares = "zip_with(point, witness, (a, b) -> (a - b) * (a - b))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    farthest = F.expr(f"array_max(transform(witnesses, witness -> {distance}))")
+    # A radius excludes its bound, so it has to reach a little beyond the witness.
+    radius = F.least(F.min(farthest) * (1 + 1e-9) + math.ulp(0), F.lit(float(full_radius)))
     # The finest grid whose cells are still some radii wide, so that a search takes few probes.
     level = F.floor(F.log2(full_radius / F.greatest("radius", F.lit(widths[-1]))))
     narrowed = (
@@ -172,24 +178,22 @@ def _with_narrowed_reach(
     return spread(materialize(narrowed, "searches"))
 
 
-def _pairs_in_reach(
-    points: SizedTable, searches: DataFrame, cell_widths: Sequence[float], hasher: RandomProjections
-) -> DataFrame:
-    """Pair each search with the points within its ``radius``, on the grid of its ``cell_width``."""
-    grid, n_grids = Grid(hasher.n_orthogonal), len(cell_widths)
-    filed = grid.file(points.df, cell_widths).selectExpr("cell", "id AS id_a", "point AS point_a")
-    stored = SizedTable(filed, points.n_rows * n_grids, points.n_bytes * n_grids)
-    probes = grid.probe(searches).selectExpr("cell", "id AS id_b", "point AS point_b", "radius")
+def _pairs_in_reach(filed: SizedTable, searches: DataFrame, hasher: RandomProjections) -> DataFrame:
+    """Pair each search with the filed points that lie strictly within its ``radius``."""
+    a, b = Point("a", hasher.width), Point("b", hasher.width)
+    stored = filed.df.withColumns(a.unpack("point")).selectExpr("cell", "id AS id_a", *a.columns)
+    probes = _grid(hasher).probe(searches.withColumns(b.unpack("point")))
+    probes = probes.selectExpr("cell", "id AS id_b", "radius", *b.columns)
     return (
-        tiled_join(probes, stored, "cell")
-        .withColumn("distance", euclidean_distance("point_a", "point_b", hasher.width))
-        .where("distance <= radius")
+        tiled_join(probes, filed.narrowed(stored), "cell")
+        .withColumn("distance", a.distance_to(b))
+        .where("distance < radius")
         .select("id_a", "id_b", "distance")
     )
 
 
 def _span(points: DataFrame, searches: DataFrame, width: int) -> float:
-    """A distance that no two of the points exceed."""
+    """A distance that no two of the points reach."""
     both = points.select("point").union(searches.select("point"))
     extent = both.agg(F.max(F.array_max("point")) - F.min(F.array_min("point"))).first()[0]
     return 1.01 * math.sqrt(width) * (extent or 1.0)

@@ -5,22 +5,25 @@ its search radius reaches (multi-probe hashing; Lv et al., 2007). An equi-join o
 meets each close pair exactly once, so nothing is missed and nothing has to be de-duplicated.
 """
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.vectors import constant_array
-from featureloom.plans.storage import SizedTable
+
+# More axes than this add probes without separating the points much further.
+MAX_AXES = 8
 
 # Cell widths to choose from, in search radii. Above 2, a search reaches at most one neighbouring
 # cell along each axis.
 _WIDTHS_IN_RADII = (2.5, 4.0, 8.0, 16.0)
 
 # Sending one probe through a join costs about as much as comparing this many pairs.
-_PROBE_COST = 50
+_PROBE_COST = 30
 
 # Probes reach this share of a cell further than needed, to cover rounding in the projections.
 _ROUNDING_MARGIN = 1e-6
@@ -30,54 +33,65 @@ _LARGEST_CELL_NUMBER = 4e18
 
 @dataclass(frozen=True)
 class Grid:
-    """Works on tables with ``projections``, an array of at least ``n_axes`` doubles."""
+    """Works on tables that hold each point's place along the ``axes``."""
 
     n_axes: int
 
+    @property
+    def axes(self) -> list[str]:
+        """The names of the columns with the places."""
+        return [f"axis_{n}" for n in range(self.n_axes)]
+
     def file(self, points: DataFrame, cell_widths: Sequence[float]) -> DataFrame:
         """One row for each point and ``cell_width``, with the ``cell`` that holds the point."""
-        numbers = ", ".join(f"floor({_in_cells(axis)})" for axis in range(self.n_axes))
         on_each_grid = points.withColumn("cell_width", F.explode(constant_array(cell_widths)))
-        return on_each_grid.withColumn("cell", F.expr(f"xxhash64(cell_width, {numbers})"))
+        return on_each_grid.withColumn("cell", _cell(f"floor({_in_cells(a)})" for a in self.axes))
 
     def probe(self, searches: DataFrame) -> DataFrame:
         """One row for each search and each ``cell`` of its ``cell_width`` within its ``radius``.
 
-        Along each axis a probe stays in the point's own cell or steps into the nearer neighbour.
-        A step uses up part of the squared radius, so far corners are never visited.
+        Along each axis a probe stays in the point's own cell or steps over the nearer wall. Its
+        steps are the bits of a number. Each uses up part of the squared radius, so far corners are
+        never visited.
         """
-        axes = range(self.n_axes)
-        reach = F.col("radius") / F.col("cell_width") + _ROUNDING_MARGIN
-        probes = searches.withColumns(
-            {"_room": reach * reach} | {f"_at_{axis}": F.expr(_in_cells(axis)) for axis in axes}
+        bits = {axis: 1 << n for n, axis in enumerate(self.axes)}
+        reach = f"(radius / cell_width + {_ROUNDING_MARGIN})"
+        placed = searches.selectExpr(
+            "*", f"{reach} * {reach} AS room", *(f"{_in_cells(axis)} AS at_{axis}" for axis in bits)
+        ).selectExpr(
+            "*",
+            *(f"floor(at_{axis}) AS home_{axis}" for axis in bits),
+            *(f"rint(at_{axis}) - at_{axis} AS to_wall_{axis}" for axis in bits),
+        )
+        costs = {bit: f"to_wall_{axis} * to_wall_{axis}" for axis, bit in bits.items()}
+        near_walls = " + ".join(f"IF({cost} <= room, {bit}, 0)" for bit, cost in costs.items())
+        spent = " + ".join(f"IF((steps & {bit}) = 0, 0D, {cost})" for bit, cost in costs.items())
+        cell = _cell(
+            f"home_{axis} + IF((steps & {bit}) = 0, 0L, IF(to_wall_{axis} > 0, 1L, -1L))"
+            for axis, bit in bits.items()
         )
-        for axis in axes:
-            cost = f"pow(_at_{axis} - rint(_at_{axis}), 2)"
-            steps = F.expr(f"explode(IF({cost} <= _room, array(0, 1), array(0)))")
-            room = F.expr(f"_room - _step_{axis} * {cost}")
-            probes = probes.withColumn(f"_step_{axis}", steps).withColumn("_room", room)
-        numbers = ", ".join(
-            f"floor(_at_{axis}) + IF(rint(_at_{axis}) > _at_{axis}, _step_{axis}, -_step_{axis})"
-            for axis in axes
+        return (
+            placed.withColumn("steps", F.explode(F.get(self._subsets(), F.expr(near_walls))))
+            .where(f"{spent} <= room")
+            .select(*searches.columns, cell.alias("cell"))
         )
-        cell = F.expr(f"xxhash64(cell_width, {numbers})")
-        return probes.select(*searches.columns, cell.alias("cell"))
 
-    def occupancy(self, points: SizedTable, cell_widths: Sequence[float]) -> list[float]:
+    def occupancy(
+        self, points: DataFrame, n_points: int, cell_widths: Sequence[float]
+    ) -> list[float]:
         """For each cell width, about how many other points share a typical point's cell.
 
         The figure only tunes the speed of a search, so it is estimated from a sample.
         """
-        sample_size = 10_000 + 10 * math.sqrt(points.n_rows)
-        share = min(1.0, sample_size / max(points.n_rows, 1))
-        cells = self.file(points.df.select("projections").sample(share, seed=0), cell_widths)
+        share = min(1.0, (10_000 + 10 * math.sqrt(n_points)) / max(n_points, 1))
+        cells = self.file(points.sample(share, seed=0), cell_widths)
         n = F.col("count")
         others = F.sum(n * (n - 1.0)) / F.sum(n) / share
         by_width = cells.groupBy("cell_width", "cell").count().groupBy("cell_width").agg(others)
         estimates = dict(by_width.collect())
         return [estimates.get(width, 0.0) for width in cell_widths]
 
-    def tune(self, points: SizedTable, radius: float) -> tuple[float, float]:
+    def tune(self, points: DataFrame, n_points: int, radius: float) -> tuple[float, float]:
         """The cheapest cell width for a radius, and the comparisons that a search then takes.
 
         Wide cells need few probes but hold many distant points, so the best width shrinks as the
@@ -85,14 +99,24 @@ class Grid:
         """
         widths = [radius * multiple for multiple in _WIDTHS_IN_RADII]
         plans = []
-        for width, occupancy in zip(widths, self.occupancy(points, widths)):
+        for width, occupancy in zip(widths, self.occupancy(points, n_points, widths)):
             n_probes = (1 + 2 * radius / width) ** self.n_axes
             plans.append((n_probes * (_PROBE_COST + occupancy), width, n_probes * occupancy))
         _, width, n_comparisons = min(plans)
         return width, n_comparisons
 
+    def _subsets(self) -> Column:
+        """For each set of axes, given as the bits of a number, all its subsets."""
+        masks = range(1 << self.n_axes)
+        subsets = [[subset for subset in masks if subset & mask == subset] for mask in masks]
+        return F.from_json(F.lit(json.dumps(subsets)), "array<array<int>>")
 
-def _in_cells(axis: int) -> str:
+
+def _in_cells(axis: str) -> str:
     """SQL for a point's place along an axis in cell widths, kept within 64-bit range."""
-    place = f"projections[{axis}] / cell_width"
+    place = f"try_divide({axis}, cell_width)"
     return f"greatest(least({place}, {_LARGEST_CELL_NUMBER}), -{_LARGEST_CELL_NUMBER})"
+
+
+def _cell(numbers: Iterable[str]) -> Column:
+    return F.expr(f"xxhash64(cell_width, {', '.join(numbers)})")

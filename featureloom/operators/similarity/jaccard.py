@@ -1,11 +1,8 @@
 """Exact similarity joins and neighbour searches by Jaccard distance.
 
 A set is the distinct non-null entries of an array, or the non-zero slots of a vector. Null and
-empty sets match nothing.
-
-Close sets overlap so much that they must share one of their rarest members (Bayardo et al., 2007;
-Xiao et al., 2008). Only those members serve as join keys, so one that is in a fifth of all sets
-pairs up almost nothing. Candidates are then judged on their whole sets.
+empty sets match nothing. Candidates come from an equi-join on ``set_keys`` and are then judged on
+their whole sets.
 """
 
 from collections.abc import Collection
@@ -16,14 +13,15 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.sets import as_set, jaccard_distance
 from featureloom.functions.vectors import nonzero_slots
-from featureloom.operators.similarity.copies import Copies
-from featureloom.plans.joins import lookup_join, tiled_join
+from featureloom.operators.similarity.candidates import close_pairs
+from featureloom.operators.similarity.copies import collapse
+from featureloom.operators.similarity.set_keys import encode_sets, join_keys
 from featureloom.plans.ordering import smallest, top_k
 from featureloom.plans.partitions import computed_once, spread
-from featureloom.plans.storage import SizedTable, measure, store
+from featureloom.plans.storage import SizedTable, store
 
-# Each set carries a bitmap of its members' hashes, in words of 64 bits.
-_BITMAP_WORDS = ("bits_0", "bits_1")
+# Encoded sets that agree in these columns are at the same distance from any set of the other table.
+_CONTENT = ("size", "members")
 
 
 def members_of(df: DataFrame, column: str) -> Column:
@@ -37,11 +35,10 @@ def jaccard_join(
 ) -> DataFrame:
     """Every pair of a set of ``a`` and one of ``b`` strictly closer than ``max_distance``."""
     check_max_distance(max_distance)
-    sets = store(_reduce_to_shared(a, b, key, column), "sets")
-    copies_a = Copies.find(sets.df.where("in_a"), ["size", "members"])
-    copies_b = Copies.find(sets.df.where("NOT in_a"), ["size", "members"])
-    leaders = sets.narrowed(copies_a.leaders), sets.narrowed(copies_b.leaders)
-    pairs = _close_pairs(*leaders, max_distance)
+    sets = encode_sets(_sets(a, key, column), _sets(b, key, column))
+    leaders_a, copies_a = collapse(sets.df.where("in_a"), _CONTENT)
+    leaders_b, copies_b = collapse(sets.df.where("NOT in_a"), _CONTENT)
+    pairs = _close_pairs(sets.narrowed(leaders_a), sets.narrowed(leaders_b), max_distance)
     return copies_b.expand(copies_a.expand(pairs, "id_a"), "id_b")
 
 
@@ -51,14 +48,15 @@ def nearest_sets(
     """For each set of ``b``, the ``k`` nearest of ``a`` strictly closer than ``max_distance``.
 
     Stored sets that ``b`` cannot tell apart, which covers copies and copies with private edits,
-    are searched through their ``k`` lowest ids alone, as no other could win.
+    are searched through their ``k`` lowest ids alone, as no other could win. Likewise a large group
+    of searches that ``a`` cannot tell apart is made once.
     """
     check_max_distance(max_distance)
-    sets = store(_reduce_to_shared(a, b, key, column), "sets")
-    eligible = top_k(sets.df.where("in_a"), ["size", "members"], ["id"], k, "_copy").drop("_copy")
-    searches = sets.narrowed(sets.df.where("NOT in_a"))
-    pairs = _close_pairs(store(eligible, "sets"), searches, max_distance)
-    return top_k(pairs, ["id_b"], ["distance", "id_a"], k, "neighbor_rank")
+    sets = encode_sets(_sets(a, key, column), _sets(b, key, column))
+    eligible = top_k(sets.df.where("in_a"), _CONTENT, ["id"], k, "_copy").drop("_copy")
+    searches, copies = collapse(sets.df.where("NOT in_a"), _CONTENT)
+    pairs = _close_pairs(store(eligible, "sets"), sets.narrowed(searches), max_distance)
+    return copies.expand(top_k(pairs, ["id_b"], ["distance", "id_a"], k, "neighbor_rank"), "id_b")
 
 
 def nearest_to_set(df: DataFrame, key: str, column: str, target: Collection, k: int) -> DataFrame:
@@ -80,81 +78,10 @@ def check_max_distance(max_distance: float) -> None:
         raise ValueError(f"max_distance must lie above 0 and at most at 1, got {max_distance}.")
 
 
-def verify_candidates(
-    candidates: DataFrame, a: SizedTable, b: SizedTable, max_distance: float
-) -> DataFrame:
-    """Keep each close pair among ``(id_a, id_b)`` candidates once, with its exact ``distance``.
-
-    ``a`` and ``b`` have ``id``, ``size`` and ``members``.
-    """
-    pairs = candidates.select("id_a", "id_b").distinct()
-    for side, table in (("a", a), ("b", b)):
-        sets = _with_suffix(table.df.select("id", "size", "members"), side)
-        pairs = lookup_join(pairs, table.narrowed(sets), [f"id_{side}"], "inner")
-    n_shared = F.array_size(F.array_intersect("members_a", "members_b"))
-    return (
-        computed_once(pairs, "n_shared", n_shared)
-        .select("id_a", "id_b", jaccard_distance("n_shared", "size_a", "size_b").alias("distance"))
-        .where(F.col("distance") < max_distance)
-    )
-
-
-def _reduce_to_shared(a: DataFrame, b: DataFrame, key: str, column: str) -> DataFrame:
-    """Each set's full ``size`` and those ``members`` that occur in both tables, rarest first.
-
-    Other members cannot be part of an intersection, so the size says all there is to know of them.
-    """
-
-    def sets_of(df: DataFrame, in_a: bool) -> DataFrame:
-        return df.select(F.lit(in_a), key, members_of(df, column)).toDF("in_a", "id", "members")
-
-    entries = (
-        sets_of(a, True)
-        .union(sets_of(b, False))
-        .selectExpr("in_a", "id", "array_size(members) AS size", "members")
-        .selectExpr("in_a", "id", "size", "explode(members) AS member")
-    )
-    n_pairs = F.count_if("in_a").cast("double") * F.count_if(~F.col("in_a"))
-    shared = entries.groupBy("member").agg(n_pairs.alias("n_pairs")).where("n_pairs > 0")
-
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_pairs", "member")))["member"]
-    bitmap = (
-        F.expr(f"bit_or(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0L))").alias(name)
-        for word, name in enumerate(_BITMAP_WORDS)
-    )
-    return (
-        lookup_join(entries, store(shared, "shared-members"), ["member"], "inner")
-        .withColumn("bit", F.pmod(F.hash("member"), F.lit(64 * len(_BITMAP_WORDS))))
-        .groupBy("in_a", "id", "size")
-        .agg(rarest_first.alias("members"), *bitmap)
-    )
+def _sets(df: DataFrame, key: str, column: str) -> DataFrame:
+    return df.select(F.col(key).alias("id"), members_of(df, column).alias("members"))
 
 
 def _close_pairs(a: SizedTable, b: SizedTable, max_distance: float) -> DataFrame:
-    keys_a = _with_suffix(_join_keys(a.df, max_distance), "a", but="member")
-    keys_b = _with_suffix(_join_keys(spread(b.df), max_distance), "b", but="member")
-
-    # Two bounds on the overlap discard nearly all chance meetings before anything is shuffled:
-    # the members left from the key onwards, and the bits in which the bitmaps differ.
-    n_differing = sum(F.expr(f"bit_count({name}_a ^ {name}_b)") for name in _BITMAP_WORDS)
-    by_bitmap = F.floor((F.col("n_members_a") + F.col("n_members_b") - n_differing) / 2)
-    most_shared = F.least("n_left_a", "n_left_b", by_bitmap)
-    candidates = tiled_join(keys_b, measure(keys_a), "member").where(
-        jaccard_distance(most_shared, "size_a", "size_b") < max_distance
-    )
-    return verify_candidates(candidates, a, b, max_distance)
-
-
-def _join_keys(sets: DataFrame, max_distance: float) -> DataFrame:
-    """The members that can be the rarest one that a set shares with a close partner."""
-    return (
-        sets.withColumn("n_members", F.array_size("members"))
-        .select("*", F.posexplode("members").alias("place", "member"))
-        .withColumn("n_left", F.col("n_members") - F.col("place"))
-        .where(jaccard_distance("n_left", "size", "n_left") < max_distance)
-        .select("member", "id", "size", "n_members", "n_left", *_BITMAP_WORDS)
-    )
-
-
-def _with_suffix(df: DataFrame, side: str, but: str | None = None) -> DataFrame:
-    return df.toDF(*(name if name == but else f"{name}_{side}" for name in df.columns))
+    keys = join_keys(a.df, max_distance), join_keys(spread(b.df), max_distance)
+    return close_pairs(a, b, *keys, max_distance)

@@ -1,20 +1,19 @@
 """MinHash signatures (Broder, 1997) and the approximate join that reuses them."""
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.operators.similarity.copies import Copies
-from featureloom.operators.similarity.jaccard import (
-    check_max_distance,
-    members_of,
-    verify_candidates,
-)
+from featureloom.functions.arrays import let
+from featureloom.operators.similarity import candidates
+from featureloom.operators.similarity.copies import Copies, collapse
+from featureloom.operators.similarity.jaccard import check_max_distance, jaccard_join, members_of
 from featureloom.operators.split import DEFAULT_SEED
-from featureloom.plans.joins import tiled_join
+from featureloom.plans.joins import lookup_join
 from featureloom.plans.partitions import computed_once, spread
-from featureloom.plans.storage import SizedTable, measure, store
+from featureloom.plans.storage import SizedTable, gather, materialize, store
 
 SIGNATURE = "signature"
 _METADATA_KEY = "min_hash"
@@ -49,12 +48,17 @@ class MinHash:
         """
         if self.of_table(df) == self:
             return df
-        hashed = f"named_struct('min_hash', xxhash64({self.seed}L, n, m), 'min_member', m)"
-        least = f"array_min(transform(_set, m -> {hashed}))"
+        salts = ", ".join(f"xxhash64({self.seed}L, {table})" for table in range(self.n_tables))
+        member = "_set[array_position(hashes, array_min(hashes)) - 1]"
+        least = let(
+            "hashes",
+            "transform(_set, member -> xxhash64(salt, member))",
+            f"named_struct('min_hash', array_min(hashes), 'min_member', {member})",
+        )
         return (
             computed_once(df, "_set", members_of(df, column))
             .where(F.array_size("_set") > 0)
-            .withColumn(SIGNATURE, F.expr(f"transform(sequence(1, {self.n_tables}), n -> {least})"))
+            .withColumn(SIGNATURE, F.expr(f"transform(array({salts}), salt -> {least})"))
             .withMetadata(SIGNATURE, {_METADATA_KEY: asdict(self)})
             .drop("_set")
         )
@@ -71,38 +75,67 @@ class MinHash:
         column: str,
         max_distance: float,
         band_size: int = 1,
+        max_partners: int = 1_000,
     ) -> DataFrame:
         """Pairs strictly closer than ``max_distance`` that agree in a whole band of tables.
 
         It may miss pairs, as ``recall`` tells, but never reports a false one. Unlike the exact
-        ``jaccard_join`` it needs no statistics across both tables, so signatures can be stored
-        once, and it stays selective when sets have no rare members. Larger bands compare fewer
-        distant sets and need more tables for the same recall.
+        ``jaccard_join`` it needs no statistics on members, so signatures can be stored once. Larger
+        bands compare fewer distant sets and need more tables for the same recall.
+
+        Common members make unrelated sets agree in a band. A bucket that would give its sets more
+        than ``max_partners`` each is not paired up; its sets go through the exact join instead.
         """
         check_max_distance(max_distance)
         if not 1 <= band_size <= self.n_tables:
             raise ValueError(f"band_size must lie between 1 and {self.n_tables}, got {band_size}.")
         sets_a, copies_a = self._banded(a, key, column, band_size)
         sets_b, copies_b = self._banded(b, key, column, band_size)
-        keys_a = sets_a.df.selectExpr("explode(bands) AS band", "id AS id_a")
-        keys_b = spread(sets_b.df).selectExpr("explode(bands) AS band", "id AS id_b")
-        candidates = tiled_join(keys_b, measure(keys_a), "band")
-        pairs = verify_candidates(candidates, sets_a, sets_b, max_distance)
+        buckets = _buckets(sets_a.df, in_a=True), _buckets(spread(sets_b.df), in_a=False)
+        crowded = _crowded_buckets(*buckets, max_partners)
+
+        def among(how: str) -> Iterator[DataFrame]:
+            return (lookup_join(s, crowded, ["key"], how, row_counts=crowded.df) for s in buckets)
+
+        keys = (side.drop("in_a", "members") for side in among("anti"))
+        pairs = candidates.close_pairs(sets_a, sets_b, *keys, max_distance)
+        if crowded.n_rows > 0:
+            rest = (materialize(s.select("id", "members").distinct(), "sets") for s in among("semi"))
+            pairs = pairs.unionByName(jaccard_join(*rest, "id", "members", max_distance)).distinct()
         return copies_b.expand(copies_a.expand(pairs, "id_a"), "id_b")
 
     def _banded(
         self, df: DataFrame, key: str, column: str, band_size: int
     ) -> tuple[SizedTable, Copies]:
-        bands = ", ".join(
-            f"xxhash64({start}, slice({SIGNATURE}.min_hash, {start}, {band_size}))"
-            for start in range(1, self.n_tables - band_size + 2, band_size)
-        )
+        starts = f"sequence(1, {self.n_tables - band_size + 1}, {band_size})"
+        bands = f"transform({starts}, start -> xxhash64(start, slice(hashes, start, {band_size})))"
         signed = self.transform(df, column)
         sets = signed.select(
             F.col(key).alias("id"),
             F.sort_array(members_of(signed, column)).alias("members"),
-            F.expr(f"array({bands})").alias("bands"),
-        )
-        stored = store(sets.withColumn("size", F.array_size("members")), "signed-sets")
-        copies = Copies.find(stored.df, ["members"])
-        return stored.narrowed(copies.leaders), copies
+            F.expr(let("hashes", f"{SIGNATURE}.min_hash", bands)).alias("bands"),
+        ).withColumn("size", F.array_size("members"))
+        stored = store(candidates.summarize_sets(sets), "signed-sets")
+        leaders, copies = collapse(stored.df, ["members"])
+        return stored.narrowed(leaders), copies
+
+
+def _buckets(sets: DataFrame, in_a: bool) -> DataFrame:
+    """One key row for each band of each set."""
+    return sets.selectExpr("*", "posexplode(bands) AS (place, key)").selectExpr(
+        f"{in_a} AS in_a",
+        "members",
+        "key",
+        "size AS n_left",
+        "get(bands, place - 1) AS previous",
+        *candidates.SUMMARY,
+    )
+
+
+def _crowded_buckets(a: DataFrame, b: DataFrame, max_partners: int) -> SizedTable:
+    loads = (
+        a.unionByName(b)
+        .groupBy("key")
+        .agg(F.count("*").alias("n"), candidates.mean_partners("in_a").alias("partners"))
+    )
+    return gather(loads.where(F.col("partners") > max_partners), "crowded-buckets")

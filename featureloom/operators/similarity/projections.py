@@ -1,5 +1,6 @@
 """Locality-sensitive hashing of points by random projection (Datar et al., 2004)."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -7,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.names import double_sql
-from featureloom.functions.vectors import dot
-from featureloom.operators.features.vectors import as_array
+from featureloom.operators.features.vectors import with_dot_products
 from featureloom.operators.split import DEFAULT_SEED
 
 HASHES = "hashes"
@@ -61,16 +61,16 @@ class RandomProjections:
         """
         if self.of_table(df) == self:
             return df
-        projections = {f"_along_{n}": dot("_point", d) for n, d in enumerate(self.directions())}
+        names = [f"_along_{table}" for table in range(self.n_tables)]
         length = double_sql(self.bucket_length)
-        entries = (
-            f"named_struct('projection', {name}, 'bucket', floor({name} / {length}))"
-            for name in projections
-        )
-        return (
-            df.withColumn("_point", as_array(df, column))
-            .withColumns(projections)
-            .withColumn(HASHES, F.expr(f"array({', '.join(entries)})"))
-            .withMetadata(HASHES, {_METADATA_KEY: asdict(self)})
-            .drop("_point", *projections)
-        )
+        entries = (f"struct({x} AS projection, floor({x} / {length}) AS bucket)" for x in names)
+        hashes = F.expr(f"array({', '.join(entries)})")
+        described = hashes.alias(HASHES, metadata={_METADATA_KEY: asdict(self)})
+        return self.project(df, column, names).withColumn(HASHES, described).drop(*names)
+
+    def project(self, df: DataFrame, column: str, outputs: Sequence[str]) -> DataFrame:
+        """Add the projections of the first tables as ``outputs``; read from ``hashes`` if there."""
+        if self.of_table(df) == self:
+            stored = (F.get(HASHES, table)["projection"] for table in range(len(outputs)))
+            return df.withColumns(dict(zip(outputs, stored)))
+        return with_dot_products(df, column, dict(zip(outputs, self.directions())))

@@ -3,47 +3,56 @@
 They go through Hadoop's ``FileSystem``, so they work on any storage that Spark can read.
 """
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder on storage that the whole cluster shares."""
+class SharedPath:
+    """A file or folder on storage that the whole cluster shares."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> "SharedPath":
+        """The path behind a URI, such as those of ``DataFrame.inputFiles``."""
+        return cls(spark, unquote(uri))
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
+        return self._storage.exists(self._path)
+
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self._storage.exists(self._path):
+        """The names of a folder's entries; none if it does not exist."""
+        if not self.exists():
             return []
         return [status.getPath().getName() for status in self._storage.listStatus(self._path)]
 
     def n_bytes(self) -> int:
-        """The total length of the files in the folder."""
+        """The length of a file, or of all files in a folder."""
         return self._storage.getContentSummary(self._path).getLength()
 
-    def read_text(self, name: str) -> str:
+    def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._storage.open(self._child(name))
+        stream = self._storage.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        target, draft = self._child(name), self._child(f".draft-{uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        draft = self._path_class(self._path.getParent(), f".draft-{uuid4().hex}")
         stream = self._storage.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._storage.exists(target) or not self._storage.rename(draft, target):
-            raise FileExistsError(target.toString())
-
-    def _child(self, name: str):
-        return self._path_class(self._path, name)
+        if not self._storage.rename(draft, self._path):
+            raise FileExistsError(self._path.toString())

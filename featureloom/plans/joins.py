@@ -1,47 +1,62 @@
-"""Equi-joins that broadcast only measured tables and otherwise split their hot keys."""
+"""Equi-joins that broadcast only measured tables and otherwise split their hot keys.
+
+Hot keys are found in a sample. It only decides how the work is divided: every row takes part in
+the join whether or not its key was noticed.
+"""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.plans.partitions import shuffle_partitions
-from featureloom.plans.storage import SizedTable, local_frame, measure
-from featureloom.settings import PAIRS_PER_TASK, ROWS_PER_TASK
+from featureloom.plans.storage import SizedTable, measure
+from featureloom.settings import BROADCAST_BYTES, PAIRS_PER_TASK, ROWS_PER_TASK
 
 # Only this many of the heaviest keys are split. Every other key is joined in the ordinary way,
 # which is safe because it holds less than one part in this many of the whole load.
 _MAX_SPLIT_KEYS = 10_000
 
+# A sample is drawn so that it holds about this many rows of the smallest group that matters.
+_SAMPLED_ROWS_PER_GROUP = 50
+
 
 def lookup_join(
-    rows: DataFrame, table: SizedTable, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: SizedTable,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    row_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row for each key.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A small table is broadcast. With a large
     one, the rows of a hot key are dealt to many tasks, each of which gets that key's table row.
+    Finding those keys takes a pass over ``rows``, unless ``row_counts`` already tells about how
+    many rows, ``n``, each key has.
     """
-    on = list(on)
+    on, spark = list(on), rows.sparkSession
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.df), on, how)
 
-    key = _key_hash(table.df, on)
-    counts = rows.groupBy(key.alias("key")).count()
-    heavy = counts.where(F.col("count") > ROWS_PER_TASK.of(rows.sparkSession))
-    hot_keys = [row.key for row in heavy.orderBy(F.desc("count")).take(_MAX_SPLIT_KEYS)]
-    if not hot_keys:
-        return rows.join(table.df.hint("merge"), on, how)
+    max_rows, key = ROWS_PER_TASK.of(spark), _key_hash(table, on)
+    if row_counts is None:
+        row_counts = estimate_counts(rows, on, max_rows)
+    hottest = row_counts.where(F.col("n") > max_rows).orderBy(F.desc("n")).limit(_MAX_SPLIT_KEYS)
+    hot = dict(hottest.select(key, "n").collect())
+    if not hot:
+        return rows.join(table.df.hint(_strategy(table)), on, how)
 
     # The salt follows the input partition: it separates identical rows, which no hash of their
     # values could, and unlike a random number it is the same when a task is retried.
-    n_salts = shuffle_partitions(rows.sparkSession)
-    is_hot = key.isin(hot_keys)
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    replicated = table.df.withColumn("_salt", every_salt).hint("merge")
-    return rows.withColumn("_salt", salt).join(replicated, [*on, "_salt"], how).drop("_salt")
+    n_salts = _n_pieces(spark, hot, max_rows)
+    salted = rows.withColumn("_key", key).withColumn("_salt", F.spark_partition_id() % n_salts)
+    replicated = table.df.withColumn("_key", key).withColumn("_salt", _each_below(n_salts))
+    lookup = replicated.drop("_key").hint(_strategy(table))
+    return salted.drop("_key").join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: SizedTable, on: str) -> DataFrame:
@@ -56,53 +71,80 @@ def tiled_join(left: DataFrame, right: SizedTable, on: str) -> DataFrame:
     if measure(left).fits_broadcast:
         return right.df.join(F.broadcast(left), on)
 
-    key = _key_hash(right.df, [on])
-    grids = _tile_grids(left, right.df, key)
-    if not grids:
-        return left.join(right.df.hint("merge"), on)
+    spark, key = left.sparkSession, _key_hash(right, [on])
+    heavy = _heavy_keys(left, right.df, on).select(key.alias("key"), "n_left", "n_right").collect()
+    if not heavy:
+        return left.join(right.df.hint(_strategy(right)), on)
 
-    spark = left.sparkSession
-    grid_table = local_frame(spark, grids, "_key bigint, _left_tiles bigint, _right_tiles bigint")
-    tile = [on, "_left_tile", "_right_tile"]
+    edge = math.isqrt(PAIRS_PER_TASK.of(spark))
+    n_tiles = {
+        "_left_tile": _n_pieces(spark, {row.key: row.n_left for row in heavy}, edge),
+        "_right_tile": _n_pieces(spark, {row.key: row.n_right for row in heavy}, edge),
+    }
 
     def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        own_tile = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"_{own}_tiles", F.lit(1)))
-        other_tiles = F.sequence(F.lit(0), F.coalesce(f"_{other}_tiles", F.lit(1)) - 1)
+        # Tiles are small in bytes but large in pairs, so Spark must not merge their partitions.
         return (
-            side.join(F.broadcast(grid_table), key == F.col("_key"), "left")
-            .withColumn(f"_{own}_tile", own_tile)
-            .withColumn(f"_{other}_tile", F.explode(other_tiles))
-            .drop(*grid_table.columns)
-            .repartition(shuffle_partitions(spark), *tile)
+            side.withColumn("_key", key)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), n_tiles[own]).cast("int"))
+            .withColumn(other, _each_below(n_tiles[other]))
+            .drop("_key")
+            .repartition(shuffle_partitions(spark), on, *n_tiles)
         )
 
-    right_tiles = in_tiles(right.df, "right", "left").hint("merge")
-    return in_tiles(left, "left", "right").join(right_tiles, tile).drop(*tile[1:])
+    left_tiles = in_tiles(left, "_left_tile", "_right_tile")
+    right_tiles = in_tiles(right.df, "_right_tile", "_left_tile").hint("merge")
+    return left_tiles.join(right_tiles, [on, *n_tiles]).drop(*n_tiles)
 
 
-def _tile_grids(left: DataFrame, right: DataFrame, key: Column) -> list[tuple[int, int, int]]:
-    """For each heavy key: its hash and the number of pieces for its left and its right rows."""
+def estimate_counts(
+    df: DataFrame, by: Sequence[str], smallest: int, *aggregates: Column
+) -> DataFrame:
+    """About how many rows, ``n``, each group has. Groups far below ``smallest`` may be absent."""
+    share = min(1.0, _SAMPLED_ROWS_PER_GROUP / smallest)
+    return df.sample(share, seed=0).groupBy(*by).agg((F.count("*") / share).alias("n"), *aggregates)
+
+
+def _heavy_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """The keys with too many rows or pairs for one task, and their ``n_left`` and ``n_right``."""
     spark = left.sparkSession
     max_rows, max_pairs = ROWS_PER_TASK.of(spark), PAIRS_PER_TASK.of(spark)
-    keys = left.select(key.alias("key"), F.lit(True).alias("is_left")).union(
-        right.select(key, F.lit(False))
-    )
-    heavy = (
-        keys.groupBy("key")
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
-        .withColumn("load", (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0))
-        .where((F.col("load") > max_pairs) | (F.greatest("n_left", "n_right") > max_rows))
-        .orderBy(F.desc("load"))
-        .take(_MAX_SPLIT_KEYS)
+    keys = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
+    n_left, n_right = (F.expr(f"sum(IF(is_left = {side}, n, 0)) + 1") for side in (True, False))
+    return (
+        estimate_counts(keys, [on, "is_left"], min(math.isqrt(max_pairs), max_rows))
+        .groupBy(on)
+        .agg(n_left.alias("n_left"), n_right.alias("n_right"), (n_left * n_right).alias("n_pairs"))
+        .where((F.col("n_pairs") > max_pairs) | (F.greatest("n_left", "n_right") > max_rows))
+        .orderBy(F.desc("n_pairs"))
+        .limit(_MAX_SPLIT_KEYS)
     )
-    edge, most = math.isqrt(max_pairs), 4 * shuffle_partitions(spark)
 
-    def pieces(n_rows: int) -> int:
-        return min(n_rows // edge + 1, most)
 
-    return [(row.key, pieces(row.n_left), pieces(row.n_right)) for row in heavy]
+def _n_pieces(spark: SparkSession, n_rows: Mapping[int, float], rows_per_piece: int) -> Column:
+    """Into how many pieces the rows of each ``_key`` are cut; 1 for keys that are not listed.
+
+    The numbers are powers of two, so a few set lookups tell them apart however many keys there are.
+    """
+    keys_by_pieces = defaultdict(list)
+    for key, size in n_rows.items():
+        wanted = min(math.ceil(size / rows_per_piece), 4 * shuffle_partitions(spark))
+        keys_by_pieces[1 << (wanted - 1).bit_length()].append(f"{key}L")
+    cases = (f"WHEN _key IN ({', '.join(keys)}) THEN {n}" for n, keys in keys_by_pieces.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
+def _each_below(limit: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), limit - 1))
+
+
+def _strategy(table: SizedTable) -> str:
+    """Hash a shuffled table if each task's share would fit a broadcast; otherwise sort it."""
+    spark = table.df.sparkSession
+    fits_task = table.n_bytes / shuffle_partitions(spark) <= BROADCAST_BYTES.of(spark)
+    return "shuffle_hash" if fits_task else "merge"
 
 
-def _key_hash(table: DataFrame, on: Sequence[str]) -> Column:
+def _key_hash(table: SizedTable, on: Sequence[str]) -> Column:
     """A hash of the join key in ``table``'s types, so that it agrees on both sides."""
-    return F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in on))
+    return F.xxhash64(*(F.col(name).cast(table.df.schema[name].dataType) for name in on))

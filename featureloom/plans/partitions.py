@@ -1,29 +1,37 @@
 """Control over how many tasks work on a DataFrame and how often it is computed."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.plans.files import SharedPath
+
+# Spark never cuts a file into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
+# Parquet writers close a row group at about this size at the latest.
+_LARGEST_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
     """Give every core a share of a small input before costly work is done on each row.
 
-    A few small files are read by as few tasks, as a Parquet row group cannot be divided. An input
-    that already keeps the cluster busy is returned as it is, so nothing large is ever shuffled.
-    ``scan`` should read files directly, without a join or aggregation in between.
+    A Parquet row group cannot be divided, so a few of them are read by as few tasks. An input that
+    keeps half the cores busy is returned as it is, so nothing large is ever shuffled. ``scan``
+    should read Parquet files without a shuffle in between.
     """
-    wanted = max(scan.sparkSession.sparkContext.defaultParallelism, at_least)
-    if len(scan.inputFiles()) >= wanted or scan.rdd.getNumPartitions() > wanted:
+    spark = scan.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    if _keeps_busy(spark, scan.inputFiles(), max((n_cores + 1) // 2, at_least)):
         return scan
-    return scan.repartition(wanted)
+    return scan.repartition(max(n_cores, at_least))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle, and at least one for each core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
@@ -43,3 +51,17 @@ def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     do so with a generator.
     """
     return df.withColumn(name, F.explode(F.array(value)))
+
+
+def _keeps_busy(spark: SparkSession, files: Sequence[str], n_tasks: int) -> bool:
+    """Whether a scan of these Parquet files gives rows to at least ``n_tasks``."""
+    if len(files) >= n_tasks:
+        return True
+    n_bytes = sum(SharedPath.from_uri(spark, file).n_bytes() for file in files)
+    if n_bytes >= n_tasks * _LARGEST_ROW_GROUP_BYTES:
+        return True
+    if n_bytes < n_tasks * _SMALLEST_SPLIT_BYTES:
+        return False
+    # In between, it depends on the row groups. Without columns, a scan reads only the footers.
+    tasks = spark.read.schema("unread int").parquet(*files).select(F.spark_partition_id())
+    return tasks.distinct().count() >= n_tasks

@@ -13,11 +13,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from featureloom.functions.names import quoted
-from featureloom.plans.files import Folder
+from featureloom.plans.files import SharedPath
+from featureloom.plans.partitions import shuffle_partitions
 from featureloom.settings import BROADCAST_BYTES, INLINE_ROWS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# One task reads this much in less time than it takes to set up a shuffle.
+_ONE_TASK_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class SizedTable:
@@ -48,17 +52,27 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage: later steps reread the files, and so does a task that is retried.
     """
-    return _write(df, scratch_path(df.sparkSession, purpose))
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def store(df: DataFrame, purpose: str) -> SizedTable:
     """``materialize`` a DataFrame and find its size."""
-    spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    stored = _write(df, path)
-    if Folder(spark, path).n_bytes() > BROADCAST_BYTES.of(spark):
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return read_sized(df.sparkSession, path, df.schema)
+
+
+def read_sized(spark: SparkSession, path: str, schema: T.StructType | str) -> SizedTable:
+    """Read a Parquet table and find its size."""
+    stored = spark.read.schema(schema).parquet(path)
+    file_bytes = SharedPath(spark, path).n_bytes()
+    if file_bytes > BROADCAST_BYTES.of(spark) * shuffle_partitions(spark):
+        # Too large to be held in memory in any way, so the footers' row counts will do.
         return SizedTable(stored, stored.count(), math.inf, path)
-    return replace(measure(stored), path=path)
+    size = measure(stored.coalesce(1) if file_bytes <= _ONE_TASK_BYTES else stored)
+    return replace(size, df=stored, path=path)
 
 
 def gather(df: DataFrame, purpose: str) -> SizedTable:
@@ -100,11 +114,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _bytes_sql(value: str, data_type: T.DataType) -> str:
     """SQL for the bytes that ``value`` takes in a row: eight per field or entry, plus content."""
     if isinstance(data_type, (T.StringType, T.BinaryType)):

@@ -34,3 +34,6 @@ PAIRS_PER_TASK = Limit("spark.featureloom.pairsPerTask", 16_000_000)
 
 # The most equal points or sets that a similarity join compares one by one instead of once.
 COPIES_PER_GROUP = Limit("spark.featureloom.copiesPerGroup", 1_000)
+
+# The most partners that sharing one member may give a set. Commoner members only count in twos.
+PARTNERS_PER_MEMBER = Limit("spark.featureloom.partnersPerMember", 1_000)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureloom.plans.files import Folder
+from featureloom.plans.files import SharedPath
 from featureloom.plans.storage import local_frame
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -87,19 +87,19 @@ class BatchTable:
         changes(folders).write.partitionBy("bucket").parquet(f"{self.path}/{attempt}")
         written = {
             name.removeprefix("bucket="): f"{attempt}/{name}"
-            for name in Folder(self.spark, f"{self.path}/{attempt}").names()
+            for name in SharedPath(self.spark, f"{self.path}/{attempt}").names()
             if name.startswith("bucket=")
         }
         current = folders | written if keep_others else written
-        self._commits().publish_text(str(batch_id), json.dumps(current))
+        self._commit_file(batch_id).publish_text(json.dumps(current))
 
     def _last_commit(self) -> tuple[int, dict[str, str]]:
-        commits = self._commits()
-        last_id = max((int(name) for name in commits.names() if name.isdigit()), default=-1)
-        return last_id, json.loads(commits.read_text(str(last_id))) if last_id >= 0 else {}
+        names = SharedPath(self.spark, f"{self.path}/commits").names()
+        last_id = max((int(name) for name in names if name.isdigit()), default=-1)
+        return last_id, json.loads(self._commit_file(last_id).read_text()) if last_id >= 0 else {}
 
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/commits")
+    def _commit_file(self, batch_id: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/commits/{batch_id}")
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

@@ -17,6 +17,7 @@ TINY_LIMITS = {
     settings.ROWS_PER_TASK.key: 10,
     settings.PAIRS_PER_TASK.key: 16,
     settings.COPIES_PER_GROUP.key: 3,
+    settings.PARTNERS_PER_MEMBER.key: 8,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 

@@ -10,11 +10,12 @@ from pyspark.ml.linalg import Vectors
 from featureloom.jobs import similarity as jobs
 from featureloom.jobs.inputs_sql import finite_list
 from featureloom.jobs.similarity_sql import CLOSE_SETS
-from featureloom.operators.similarity import euclidean, jaccard
+from featureloom.operators.similarity import euclidean, jaccard, set_keys
 from featureloom.operators.similarity.minhash import MinHash
 from featureloom.operators.similarity.projections import RandomProjections
+from featureloom.settings import PARTNERS_PER_MEMBER
 from tests import brute_force
-from tests.support import assert_same_rows, rows, run_sql, values
+from tests.support import assert_same_rows, rows, run_sql, session_settings, values
 
 POINTS, SETS = "id bigint, v array<double>", "id bigint, v array<int>"
 
@@ -33,6 +34,14 @@ def overlapping_sets(seed, n_sets):
     return list(enumerate([*sets, *[[1, 2, 3]] * (n_sets // 2), None, [], [None, 4]]))
 
 
+def nested_sets(seed, n_sets):
+    """Sets of 1 to 150 members that overlap by every degree, the low numbers being commonest."""
+    random = Random(seed)
+    sizes = (round(150 ** random.random()) for _ in range(n_sets))
+    sets = (random.sample(range(round(size * random.uniform(1, 2.5))), size) for size in sizes)
+    return list(enumerate(sets))
+
+
 @pytest.mark.parametrize(("width", "max_distance"), [(1, 0.1), (2, 1.0), (12, 7.0), (70, 17.0)])
 def test_euclidean_join_is_exact_at_any_width(spark, width, max_distance):
     a, b = clouds(0, 90, width), clouds(1, 60, width)
@@ -98,6 +107,36 @@ def test_jaccard_join_and_search_are_exact_at_any_threshold(spark, max_distance)
     assert_same_rows(rows(nearest), brute_force.nearest(expected, 3))
 
 
+@pytest.mark.parametrize("partners_per_member", [0, 7, 31])
+@pytest.mark.parametrize("max_distance", [0.3, 0.6, 0.9])
+def test_no_pair_is_lost_when_members_are_crowded(spark, max_distance, partners_per_member):
+    a, b = nested_sets(0, 150), nested_sets(1, 100)
+    frames = [spark.createDataFrame(side, SETS) for side in (a, b)]
+    with session_settings(spark, {PARTNERS_PER_MEMBER.key: partners_per_member}):
+        pairs = rows(jaccard.jaccard_join(*frames, "id", "v", max_distance))
+    expected = brute_force.close_pairs(a, b, brute_force.jaccard_distance, max_distance)
+    assert_same_rows(pairs, expected)
+
+
+def test_unrelated_sets_of_crowded_members_rarely_share_a_key(spark):
+    def share_of_pairs_that_meet(partners_per_member):
+        members = "array_distinct(transform(sequence(1, 12), n -> pmod(hash(id, n), 400))) members"
+        a, b = (spark.range(n, n + 1000).selectExpr("id", members) for n in (0, 1000))
+        with session_settings(spark, {PARTNERS_PER_MEMBER.key: partners_per_member}):
+            sets = set_keys.encode_sets(a, b).df
+        keys_a, keys_b = (set_keys.join_keys(sets.where(s), 0.6) for s in ("in_a", "NOT in_a"))
+        return keys_a.join(keys_b, "key").count() / 1000**2
+
+    in_twos, singly = share_of_pairs_that_meet(1), share_of_pairs_that_meet(1000)
+    assert singly > 0.1 and in_twos < singly / 10
+
+
+def test_members_may_be_of_any_type(spark):
+    df = spark.createDataFrame([(1, ["sun", "rain"]), (2, ["sun"])], "id int, v array<string>")
+    pairs = jaccard.jaccard_join(df.where("id = 1"), df, "id", "v", 0.6)
+    assert_same_rows(rows(pairs), [(1, 1, 0.0), (1, 2, 0.5)])
+
+
 def test_a_vector_stands_for_its_non_zero_slots(spark):
     vectors = [(1, Vectors.dense(0.0, 7.0, 0.0, -1.0)), (2, Vectors.sparse(4, {0: 0.0, 1: 1.0}))]
     df = spark.createDataFrame(vectors, ["id", "v"])

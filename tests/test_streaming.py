@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featureloom.jobs.loggers import LOGGER_COLUMNS
 from featureloom.operators.models.regression import LINE_COLUMNS, LinearModel, fit_lines
 from featureloom.operators.similarity.euclidean import PointIndex
-from featureloom.plans.files import Folder
+from featureloom.plans.files import SharedPath
 from featureloom.plans.storage import local_frame
 from featureloom.streaming import monitoring, scoring
 from featureloom.streaming.ingest import IngestTable
@@ -40,7 +40,7 @@ class Inbox:
 @pytest.fixture(params=["before the commit", "after the commit"])
 def drain_with_crash(request, monkeypatch):
     """Runs a stream, lets it crash around its table's commit, and runs it again."""
-    publish = Folder.publish_text
+    publish = SharedPath.publish_text
 
     def crash(*arguments):
         if request.param == "after the commit":
@@ -49,7 +49,7 @@ def drain_with_crash(request, monkeypatch):
 
     def run(build_writer):
         with monkeypatch.context() as patch:
-            patch.setattr(Folder, "publish_text", crash)
+            patch.setattr(SharedPath, "publish_text", crash)
             with pytest.raises(StreamingQueryException, match="Simulated crash"):
                 drain(build_writer())
         drain(build_writer())
