@@ -1,4 +1,23 @@
-"""SQL fragments for work on arrays within one row."""
+"""Work on arrays within one row, and their expansion into rows."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from featureloom.functions.names import ColumnOrName
+
+
+def each_entry(array: ColumnOrName) -> Column:
+    """``explode`` for an array that is costly to compute.
+
+    Before exploding a bare column Spark filters out its empty arrays, and it copies the column's
+    expression into that filter twice. It leaves any other expression alone.
+    """
+    return F.explode(F.concat(array))
+
+
+def each_placed_entry(array: ColumnOrName) -> Column:
+    """``posexplode`` for an array that is costly to compute; see ``each_entry``."""
+    return F.posexplode(F.concat(array))
 
 
 def let(name: str, value: str, body: str) -> str:

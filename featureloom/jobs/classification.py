@@ -4,7 +4,7 @@ Jobs with a ``split`` column fit their features and their model on the training
 score all rows, so the test rows give an honest estimate of quality.
 """
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +21,12 @@ from featureloom.operators.features.pca import PrincipalComponents
 from featureloom.operators.features.vectors import assemble
 from featureloom.operators.models import classification as models
 from featureloom.operators.models import evaluation
+from featureloom.operators.models.text import TextClassifier
 from featureloom.operators.models.trees import profile_tree
 from featureloom.operators.prepare import keep_finite
 from featureloom.operators.split import TEST, TRAIN, assign_split, rows_of
 from featureloom.operators.text.tokens import regex_tokenize
 from featureloom.operators.text.vocabulary import Vocabulary
-from featureloom.plans.partitions import spread
 from featureloom.plans.storage import local_frame, materialize
 
 _READING_COLUMNS = (
@@ -39,7 +39,7 @@ def _period_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings as examples, labelled 1 unless they are from the commonest period of the day."""
     readings = inputs.labelled_readings(spark, data_dir)
     labelled = models.label_against_commonest(readings, "time_of_day")
-    return assemble(spread(labelled), SENSOR_FEATURES)
+    return assemble(labelled, SENSOR_FEATURES)
 
 
 def _train_and_score(estimator: Estimator, examples: DataFrame) -> DataFrame:
@@ -47,11 +47,12 @@ def _train_and_score(estimator: Estimator, examples: DataFrame) -> DataFrame:
     return models.score_binary(models.train(estimator, rows_of(examples, TRAIN)), examples)
 
 
-def _count_two_class_examples(examples: DataFrame) -> int:
-    n_rows, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        raise NotEnoughRows("A logistic regression needs examples of both classes.")
-    return n_rows
+def _train_on_both_classes(estimator: Estimator, examples: DataFrame) -> tuple[Model, int]:
+    """A model whose weights mean something, and the number of rows that it was fitted to."""
+    with models.TrainingSet.cached(examples) as training:
+        if training.has_one_class:
+            raise NotEnoughRows("A logistic regression needs examples of both classes.")
+        return estimator.fit(training.rows), training.n_rows
 
 
 def _scored_bids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +75,9 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hour, device and user features move the log odds of a click."""
     impressions = keep_finite(inputs.labelled_impressions(spark, data_dir), ["mobile"])
-    impressions = spread(impressions.where(all_finite("user_features")))
+    impressions = impressions.where(all_finite("user_features"))
     examples = assemble_impressions(impressions).withColumnRenamed("clicked", "label")
-    n_rows = _count_two_class_examples(examples)
-    model = models.train(models.logistic_regression(LIGHT_PENALTY), examples)
+    model, n_rows = _train_on_both_classes(models.logistic_regression(LIGHT_PENALTY), examples)
 
     terms = ("intercept", "hour_of_day", "mobile", "user_0", "user_1", "user_2")
     weights = zip(terms, [model.intercept, *model.coefficients.toArray()], strict=True)
@@ -89,7 +89,7 @@ def logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each reading's period of the day from its numbers."""
     readings = inputs.labelled_readings(spark, data_dir)
     periods = CategoryIndex.fit(readings, "time_of_day")
-    labelled = periods.transform(spread(readings), "time_of_day", "label")
+    labelled = periods.transform(readings, "time_of_day", "label")
     examples = assemble(assign_split(labelled, "reading_id"), SENSOR_FEATURES)
     model = models.train(models.logistic_regression(), rows_of(examples, TRAIN))
     return models.score_multiclass(model, examples)
@@ -113,8 +113,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which readings a converged logistic regression of the period gets wrong, and by how much."""
     examples = _period_examples(spark, data_dir)
-    _count_two_class_examples(examples)
-    model = models.train(models.logistic_regression(max_iter=100), examples)
+    model, _ = _train_on_both_classes(models.logistic_regression(max_iter=100), examples)
     scored = models.score_binary(model, examples).withColumnRenamed("probability", "fitted")
     return scored.withColumn("residual", F.col("label") - F.col("fitted"))
 
@@ -133,7 +132,7 @@ def tree_leaf_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict clicks from hashed columns, so that new publishers need no new encoding."""
     impressions = inputs.labelled_impressions(spark, data_dir).withColumnRenamed("clicked", "label")
-    hashed = hash_columns(spread(impressions), inputs.HASHED_IMPRESSION_COLUMNS)
+    hashed = hash_columns(impressions, inputs.HASHED_IMPRESSION_COLUMNS)
     examples = assign_split(hashed, "impression_id")
     return _train_and_score(models.logistic_regression(LIGHT_PENALTY), examples)
 
@@ -142,7 +141,7 @@ def hashed_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labelled texts and score every text, labelled or not."""
     samples = inputs.texts(spark, data_dir)
-    scored = models.score_binary(models.train_text_classifier(samples, LIGHT_PENALTY), samples)
+    scored = TextClassifier.fit(samples, LIGHT_PENALTY).transform(samples)
     return scored.withColumn("label", F.when(is_binary("label"), F.col("label")))
 
 

@@ -15,7 +15,6 @@ from featureloom.operators.features.tabular import FormulaEncoder, TabularEncode
 from featureloom.operators.features.vectors import declared_width
 from featureloom.operators.prepare import drop_missing, keep_finite
 from featureloom.operators.split import TEST, TRAIN, assign_split, rows_of
-from featureloom.plans.partitions import spread
 from featureloom.sources.tables import read_table
 
 CLICK_FORMULA = "clicked ~ country + hour_of_day"
@@ -64,7 +63,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 @job("impression_id bigint, slot int, value double")
 def feature_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of each impression's bid, login, placement and publisher, hashed."""
-    hashed = hash_columns(spread(_impressions(spark, data_dir)), HASHED_IMPRESSION_COLUMNS)
+    hashed = hash_columns(_impressions(spark, data_dir), HASHED_IMPRESSION_COLUMNS)
     return hashed.select("impression_id", F.inline(vector_entries("features"))).where("value != 0")
 
 
@@ -73,7 +72,7 @@ def tabular_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the readings ready for a classifier of the time of day; lists the non-zero features."""
     readings = labelled_readings(spark, data_dir).dropna(subset="sensor_model")
     encoder = TabularEncoder.fit(readings, "time_of_day", ["sensor_model"], SENSOR_FEATURES)
-    encoded = encoder.transform(spread(readings))
+    encoded = encoder.transform(readings)
     width = F.lit(declared_width(encoded, "features")).alias("width")
     entries = encoded.select("reading_id", "label", width, F.inline(vector_entries("features")))
     return entries.where("value != 0")

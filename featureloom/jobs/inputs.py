@@ -62,7 +62,7 @@ def valid_vector_parts(spark: SparkSession, data_dir: str, width: int | None = N
     rows = read_table(spark, data_dir, "feature_vectors")
     if width is not None:
         rows = rows.where(F.col("features.width") == width)
-    return spread(rows.where(is_valid_vector(*VECTOR_PARTS)))
+    return rows.where(is_valid_vector(*VECTOR_PARTS))
 
 
 def feature_arrays(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.functions.arrays import each_placed_entry
 from featureloom.functions.text import ngrams
 from featureloom.jobs import inputs
 from featureloom.jobs.base import job
 from featureloom.jobs.inputs import EMBEDDING_WIDTH, MAX_POINT_DISTANCE, POINT_WIDTH
 from featureloom.operators.similarity import euclidean, jaccard
-from featureloom.operators.similarity.minhash import SIGNATURE, MinHash
+from featureloom.operators.similarity.minhash import MinHash
 from featureloom.operators.similarity.projections import HASHES, RandomProjections
 from featureloom.operators.text.tokens import split_words
 from featureloom.operators.text.word_vectors import WordVectors
-from featureloom.plans.joins import lookup_join
 from featureloom.plans.partitions import spread
-from featureloom.plans.storage import SizedTable, store
+from featureloom.plans.storage import materialize
 from featureloom.sources.tables import read_table
 
 MAX_SET_DISTANCE = 0.6
@@ -40,14 +40,14 @@ def euclidean_lsh_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three bucket numbers for each stored point, which nearby points tend to share."""
     hasher = RandomProjections(POINT_WIDTH, n_tables=3, bucket_length=2.0)
     hashed = hasher.transform(_points(spark, data_dir, "a"), "features")
-    by_table = hashed.select("point_id", F.posexplode(HASHES).alias("hash_table", "hash"))
+    by_table = hashed.select("point_id", each_placed_entry(HASHES).alias("hash_table", "hash"))
     return by_table.select("point_id", "hash_table", "hash.*")
 
 
 @job(_PAIR_COLUMNS)
 def euclidean_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of a stored and a new point that lie closer than 1.5."""
-    a, b = _points(spark, data_dir, "a"), spread(_points(spark, data_dir, "b"))
+    a, b = _points(spark, data_dir, "a"), _points(spark, data_dir, "b")
     return euclidean.euclidean_join(a, b, "point_id", "features", POINT_WIDTH, MAX_POINT_DISTANCE)
 
 
@@ -61,7 +61,7 @@ def euclidean_nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame
 @job(_NEIGHBOR_COLUMNS)
 def euclidean_neighbors_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every new point, the two nearest stored points among those closer than 1.5."""
-    a, b = _points(spark, data_dir, "a"), spread(_points(spark, data_dir, "b"))
+    a, b = _points(spark, data_dir, "a"), _points(spark, data_dir, "b")
     return euclidean.nearest_points(
         a, b, "point_id", "features", POINT_WIDTH, N_NEIGHBORS, MAX_POINT_DISTANCE
     )
@@ -70,9 +70,7 @@ def euclidean_neighbors_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 @job("set_id bigint, hash_table int, min_hash bigint, min_member int")
 def minhash_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """A signature of five hashes for each stored set, which similar sets tend to share."""
-    signed = MinHash(n_tables=5).transform(spread(_sets(spark, data_dir, "a")), "members")
-    by_table = signed.select("set_id", F.posexplode(SIGNATURE).alias("hash_table", "hash"))
-    return by_table.select("set_id", "hash_table", "hash.*")
+    return MinHash(n_tables=5).describe(spread(_sets(spark, data_dir, "a")), "set_id", "members")
 
 
 @job(_PAIR_COLUMNS)
@@ -114,10 +112,8 @@ def text_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     words = split_words(inputs.texts(spark, data_dir), "text", "words", lowercase=True)
     word_pairs = F.transform(ngrams("words"), lambda pair: F.xxhash64(pair)).alias("word_pairs")
-    samples = store(words.select("sample_id", "label", word_pairs), "word-pairs")
-    sides = _labelled_and_not(samples)
-    matches = jaccard.jaccard_join(*sides, "sample_id", "word_pairs", MAX_SET_DISTANCE)
-    return _with_labels(matches, samples)
+    sides = _labelled_and_not(words.select("sample_id", "label", word_pairs))
+    return _as_text_matches(jaccard.jaccard_join(*sides, "sample", "word_pairs", MAX_SET_DISTANCE))
 
 
 @job(f"{_TEXT_MATCH_COLUMNS}, neighbor_rank int")
@@ -129,17 +125,18 @@ def embedded_text_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     words = split_words(inputs.texts(spark, data_dir), "text", "words", lowercase=True)
     vectors = WordVectors.fit(words, "sample_id", "words", EMBEDDING_WIDTH)
     worded = words.where(F.col("text").rlike(r"\S"))
-    samples = store(vectors.embed(worded, ["sample_id", "label"], "words", "meaning"), "meanings")
-    sides = _labelled_and_not(samples)
-    nearest = euclidean.nearest_points(*sides, "sample_id", "meaning", EMBEDDING_WIDTH, N_NEIGHBORS)
-    return _with_labels(nearest, samples)
+    sides = _labelled_and_not(vectors.embed(worded, ["sample_id", "label"], "words", "meaning"))
+    nearest = euclidean.nearest_points(*sides, "sample", "meaning", EMBEDDING_WIDTH, N_NEIGHBORS)
+    return _as_text_matches(nearest)
 
 
-def _labelled_and_not(samples: SizedTable) -> tuple[DataFrame, DataFrame]:
-    return samples.df.where(F.isnotnull("label")), samples.df.where(F.isnull("label"))
+def _labelled_and_not(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both halves, keyed by a ``sample`` that includes the label, so matches need no lookup."""
+    stored = materialize(samples, "samples").withColumn("sample", F.struct("sample_id", "label"))
+    return stored.where(F.isnotnull("label")), stored.where(F.isnull("label"))
 
 
-def _with_labels(pairs: DataFrame, samples: SizedTable) -> DataFrame:
-    labels = samples.narrowed(samples.df.selectExpr("sample_id AS labelled_id", "label"))
-    named = pairs.withColumnsRenamed({"id_a": "labelled_id", "id_b": "unlabelled_id"})
-    return lookup_join(named, labels, ["labelled_id"])
+def _as_text_matches(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(
+        "*", "id_b.sample_id AS unlabelled_id", "id_a.sample_id AS labelled_id", "id_a.label"
+    )

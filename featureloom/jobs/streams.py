@@ -1,12 +1,10 @@
 """The streaming queries, run as a backfill.
 
-Each job replays a stored table in several batches into new folders under the checkpoint folder and
-returns the table that results. For live data, give the builders in ``featureloom.streaming`` a
-real source and lasting folders instead.
+Each job replays a stored table in several batches and returns the table that results. Given a
+``work_dir``, a job that was stopped resumes there; otherwise it starts afresh in a scratch folder.
+For live data, give the builders in ``featureloom.streaming`` a real source instead.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +12,15 @@ from featureloom.jobs import inputs
 from featureloom.jobs.base import job
 from featureloom.jobs.inputs import LIGHT_PENALTY, MAX_POINT_DISTANCE, PLAIN_AND_RIDGE, POINT_WIDTH
 from featureloom.jobs.loggers import LOGGER_COLUMNS
-from featureloom.operators.models.classification import train_text_classifier
 from featureloom.operators.models.regression import LINE_COLUMNS, LinearModel
+from featureloom.operators.models.text import TextClassifier
 from featureloom.operators.similarity.euclidean import PointIndex
-from featureloom.plans.storage import scratch_path
 from featureloom.sources.tables import read_table
 from featureloom.streaming import monitoring, scoring
+from featureloom.streaming.backfill import Backfill
 from featureloom.streaming.ingest import IngestTable
 from featureloom.streaming.matching import match_points
 from featureloom.streaming.sinks import BatchTable, drain
-from featureloom.streaming.sources import replay_csv_lines, replay_table
 
 FEATURE, LABEL = "temperature", "solarpower"
 
@@ -31,101 +28,95 @@ _READINGS_PER_BUCKET = 2_000_000
 _MAX_BUCKETS = 16_384
 
 
-def _new_folders(spark: SparkSession) -> tuple[str, str]:
-    """Folders for the table and for the checkpoint of a new stream."""
-    root = scratch_path(spark, "stream")
-    return f"{root}/table", f"{root}/checkpoint"
-
-
-def _arriving_readings(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return replay_table(read_table(spark, data_dir, "sensor_readings").select(*columns))
-
-
-def _power_model(spark: SparkSession, data_dir: str) -> LinearModel:
-    readings = inputs.finite_readings(spark, data_dir, [FEATURE, LABEL])
-    return LinearModel.fit(readings, [FEATURE], LABEL)
+def _stored_power_model(run: Backfill) -> str:
+    """The folder of the least-squares line of power on temperature over all readings."""
+    readings = inputs.finite_readings(run.spark, run.data_dir, [FEATURE, LABEL])
+    return run.stored_model(lambda: LinearModel.fit(readings, [FEATURE], LABEL))
 
 
 @job(LOGGER_COLUMNS)
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load logger files as they arrive; returns the complete records and quarantines the rest."""
-    table_path, checkpoint = _new_folders(spark)
-    records = replay_csv_lines(read_table(spark, data_dir, "sensor_csv_lines"), LOGGER_COLUMNS)
-    table = IngestTable(spark, table_path, LOGGER_COLUMNS)
-    drain(table.load(records, checkpoint))
+    run = Backfill.open(spark, data_dir, work_dir)
+    table = IngestTable(spark, run.output, LOGGER_COLUMNS)
+    drain(table.load(run.replay_csv("sensor_csv_lines", LOGGER_COLUMNS), run.checkpoint))
     return table.complete()
 
 
 @job("reading_id bigint, station_id bigint, temperature double, prediction double")
-def stream_solar_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_solar_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Predict the power of arriving readings with a stored model."""
-    model_path = scratch_path(spark, "power-model")
-    _power_model(spark, data_dir).save(spark, model_path)
-
-    table_path, checkpoint = _new_folders(spark)
-    keep = ["reading_id", "station_id"]
-    readings = _arriving_readings(spark, data_dir, [*keep, FEATURE])
-    drain(scoring.score_rows(readings, keep, model_path, table_path, checkpoint))
-    return spark.read.schema(stream_solar_scoring.columns).parquet(table_path)
+    run, keep = Backfill.open(spark, data_dir, work_dir), ["reading_id", "station_id"]
+    model_path = _stored_power_model(run)
+    readings = run.replay("sensor_readings", [*keep, FEATURE])
+    drain(scoring.score_rows(readings, keep, model_path, run.output, run.checkpoint))
+    return spark.read.schema(stream_solar_scoring.columns).parquet(run.output)
 
 
 @job("measured_on date, n_rows bigint, rmse double")
-def stream_daily_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_rmse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Follow the power model's error day by day as readings arrive, however late."""
-    model = _power_model(spark, data_dir)
-    table_path, checkpoint = _new_folders(spark)
-    table = BatchTable(spark, table_path, monitoring.DAILY_ERROR_COLUMNS)
-    readings = _arriving_readings(spark, data_dir, ["measured_at", FEATURE, LABEL])
-    drain(monitoring.track_daily_error(readings, model, LABEL, "measured_at", table, checkpoint))
+    run, time = Backfill.open(spark, data_dir, work_dir), "measured_at"
+    model = LinearModel.load(spark, _stored_power_model(run))
+    table = BatchTable(spark, run.output, monitoring.DAILY_ERROR_COLUMNS)
+    readings = run.replay("sensor_readings", [time, FEATURE, LABEL])
+    drain(monitoring.track_daily_error(readings, model, LABEL, time, table, run.checkpoint))
     return table.read().withColumnRenamed("day", "measured_on")
 
 
 @job(LINE_COLUMNS)
-def stream_regression_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_regression_refit(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep the plain and the ridge line of power on temperature current as readings arrive."""
-    table_path, checkpoint = _new_folders(spark)
-    table = BatchTable(spark, table_path, LINE_COLUMNS)
-    readings = _arriving_readings(spark, data_dir, [FEATURE, LABEL])
-    drain(monitoring.refit_lines(readings, FEATURE, LABEL, PLAIN_AND_RIDGE, table, checkpoint))
+    run = Backfill.open(spark, data_dir, work_dir)
+    table = BatchTable(spark, run.output, LINE_COLUMNS)
+    readings = run.replay("sensor_readings", [FEATURE, LABEL])
+    drain(monitoring.refit_lines(readings, FEATURE, LABEL, PLAIN_AND_RIDGE, table, run.checkpoint))
     return table.read()
 
 
 @job("reading_id bigint, received_at timestamp_ntz, temperature double, prediction double")
-def stream_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prediction_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Keep exactly one prediction per reading while copies and corrections arrive."""
-    model = _power_model(spark, data_dir)
+    run, key, version = Backfill.open(spark, data_dir, work_dir), "reading_id", "received_at"
+    model = LinearModel.load(spark, _stored_power_model(run))
     n_readings = read_table(spark, data_dir, "sensor_readings").count()
     n_buckets = min(n_readings // _READINGS_PER_BUCKET + 1, _MAX_BUCKETS)
 
-    table_path, checkpoint = _new_folders(spark)
-    table = BatchTable(spark, table_path, stream_prediction_upsert.columns)
-    key, version = "reading_id", "received_at"
-    readings = _arriving_readings(spark, data_dir, [key, version, FEATURE])
-    drain(scoring.upsert_predictions(readings, key, version, model, table, checkpoint, n_buckets))
+    table = BatchTable(spark, run.output, stream_prediction_upsert.columns)
+    stream = run.replay("sensor_readings", [key, version, FEATURE])
+    drain(scoring.upsert_predictions(stream, key, version, model, table, run.checkpoint, n_buckets))
     return table.read()
 
 
 @job("sample_id bigint, probability double, prediction int")
-def stream_text_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_text_scoring(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Classify arriving unlabelled texts with a stored model."""
-    model_path = scratch_path(spark, "text-model")
-    train_text_classifier(inputs.texts(spark, data_dir), LIGHT_PENALTY).save(model_path)
-
-    table_path, checkpoint = _new_folders(spark)
-    unlabelled = read_table(spark, data_dir, "text_samples").where(F.isnull("label"))
-    samples = replay_table(unlabelled.select("sample_id", "text"))
-    drain(scoring.score_texts(samples, ["sample_id"], model_path, table_path, checkpoint))
-    return spark.read.schema(stream_text_scoring.columns).parquet(table_path)
+    run, texts = Backfill.open(spark, data_dir, work_dir), inputs.texts(spark, data_dir)
+    model_path = run.stored_model(lambda: TextClassifier.fit(texts, LIGHT_PENALTY))
+    unlabelled = run.replay("text_samples", ["sample_id", "text", "label"]).where(F.isnull("label"))
+    drain(scoring.score_texts(unlabelled, ["sample_id"], model_path, run.output, run.checkpoint))
+    return spark.read.schema(stream_text_scoring.columns).parquet(run.output)
 
 
 @job("id_b bigint, id_a bigint, distance double")
-def stream_similarity_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_similarity_match(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Pair arriving points with the stored points that lie closer than 1.5."""
+    run, columns = Backfill.open(spark, data_dir, work_dir), ("point_id", "features")
     stored = inputs.usable_points(read_table(spark, data_dir, "points_a"))
-    index = PointIndex.build(stored, "point_id", "features", POINT_WIDTH, MAX_POINT_DISTANCE)
-
-    table_path, checkpoint = _new_folders(spark)
-    table = BatchTable(spark, table_path, stream_similarity_match.columns)
-    arriving = inputs.usable_points(replay_table(read_table(spark, data_dir, "points_b")))
-    drain(match_points(arriving, "point_id", "features", index, table, checkpoint))
+    path = run.stored_model(
+        lambda: PointIndex.build(stored, *columns, POINT_WIDTH, MAX_POINT_DISTANCE)
+    )
+    table = BatchTable(spark, run.output, stream_similarity_match.columns)
+    arriving = inputs.usable_points(run.replay("points_b", columns))
+    drain(match_points(arriving, *columns, PointIndex.load(spark, path), table, run.checkpoint))
     return table.read()

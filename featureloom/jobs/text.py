@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions import text as text_functions
+from featureloom.functions.arrays import each_placed_entry
 from featureloom.functions.vectors import vector_entries
 from featureloom.jobs.base import job
 from featureloom.jobs.inputs import EMBEDDING_WIDTH, MIN_TEXTS_PER_TERM, texts
@@ -26,7 +27,7 @@ _FILTERED_COLUMNS = "sample_id bigint, filtered string, n_kept int, n_removed in
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-case tokens of each sample, split at white space."""
     samples = tokens.tokenize(texts(spark, data_dir), "text", "tokens")
-    return samples.select("sample_id", F.posexplode("tokens").alias("pos", "token"))
+    return samples.select("sample_id", each_placed_entry("tokens").alias("pos", "token"))
 
 
 @job(_TOKEN_COLUMNS)
@@ -35,7 +36,7 @@ def regex_tokenize(
 ) -> DataFrame:
     """The lower-case tokens of each sample, split at everything but ASCII word characters."""
     samples = tokens.regex_tokenize(texts(spark, data_dir), "text", "tokens", pattern, gaps=gaps)
-    return samples.select("sample_id", F.posexplode("tokens").alias("pos", "token"))
+    return samples.select("sample_id", each_placed_entry("tokens").alias("pos", "token"))
 
 
 @job("sample_id bigint, whitespace_tokens int, regex_tokens int")

@@ -128,22 +128,18 @@ def polynomial_expand(spark: SparkSession, data_dir: str, degree: int = 3) -> Da
     return expanded.select("impression_id", _all_entries("products"))
 
 
-def _with_sized_user_vector(impressions: DataFrame) -> DataFrame:
-    """Keep impressions whose user features are all there, as a vector of declared width."""
-    built = impressions.withColumn("user_features", dense_vector("user_features"))
-    return vectors.keep_width(built, "user_features", USER_FEATURE_WIDTH)
-
-
 def assemble_impressions(impressions: DataFrame) -> DataFrame:
     """Join hour, device and user features into ``features``, skipping rows that lack any."""
-    complete = _with_sized_user_vector(drop_missing(impressions, ["hour_of_day", "mobile"]))
+    sized = vectors.keep_width(impressions, "user_features", USER_FEATURE_WIDTH)
+    complete = drop_missing(sized, ["hour_of_day", "mobile"])
     return vectors.assemble(complete, ["hour_of_day", "mobile", "user_features"])
 
 
 @job("impression_id bigint, v0 double, v1 double, v2 double")
 def vector_size_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user features of the impressions that have exactly the expected three."""
-    sized = _with_sized_user_vector(read_table(spark, data_dir, "impressions"))
+    impressions = read_table(spark, data_dir, "impressions")
+    sized = vectors.keep_width(impressions, "user_features", USER_FEATURE_WIDTH)
     return _with_entries(sized, "user_features", "v", USER_FEATURE_WIDTH)
 
 

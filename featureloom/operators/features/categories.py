@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
+from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import number_rows
 from featureloom.plans.storage import SizedTable, local_frame, materialize, read_sized, store
@@ -22,7 +23,7 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 @dataclass(frozen=True)
-class CategoryIndex:
+class CategoryIndex(Storable):
     """Labels numbered from 0 by falling frequency, ties in code point order.
 
     ``labels`` lists them in that order if they are few; ``table`` always holds them.

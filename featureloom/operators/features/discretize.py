@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import bucketize, finite_or_null
+from featureloom.operators.storable import Storable
 
 
 @dataclass(frozen=True)
-class QuantileBuckets:
+class QuantileBuckets(Storable):
     """The inner bucket edges in rising order. Heavily tied data can make some of them equal."""
 
     edges: tuple[float, ...]

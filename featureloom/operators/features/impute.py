@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import finite_or_null, is_missing
+from featureloom.operators.storable import Storable
 
 
 @dataclass(frozen=True)
-class Imputer:
+class Imputer(Storable):
     """The fill value of each column; None for a column without any finite value."""
 
     fills: Mapping[str, float | None]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featureloom.errors import NotEnoughRows
 from featureloom.functions.vectors import indicator_vector
 from featureloom.operators.features.vectors import width_metadata
+from featureloom.operators.storable import Storable
 
 LARGEST_CATEGORY = 2**31 - 2
 
@@ -19,7 +20,7 @@ def is_category(column: str) -> Column:
 
 
 @dataclass(frozen=True)
-class OneHot:
+class OneHot(Storable):
     """The vector width of each column.
 
     Category i sets slot i. The last category sets none, so that the slots do not always sum to 1,

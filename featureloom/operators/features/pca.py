@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featureloom.errors import NotEnoughRows
 from featureloom.operators.features.vectors import width_metadata, with_dot_products
 from featureloom.operators.stats.moments import vector_moments
+from featureloom.operators.storable import Storable
 from featureloom.plans.storage import local_frame
 
 # Loadings this close in magnitude are equal but for rounding.
@@ -17,7 +18,7 @@ _TIE_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True, eq=False)
-class PrincipalComponents:
+class PrincipalComponents(Storable):
     """The directions of greatest variance, one per row of ``components``, greatest first."""
 
     components: np.ndarray

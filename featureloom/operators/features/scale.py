@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from featureloom.functions.numeric import rescale
 from featureloom.functions.vectors import constant_array, map_entries
 from featureloom.operators.features.vectors import summarize
+from featureloom.operators.storable import Storable
 
 
 @dataclass(frozen=True)
-class MinMaxScale:
+class MinMaxScale(Storable):
     """Maps each slot's fitted range onto 0 to 1, and a constant slot to 0.5."""
 
     minimum: tuple[float, ...]
@@ -40,7 +41,7 @@ class MinMaxScale:
 
 
 @dataclass(frozen=True)
-class MaxAbsScale:
+class MaxAbsScale(Storable):
     """Maps each slot into -1 to 1 without shifting it, so sparse vectors stay sparse."""
 
     largest: tuple[float, ...]

@@ -13,10 +13,11 @@ from featureloom.operators.features.categories import CategoryIndex
 from featureloom.operators.features.one_hot import OneHot
 from featureloom.operators.features.vectors import assemble
 from featureloom.operators.prepare import refuse_leaked_label
+from featureloom.operators.storable import Storable
 
 
 @dataclass(frozen=True)
-class TabularEncoder:
+class TabularEncoder(Storable):
     """Indexes a text label and assembles indicator slots for categories, then the numbers."""
 
     label: str
@@ -43,7 +44,7 @@ class TabularEncoder:
 
 
 @dataclass(frozen=True)
-class FormulaEncoder:
+class FormulaEncoder(Storable):
     """Builds ``features`` and ``label`` from an R-style formula such as ``y ~ a + b + a:b``.
 
     Spark evaluates the formula. Text columns are turned into indicator vectors beforehand, which

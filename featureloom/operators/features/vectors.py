@@ -4,19 +4,25 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import feature
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
 from featureloom.functions.geometry import Point
 from featureloom.functions.vectors import vector_width
 
 
+def is_vector(df: DataFrame, column: str) -> bool:
+    """Whether a column holds ``pyspark.ml`` vectors rather than arrays."""
+    return isinstance(df.schema[column].dataType, VectorUDT)
+
+
 def as_array(df: DataFrame, column: str) -> Column:
     """A vector column or an array column of ``df`` as an array of doubles."""
-    if isinstance(df.schema[column].dataType, VectorUDT):
+    if is_vector(df, column):
         return vector_to_array(df[column])
     return df[column].cast("array<double>")
 
@@ -43,8 +49,16 @@ def summarize(df: DataFrame, column: str, *metrics: str) -> Row:
 
 
 def keep_width(df: DataFrame, column: str, width: int) -> DataFrame:
-    """Keep the rows whose vector has exactly ``width`` slots and declare that width."""
-    return feature.VectorSizeHint(inputCol=column, size=width, handleInvalid="skip").transform(df)
+    """Keep the rows whose vector has exactly ``width`` slots and declare that width.
+
+    An array column is checked first and then made a vector, which drops those with null or NaN.
+    """
+    if is_vector(df, column):
+        sized = df.where(vector_width(column) == width)
+    else:
+        fits = (F.array_size(column) == width) & ~F.array_contains(column, math.nan)
+        sized = df.where(fits).withColumn(column, array_to_vector(F.col(column)))
+    return sized.withMetadata(column, width_metadata(width))
 
 
 def assemble(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:

@@ -5,29 +5,33 @@ statistics. This module fixes the seeds, caches the training rows for as long as
 and turns the scores into plain columns.
 """
 
-from collections.abc import Mapping
-
-from pyspark.ml import Estimator, Model, PipelineModel
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
-from featureloom.functions.numeric import is_binary
 from featureloom.functions.vectors import vector_element
 from featureloom.operators.features.categories import most_frequent
-from featureloom.operators.features.hashing import DEFAULT_WIDTH
 from featureloom.operators.models.evaluation import roc_auc
-from featureloom.operators.split import DEFAULT_SEED, TEST, TRAIN, rows_of, split_sizes
+from featureloom.operators.split import DEFAULT_SEED, TEST, TRAIN, rows_of
 from featureloom.plans.partitions import persisted
 from featureloom.plans.storage import local_frame
 
+COMPARISON_COLUMNS = "model string, n_rows bigint, n_train bigint, n_test bigint, auc double"
+
 # Every task ships a model-sized result in every iteration, which is only worth it for this many
 # rows.
 _MIN_ROWS_PER_TASK = 20_000
@@ -58,34 +62,39 @@ def label_against_commonest(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn("label", (F.col(column) != most_frequent(df, column)).cast("int"))
 
 
-def train(estimator: Estimator, df: DataFrame) -> Model:
-    """Fit one classifier."""
-    return train_each({"model": estimator}, df)["model"]
+@dataclass(frozen=True)
+class TrainingSet:
+    """Cached ``features`` and ``label`` rows, on which any number of models can be fitted."""
 
+    rows: DataFrame
+    n_rows: int
+    has_one_class: bool
 
-def train_each(estimators: Mapping[str, Estimator], df: DataFrame) -> dict[str, Model]:
-    """Fit several classifiers on the same rows, which are computed only once."""
-    with persisted(df.select("features", "label")) as training:
-        n_rows = training.count()
-        if n_rows == 0:
-            raise NotEnoughRows("There are no rows to train on.")
-        training = training.coalesce(n_rows // _MIN_ROWS_PER_TASK + 1)
-        return {name: estimator.fit(training) for name, estimator in estimators.items()}
+    @classmethod
+    @contextmanager
+    def cached(cls, df: DataFrame) -> Iterator["TrainingSet"]:
+        """Compute the rows once and keep them for the length of a block."""
+        with persisted(df.select("features", "label")) as rows:
+            n_rows, lowest, highest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
+            if n_rows == 0:
+                raise NotEnoughRows("There are no rows to train on.")
+            # Declaring the classes saves each estimator a pass to find them.
+            classes = {"ml_attr": {"type": "nominal", "num_vals": int(highest) + 1}}
+            packed = rows.coalesce(n_rows // _MIN_ROWS_PER_TASK + 1)
+            yield cls(packed.withMetadata("label", classes), n_rows, lowest == highest)
 
+    def fit_each(self, estimators: Mapping[str, Estimator]) -> dict[str, Model]:
+        """Fit several models side by side, so that one's tasks fill the gaps between another's."""
+        inherit_settings = inheritable_thread_target(self.rows.sparkSession)
+        with ThreadPoolExecutor(len(estimators)) as pool:
+            fits = [pool.submit(inherit_settings(e.fit), self.rows) for e in estimators.values()]
+        return {name: fit.result() for name, fit in zip(estimators, fits)}
 
-def train_text_classifier(
-    df: DataFrame, reg_param: float = 0.001, max_iter: int = 10, width: int = DEFAULT_WIDTH
-) -> PipelineModel:
-    """Fit one storable model that takes a raw ``text`` to a prediction.
 
-    It is a logistic regression on hashed token counts. Only rows with a text and a ``label`` of 0
-    or 1 enter the fit.
-    """
-    tokenizer = Tokenizer(inputCol="text", outputCol="tokens")
-    counter = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width)
-    labelled = df.where(F.isnotnull("text") & is_binary("label"))
-    counts = counter.transform(tokenizer.transform(labelled))
-    return PipelineModel([tokenizer, counter, train(logistic_regression(reg_param, max_iter), counts)])
+def train(estimator: Estimator, df: DataFrame) -> Model:
+    """Fit one classifier."""
+    with TrainingSet.cached(df) as training:
+        return estimator.fit(training.rows)
 
 
 def score_binary(model: Model, df: DataFrame) -> DataFrame:
@@ -113,23 +122,21 @@ def score_multiclass(model: Model, df: DataFrame) -> DataFrame:
 def compare_classifiers(estimators: Mapping[str, Estimator], df: DataFrame) -> DataFrame:
     """Train two-class models on the training part of a split table and judge them on the rest.
 
-    Returns each ``model`` with ``n_rows``, ``n_train``, ``n_test`` and the held-out ``auc``. All
-    models score the test rows in the same pass.
+    Returns each ``model`` with ``n_rows``, ``n_train``, ``n_test`` and the held-out ``auc``.
     """
-    sizes = dict(split_sizes(df).collect())
-    models = train_each(estimators, rows_of(df, TRAIN))
-
-    scored = rows_of(df, TEST).select("features", "label", F.array().alias("scores"))
-    for model in models.values():
-        scores = F.concat("scores", F.array("probability")).alias("scores")
-        scored = score_binary(model, scored).select("features", "label", scores)
-    by_model = scored.select("label", F.posexplode("scores").alias("place", "score"))
-    areas = dict(roc_auc(by_model, "score", "label", ["place"]).select("place", "auc").collect())
-
-    n_train, n_test = sizes[TRAIN], sizes.get(TEST, 0)
-    report = [
-        (name, n_train + n_test, n_train, n_test, areas.get(place))
-        for place, name in enumerate(models)
-    ]
-    columns = "model string, n_rows bigint, n_train bigint, n_test bigint, auc double"
-    return local_frame(df.sparkSession, report, columns)
+    with TrainingSet.cached(rows_of(df, TRAIN)) as training:
+        models = training.fit_each(estimators)
+
+    held_out = rows_of(df, TEST)
+    scores = (
+        score_binary(model, held_out).select(F.lit(name).alias("model"), "probability", "label")
+        for name, model in models.items()
+    )
+    areas = roc_auc(reduce(DataFrame.union, scores), "probability", "label", ["model"])
+    results = {row.model: (row.n_positive + row.n_negative, row.auc) for row in areas.collect()}
+
+    def report(name: str) -> tuple:
+        n_test, auc = results.get(name, (0, None))
+        return name, training.n_rows + n_test, training.n_rows, n_test, auc
+
+    return local_frame(df.sparkSession, map(report, models), COMPARISON_COLUMNS)

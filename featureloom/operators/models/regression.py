@@ -11,11 +11,10 @@ With penalty strength ``reg_param``, a fit minimises
 and leaves the intercept free, which is the objective of ``pyspark.ml``'s ``LinearRegression``.
 """
 
-import json
 import math
 import sys
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +24,10 @@ from pyspark.sql import functions as F
 
 from featureloom.operators.prepare import refuse_leaked_label
 from featureloom.operators.stats.moments import Moments, column_moments
-from featureloom.plans.files import SharedPath
+from featureloom.operators.storable import Storable
 
 LINE_COLUMNS = "reg_param double, n_rows bigint, slope double, intercept double, rmse double"
 
-_MODEL_FILE = "linear-model.json"
-
 # The variance left by a perfect fit is a difference of equal terms. Below this share of the
 # label's variance, times the square root of the row count, it is rounding residue and taken as 0.
 _ROUNDING_SHARE = 8 * sys.float_info.epsilon
@@ -40,7 +37,7 @@ _COLLINEARITY = 1e-13
 
 
 @dataclass(frozen=True)
-class LinearModel:
+class LinearModel(Storable):
     """Predicts ``intercept + sum(coefficient * feature)``, in the features' own units."""
 
     features: tuple[str, ...]
@@ -94,16 +91,6 @@ class LinearModel:
             variance = 0.0
         return math.sqrt(variance + (residual @ moments.mean - self.intercept) ** 2)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model in a folder that does not hold one yet."""
-        SharedPath(spark, f"{path}/{_MODEL_FILE}").publish_text(json.dumps(asdict(self)))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        """Read a model stored by ``save``."""
-        fields = json.loads(SharedPath(spark, f"{path}/{_MODEL_FILE}").read_text())
-        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
-
 
 def fit_ridge_path(
     df: DataFrame, features: Sequence[str], label: str, reg_params: Sequence[float]

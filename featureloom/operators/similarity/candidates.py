@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.sets import jaccard_distance
-from featureloom.plans.joins import estimate_counts, lookup_join, tiled_join
+from featureloom.plans.joins import estimate_counts, lookup_join, pair_join
 from featureloom.plans.partitions import computed_once
 from featureloom.plans.storage import SizedTable, materialize, measure
 from featureloom.settings import ROWS_PER_TASK
@@ -50,7 +50,7 @@ def close_pairs(
     ``a`` and ``b`` have ``id``, ``size`` and ``members``.
     """
     keys_a, keys_b = _with_suffix(keys_a, "a"), _with_suffix(keys_b, "b")
-    meetings = tiled_join(keys_b, measure(keys_a), "key")
+    meetings = pair_join(keys_b, measure(keys_a), "key")
     candidates = meetings.where(_is_candidate(max_distance)).select("id_a", "id_b").distinct()
     if not (a.fits_broadcast and b.fits_broadcast):
         # The lookups will first look for hot ids, which must not repeat the join on the keys.

@@ -6,29 +6,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.operators.storable import Storable
 from featureloom.plans.joins import estimate_counts, lookup_join, tiled_join
-from featureloom.plans.partitions import spread
 from featureloom.plans.storage import SizedTable, gather, materialize, store
 from featureloom.settings import COPIES_PER_GROUP
 
 
 @dataclass(frozen=True)
-class Copies:
+class Copies(Storable):
     """Which rows ``collapse`` left out of a table, because a ``leader`` stands for them.
 
-    ``followers`` maps each leader's id to the ``follower`` ids, and is None if there are none.
+    ``leaders`` lists those ids and ``followers`` maps them to each ``follower``. Both are None if
+    no row was left out.
     """
 
-    followers: SizedTable | None
+    leaders: SizedTable | None = None
+    followers: SizedTable | None = None
 
     def expand(self, pairs: DataFrame, id_column: str) -> DataFrame:
         """Give every follower the pairs that were found for its leader in ``id_column``."""
         if self.followers is None:
             return pairs
-        found = materialize(pairs, "pairs")
-        led = spread(found).withColumnRenamed(id_column, "leader")
-        inherited = tiled_join(led, self.followers, "leader").drop("leader")
-        return found.unionByName(inherited.withColumnRenamed("follower", id_column))
+        found = materialize(pairs, "pairs").withColumnRenamed(id_column, "leader")
+        led = lookup_join(found, self.leaders, ["leader"], "semi")
+        inherited = tiled_join(led, self.followers, "leader").withColumn("leader", F.col("follower"))
+        return found.unionByName(inherited.drop("follower")).withColumnRenamed("leader", id_column)
 
 
 def collapse(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Copies]:
@@ -42,11 +44,11 @@ def collapse(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Copies]:
     sizes = estimate_counts(marked, list(halves), limit, F.min("id").alias("leader"))
     groups = gather(sizes.where(F.col("n") > limit), "copy-groups")
     if groups.n_rows == 0:
-        return df, Copies(None)
+        return df, Copies()
 
-    leaders = groups.narrowed(groups.df.drop("n"))
-    grouped = lookup_join(marked, leaders, list(halves), row_counts=groups.df)
+    lookup = groups.narrowed(groups.df.drop("n"))
+    grouped = lookup_join(marked, lookup, list(halves), row_counts=groups.df)
     leads = F.isnull("leader") | (F.col("leader") == F.col("id"))
     followers = grouped.where(~leads).select("leader", F.col("id").alias("follower"))
     kept = materialize(grouped.where(leads).select(*df.columns), "leaders")
-    return spread(kept), Copies(store(followers, "followers"))
+    return kept, Copies(groups.narrowed(groups.df.select("leader")), store(followers, "followers"))

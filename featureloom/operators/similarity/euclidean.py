@@ -16,7 +16,8 @@ from featureloom.operators.features.vectors import as_array
 from featureloom.operators.similarity.copies import Copies, collapse
 from featureloom.operators.similarity.grid import MAX_AXES, Grid
 from featureloom.operators.similarity.projections import HASHES, RandomProjections
-from featureloom.plans.joins import lookup_join, tiled_join
+from featureloom.operators.storable import Storable
+from featureloom.plans.joins import lookup_join, pair_join
 from featureloom.plans.ordering import smallest, top_k
 from featureloom.plans.partitions import spread
 from featureloom.plans.storage import SizedTable, materialize, measure, store
@@ -29,7 +30,7 @@ _MAX_HALVINGS = 28
 
 
 @dataclass(frozen=True)
-class PointIndex:
+class PointIndex(Storable):
     """Stored points, filed once by ``cell`` for any number of joins within ``max_distance``."""
 
     hasher: RandomProjections
@@ -88,7 +89,7 @@ def nearest_points(
     grid = _grid(hasher)
     eligible = top_k(_points(a, key, column), ["point"], ["id"], k, "_copy")
     points = store(_on_axes(eligible, hasher), "points")
-    searches, copies = _points(b, key, column), Copies(None)
+    searches, copies = _points(b, key, column), Copies()
 
     full_radius = max_distance if math.isfinite(max_distance) else _span(points.df, searches, width)
     cell_width, n_comparisons = grid.tune(points.df, points.n_rows, full_radius)
@@ -175,17 +176,17 @@ def _with_narrowed_reach(
         .agg(radius.alias("radius"))
         .withColumn("cell_width", max(grid.n_axes, 3) * full_radius / F.pow(2.0, level))
     )
-    return spread(materialize(narrowed, "searches"))
+    return materialize(narrowed, "searches")
 
 
 def _pairs_in_reach(filed: SizedTable, searches: DataFrame, hasher: RandomProjections) -> DataFrame:
     """Pair each search with the filed points that lie strictly within its ``radius``."""
     a, b = Point("a", hasher.width), Point("b", hasher.width)
     stored = filed.df.withColumns(a.unpack("point")).selectExpr("cell", "id AS id_a", *a.columns)
-    probes = _grid(hasher).probe(searches.withColumns(b.unpack("point")))
+    probes = _grid(hasher).probe(spread(searches).withColumns(b.unpack("point")))
     probes = probes.selectExpr("cell", "id AS id_b", "radius", *b.columns)
     return (
-        tiled_join(probes, filed.narrowed(stored), "cell")
+        pair_join(probes, filed.narrowed(stored), "cell")
         .withColumn("distance", a.distance_to(b))
         .where("distance < radius")
         .select("id_a", "id_b", "distance")

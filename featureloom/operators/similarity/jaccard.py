@@ -7,12 +7,12 @@ their whole sets.
 
 from collections.abc import Collection
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.sets import as_set, jaccard_distance
 from featureloom.functions.vectors import nonzero_slots
+from featureloom.operators.features.vectors import is_vector
 from featureloom.operators.similarity.candidates import close_pairs
 from featureloom.operators.similarity.copies import collapse
 from featureloom.operators.similarity.set_keys import encode_sets, join_keys
@@ -26,8 +26,7 @@ _CONTENT = ("size", "members")
 
 def members_of(df: DataFrame, column: str) -> Column:
     """An array or vector column of ``df`` as a set."""
-    is_vector = isinstance(df.schema[column].dataType, VectorUDT)
-    return nonzero_slots(df[column]) if is_vector else as_set(df[column])
+    return nonzero_slots(df[column]) if is_vector(df, column) else as_set(df[column])
 
 
 def jaccard_join(

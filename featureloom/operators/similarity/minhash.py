@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.arrays import let
+from featureloom.functions.arrays import each_placed_entry, let
 from featureloom.operators.similarity import candidates
 from featureloom.operators.similarity.copies import Copies, collapse
 from featureloom.operators.similarity.jaccard import check_max_distance, jaccard_join, members_of
@@ -18,6 +18,9 @@ from featureloom.plans.storage import SizedTable, gather, materialize, store
 SIGNATURE = "signature"
 _METADATA_KEY = "min_hash"
 
+# The hash of a member in the table with this salt.
+_HASH = "xxhash64(salt, member)"
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -41,28 +44,34 @@ class MinHash:
         return cls(**df.schema[SIGNATURE].metadata[_METADATA_KEY])
 
     def transform(self, df: DataFrame, column: str) -> DataFrame:
-        """Add ``signature``: the ``min_hash`` and ``min_member`` of a set in each table.
+        """Add ``signature``: the least hash of a set's members in each table.
 
         Null and empty sets have no signature and are dropped. A table that these hashes have
         signed before is returned as it is.
         """
         if self.of_table(df) == self:
             return df
-        salts = ", ".join(f"xxhash64({self.seed}L, {table})" for table in range(self.n_tables))
-        member = "_set[array_position(hashes, array_min(hashes)) - 1]"
-        least = let(
-            "hashes",
-            "transform(_set, member -> xxhash64(salt, member))",
-            f"named_struct('min_hash', array_min(hashes), 'min_member', {member})",
-        )
+        least = f"array_min(transform(_set, member -> {_HASH}))"
+        signature = F.expr(f"transform({self._salts()}, salt -> {least})")
         return (
             computed_once(df, "_set", members_of(df, column))
             .where(F.array_size("_set") > 0)
-            .withColumn(SIGNATURE, F.expr(f"transform(array({salts}), salt -> {least})"))
+            .withColumn(SIGNATURE, signature)
             .withMetadata(SIGNATURE, {_METADATA_KEY: asdict(self)})
             .drop("_set")
         )
 
+    def describe(self, df: DataFrame, key: str, column: str) -> DataFrame:
+        """For each ``key`` and ``hash_table``: the ``min_hash`` and the ``min_member`` having it."""
+        signed = self.transform(df, column)
+        tables = signed.select(
+            key,
+            members_of(signed, column).alias("members"),
+            each_placed_entry(SIGNATURE).alias("hash_table", "min_hash"),
+        ).withColumn("salt", F.expr(f"{self._salts()}[hash_table]"))
+        member = F.expr(f"array_min(filter(members, member -> {_HASH} = min_hash))")
+        return tables.select(key, "hash_table", "min_hash", member.alias("min_member"))
+
     def recall(self, distance: float, band_size: int = 1) -> float:
         """The chance that ``join`` finds a pair at the given distance."""
         return 1 - (1 - (1 - distance) ** band_size) ** (self.n_tables // band_size)
@@ -104,6 +113,10 @@ class MinHash:
             pairs = pairs.unionByName(jaccard_join(*rest, "id", "members", max_distance)).distinct()
         return copies_b.expand(copies_a.expand(pairs, "id_a"), "id_b")
 
+    def _salts(self) -> str:
+        salts = (f"xxhash64({self.seed}L, {table})" for table in range(self.n_tables))
+        return f"array({', '.join(salts)})"
+
     def _banded(
         self, df: DataFrame, key: str, column: str, band_size: int
     ) -> tuple[SizedTable, Copies]:
@@ -113,7 +126,7 @@ class MinHash:
         sets = signed.select(
             F.col(key).alias("id"),
             F.sort_array(members_of(signed, column)).alias("members"),
-            F.expr(let("hashes", f"{SIGNATURE}.min_hash", bands)).alias("bands"),
+            F.expr(let("hashes", SIGNATURE, bands)).alias("bands"),
         ).withColumn("size", F.array_size("members"))
         stored = store(candidates.summarize_sets(sets), "signed-sets")
         leaders, copies = collapse(stored.df, ["members"])

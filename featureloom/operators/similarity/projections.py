@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from featureloom.functions.names import double_sql
 from featureloom.operators.features.vectors import with_dot_products
 from featureloom.operators.split import DEFAULT_SEED
+from featureloom.operators.storable import Storable
 
 HASHES = "hashes"
 _METADATA_KEY = "random_projections"
 
 
 @dataclass(frozen=True)
-class RandomProjections:
+class RandomProjections(Storable):
     """Each hash table projects points onto a random unit direction and cuts it into buckets.
 
     Up to ``width`` consecutive directions are mutually orthogonal. The distance between two

@@ -12,7 +12,7 @@ two fall into the same one (Wang et al., 2016).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.arrays import for_each_run, let
+from featureloom.functions.arrays import each_entry, for_each_run, let
 from featureloom.functions.sets import jaccard_distance
 from featureloom.operators.similarity.candidates import SUMMARY, mean_partners, summarize_sets
 from featureloom.plans.joins import lookup_join
@@ -34,8 +34,8 @@ def encode_sets(a: DataFrame, b: DataFrame) -> SizedTable:
     ``size`` and is dropped. The others are replaced with 64-bit codes that sort rarest first.
     """
     sets = a.withColumn("in_a", F.lit(True)).unionByName(b.withColumn("in_a", F.lit(False)))
-    entries = sets.withColumn("size", F.array_size("members")).selectExpr(
-        "in_a", "id", "size", "explode(members) AS member"
+    entries = sets.withColumn("size", F.array_size("members")).select(
+        "in_a", "id", "size", each_entry("members").alias("member")
     )
     codes = store(_member_codes(entries), "member-codes")
     lookup = codes.narrowed(codes.df.drop("n"))

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
+from featureloom.functions.arrays import each_placed_entry
 from featureloom.operators.features.discretize import QuantileBuckets
 from featureloom.operators.features.vectors import as_array, slice_vectors
 from featureloom.operators.prepare import keep_finite
 from featureloom.operators.stats.distributions import chi_square_tail
 from featureloom.operators.stats.ranks import exact_quantiles
+from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.storage import gather, materialize
 
@@ -37,9 +39,8 @@ class ChiSquare(NamedTuple):
 
 def chi_square_of_slots(df: DataFrame, column: str, label: str) -> list[ChiSquare]:
     """Test each slot of a vector or array column against a label; every value is a category."""
-    entries = df.where(F.isnotnull(label)).select(
-        F.posexplode(as_array(df, column)).alias("feature", "value"), F.col(label).alias("label")
-    )
+    slots = each_placed_entry(as_array(df, column)).alias("feature", "value")
+    entries = df.where(F.isnotnull(label)).select(slots, F.col(label).alias("label"))
     return _chi_square_of_cells(_count_cells(entries))
 
 
@@ -85,7 +86,7 @@ def chi_square_of_terms(df: DataFrame, tokens: str, label: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ChiSquareSelector:
+class ChiSquareSelector(Storable):
     """The slots, in rising order, that depend most clearly on a label."""
 
     slots: tuple[int, ...]

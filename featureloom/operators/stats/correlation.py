@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
+from featureloom.functions.arrays import each_placed_entry
 from featureloom.operators.features.vectors import as_array
 from featureloom.operators.stats.moments import vector_moments
 from featureloom.operators.stats.ranks import mean_ranks
@@ -30,7 +31,7 @@ def pearson_matrix(df: DataFrame, column: str, width: int) -> DataFrame:
 def spearman_matrix(df: DataFrame, key: str, column: str, width: int) -> DataFrame:
     """As ``pearson_matrix``, on each slot's exact ranks. ``key`` must identify a row."""
     entries = df.select(
-        F.col(key).alias("key"), F.posexplode(as_array(df, column)).alias("slot", "value")
+        F.col(key).alias("key"), each_placed_entry(as_array(df, column)).alias("slot", "value")
     )
     ranked = mean_ranks(entries, "value", "rank", by=["slot"])
     by_slot = ", ".join(f"max(IF(slot = {slot}, rank, NULL))" for slot in range(width))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
+from featureloom.functions.arrays import each_placed_entry
 from featureloom.functions.names import quoted
 from featureloom.operators.features.vectors import as_array
 
@@ -64,7 +65,7 @@ def vector_moments(df: DataFrame, column: str, width: int) -> Moments:
     if width > MAX_WIDTH:
         raise ValueError(f"Covariances are limited to a width of {MAX_WIDTH}, got {width}.")
     slots = df.select(as_array(df, column).alias("entries")).select(
-        "entries", F.posexplode("entries").alias("slot", "value")
+        "entries", each_placed_entry("entries").alias("slot", "value")
     )
     summary = _summary("value", [f"entries[{other}]" for other in range(width)])
     rows = slots.groupBy("slot").agg(summary).collect()

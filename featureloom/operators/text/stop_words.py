@@ -7,6 +7,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions.arrays import each_placed_entry
 from featureloom.functions.names import ColumnOrName, as_column
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.storage import store
@@ -62,10 +63,13 @@ def _remove_by_join(
 ) -> DataFrame:
     on = ["_lang", "_lowered"]
     stop_words = store(listed.select("lang", F.lower("word")).toDF(*on).distinct(), "stop-words")
-    words = df.select(
-        key, as_column(language).alias("_lang"), F.posexplode(column).alias("_place", "_word")
-    ).withColumn("_lowered", F.lower("_word"))
+    words = (
+        df.withColumn("_lang", as_column(language))
+        .select(key, "_lang", each_placed_entry(column).alias("_place", "_word"))
+        .withColumn("_lowered", F.lower("_word"))
+    )
     in_order = F.sort_array(F.collect_list(F.struct("_place", "_word")))["_word"]
     kept = lookup_join(words, stop_words, on, "anti").groupBy(key).agg(in_order.alias("_kept"))
     result = F.when(F.isnotnull(column), F.coalesce("_kept", F.array()))
-    return df.join(kept, key, "left").select(*df.columns, "_kept").withColumn(output, result).drop("_kept")
+    joined = df.join(kept, key, "left").select(*df.columns, "_kept")
+    return joined.withColumn(output, result).drop("_kept")

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.operators.features.vectors import elementwise_product, summarize
+from featureloom.operators.storable import Storable
 from featureloom.operators.text.vocabulary import DEFAULT_MAX_SIZE, Vocabulary
 
 
 @dataclass(frozen=True, eq=False)
-class SlotWeights:
+class SlotWeights(Storable):
     """The inverse document frequency of each slot of a count vector, hashed or not."""
 
     weights: np.ndarray
@@ -32,7 +33,7 @@ class SlotWeights:
 
 
 @dataclass(frozen=True)
-class TermWeights:
+class TermWeights(Storable):
     """Inverse document frequencies of readable terms."""
 
     vocabulary: Vocabulary

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.text import term_counts
 from featureloom.functions.vectors import sparse_vector
 from featureloom.operators.features.vectors import width_metadata
+from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import number_rows
 from featureloom.plans.storage import SizedTable, store
@@ -18,7 +19,7 @@ DEFAULT_MAX_SIZE = 2**18
 
 
 @dataclass(frozen=True)
-class Vocabulary:
+class Vocabulary(Storable):
     """A table of ``term``, ``slot``, ``occurrences`` and ``df``, the rows that hold the term.
 
     Slots run from 0 by falling occurrences, ties in code point order, so a fit is repeatable.

@@ -8,7 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureloom.functions.arrays import each_entry, each_placed_entry
 from featureloom.operators.split import DEFAULT_SEED
+from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import running_totals
 from featureloom.plans.storage import SizedTable, local_frame, store
@@ -19,7 +21,7 @@ _MIN_WORDS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
-class WordVectors:
+class WordVectors(Storable):
     """A table with the ``vector``, an array of ``width`` doubles, of every ``word``."""
 
     table: SizedTable
@@ -44,7 +46,8 @@ class WordVectors:
         mean of the trained words within ``window`` of its occurrences, or at zero without any.
         """
         texts = df.select(F.col(key).alias("key"), F.coalesce(words, F.array()).alias("words"))
-        counts = store(texts.select(F.explode("words").alias("word")).groupBy("word").count(), "words")
+        running = texts.select(each_entry("words").alias("word"))
+        counts = store(running.groupBy("word").count(), "words")
         min_count = _min_count(counts, max_trained_words)
         trained = store(_train(texts, counts.df, min_count, width, window, seed), "word-vectors")
         if trained.n_rows == counts.n_rows:
@@ -92,7 +95,7 @@ def _train(
 
 
 def _place_by_context(texts: DataFrame, trained: SizedTable, width: int, window: int) -> DataFrame:
-    running = texts.select("key", F.posexplode("words").alias("place", "word"))
+    running = texts.select("key", each_placed_entry("words").alias("place", "word"))
     nearby = Window.partitionBy("key").orderBy("place").rowsBetween(-window, window)
     context = F.array(*(F.avg(F.col("vector")[slot]).over(nearby) for slot in range(width)))
     return (

@@ -59,18 +59,24 @@ def lookup_join(
     return salted.drop("_key").join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
-def tiled_join(left: DataFrame, right: SizedTable, on: str) -> DataFrame:
+def pair_join(left: DataFrame, right: SizedTable, on: str) -> DataFrame:
     """Inner join in which a key may have many rows on either side.
 
-    If one side is small it is broadcast. Otherwise the pairs of each heavy key are cut into a grid
-    of tiles that are joined in separate tasks; every pair lies in exactly one tile. Rows are
-    assigned to tiles by their content, so the rows of a key should differ, as they do with an id.
+    If one side is small it is broadcast; otherwise this is a ``tiled_join``.
     """
     if right.fits_broadcast:
         return left.join(F.broadcast(right.df), on)
     if measure(left).fits_broadcast:
         return right.df.join(F.broadcast(left), on)
+    return tiled_join(left, right, on)
+
 
+def tiled_join(left: DataFrame, right: SizedTable, on: str) -> DataFrame:
+    """Inner join that cuts the pairs of each heavy key into a grid of tiles for separate tasks.
+
+    Every pair lies in exactly one tile. Rows are assigned to tiles by their content, so the rows of
+    a key should differ, as they do with an id.
+    """
     spark, key = left.sparkSession, _key_hash(right, [on])
     heavy = _heavy_keys(left, right.df, on).select(key.alias("key"), "n_left", "n_right").collect()
     if not heavy:

@@ -15,7 +15,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _LARGEST_ROW_GROUP_BYTES = 128 * 2**20
 
 
-def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small input before costly work is done on each row.
 
     A Parquet row group cannot be divided, so a few of them are read by as few tasks. An input that
@@ -24,9 +24,9 @@ def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
     """
     spark = scan.sparkSession
     n_cores = spark.sparkContext.defaultParallelism
-    if _keeps_busy(spark, scan.inputFiles(), max((n_cores + 1) // 2, at_least)):
+    if _keeps_busy(spark, scan.inputFiles(), (n_cores + 1) // 2):
         return scan
-    return scan.repartition(max(n_cores, at_least))
+    return scan.repartition(n_cores)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

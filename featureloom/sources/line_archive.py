@@ -15,10 +15,10 @@ from featureloom.plans.storage import scratch_path
 _ROWS_PER_PARTITION_ID = 2**33
 
 
-def restore_files(lines: DataFrame, at_least: int = 1) -> str:
-    """Write archived lines without a header as ``at_least`` files and return their folder."""
+def restore_files(lines: DataFrame) -> str:
+    """Write archived lines without a header as files and return their folder."""
     path = scratch_path(lines.sparkSession, "csv")
-    spread(lines.select("raw_line"), at_least).write.text(path)
+    spread(lines.select("raw_line")).write.text(path)
     return path
 
 

@@ -33,6 +33,11 @@ TABLE_COLUMNS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared columns."""
-    return spark.read.schema(TABLE_COLUMNS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared columns."""
+    return spark.read.schema(TABLE_COLUMNS[name]).parquet(table_path(data_dir, name))

@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from featureloom.functions.numeric import finite_or_null
-from featureloom.operators.models.classification import score_binary
 from featureloom.operators.models.regression import LinearModel
+from featureloom.operators.models.text import TextClassifier
 from featureloom.operators.prepare import keep_finite
 from featureloom.streaming.sinks import BatchTable, append_to, for_each_batch
 
@@ -32,8 +31,8 @@ def score_rows(
 def score_texts(
     stream: DataFrame, keep: Sequence[str], model_path: str, table_path: str, checkpoint_path: str
 ) -> DataStreamWriter:
-    """Append ``keep`` and a stored text classifier's ``probability`` and ``prediction``."""
-    scored = score_binary(PipelineModel.load(model_path), stream.where(F.isnotnull("text")))
+    """Append ``keep`` and a stored ``TextClassifier``'s ``probability`` and ``prediction``."""
+    scored = TextClassifier.load(stream.sparkSession, model_path).transform(stream)
     return append_to(scored.select(*keep, "probability", "prediction"), table_path, checkpoint_path)
 
 

@@ -1,18 +1,10 @@
-"""Folders of arriving files as streams, and the replay of stored tables through them."""
-
-import math
+"""Folders of arriving files as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from featureloom.plans.partitions import spread
-from featureloom.plans.storage import scratch_path
-from featureloom.sources.line_archive import restore_files
-
-REPLAY_BATCHES = 3
-
 
 def read_csv_stream(
     spark: SparkSession,
@@ -34,27 +26,15 @@ def read_csv_stream(
     return records.withColumn("source_file", F.col("_metadata.file_path"))
 
 
-def replay_table(table: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream the rows of a stored table in about ``n_batches``, as for a backfill."""
-    spark = table.sparkSession
-    path = scratch_path(spark, "replay")
-    spread(table, n_batches).write.parquet(path)
-    return _reader(spark, table.schema, _files_per_batch(spark, path, n_batches)).parquet(path)
-
-
-def replay_csv_lines(lines: DataFrame, columns: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream an archive of CSV lines without a header as files, in about ``n_batches``."""
-    spark, path = lines.sparkSession, restore_files(lines, n_batches)
-    per_batch = _files_per_batch(spark, path, n_batches)
-    return read_csv_stream(spark, path, columns, header=False, files_per_batch=per_batch)
+def read_parquet_stream(
+    spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read Parquet files as they appear in a folder."""
+    return _reader(spark, schema, files_per_batch).parquet(path)
 
 
 def _reader(
-    spark: SparkSession, schema: T.StructType, files_per_batch: int | None
+    spark: SparkSession, schema: T.StructType | str, files_per_batch: int | None
 ) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def _files_per_batch(spark: SparkSession, path: str, n_batches: int) -> int:
-    return math.ceil(len(spark.read.text(path).inputFiles()) / n_batches)

@@ -42,6 +42,13 @@ def test_three_models_rank_held_out_logger_records(spark, sample_dir):
     assert report.auc.between(0.8, 0.995).all()
 
 
+def test_a_line_that_repeats_does_not_tip_the_split(spark, tmp_path):
+    lines = [f"{n},{n % 7},1,{('day', 'night')[n % 2]},0" for n in range(400)] + ["1,1,1,day,1"] * 500
+    data_dir = write_tables(tmp_path, sensor_csv_lines=[(1, *line) for line in enumerate(lines, 1)])
+    for row in loggers.sensor_classifier_comparison(spark, data_dir).collect():
+        assert row.n_rows == 900 and abs(row.n_train - 0.7 * 900) <= 2 * math.sqrt(900)
+
+
 def test_a_label_among_the_features_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="must not also be a feature"):
         loggers.compare_period_classifiers(spark, str(tmp_path), features=["pk", "TIME"])

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.plans.joins import lookup_join, tiled_join
+from featureloom.plans.joins import lookup_join, pair_join, tiled_join
 from featureloom.plans.ordering import number_rows, running_totals, top_k
 from featureloom.plans.partitions import spread
 from featureloom.plans.storage import CHECKPOINT_SETTING, gather, measure, scratch_path, store
@@ -59,7 +59,7 @@ def test_the_pairs_of_a_heavy_key_are_complete_and_spread_over_tasks(spark):
 def test_a_small_left_side_is_broadcast_to_a_large_right_side(spark):
     left, right = spark.range(3).toDF("key"), spark.range(1000).selectExpr("id % 9 AS key", "id")
     with session_settings(spark, {BROADCAST_BYTES.key: 1000}):
-        joined = tiled_join(left, measure(right), "key")
+        joined = pair_join(left, measure(right), "key")
     assert "hashpartitioning" not in plan_of(joined)
     assert_same_rows(rows(joined), rows(left.join(right, "key")))
 

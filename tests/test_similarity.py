@@ -155,7 +155,7 @@ def test_a_signature_holds_the_least_hashed_member_of_each_table(spark, awkward_
 
 def test_signatures_agree_as_often_as_their_sets_overlap(spark):
     sets = spark.createDataFrame([(1, list(range(30))), (2, list(range(10, 40)))], SETS)
-    first, second = values(MinHash(n_tables=1000).transform(sets, "v"), "signature.min_hash")
+    first, second = values(MinHash(n_tables=1000).transform(sets, "v"), "signature")
     assert np.mean(np.equal(first, second)) == pytest.approx(0.5, abs=0.05)
 
 

@@ -7,17 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from featureloom.jobs import streams, streams_sql
 from featureloom.jobs.loggers import LOGGER_COLUMNS
 from featureloom.operators.models.regression import LINE_COLUMNS, LinearModel, fit_lines
 from featureloom.operators.similarity.euclidean import PointIndex
 from featureloom.plans.files import SharedPath
 from featureloom.plans.storage import local_frame
 from featureloom.streaming import monitoring, scoring
+from featureloom.streaming.backfill import Backfill
 from featureloom.streaming.ingest import IngestTable
 from featureloom.streaming.matching import match_points
 from featureloom.streaming.sinks import BatchTable, drain
-from featureloom.streaming.sources import read_csv_stream, replay_table
-from tests.support import assert_same_rows, rows
+from featureloom.streaming.sources import read_csv_stream
+from tests.support import assert_same_rows, rows, run_sql
 
 DOUBLING = LinearModel(("x",), (2.0,), 0.0)
 
@@ -57,12 +59,55 @@ def drain_with_crash(request, monkeypatch):
     return run
 
 
-def test_a_replayed_table_arrives_whole_in_several_batches(spark):
-    batches = []
-    stream = replay_table(spark.range(1000))
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_a_replayed_table_arrives_whole_in_several_batches(spark, tmp_path, n_files):
+    ids = spark.range(0, 1000, numPartitions=n_files).toDF("point_id")
+    ids.write.parquet(f"{tmp_path}/points_b.parquet")
+    batches, work_dir = [], tmp_path / "work"
+    stream = Backfill(spark, str(tmp_path), str(work_dir)).replay("points_b", ["point_id"])
     drain(stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch))))
     assert len(batches) > 1
-    assert_same_rows(sum(batches, []), rows(spark.range(1000)))
+    assert_same_rows(sum(batches, []), rows(ids))
+    assert work_dir.exists() == (n_files == 1)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (streams.stream_daily_rmse, streams_sql.DAILY_ERRORS),
+        (streams.stream_regression_refit, streams_sql.FINAL_LINES),
+        (streams.stream_prediction_upsert, streams_sql.LATEST_PREDICTIONS),
+        (streams.stream_similarity_match, streams_sql.MATCHED_POINTS),
+    ],
+    ids=["errors", "lines", "predictions", "matches"],
+)
+def test_a_job_that_crashed_halfway_resumes(spark, awkward_dir, tmp_path, job, statement):
+    publish = SharedPath.publish_text
+
+    def crash_in_the_second_batch(*arguments):
+        if (tmp_path / "output" / "commits" / "0").exists():
+            raise RuntimeError("Simulated crash.")
+        publish(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SharedPath, "publish_text", crash_in_the_second_batch)
+        with pytest.raises(StreamingQueryException, match="Simulated crash"):
+            job(spark, awkward_dir, str(tmp_path))
+    resumed = rows(job(spark, awkward_dir, str(tmp_path)))
+    assert_same_rows(resumed, run_sql(awkward_dir, statement).fetchall())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_csv_ingest, streams.stream_solar_scoring, streams.stream_text_scoring],
+    ids=lambda job: job.__name__,
+)
+def test_a_batch_that_comes_again_is_not_appended_again(spark, awkward_dir, tmp_path, job):
+    first = rows(job(spark, awkward_dir, str(tmp_path)))
+    # Without its last commit, the checkpoint looks as if the stream had stopped just before it.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink()
+    assert_same_rows(rows(job(spark, awkward_dir, str(tmp_path))), first)
 
 
 def test_ingest_resumes_and_quarantines_incomplete_records(spark, tmp_path):
