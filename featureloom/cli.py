@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -26,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("featureloom").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))
-    result = runnable[arguments.job](spark, arguments.folder)
+    result = runnable[arguments.job](spark, arguments.folder, **dict(arguments.option))
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -41,6 +42,13 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("job", choices=names, metavar="JOB")
     run.add_argument("folder", help="the folder with the input")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    run.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        type=_option,
+        help="a parameter of the job as NAME=VALUE; the value is JSON or plain text",
+    )
     run.add_argument("--master", help="the Spark master, unless spark-submit has set one")
     run.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting as KEY=VALUE"
@@ -53,3 +61,11 @@ def _setting(text: str) -> tuple[str, str]:
     if not equals:
         raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
     return key, value
+
+
+def _option(text: str) -> tuple[str, object]:
+    name, value = _setting(text)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value

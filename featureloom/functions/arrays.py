@@ -34,7 +34,7 @@ def for_each_run(array: str, body: str) -> str:
     In ``body``, ``{start}`` stands for the run's first place, from 0, and ``{length}`` for its
     number of entries. On a sorted array this groups the entries without a shuffle.
     """
-    places = f"slice(sequence(0, size({array})), 2, size({array}))"
+    places = f"slice(sequence(0, array_size({array})), 2, array_size({array}))"
     run_ends = f"filter({places}, n -> NOT ({array}[n - 1] <=> get({array}, n)))"
     start = "coalesce(get(run_ends, run - 1), 0)"
     each = body.format(start=start, length=f"(run_end - {start})")

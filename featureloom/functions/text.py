@@ -17,7 +17,7 @@ def ngrams(tokens: str, n: int = 2) -> Column:
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}.")
     run = ", ' ', ".join(f"words[i + {offset}]" for offset in range(n))
-    starts = f"slice(words, 1, greatest(size(words) - {n - 1}, 0))"
+    starts = f"slice(words, 1, greatest(array_size(words) - {n - 1}, 0))"
     return F.expr(let("words", quoted(tokens), f"transform({starts}, (word, i) -> concat({run}))"))
 
 

@@ -18,6 +18,7 @@ from featureloom.jobs.vectors import assemble_impressions
 from featureloom.operators.features.categories import CategoryIndex
 from featureloom.operators.features.hashing import hash_columns
 from featureloom.operators.features.pca import PrincipalComponents
+from featureloom.operators.features.tabular import TabularEncoder
 from featureloom.operators.features.vectors import assemble
 from featureloom.operators.models import classification as models
 from featureloom.operators.models import evaluation
@@ -109,6 +110,17 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(models.random_forest(), examples)
 
 
+@job(models.COMPARISON_COLUMNS)
+def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out ROC area of three models that know the kind of sensor besides its numbers."""
+    readings = assign_split(inputs.labelled_readings(spark, data_dir), "reading_id")
+    training = rows_of(readings, TRAIN)
+    encoder = TabularEncoder.fit(training, "time_of_day", ["sensor_model"], SENSOR_FEATURES)
+    is_other_period = ~F.col("label").eqNullSafe(0)
+    examples = encoder.transform(readings).withColumn("label", is_other_period.cast("int"))
+    return models.compare_classifiers(models.standard_classifiers(), examples)
+
+
 @job(f"{_READING_COLUMNS}, fitted double, residual double")
 def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which readings a converged logistic regression of the period gets wrong, and by how much."""

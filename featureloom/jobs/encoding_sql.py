@@ -49,7 +49,8 @@ HELD_OUT_ENCODING = f"""
 WITH parts AS (SELECT *, {split_of("impression_id")} AS split FROM impressions),
 training AS (SELECT * FROM parts WHERE split = 'train'),
 bids AS (SELECT bid FROM training WHERE isfinite(bid))
-SELECT impression_id, bid_filled, IF(low = high, 0.5, (bid_filled - low) / (high - low)) AS bid_scaled,
+SELECT impression_id, bid_filled,
+       IF(low = high, 0.5, (bid_filled - low) / (high - low)) AS bid_scaled,
        coalesce(number, (SELECT count(DISTINCT publisher) FROM training)) AS publisher_index
 FROM (
     SELECT *, IF(isfinite(bid), bid, (SELECT avg(bid) FROM bids)) AS bid_filled,

@@ -3,7 +3,8 @@
 from featureloom.jobs.inputs_sql import TEMPERATURE_AND_POWER, ridge_lines
 
 STATION_LINES = f"""
-SELECT grp AS station_id, * EXCLUDE (grp) FROM ({ridge_lines(TEMPERATURE_AND_POWER, "station_id")})"""
+SELECT grp AS station_id, * EXCLUDE (grp)
+FROM ({ridge_lines(TEMPERATURE_AND_POWER, "station_id")})"""
 
 FLEET_LINES = f"SELECT * EXCLUDE (grp) FROM ({ridge_lines(TEMPERATURE_AND_POWER)})"
 

@@ -76,7 +76,8 @@ SIGNAL_TESTS = f"SELECT feature AS slot, statistic, dof, p_value FROM ({_chi_squ
 
 STRONGEST_SIGNAL = f"""
 SELECT impression_id, label AS clicked, feature AS slot, value FROM ({_SIGNALS})
-WHERE feature = (SELECT slot FROM ({SIGNAL_TESTS}) ORDER BY p_value, statistic DESC, slot LIMIT 1)"""
+WHERE feature = (
+    SELECT slot FROM ({SIGNAL_TESTS}) ORDER BY p_value, statistic DESC, slot LIMIT 1)"""
 
 _BINS = """
 SELECT feature, label,

@@ -109,7 +109,7 @@ def count_vectorize(spark: SparkSession, data_dir: str, n_terms: int = 3) -> Dat
     counts = vocabulary.transform(samples, "sample_id", "words", "counts").select(
         "sample_id", F.posexplode(vector_to_array(F.col("counts"))).alias("slot", "tf")
     )
-    return lookup_join(counts, vocabulary.table, ["slot"])
+    return lookup_join(counts, vocabulary.table, ["slot"], "inner")
 
 
 def _document_terms(spark: SparkSession, data_dir: str) -> DataFrame:

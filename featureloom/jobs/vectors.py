@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions import vectors as vector_functions
 from featureloom.functions.vectors import (
+    all_finite,
     dense_vector,
     is_finite_array,
     vector_entries,
@@ -165,14 +166,12 @@ def daily_profile_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     Days with an hour missing are left out, since a gap would look like a sudden shadow.
     """
     readings = inputs.finite_readings(spark, data_dir, ["solarpower"]).dropna(subset="measured_at")
-    day, hour = F.to_date("measured_at").alias("measured_on"), F.hour("measured_at").alias("hour")
-    in_order = F.sort_array(F.collect_list(F.struct("hour", "power")))["power"]
+    hourly = ", ".join(f"avg(IF(hour = {hour}, solarpower, NULL))" for hour in range(HOURS_PER_DAY))
     profiles = (
-        readings.groupBy("station_id", day, hour)
-        .agg(F.avg("solarpower").alias("power"))
-        .groupBy("station_id", "measured_on")
-        .agg(in_order.alias("powers"))
-        .where(F.array_size("powers") == HOURS_PER_DAY)
+        readings.withColumn("hour", F.hour("measured_at"))
+        .groupBy("station_id", F.to_date("measured_at").alias("measured_on"))
+        .agg(F.expr(f"array({hourly})").alias("powers"))
+        .where(all_finite("powers"))
         .withColumn("profile", dense_vector("powers"))
     )
     spectra = vectors.cosine_transform(profiles, "profile", "spectrum")

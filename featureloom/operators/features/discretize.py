@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.numeric import bucketize, finite_or_null
+from featureloom.functions.numeric import bucketize
+from featureloom.operators.stats.summaries import DEFAULT_RANK_ERROR, approximate_quantiles
 from featureloom.operators.storable import Storable
 
 
@@ -18,17 +19,17 @@ class QuantileBuckets(Storable):
 
     @classmethod
     def fit(
-        cls, df: DataFrame, column: str, n_buckets: int, relative_error: float = 2e-4
+        cls, df: DataFrame, column: str, n_buckets: int, rank_error: float = DEFAULT_RANK_ERROR
     ) -> "QuantileBuckets":
         """Sketch the quantiles of the finite values in one pass; without any there are no edges.
 
-        Each edge is a value of the column whose rank is off by at most ``relative_error``.
+        Each edge is a value of the column whose rank is off by at most the share ``rank_error``.
         """
         if n_buckets < 2:
             raise ValueError(f"There must be at least two buckets, got {n_buckets}.")
         shares = [cut / n_buckets for cut in range(1, n_buckets)]
-        quantiles = F.percentile_approx(finite_or_null(column), shares, round(1 / relative_error))
-        return cls(tuple(df.agg(quantiles).first()[0] or ()))
+        (edges,) = approximate_quantiles(df, [column], shares, rank_error)
+        return cls(tuple(edges))
 
     def bucket(self, column: str) -> Column:
         """The number of distinct edges not above the value; null for null and NaN."""

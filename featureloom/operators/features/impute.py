@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import finite_or_null, is_missing
+from featureloom.operators.stats.summaries import DEFAULT_RANK_ERROR, approximate_quantiles
 from featureloom.operators.storable import Storable
 
 
@@ -22,17 +23,19 @@ class Imputer(Storable):
         df: DataFrame,
         columns: Sequence[str],
         strategy: str = "mean",
-        relative_error: float = 2e-4,
+        rank_error: float = DEFAULT_RANK_ERROR,
     ) -> "Imputer":
         """Take the ``mean`` or ``median`` of each column's finite values, all in one pass.
 
-        The median is a value of the column whose rank is off by at most ``relative_error``.
+        The median is a value of the column whose rank is off by at most the share ``rank_error``.
         """
-        accuracy = round(1 / relative_error)
-        strategies = {"mean": F.avg, "median": lambda v: F.percentile_approx(v, 0.5, accuracy)}
-        if strategy not in strategies:
-            raise ValueError(f"The strategy must be one of {list(strategies)}, got {strategy}.")
-        fills = df.agg(*(strategies[strategy](finite_or_null(name)) for name in columns)).first()
+        if strategy == "mean":
+            fills = df.agg(*(F.avg(finite_or_null(name)) for name in columns)).first()
+        elif strategy == "median":
+            medians = approximate_quantiles(df, columns, [0.5], rank_error)
+            fills = [found[0] if found else None for found in medians]
+        else:
+            raise ValueError(f"The strategy must be mean or median, got {strategy}.")
         return cls(dict(zip(columns, fills)))
 
     def transform(self, df: DataFrame, outputs: Sequence[str] | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import rescale
 from featureloom.functions.vectors import constant_array, map_entries
-from featureloom.operators.features.vectors import summarize
+from featureloom.operators.stats.summaries import summarize_slots
 from featureloom.operators.storable import Storable
 
 
@@ -27,8 +27,8 @@ class MinMaxScale(Storable):
     @classmethod
     def fit(cls, df: DataFrame, column: str) -> "MinMaxScale":
         """Find the range of each slot; the zeros that sparse vectors leave out count."""
-        summary = summarize(df, column, "min", "max")
-        return cls(tuple(summary["min"].toArray()), tuple(summary["max"].toArray()))
+        summary = summarize_slots(df, column)
+        return cls(tuple(summary.minimum), tuple(summary.maximum))
 
     def transform(self, df: DataFrame, column: str, output: str) -> DataFrame:
         """Add the scaled vectors, which are dense because zero does not map to zero."""

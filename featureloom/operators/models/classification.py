@@ -40,9 +40,10 @@ _MIN_ROWS_PER_TASK = 20_000
 def logistic_regression(reg_param: float = 0.0, max_iter: int = 10) -> LogisticRegression:
     """Logistic regression with an L2 penalty on standardised features.
 
-    It is multinomial if the label has more than two values.
+    It is multinomial if the label has more than two values. Gradients are summed in three levels,
+    so that even a million tasks leave only about a hundred for the last step.
     """
-    return LogisticRegression(regParam=reg_param, maxIter=max_iter)
+    return LogisticRegression(regParam=reg_param, maxIter=max_iter, aggregationDepth=3)
 
 
 def decision_tree(max_depth: int = 3, seed: int = DEFAULT_SEED) -> DecisionTreeClassifier:
@@ -57,6 +58,12 @@ def random_forest(
     return RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
 
 
+def standard_classifiers() -> dict[str, Estimator]:
+    """A linear model, a shallow tree and a forest: the usual first comparison."""
+    builders = logistic_regression, decision_tree, random_forest
+    return {build.__name__: build() for build in builders}
+
+
 def label_against_commonest(df: DataFrame, column: str) -> DataFrame:
     """Add a two-class ``label``: 0 for the commonest value of ``column`` and 1 for all others."""
     return df.withColumn("label", (F.col(column) != most_frequent(df, column)).cast("int"))
@@ -120,7 +127,7 @@ def score_multiclass(model: Model, df: DataFrame) -> DataFrame:
 
 
 def compare_classifiers(estimators: Mapping[str, Estimator], df: DataFrame) -> DataFrame:
-    """Train two-class models on the training part of a split table and judge them on the rest.
+    """Train two-class models on the training part of a split table and test them on the rest.
 
     Returns each ``model`` with ``n_rows``, ``n_train``, ``n_test`` and the held-out ``auc``.
     """

@@ -12,7 +12,7 @@ from featureloom.plans.ordering import running_totals
 def regression_errors(
     df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """``n_rows``, ``mean_residual`` and ``rmse`` of each group; a residual is label - prediction."""
+    """``n_rows``, ``mean_residual`` and ``rmse`` of label - prediction in each group."""
     residual = F.col(label) - F.col(prediction)
     return df.groupBy(*by).agg(
         F.count(residual).alias("n_rows"),

@@ -27,10 +27,11 @@ class Copies(Storable):
         """Give every follower the pairs that were found for its leader in ``id_column``."""
         if self.followers is None:
             return pairs
-        found = materialize(pairs, "pairs").withColumnRenamed(id_column, "leader")
-        led = lookup_join(found, self.leaders, ["leader"], "semi")
-        inherited = tiled_join(led, self.followers, "leader").withColumn("leader", F.col("follower"))
-        return found.unionByName(inherited.drop("follower")).withColumnRenamed("leader", id_column)
+        found = materialize(pairs, "pairs")
+        by_leader = found.withColumnRenamed(id_column, "leader")
+        led = lookup_join(by_leader, self.leaders, ["leader"], "semi")
+        inherited = tiled_join(led, self.followers, "leader").drop("leader")
+        return found.unionByName(inherited.withColumnRenamed("follower", id_column))
 
 
 def collapse(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Copies]:

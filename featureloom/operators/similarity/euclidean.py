@@ -114,8 +114,9 @@ def nearest_to_point(
     One scan answers this exactly, without any hashing or shuffle.
     """
     point = Point("_at", len(target))
-    points = df.select(key, as_array(df, column).alias("_point")).withColumns(point.unpack("_point"))
-    distances = points.select(point.distance_to(target).alias("distance"), key)
+    points = df.select(key, as_array(df, column).alias("_point"))
+    distance = point.distance_to(target).alias("distance")
+    distances = points.withColumns(point.unpack("_point")).select(distance, key)
     return smallest(distances, k, "neighbor_rank")
 
 

@@ -62,7 +62,7 @@ class MinHash:
         )
 
     def describe(self, df: DataFrame, key: str, column: str) -> DataFrame:
-        """For each ``key`` and ``hash_table``: the ``min_hash`` and the ``min_member`` having it."""
+        """For each ``key`` and ``hash_table``: the ``min_hash`` and its ``min_member``."""
         signed = self.transform(df, column)
         tables = signed.select(
             key,
@@ -109,7 +109,8 @@ class MinHash:
         keys = (side.drop("in_a", "members") for side in among("anti"))
         pairs = candidates.close_pairs(sets_a, sets_b, *keys, max_distance)
         if crowded.n_rows > 0:
-            rest = (materialize(s.select("id", "members").distinct(), "sets") for s in among("semi"))
+            left_out = (side.select("id", "members").distinct() for side in among("semi"))
+            rest = (materialize(sets, "crowded-sets") for sets in left_out)
             pairs = pairs.unionByName(jaccard_join(*rest, "id", "members", max_distance)).distinct()
         return copies_b.expand(copies_a.expand(pairs, "id_a"), "id_b")
 

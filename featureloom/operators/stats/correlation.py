@@ -71,7 +71,8 @@ def _correlate(ranked: DataFrame, group: str) -> DataFrame:
 
     def coefficient(a: str, b: str) -> Column:
         ratio = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-        return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).otherwise(math.nan)
+        clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))
+        return F.when(varies, clipped).otherwise(math.nan)
 
     return ranked.groupBy(group).agg(
         F.count("*").alias("n_rows"),

@@ -10,7 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.operators.features.vectors import elementwise_product, summarize
+from featureloom.operators.features.vectors import elementwise_product
+from featureloom.operators.stats.summaries import summarize_slots
 from featureloom.operators.storable import Storable
 from featureloom.operators.text.vocabulary import DEFAULT_MAX_SIZE, Vocabulary
 
@@ -24,8 +25,8 @@ class SlotWeights(Storable):
     @classmethod
     def fit(cls, df: DataFrame, counts: str) -> "SlotWeights":
         """Count in how many vectors each slot is set."""
-        summary = summarize(df, counts, "count", "numNonZeros")
-        return cls(np.log((summary["count"] + 1) / (summary["numNonZeros"].toArray() + 1)))
+        summary = summarize_slots(df, counts)
+        return cls(np.log((summary.n_rows + 1) / (summary.n_nonzero + 1)))
 
     def transform(self, df: DataFrame, counts: str, output: str) -> DataFrame:
         """Add the weighted vectors. They list the same slots as the counts, even at weight 0."""

@@ -69,7 +69,8 @@ class Vocabulary(Storable):
         in_order = F.sort_array(F.collect_list(F.struct("slot", "tf")))
         counts = self.count_terms(df, key, tokens).groupBy(key).agg(in_order.alias("_counts"))
         slots, values = (F.coalesce(f"_counts.{field}", F.array()) for field in ("slot", "tf"))
-        vector = sparse_vector(F.lit(self.size), slots, values)
-        return df.join(counts, key, "left").select(
-            *df.columns, vector.alias(output, metadata=width_metadata(self.size))
-        )
+        # Models refuse vectors without slots, so even an empty vocabulary gives one.
+        width = max(self.size, 1)
+        vector = sparse_vector(F.lit(width), slots, values)
+        described = vector.alias(output, metadata=width_metadata(width))
+        return df.join(counts, key, "left").select(*df.columns, described)

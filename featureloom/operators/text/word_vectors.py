@@ -19,6 +19,9 @@ from featureloom.plans.storage import SizedTable, local_frame, store
 # about this many words before it has learned anything worth averaging.
 _MIN_WORDS_PER_TASK = 100_000
 
+# This many take some minutes, which is as much work as a lost executor should undo.
+_MAX_WORDS_PER_TASK = 50_000_000
+
 
 @dataclass(frozen=True)
 class WordVectors(Storable):
@@ -82,6 +85,7 @@ def _train(
     if not n_running:
         return local_frame(spark, [], "word string, vector array<double>")
     n_tasks = min(n_running // _MIN_WORDS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    n_tasks = max(n_tasks, n_running // _MAX_WORDS_PER_TASK)
     skip_gram = Word2Vec(
         inputCol="words",
         vectorSize=width,

@@ -6,7 +6,12 @@ They go through Hadoop's ``FileSystem``, so they work on any storage that Spark
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def n_input_files(df: DataFrame) -> int:
+    """How many files ``df`` reads, without fetching what may be a million names one by one."""
+    return len(df._jdf.inputFiles())
 
 
 class SharedPath:

@@ -1,12 +1,12 @@
 """Control over how many tasks work on a DataFrame and how often it is computed."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.plans.files import SharedPath
+from featureloom.plans.files import SharedPath, n_input_files
 
 # Spark never cuts a file into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -20,13 +20,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A Parquet row group cannot be divided, so a few of them are read by as few tasks. An input that
     keeps half the cores busy is returned as it is, so nothing large is ever shuffled. ``scan``
-    should read Parquet files without a shuffle in between.
+    should read files without a shuffle in between.
     """
-    spark = scan.sparkSession
-    n_cores = spark.sparkContext.defaultParallelism
-    if _keeps_busy(spark, scan.inputFiles(), (n_cores + 1) // 2):
-        return scan
-    return scan.repartition(n_cores)
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if _keeps_busy(scan, (n_cores + 1) // 2) else scan.repartition(n_cores)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -53,15 +50,18 @@ def computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
-def _keeps_busy(spark: SparkSession, files: Sequence[str], n_tasks: int) -> bool:
-    """Whether a scan of these Parquet files gives rows to at least ``n_tasks``."""
-    if len(files) >= n_tasks:
+def _keeps_busy(scan: DataFrame, n_tasks: int) -> bool:
+    """Whether a scan gives rows to at least ``n_tasks``."""
+    if n_input_files(scan) >= n_tasks:
         return True
+    spark, files = scan.sparkSession, scan.inputFiles()
     n_bytes = sum(SharedPath.from_uri(spark, file).n_bytes() for file in files)
     if n_bytes >= n_tasks * _LARGEST_ROW_GROUP_BYTES:
         return True
     if n_bytes < n_tasks * _SMALLEST_SPLIT_BYTES:
         return False
+    if not all(file.endswith(".parquet") for file in files):
+        return True
     # In between, it depends on the row groups. Without columns, a scan reads only the footers.
     tasks = spark.read.schema("unread int").parquet(*files).select(F.spark_partition_id())
     return tasks.distinct().count() >= n_tasks

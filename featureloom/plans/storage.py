@@ -43,7 +43,10 @@ class SizedTable:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under the checkpoint folder that all executors share."""
+    """Name a new folder under the checkpoint folder that all executors share.
+
+    Results are read from such folders lazily, so the library never removes them.
+    """
     return f"{_shared_folder(spark).rstrip('/')}/featureloom/{purpose}-{uuid4().hex}"
 
 

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.operators.storable import Storable
-from featureloom.plans.files import SharedPath
+from featureloom.plans.files import SharedPath, n_input_files
 from featureloom.plans.storage import scratch_path
 from featureloom.sources.tables import read_table, table_path
 from featureloom.streaming.sources import read_csv_stream, read_parquet_stream
@@ -58,7 +58,7 @@ class Backfill:
         A table with enough files is streamed where it lies. Any other is first cut into files.
         """
         rows = read_table(self.spark, self.data_dir, table).select(*columns)
-        in_place = len(rows.inputFiles()) >= self.n_batches
+        in_place = n_input_files(rows) >= self.n_batches
         path = table_path(self.data_dir, table) if in_place else self._deliver(rows, "parquet")
         return read_parquet_stream(self.spark, path, rows.schema, self._files_per_batch(path))
 
@@ -82,4 +82,4 @@ class Backfill:
         return f"{self.work_dir}/{receipt.read_text()}"
 
     def _files_per_batch(self, path: str) -> int:
-        return math.ceil(len(self.spark.read.text(path).inputFiles()) / self.n_batches)
+        return math.ceil(n_input_files(self.spark.read.text(path)) / self.n_batches)

@@ -179,5 +179,7 @@ def _points(random, n_regular):
 def _sets(random, n_regular):
     odd = [None, [], [None], [3, None, 1, 3], [1], [1, 2, 3, 4, 5], [1, 2], list(range(-200, 200))]
     families = [range(10 * family, 10 * family + 8) for family in range(1, 4)]
-    regular = [[1, *random.sample(families[n % 3], 5), random.randrange(999)] for n in range(n_regular)]
+    regular = [
+        [1, *random.sample(families[n % 3], 5), random.randrange(999)] for n in range(n_regular)
+    ]
     return [*odd, *regular, *[[12, 11, 10, 1]] * (n_regular // 2)]

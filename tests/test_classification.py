@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from featureloom.jobs import classification as jobs
 from featureloom.jobs import loggers, streams
-from featureloom.jobs.inputs import SENSOR_FEATURES
-from featureloom.jobs.inputs_sql import LABELLED_READINGS, by_frequency, finite_list
+from featureloom.jobs.inputs import SENSOR_FEATURES, texts
+from featureloom.jobs.inputs_sql import LABELLED_READINGS, by_frequency, finite_list, split_of
 from featureloom.jobs.streams_sql import COMPLETE_LOGGER_RECORDS
 from featureloom.operators.features.vectors import assemble
 from featureloom.operators.models import classification as models
 from featureloom.operators.models import evaluation
+from featureloom.operators.models.text import TextClassifier
 from tests import brute_force
 from tests.support import assert_same_rows, rows, run_sql, values, write_tables
 
@@ -42,8 +43,18 @@ def test_three_models_rank_held_out_logger_records(spark, sample_dir):
     assert report.auc.between(0.8, 0.995).all()
 
 
+def test_three_models_rank_held_out_readings_with_their_sensor_kind(spark, sample_dir):
+    report = jobs.classifier_comparison(spark, sample_dir).toPandas()
+    parts = f"SELECT {split_of('reading_id')}, count(*) FROM ({LABELLED_READINGS}) GROUP BY ALL"
+    sizes = dict(run_sql(sample_dir, parts).fetchall())
+    assert list(report.model) == ["logistic_regression", "decision_tree", "random_forest"]
+    assert (report.n_train == sizes["train"]).all() and (report.n_test == sizes["test"]).all()
+    assert report.auc.between(0.8, 0.995).all()
+
+
 def test_a_line_that_repeats_does_not_tip_the_split(spark, tmp_path):
-    lines = [f"{n},{n % 7},1,{('day', 'night')[n % 2]},0" for n in range(400)] + ["1,1,1,day,1"] * 500
+    lines = [f"{n},{n % 7},1,{('day', 'night')[n % 2]},0" for n in range(400)]
+    lines += ["1,1,1,day,1"] * 500
     data_dir = write_tables(tmp_path, sensor_csv_lines=[(1, *line) for line in enumerate(lines, 1)])
     for row in loggers.sensor_classifier_comparison(spark, data_dir).collect():
         assert row.n_rows == 900 and abs(row.n_train - 0.7 * 900) <= 2 * math.sqrt(900)
@@ -153,6 +164,16 @@ def test_text_classifier_fits_its_labels_and_streams_the_same_scores(spark, samp
     assert_same_rows(rows(streams.stream_text_scoring(spark, sample_dir)), at_once, 1e-6)
 
 
+def test_ten_iterations_mostly_agree_with_a_converged_text_classifier(spark, sample_dir):
+    samples = texts(spark, sample_dir)
+    unlabelled = samples.where("label IS NULL")
+    early, converged = (
+        dict(rows(model.transform(unlabelled).select("sample_id", "prediction")))
+        for model in (TextClassifier.fit(samples, max_iter=n) for n in (10, 300))
+    )
+    assert np.mean([early[sample] == converged[sample] for sample in converged]) >= 0.8
+
+
 def test_text_scores_ignore_case_word_order_and_unusable_labels(spark, tmp_path):
     samples = [
         ("sun warm", 1.0),
@@ -190,6 +211,13 @@ def test_awkward_rows_get_proper_probabilities(spark, awkward_dir, job):
     assert probabilities and all(0 <= probability <= 1 for probability in probabilities)
 
 
+def test_texts_without_a_common_term_all_get_the_same_score(spark, tmp_path):
+    samples = [(n, f"word{n}", float(n % 2), "en") for n in range(20)]
+    scored = jobs.text_holdout_evaluation(spark, write_tables(tmp_path, text_samples=samples))
+    probabilities = values(scored, "probability")
+    assert len(probabilities) == 20 and len(set(probabilities)) == 1
+
+
 @pytest.mark.parametrize("label", [0, 1])
 @pytest.mark.parametrize(
     "estimator", [models.logistic_regression, models.decision_tree, models.random_forest]

@@ -19,6 +19,7 @@ from featureloom.operators.features.impute import Imputer
 from featureloom.operators.features.one_hot import OneHot
 from featureloom.operators.features.scale import MaxAbsScale, MinMaxScale
 from featureloom.operators.features.tabular import FormulaEncoder, TabularEncoder
+from featureloom.operators.stats.summaries import summarize_slots
 from tests.brute_force import hash_slot
 from tests.support import assert_same_rows, rows, run_sql, values
 
@@ -123,6 +124,22 @@ def test_scales_apply_to_another_table_without_clipping(spark):
     assert isinstance(values(shrunk, "out")[0], SparseVector)
 
 
+def test_a_slot_summary_counts_the_zeros_that_are_not_stored(spark):
+    df = vector_frame(spark, Vectors.dense(2.0, -1.0, 0.0), Vectors.sparse(3, {0: 5.0}), None)
+    summary = summarize_slots(df, "v")
+    assert (summary.n_rows, list(summary.n_nonzero)) == (2, [2, 1, 0])
+    assert (list(summary.minimum), list(summary.maximum)) == ([2, -1, 0], [5, 0, 0])
+    with pytest.raises(ValueError, match="limited to a width"):
+        summarize_slots(vector_frame(spark, Vectors.sparse(2**30, {2**29: 1.0})), "v")
+
+
+def test_only_vectors_of_the_wanted_width_are_kept(spark):
+    wanted = [Vectors.dense(1.0, 2.0), Vectors.sparse(2, {})]
+    df = vector_frame(spark, *wanted, Vectors.dense(1.0), Vectors.sparse(3, {0: 1.0, 1: 1.0}), None)
+    sized = vectors.keep_width(df, "v", 2)
+    assert values(sized, "v") == wanted and vectors.declared_width(sized, "v") == 2
+
+
 def test_a_scale_refuses_mixed_widths(spark):
     with pytest.raises(ValueError, match="mixes the widths"):
         MinMaxScale.fit(vector_frame(spark, Vectors.dense(1.0), Vectors.dense(1.0, 2.0)), "v")
@@ -157,10 +174,9 @@ def test_the_last_and_unknown_categories_set_no_slot(spark, largest):
 
 @pytest.fixture
 def weather(spark):
-    return spark.createDataFrame(
-        [("dry", "N", 1.0, 0.0), ("dry", "S", 2.0, 1.0), ("wet", "S", 3.0, 1.0), ("wet", "W", 4.0, 0.0)],
-        "sky string, wind string, speed double, y double",
-    )
+    dry = [("dry", "N", 1.0, 0.0), ("dry", "S", 2.0, 1.0)]
+    wet = [("wet", "S", 3.0, 1.0), ("wet", "W", 4.0, 0.0)]
+    return spark.createDataFrame(dry + wet, "sky string, wind string, speed double, y double")
 
 
 def test_a_tabular_encoding_applies_to_unlabelled_rows_with_new_categories(spark, weather):

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from featureloom import cli
 from featureloom.jobs import classification, preparation, regression
 from featureloom.jobs.catalog import all_jobs
-from tests.support import plan_of, rows
+from tests.support import plan_of, rows, values
 
 
 @pytest.mark.parametrize("job", all_jobs().values(), ids=all_jobs())
@@ -35,3 +35,8 @@ def test_the_command_line_stores_a_result_but_never_overwrites_one(spark, sample
     assert spark.read.parquet(f"{tmp_path}/result").count() == 2
     with pytest.raises(Exception, match="already exists"):
         cli.main(command)
+
+
+def test_the_command_line_passes_options_to_a_job(spark, sample_dir, tmp_path):
+    cli.main(["run", "tf_idf", sample_dir, "--option", "width=4", "--output", f"{tmp_path}/result"])
+    assert set(values(spark.read.parquet(f"{tmp_path}/result"), "slot")) == {0, 1, 2, 3}

@@ -87,7 +87,9 @@ def test_a_large_offset_costs_no_accuracy(spark):
     assert (line.slope, line.rmse) == pytest.approx((3.0, 0.0), abs=1e-6)
 
 
-@pytest.mark.parametrize(("n_distinct", "degrees"), [(1, []), (2, [1]), (3, [1, 2]), (9, [1, 2, 3])])
+@pytest.mark.parametrize(
+    ("n_distinct", "degrees"), [(1, []), (2, [1]), (3, [1, 2]), (9, [1, 2, 3])]
+)
 def test_only_determined_polynomials_are_fitted(spark, n_distinct, degrees):
     df = spark.range(40).selectExpr(f"1D * id % {n_distinct} AS x", "5D AS y")
     fits = fit_polynomials(df, "x", "y", max_degree=3)

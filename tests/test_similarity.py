@@ -21,7 +21,7 @@ POINTS, SETS = "id bigint, v array<double>", "id bigint, v array<int>"
 
 
 def clouds(seed, n_points, width):
-    """Points at very different densities: a third equal, a third almost equal, a third scattered."""
+    """Points at all densities: a third equal, a third almost equal, a third scattered."""
     spreads = np.resize([0.0, 1e-4, 2.0], (n_points, 1))
     points = np.random.default_rng(seed).normal(size=(n_points, width)) * spreads
     return list(enumerate(points.tolist()))
@@ -90,11 +90,9 @@ def test_close_points_mostly_share_a_bucket(spark, sample_dir):
     assert np.allclose(points @ directions, projections, rtol=0, atol=1e-9)
     assert np.allclose(directions.T @ directions, np.eye(3))
     assert np.array_equal(buckets, np.floor(projections / 2))
-    shares_a_bucket = [
-        (buckets[:n][np.linalg.norm(points[:n] - points[n], axis=1) < 1.5] == buckets[n]).any(axis=1)
-        for n in range(len(points))
-    ]
-    assert np.concatenate(shares_a_bucket).mean() >= 0.85
+    close = (np.linalg.norm(points[:n] - point, axis=1) < 1.5 for n, point in enumerate(points))
+    share_a_bucket = [(buckets[:n][near] == buckets[n]).any(axis=1) for n, near in enumerate(close)]
+    assert np.concatenate(share_a_bucket).mean() >= 0.85
 
 
 @pytest.mark.parametrize("max_distance", [0.25, 0.6, 1.0])

@@ -114,7 +114,8 @@ def test_ingest_resumes_and_quarantines_incomplete_records(spark, tmp_path):
     inbox, table = tmp_path / "in", IngestTable(spark, f"{tmp_path}/out", LOGGER_COLUMNS)
     inbox.mkdir()
     # The broken lines are made up for the test.
-    for name, text in {"a.csv": "1,2,3,night,4\nERR,2\n", "b.csv": "1,2,3,night,4,5\n\n,,,,"}.items():
+    files = {"a.csv": "1,2,3,night,4\nERR,2\n", "b.csv": "1,2,3,night,4,5\n\n,,,,"}
+    for name, text in files.items():
         (inbox / name).write_text(text)
         records = read_csv_stream(spark, str(inbox), LOGGER_COLUMNS, header=False)
         drain(table.load(records, f"{tmp_path}/state"))

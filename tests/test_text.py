@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from featureloom.functions.text import ngrams, term_counts
 from featureloom.jobs import text as jobs
@@ -13,7 +12,7 @@ from featureloom.operators.text import stop_words, tokens
 from featureloom.operators.text.vocabulary import Vocabulary
 from featureloom.operators.text.word_vectors import WordVectors
 from tests import brute_force
-from tests.support import assert_same_rows, rows, run_sql, values
+from tests.support import assert_same_rows, rows, run_sql, values, write_tables
 
 each_dataset = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 
@@ -94,6 +93,11 @@ def test_a_vocabulary_breaks_ties_by_term_and_applies_to_another_table(spark):
     assert [list(vector.toArray()) for vector in counts] == [[0, 1, 2], [0, 0, 0], [0, 0, 0]]
 
 
+def test_an_empty_vocabulary_counts_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path, text_samples=[(1, "said only once", None, "en")])
+    assert jobs.count_vectorize(spark, data_dir).isEmpty()
+
+
 @each_dataset
 def test_every_word_has_a_vector_and_a_text_their_mean(spark, request, data):
     data_dir = request.getfixturevalue(data)
