@@ -42,16 +42,20 @@ def mean_partners(in_a: str) -> Column:
     return 2.0 * F.count_if(in_a) * F.count_if(~F.col(in_a)) / F.count("*")
 
 
-def close_pairs(
-    a: SizedTable, b: SizedTable, keys_a: DataFrame, keys_b: DataFrame, max_distance: float
+def find_candidates(keys_a: DataFrame, keys_b: DataFrame, max_distance: float) -> DataFrame:
+    """The ``id_a`` and ``id_b`` that share a key and may be close. A pair can appear repeatedly."""
+    meetings = pair_join(_with_suffix(keys_b, "b"), measure(_with_suffix(keys_a, "a")), "key")
+    return meetings.where(_is_candidate(max_distance)).select("id_a", "id_b")
+
+
+def keep_close(
+    candidates: DataFrame, a: SizedTable, b: SizedTable, max_distance: float
 ) -> DataFrame:
-    """Each pair that shares a key and is closer than ``max_distance``, with that ``distance``.
+    """Each candidate pair that is closer than ``max_distance``, once, with its ``distance``.
 
     ``a`` and ``b`` have ``id``, ``size`` and ``members``.
     """
-    keys_a, keys_b = _with_suffix(keys_a, "a"), _with_suffix(keys_b, "b")
-    meetings = pair_join(keys_b, measure(keys_a), "key")
-    candidates = meetings.where(_is_candidate(max_distance)).select("id_a", "id_b").distinct()
+    candidates = candidates.distinct()
     if not (a.fits_broadcast and b.fits_broadcast):
         # The lookups will first look for hot ids, which must not repeat the join on the keys.
         candidates = materialize(candidates, "candidates")

@@ -14,20 +14,15 @@ from pyspark.sql import functions as F
 from featureloom.functions.geometry import Point
 from featureloom.operators.features.vectors import as_array
 from featureloom.operators.similarity.copies import Copies, collapse
-from featureloom.operators.similarity.grid import MAX_AXES, Grid
+from featureloom.operators.similarity.grid import MAX_AXES, WIDTHS_IN_RADII, Grid
 from featureloom.operators.similarity.projections import HASHES, RandomProjections
+from featureloom.operators.similarity.reach import CROWD, narrow_reach
 from featureloom.operators.storable import Storable
-from featureloom.plans.joins import lookup_join, pair_join
+from featureloom.plans.joins import pair_join
 from featureloom.plans.ordering import smallest, top_k
 from featureloom.plans.partitions import spread
 from featureloom.plans.storage import SizedTable, materialize, measure, store
 
-# If the full radius would compare each search with more points than this, radii are narrowed.
-_MAX_COMPARISONS = 500
-
-# How often the full radius may be halved.
-_MAX_HALVINGS = 28
-
 
 @dataclass(frozen=True)
 class PointIndex(Storable):
@@ -91,14 +86,18 @@ def nearest_points(
     points = store(_on_axes(eligible, hasher), "points")
     searches, copies = _points(b, key, column), Copies()
 
-    full_radius = max_distance if math.isfinite(max_distance) else _span(points.df, searches, width)
-    cell_width, n_comparisons = grid.tune(points.df, points.n_rows, full_radius)
-    if n_comparisons <= _MAX_COMPARISONS:
-        searches = _with_reach(_on_axes(searches, hasher), full_radius, cell_width)
+    if math.isfinite(max_distance):
+        radius, widest = float(max_distance), max_distance * max(WIDTHS_IN_RADII)
+    else:
+        radius = widest = _span(points.df, searches, width)
+    cell_width, n_comparisons = grid.tune(points.df, points.n_rows, radius)
+    if n_comparisons <= CROWD:
+        searches = _with_reach(_on_axes(searches, hasher), radius, cell_width)
         cell_widths = [cell_width]
     else:
         searches, copies = collapse(searches, ["point"])
-        searches = _with_narrowed_reach(points, _on_axes(searches, hasher), k, full_radius, hasher)
+        narrowed = narrow_reach(grid, points, _on_axes(searches, hasher), k, radius, widest)
+        searches = materialize(narrowed, "searches")
         cell_widths = [row.cell_width for row in searches.select("cell_width").distinct().collect()]
 
     filed = measure(grid.file(points.df, cell_widths).select("cell", "id", "point"))
@@ -143,43 +142,6 @@ def _with_reach(searches: DataFrame, radius: float, cell_width: float) -> DataFr
     return searches.withColumns({"radius": F.lit(float(radius)), "cell_width": F.lit(cell_width)})
 
 
-def _with_narrowed_reach(
-    points: SizedTable, searches: DataFrame, k: int, full_radius: float, hasher: RandomProjections
-) -> DataFrame:
-    """Give each search a ``radius`` that is certain to hold its answer, and a matching grid.
-
-    On grids of ever finer cells, each cell keeps ``k`` of its points as witnesses. The farthest
-    witness of any one cell bounds the distance to the k-th neighbour, and the finest occupied cell
-    around a search gives a tight bound.
-    """
-    grid = _grid(hasher)
-    halvings = [full_radius / 2**n for n in range(_MAX_HALVINGS + 1)]
-    n_crowded = sum(others > k for others in grid.occupancy(points.df, points.n_rows, halvings))
-    widths = halvings[: n_crowded + 1]
-
-    filed = grid.file(spread(points.df), widths).select("cell", "id", "point")
-    witnesses = (
-        top_k(filed, ["cell"], ["id"], k, "_place")
-        .groupBy("cell")
-        .agg(F.collect_list("point").alias("witnesses"))
-        .where(F.array_size("witnesses") == k)
-    )
-    squares = "zip_with(point, witness, (a, b) -> (a - b) * (a - b))"
-    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    farthest = F.expr(f"array_max(transform(witnesses, witness -> {distance}))")
-    # A radius excludes its bound, so it has to reach a little beyond the witness.
-    radius = F.least(F.min(farthest) * (1 + 1e-9) + math.ulp(0), F.lit(float(full_radius)))
-    # The finest grid whose cells are still some radii wide, so that a search takes few probes.
-    level = F.floor(F.log2(full_radius / F.greatest("radius", F.lit(widths[-1]))))
-    narrowed = (
-        lookup_join(grid.file(searches, widths), store(witnesses, "witnesses"), ["cell"])
-        .groupBy(*searches.columns)
-        .agg(radius.alias("radius"))
-        .withColumn("cell_width", max(grid.n_axes, 3) * full_radius / F.pow(2.0, level))
-    )
-    return materialize(narrowed, "searches")
-
-
 def _pairs_in_reach(filed: SizedTable, searches: DataFrame, hasher: RandomProjections) -> DataFrame:
     """Pair each search with the filed points that lie strictly within its ``radius``."""
     a, b = Point("a", hasher.width), Point("b", hasher.width)

@@ -5,7 +5,6 @@ its search radius reaches (multi-probe hashing; Lv et al., 2007). An equi-join o
 meets each close pair exactly once, so nothing is missed and nothing has to be de-duplicated.
 """
 
-import json
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -18,9 +17,8 @@ from featureloom.functions.vectors import constant_array
 # More axes than this add probes without separating the points much further.
 MAX_AXES = 8
 
-# Cell widths to choose from, in search radii. Above 2, a search reaches at most one neighbouring
-# cell along each axis.
-_WIDTHS_IN_RADII = (2.5, 4.0, 8.0, 16.0)
+# Cell widths to choose from, in search radii.
+WIDTHS_IN_RADII = (2.5, 4.0, 8.0, 16.0)
 
 # Sending one probe through a join costs about as much as comparing this many pairs.
 _PROBE_COST = 30
@@ -30,6 +28,9 @@ _ROUNDING_MARGIN = 1e-6
 
 _LARGEST_CELL_NUMBER = 4e18
 
+# The steps along one axis if neither wall, the lower, the upper or both are within reach.
+_STEP_CHOICES = "array(array(0), array(-1, 0), array(0, 1), array(-1, 0, 1))"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -50,31 +51,26 @@ class Grid:
     def probe(self, searches: DataFrame) -> DataFrame:
         """One row for each search and each ``cell`` of its ``cell_width`` within its ``radius``.
 
-        Along each axis a probe stays in the point's own cell or steps over the nearer wall. Its
-        steps are the bits of a number. Each uses up part of the squared radius, so far corners are
-        never visited.
+        The radius must be smaller than the width, so along each axis a probe stays in the point's
+        own cell or steps into a neighbour. Each step uses up part of the squared radius, so far
+        corners are never visited.
         """
-        bits = {axis: 1 << n for n, axis in enumerate(self.axes)}
-        reach = f"(radius / cell_width + {_ROUNDING_MARGIN})"
-        placed = searches.selectExpr(
-            "*", f"{reach} * {reach} AS room", *(f"{_in_cells(axis)} AS at_{axis}" for axis in bits)
-        ).selectExpr(
+        reach = f"coalesce(radius / cell_width + {_ROUNDING_MARGIN}, 0)"
+        places = [_in_cells(axis) for axis in self.axes]
+        probes = searches.selectExpr(
             "*",
-            *(f"floor(at_{axis}) AS home_{axis}" for axis in bits),
-            *(f"rint(at_{axis}) - at_{axis} AS to_wall_{axis}" for axis in bits),
-        )
-        costs = {bit: f"to_wall_{axis} * to_wall_{axis}" for axis, bit in bits.items()}
-        near_walls = " + ".join(f"IF({cost} <= room, {bit}, 0)" for bit, cost in costs.items())
-        spent = " + ".join(f"IF((steps & {bit}) = 0, 0D, {cost})" for bit, cost in costs.items())
-        cell = _cell(
-            f"home_{axis} + IF((steps & {bit}) = 0, 0L, IF(to_wall_{axis} > 0, 1L, -1L))"
-            for axis, bit in bits.items()
-        )
-        return (
-            placed.withColumn("steps", F.explode(F.get(self._subsets(), F.expr(near_walls))))
-            .where(f"{spent} <= room")
-            .select(*searches.columns, cell.alias("cell"))
+            f"{reach} * {reach} AS room_0",
+            *(f"floor({place}) AS home_{n}" for n, place in enumerate(places)),
+            *(f"{place} - floor({place}) AS inside_{n}" for n, place in enumerate(places)),
         )
+        for n in range(self.n_axes):
+            down, up = f"(inside_{n} * inside_{n})", f"((1 - inside_{n}) * (1 - inside_{n}))"
+            choice = f"IF({down} <= room_{n}, 1, 0) | IF({up} <= room_{n}, 2, 0)"
+            spent = f"IF(step_{n} = 0, 0D, IF(step_{n} < 0, {down}, {up}))"
+            stepped = probes.selectExpr("*", f"explode(get({_STEP_CHOICES}, {choice})) AS step_{n}")
+            probes = stepped.selectExpr("*", f"room_{n} - {spent} AS room_{n + 1}")
+        cell = _cell(f"home_{n} + step_{n}" for n in range(self.n_axes))
+        return probes.select(*searches.columns, cell.alias("cell"))
 
     def occupancy(
         self, points: DataFrame, n_points: int, cell_widths: Sequence[float]
@@ -97,7 +93,7 @@ class Grid:
         Wide cells need few probes but hold many distant points, so the best width shrinks as the
         data grows denser.
         """
-        widths = [radius * multiple for multiple in _WIDTHS_IN_RADII]
+        widths = [radius * multiple for multiple in WIDTHS_IN_RADII]
         plans = []
         for width, occupancy in zip(widths, self.occupancy(points, n_points, widths)):
             n_probes = (1 + 2 * radius / width) ** self.n_axes
@@ -105,16 +101,13 @@ class Grid:
         _, width, n_comparisons = min(plans)
         return width, n_comparisons
 
-    def _subsets(self) -> Column:
-        """For each set of axes, given as the bits of a number, all its subsets."""
-        masks = range(1 << self.n_axes)
-        subsets = [[subset for subset in masks if subset & mask == subset] for mask in masks]
-        return F.from_json(F.lit(json.dumps(subsets)), "array<array<int>>")
-
 
 def _in_cells(axis: str) -> str:
-    """SQL for a point's place along an axis in cell widths, kept within 64-bit range."""
-    place = f"try_divide({axis}, cell_width)"
+    """SQL for a point's place along an axis in cell widths, kept within 64-bit range.
+
+    Data tends to gather around the origin, so that is the middle of a cell rather than a corner.
+    """
+    place = f"try_divide({axis}, cell_width) + 0.5D"
     return f"greatest(least({place}, {_LARGEST_CELL_NUMBER}), -{_LARGEST_CELL_NUMBER})"
 
 

@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 from featureloom.functions.sets import as_set, jaccard_distance
 from featureloom.functions.vectors import nonzero_slots
 from featureloom.operators.features.vectors import is_vector
-from featureloom.operators.similarity.candidates import close_pairs
+from featureloom.operators.similarity.candidates import find_candidates, keep_close
 from featureloom.operators.similarity.copies import collapse
-from featureloom.operators.similarity.set_keys import encode_sets, join_keys
+from featureloom.operators.similarity.set_keys import (
+    crowded_cores,
+    encode_sets,
+    join_keys,
+    rare_keys,
+)
+from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import smallest, top_k
 from featureloom.plans.partitions import computed_once, spread
 from featureloom.plans.storage import SizedTable, store
@@ -46,16 +52,21 @@ def nearest_sets(
 ) -> DataFrame:
     """For each set of ``b``, the ``k`` nearest of ``a`` strictly closer than ``max_distance``.
 
-    Stored sets that ``b`` cannot tell apart, which covers copies and copies with private edits,
-    are searched through their ``k`` lowest ids alone, as no other could win. Likewise a large group
-    of searches that ``a`` cannot tell apart is made once.
+    A large family of edited copies is not paired up in full. Of stored sets that ``b`` cannot tell
+    apart, only the ``k`` lowest ids can win. The members that a family has in common are crowded,
+    and neighbours that share nothing else are found once for each distinct core of such members.
     """
     check_max_distance(max_distance)
     sets = encode_sets(_sets(a, key, column), _sets(b, key, column))
-    eligible = top_k(sets.df.where("in_a"), _CONTENT, ["id"], k, "_copy").drop("_copy")
-    searches, copies = collapse(sets.df.where("NOT in_a"), _CONTENT)
-    pairs = _close_pairs(store(eligible, "sets"), sets.narrowed(searches), max_distance)
-    return copies.expand(top_k(pairs, ["id_b"], ["distance", "id_a"], k, "neighbor_rank"), "id_b")
+    stored, searches = _first_copies(sets.df.where("in_a"), k), sets.df.where("NOT in_a")
+    keys = rare_keys(stored.df, max_distance), rare_keys(spread(searches), max_distance)
+    candidates = find_candidates(*keys, max_distance)
+
+    cores = crowded_cores(sets.df, max_distance)
+    if not cores.isEmpty():
+        candidates = candidates.unionByName(_nearest_by_core(cores, k, max_distance))
+    pairs = keep_close(candidates, stored, sets.narrowed(searches), max_distance)
+    return _nearest(pairs, k)
 
 
 def nearest_to_set(df: DataFrame, key: str, column: str, target: Collection, k: int) -> DataFrame:
@@ -83,4 +94,28 @@ def _sets(df: DataFrame, key: str, column: str) -> DataFrame:
 
 def _close_pairs(a: SizedTable, b: SizedTable, max_distance: float) -> DataFrame:
     keys = join_keys(a.df, max_distance), join_keys(spread(b.df), max_distance)
-    return close_pairs(a, b, *keys, max_distance)
+    return keep_close(find_candidates(*keys, max_distance), a, b, max_distance)
+
+
+def _first_copies(sets: DataFrame, k: int) -> SizedTable:
+    return store(top_k(sets, _CONTENT, ["id"], k, "_copy").drop("_copy"), "sets")
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, ["id_b"], ["distance", "id_a"], k, "neighbor_rank")
+
+
+def _nearest_by_core(cores: DataFrame, k: int, max_distance: float) -> DataFrame:
+    """For each ``id_b``, the ``k`` nearest ``id_a`` if only crowded members count.
+
+    Further shared members can only bring these nearer, so they beat every other stored set that
+    shares none.
+    """
+    searches = cores.where("NOT in_a")
+    distinct = _first_copies(searches, 1)
+    pairs = _close_pairs(_first_copies(cores.where("in_a"), k), distinct, max_distance)
+    found = _nearest(pairs, k).groupBy(F.col("id_b").alias("id"))
+    answers = found.agg(F.collect_list("id_a").alias("found")).join(distinct.df.hint("merge"), "id")
+    by_core = store(answers.select(*_CONTENT, "found"), "nearest-by-core")
+    answered = lookup_join(searches, by_core, _CONTENT, "inner")
+    return answered.select(F.explode("found").alias("id_a"), F.col("id").alias("id_b"))

@@ -107,7 +107,8 @@ class MinHash:
             return (lookup_join(s, crowded, ["key"], how, row_counts=crowded.df) for s in buckets)
 
         keys = (side.drop("in_a", "members") for side in among("anti"))
-        pairs = candidates.close_pairs(sets_a, sets_b, *keys, max_distance)
+        met = candidates.find_candidates(*keys, max_distance)
+        pairs = candidates.keep_close(met, sets_a, sets_b, max_distance)
         if crowded.n_rows > 0:
             left_out = (side.select("id", "members").distinct() for side in among("semi"))
             rest = (materialize(sets, "crowded-sets") for sets in left_out)

@@ -26,6 +26,9 @@ _SERIAL_BITS = 56
 _CLASS_GROWTH = 4
 _CLASS_COUNTS = tuple(_CLASS_GROWTH**n for n in range(15))
 
+# Crowded members sort last, so a member is rare if more are left from it onwards than are crowded.
+_IS_RARE = "n_left > n_crowded"
+
 
 def encode_sets(a: DataFrame, b: DataFrame) -> SizedTable:
     """Prepare two tables of ``id`` and ``members`` for ``join_keys``; ``in_a`` tells them apart.
@@ -53,10 +56,29 @@ def encode_sets(a: DataFrame, b: DataFrame) -> SizedTable:
 
 def join_keys(sets: DataFrame, max_distance: float) -> DataFrame:
     """Each encoded set's key rows. Two sets closer than ``max_distance`` share at least one key."""
+    sets = _with_min_shared(sets, max_distance)
+    # In a tiny set one shared member can make a match, so there a crowded one counts alone too.
+    singles = _single_keys(sets, f"{_IS_RARE} OR min_shared = 1")
+    return singles.unionByName(_double_keys(sets))
+
+
+def rare_keys(sets: DataFrame, max_distance: float) -> DataFrame:
+    """The part of ``join_keys`` that finds the close sets with an uncrowded member in common."""
+    return _single_keys(_with_min_shared(sets, max_distance), _IS_RARE)
+
+
+def crowded_cores(sets: DataFrame, max_distance: float) -> DataFrame:
+    """Encoded sets cut down to their crowded members, where those alone could make a match."""
+    core = "slice(members, n_members - n_crowded + 1, n_crowded) AS members"
+    enough = _with_min_shared(sets, max_distance).where("n_crowded >= min_shared")
+    return summarize_sets(enough.selectExpr("id", "in_a", "size", "n_crowded", core))
+
+
+def _with_min_shared(sets: DataFrame, max_distance: float) -> DataFrame:
+    """Add the fewest members that a set must share with any close partner."""
     guess = F.floor(F.col("size") * (1 - max_distance)).cast("int")
     falls_short = jaccard_distance(guess, "size", guess) >= max_distance
-    sets = sets.withColumn("min_shared", guess + falls_short.cast("int"))
-    return _single_keys(sets).unionByName(_double_keys(sets))
+    return sets.withColumn("min_shared", guess + falls_short.cast("int"))
 
 
 def _member_codes(entries: DataFrame) -> DataFrame:
@@ -69,15 +91,12 @@ def _member_codes(entries: DataFrame) -> DataFrame:
     return counts.where("partners > 0").select("member", "n", code.alias("code"))
 
 
-def _single_keys(sets: DataFrame) -> DataFrame:
-    """The members that can be the rarest one that a set shares with a close partner.
-
-    Crowded ones qualify only in a set so small that one shared member can make a match.
-    """
+def _single_keys(sets: DataFrame, qualifies: str) -> DataFrame:
+    """The qualifying members that can be the rarest one that a set shares with a close partner."""
     return (
         sets.selectExpr("*", "posexplode(members) AS (place, key)")
         .withColumn("n_left", F.expr("n_members - place"))
-        .where("n_left >= min_shared AND (n_left > n_crowded OR min_shared = 1)")
+        .where(f"n_left >= min_shared AND ({qualifies})")
         .selectExpr("key", "n_left", "get(members, place - 1) AS previous", *SUMMARY)
     )
 

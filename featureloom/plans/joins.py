@@ -53,7 +53,8 @@ def lookup_join(
     # The salt follows the input partition: it separates identical rows, which no hash of their
     # values could, and unlike a random number it is the same when a task is retried.
     n_salts = _n_pieces(spark, hot, max_rows)
-    salted = rows.withColumn("_key", key).withColumn("_salt", F.spark_partition_id() % n_salts)
+    salt = _one_below(n_salts, F.spark_partition_id())
+    salted = rows.withColumn("_key", key).withColumn("_salt", salt)
     replicated = table.df.withColumn("_key", key).withColumn("_salt", _each_below(n_salts))
     lookup = replicated.drop("_key").hint(_strategy(table))
     return salted.drop("_key").join(lookup, [*on, "_salt"], how).drop("_salt")
@@ -92,7 +93,7 @@ def tiled_join(left: DataFrame, right: SizedTable, on: str) -> DataFrame:
         # Tiles are small in bytes but large in pairs, so Spark must not merge their partitions.
         return (
             side.withColumn("_key", key)
-            .withColumn(own, F.pmod(F.xxhash64(*side.columns), n_tiles[own]).cast("int"))
+            .withColumn(own, _one_below(n_tiles[own], F.xxhash64(*side.columns)))
             .withColumn(other, _each_below(n_tiles[other]))
             .drop("_key")
             .repartition(shuffle_partitions(spark), on, *n_tiles)
@@ -140,6 +141,11 @@ def _n_pieces(spark: SparkSession, n_rows: Mapping[int, float], rows_per_piece:
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
+def _one_below(limit: Column, chooser: Column) -> Column:
+    # If this could be null, the join would add a filter that computes the key all over again.
+    return F.coalesce(F.pmod(chooser, limit).cast("int"), F.lit(0))
+
+
 def _each_below(limit: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), limit - 1))
 

@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Spark's own default, so that the tests see what any other session would generate.
+            "spark.sql.codegen.hugeMethodLimit": 65535,
             "spark.sql.shuffle.partitions": 8,
             "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         },

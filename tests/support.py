@@ -1,7 +1,9 @@
 """Helpers for building tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,6 +56,13 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def longest_generated_method(df):
+    """The bytes of the longest method that Spark generated when it ran a DataFrame."""
+    with redirect_stdout(io.StringIO()) as code:
+        df.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue())), default=0)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change session settings for the length of a block."""

@@ -10,9 +10,11 @@ from pyspark.ml.linalg import Vectors
 from featureloom.jobs import similarity as jobs
 from featureloom.jobs.inputs_sql import finite_list
 from featureloom.jobs.similarity_sql import CLOSE_SETS
-from featureloom.operators.similarity import euclidean, jaccard, set_keys
+from featureloom.operators.similarity import candidates, euclidean, jaccard, set_keys
 from featureloom.operators.similarity.minhash import MinHash
 from featureloom.operators.similarity.projections import RandomProjections
+from featureloom.plans.joins import pair_join
+from featureloom.plans.storage import local_frame
 from featureloom.settings import PARTNERS_PER_MEMBER
 from tests import brute_force
 from tests.support import assert_same_rows, rows, run_sql, session_settings, values
@@ -42,6 +44,19 @@ def nested_sets(seed, n_sets):
     return list(enumerate(sets))
 
 
+def count_joined_rows(monkeypatch, module):
+    """A list that gets the number of pairs that each of the module's joins brings together."""
+    counts = []
+
+    def counting_join(*arguments):
+        joined = pair_join(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(module, "pair_join", counting_join)
+    return counts
+
+
 @pytest.mark.parametrize(("width", "max_distance"), [(1, 0.1), (2, 1.0), (12, 7.0), (70, 17.0)])
 def test_euclidean_join_is_exact_at_any_width(spark, width, max_distance):
     a, b = clouds(0, 90, width), clouds(1, 60, width)
@@ -59,6 +74,22 @@ def test_nearest_points_are_exact_in_crowded_data(spark, width, k, max_distance)
     assert_same_rows(rows(nearest), expected)
 
 
+def test_a_dense_cloud_is_searched_exactly_without_comparing_all_of_it(spark, monkeypatch):
+    a, b = (np.random.default_rng(n).normal(0, 0.2, (n, 8)) for n in (30_000, 200))
+    frames = (local_frame(spark, enumerate(side.tolist()), POINTS) for side in (a, b))
+    n_comparisons = count_joined_rows(monkeypatch, euclidean)
+    nearest = rows(euclidean.nearest_points(*frames, "id", "v", 8, k=2, max_distance=1.5))
+
+    distances = (np.linalg.norm(a - point, axis=1) for point in b)
+    expected = [
+        (int(id_a), id_b, float(to_each[id_a]), rank)
+        for id_b, to_each in enumerate(distances)
+        for rank, id_a in enumerate(np.argsort(to_each)[:2], 1)
+    ]
+    assert_same_rows(nearest, expected)
+    assert sum(n_comparisons) < len(a) * len(b) / 3
+
+
 def test_fewer_points_than_wanted_are_all_returned(spark):
     a, b = (spark.createDataFrame([(1, [x, 0.0])], POINTS) for x in (0.0, 5.0))
     assert rows(euclidean.nearest_points(a, b, "id", "v", 2, k=3)) == [(1, 1, 5.0, 1)]
@@ -112,8 +143,10 @@ def test_no_pair_is_lost_when_members_are_crowded(spark, max_distance, partners_
     frames = [spark.createDataFrame(side, SETS) for side in (a, b)]
     with session_settings(spark, {PARTNERS_PER_MEMBER.key: partners_per_member}):
         pairs = rows(jaccard.jaccard_join(*frames, "id", "v", max_distance))
+        nearest = rows(jaccard.nearest_sets(*frames, "id", "v", 2, max_distance))
     expected = brute_force.close_pairs(a, b, brute_force.jaccard_distance, max_distance)
     assert_same_rows(pairs, expected)
+    assert_same_rows(nearest, brute_force.nearest(expected, 2))
 
 
 def test_unrelated_sets_of_crowded_members_rarely_share_a_key(spark):
@@ -129,6 +162,22 @@ def test_unrelated_sets_of_crowded_members_rarely_share_a_key(spark):
     assert singly > 0.1 and in_twos < singly / 10
 
 
+def test_edited_copies_are_searched_exactly_without_pairing_them_all(spark, monkeypatch):
+    random = Random(0)
+    a, b = (
+        [(n, [*random.sample(range(8), 7), random.randrange(10, 500)]) for n in range(600)]
+        for _ in "ab"
+    )
+    frames = [spark.createDataFrame(side, SETS) for side in (a, b)]
+    n_meetings = count_joined_rows(monkeypatch, candidates)
+    with session_settings(spark, {PARTNERS_PER_MEMBER.key: 100}):
+        nearest = rows(jaccard.nearest_sets(*frames, "id", "v", 2, 0.6))
+    expected = brute_force.close_pairs(a, b, brute_force.jaccard_distance, 0.6)
+    assert len(expected) == len(a) * len(b)
+    assert_same_rows(nearest, brute_force.nearest(expected, 2))
+    assert sum(n_meetings) < len(expected) / 100
+
+
 def test_members_may_be_of_any_type(spark):
     df = spark.createDataFrame([(1, ["sun", "rain"]), (2, ["sun"])], "id int, v array<string>")
     pairs = jaccard.jaccard_join(df.where("id = 1"), df, "id", "v", 0.6)
@@ -175,6 +224,19 @@ def test_stored_signatures_are_reused(spark, tmp_path):
     assert_same_rows(rows(hasher.join(signed, signed, "id", "v", 0.5)), expected)
 
 
+@pytest.mark.parametrize("max_partners", [0, 5])
+def test_sets_in_crowded_buckets_lose_no_pair(spark, max_partners):
+    a, b = overlapping_sets(0, 80), overlapping_sets(1, 40)
+    frames = [spark.createDataFrame(side, SETS) for side in (a, b)]
+    paired_up, rerouted = (
+        rows(MinHash(n_tables=6).join(*frames, "id", "v", 0.6, 2, most))
+        for most in (1_000, max_partners)
+    )
+    exact = brute_force.close_pairs(a, b, brute_force.jaccard_distance, 0.6)
+    assert len(rerouted) == len(set(rerouted))
+    assert set(paired_up) < set(rerouted) <= set(exact)
+
+
 def test_texts_near_in_meaning_are_mostly_in_the_same_language(spark, sample_dir):
     query = r"SELECT sample_id, label, lang FROM text_samples WHERE text ~ '(?s).*[^\t-\r ].*'"
     samples = {n: (label, lang) for n, label, lang in run_sql(sample_dir, query).fetchall()}
