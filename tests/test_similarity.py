@@ -111,6 +111,17 @@ def test_stored_projections_are_reused(spark, tmp_path, monkeypatch):
     assert_same_rows(rows(nearest), brute_force.nearest(expected, 1))
 
 
+def test_a_point_is_hashed_by_its_dot_products_alone(spark, awkward_dir):
+    query = f"SELECT * FROM points_a WHERE {finite_list('features', 8)}"
+    directions = RandomProjections(width=8, n_tables=3).directions()
+    expected = [
+        (point_id, table, float(direction @ point))
+        for point_id, point in run_sql(awkward_dir, query).fetchall()
+        for table, direction in enumerate(directions)
+    ]
+    assert_same_rows(rows(jobs.euclidean_lsh_hash(spark, awkward_dir).drop("bucket")), expected)
+
+
 def test_close_points_mostly_share_a_bucket(spark, sample_dir):
     query = f"SELECT features FROM points_a WHERE {finite_list('features', 8)} ORDER BY point_id"
     points = np.array([point for (point,) in run_sql(sample_dir, query).fetchall()])
@@ -206,9 +217,11 @@ def test_signatures_agree_as_often_as_their_sets_overlap(spark):
     assert np.mean(np.equal(first, second)) == pytest.approx(0.5, abs=0.05)
 
 
-def test_minhash_join_finds_nearly_all_close_sets_and_no_others(spark, sample_dir):
-    exact = {(id_a, id_b): d for id_a, id_b, d in run_sql(sample_dir, CLOSE_SETS).fetchall()}
-    found = rows(jobs.minhash_similarity_join(spark, sample_dir))
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_minhash_join_finds_nearly_all_close_sets_and_no_others(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    exact = {(id_a, id_b): d for id_a, id_b, d in run_sql(data_dir, CLOSE_SETS).fetchall()}
+    found = rows(jobs.minhash_similarity_join(spark, data_dir))
     assert_same_rows(found, {(id_a, id_b, exact[id_a, id_b]) for id_a, id_b, _ in found})
     assert len(found) >= 0.97 * len(exact)
 
