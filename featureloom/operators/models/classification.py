@@ -16,6 +16,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from featureloom.errors import NotEnoughRows
 from featureloom.functions.vectors import vector_element
 from featureloom.operators.features.categories import most_frequent
+from featureloom.operators.features.vectors import is_vector
 from featureloom.operators.models.evaluation import roc_auc
+from featureloom.operators.models.logistic import LogisticWeights
 from featureloom.operators.split import DEFAULT_SEED, TEST, TRAIN, rows_of
 from featureloom.plans.partitions import persisted
 from featureloom.plans.storage import local_frame
@@ -104,16 +107,16 @@ def train(estimator: Estimator, df: DataFrame) -> Model:
         return estimator.fit(training.rows)
 
 
-def score_binary(model: Model, df: DataFrame) -> DataFrame:
+def score_binary(model: Model | LogisticWeights, df: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1 and the ``prediction``, which is 1 above one half."""
-    # A tree that has only seen label 0 has no slot for label 1.
-    probability = F.coalesce(vector_element("probability", 1), F.lit(0.0))
-    return (
-        model.transform(df)
-        .withColumn("probability", probability)
-        .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-        .drop("rawPrediction")
-    )
+    if isinstance(model, LogisticRegressionModel):
+        model = LogisticWeights.of(model)
+    scored = model.transform(df)
+    if is_vector(scored, "probability"):
+        # A tree that has only seen label 0 has no slot for label 1.
+        of_label_1 = F.coalesce(vector_element("probability", 1), F.lit(0.0))
+        scored = scored.withColumn("probability", of_label_1).drop("rawPrediction")
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def score_multiclass(model: Model, df: DataFrame) -> DataFrame:

@@ -2,35 +2,37 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import is_binary
-from featureloom.operators.features.hashing import DEFAULT_WIDTH
+from featureloom.operators.features.hashing import DEFAULT_WIDTH, hash_tokens
 from featureloom.operators.models.classification import logistic_regression, score_binary, train
+from featureloom.operators.models.logistic import LogisticWeights
 from featureloom.operators.storable import Storable
+from featureloom.operators.text.tokens import tokenize
 
 
 @dataclass(frozen=True)
 class TextClassifier(Storable):
     """A logistic regression on the hashed counts of a ``text``'s lower-case tokens."""
 
-    stages: PipelineModel
+    model: LogisticWeights
 
     @classmethod
     def fit(
         cls, df: DataFrame, reg_param: float = 0.001, max_iter: int = 10, width: int = DEFAULT_WIDTH
     ) -> "TextClassifier":
         """Learn from the rows that have a text and a ``label`` of 0 or 1."""
-        tokenizer = Tokenizer(inputCol="text", outputCol="tokens")
-        counter = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width)
-        labelled = df.where(F.isnotnull("text") & is_binary("label"))
-        counts = counter.transform(tokenizer.transform(labelled))
-        classifier = train(logistic_regression(reg_param, max_iter), counts)
-        return cls(PipelineModel([tokenizer, counter, classifier]))
+        examples = _with_token_counts(df.where(is_binary("label")), width)
+        return cls(LogisticWeights.of(train(logistic_regression(reg_param, max_iter), examples)))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to the rows that have a text, labelled or not."""
-        return score_binary(self.stages, df.where(F.isnotnull("text"))).drop("tokens", "features")
+        examples = _with_token_counts(df, width=len(self.model.weights))
+        return score_binary(self.model, examples).drop("features")
+
+
+def _with_token_counts(df: DataFrame, width: int) -> DataFrame:
+    tokenized = tokenize(df.where(F.isnotnull("text")), "text", "_words")
+    return hash_tokens(tokenized, "_words", "features", width).drop("_words")

@@ -6,7 +6,7 @@ on a ladder of ever finer grids, which tells it two things:
 
 * Every cell keeps a few of its points as witnesses. The k-th nearest witness of any one cell bounds
   the distance to the k-th neighbour, and the finest occupied cell gives a tight bound.
-* The widest grid on which the search's own cell is not crowded is the cheapest one to probe.
+* The cheapest grid to probe is the widest, or in a crowd one whose cells hold only a few points.
 
 Neither is an approximation: the answer always lies within the bound, and any grid finds it.
 """
@@ -53,8 +53,9 @@ def narrow_reach(
         .groupBy(*searches.columns)
         .agg(F.least(bound, F.lit(max_radius)).alias("radius"), finest_crowded.alias("crowded"))
     )
-    just_below_crowded = F.coalesce(F.col("crowded") / step**1.5, F.lit(widest))
-    at_least = F.greatest(just_below_crowded, F.col("radius") * _NARROWEST_IN_RADII)
+    # Two grids below the last crowded one; the further half step keeps clear of rounding.
+    below_crowd = F.coalesce(F.col("crowded") / step**2.5, F.lit(widest))
+    at_least = F.greatest(below_crowd, F.col("radius") * _NARROWEST_IN_RADII)
     narrowest = F.array_min(F.filter(constant_array(widths), lambda width: width >= at_least))
     return described.withColumn("cell_width", F.coalesce(narrowest, F.lit(widest))).drop("crowded")
 

@@ -67,16 +67,24 @@ def vector_moments(df: DataFrame, column: str, width: int) -> Moments:
     slots = df.select(as_array(df, column).alias("entries")).select(
         "entries", each_placed_entry("entries").alias("slot", "value")
     )
-    summary = _summary("value", [f"entries[{other}]" for other in range(width)])
-    rows = slots.groupBy("slot").agg(summary).collect()
-    if len(rows) > width:
-        raise ValueError(f"{column} holds vectors that are wider than {width}.")
+    others = [f"get(entries, (slot + {step}) % {width})" for step in _steps(width)]
+    rows = slots.groupBy("slot").agg(_summary("value", others)).collect()
+    if rows and (len(rows) != width or len({summary.n_rows for _, summary in rows}) > 1):
+        raise ValueError(f"{column} holds vectors whose width is not {width}.")
     return _to_moments([summary for _, summary in sorted(rows)])
 
 
+def _steps(width: int) -> range:
+    """Around a circle of variables, pairing each with those this many steps on covers all pairs."""
+    return range(width // 2 + 1)
+
+
 def _column_summaries(columns: Sequence[str]) -> list[Column]:
-    names = [quoted(name) for name in columns]
-    return [_summary(name, names[: place + 1]) for place, name in enumerate(names)]
+    names, width = [quoted(name) for name in columns], len(columns)
+    return [
+        _summary(name, [names[(place + step) % width] for step in _steps(width)])
+        for place, name in enumerate(names)
+    ]
 
 
 def _summary(value: str, others: Sequence[str]) -> Column:
@@ -89,13 +97,13 @@ def _summary(value: str, others: Sequence[str]) -> Column:
 
 
 def _to_moments(summaries: Sequence[Row]) -> Moments:
-    """Mirror the lower triangle that the summaries hold into a symmetric matrix."""
+    """Mirror the covariances that the summaries hold into a symmetric matrix."""
     if not summaries or summaries[0].n_rows == 0:
         raise NotEnoughRows("There are no rows to summarise.")
     covariance = np.zeros((len(summaries), len(summaries)))
     for place, summary in enumerate(summaries):
-        known = slice(place + 1)
-        covariance[place, known] = covariance[known, place] = summary.covariances[known]
+        others = (place + np.arange(len(summary.covariances))) % len(summaries)
+        covariance[place, others] = covariance[others, place] = summary.covariances
     varies = np.array([summary.low != summary.high for summary in summaries])
     mean = np.where(varies, [s.mean for s in summaries], [s.low for s in summaries])
     return Moments(summaries[0].n_rows, mean, np.where(np.outer(varies, varies), covariance, 0.0))

@@ -60,11 +60,10 @@ def _write(value: object, path: str) -> object:
         case SizedTable():
             value.df.write.parquet(f"{path}/{part}")
             return {"table": part, "schema": value.df.schema.jsonValue()}
-        case PipelineModel():
-            value.save(f"{path}/{part}")
-            return {"stages": part}
         case Transformer():
-            return {"stage": _write(PipelineModel([value]), path)}
+            # The wrapper records the model's class, so that it can be loaded without naming it.
+            PipelineModel([value]).save(f"{path}/{part}")
+            return {"stage": part}
         case np.ndarray():
             return {"array": value.tolist()}
         case dict():
@@ -78,10 +77,8 @@ def _read(description: object, spark: SparkSession, path: str) -> object:
             return Storable.kinds[kind](**_read(content, spark, path))
         case {"table": part, "schema": schema}:
             return read_sized(spark, f"{path}/{part}", T.StructType.fromJson(schema))
-        case {"stages": part}:
-            return PipelineModel.load(f"{path}/{part}")
-        case {"stage": holder}:
-            return _read(holder, spark, path).stages[0]
+        case {"stage": part}:
+            return PipelineModel.load(f"{path}/{part}").stages[0]
         case {"array": entries}:
             return np.array(entries)
         case {"entries": entries}:

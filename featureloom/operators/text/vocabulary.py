@@ -1,6 +1,7 @@
 """Vocabularies of the most frequent terms, and term counts over them."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
@@ -57,14 +58,13 @@ class Vocabulary(Storable):
     def transform(self, df: DataFrame, key: str, tokens: str, output: str) -> DataFrame:
         """Add a sparse vector of term counts. ``key`` must identify a row.
 
-        A small vocabulary is applied within each row. A larger one is joined to the terms, which
-        are then gathered again by row.
+        A vocabulary that fits a broadcast is applied within each row, without a shuffle. A larger
+        one is joined to the terms, which are then gathered again by row.
         """
-        if 0 < self.size <= INLINE_ROWS.of(df.sparkSession):
-            terms = [term for _, term in sorted(self.table.df.select("slot", "term").collect())]
-            counter = CountVectorizerModel.from_vocabulary(terms, "_tokens", output)
-            present = df.withColumn("_tokens", F.coalesce(tokens, F.array()))
-            return counter.transform(present).drop("_tokens")
+        if self.size > 0 and self.table.fits_broadcast:
+            counter = self._as_counter().setInputCol("_tokens").setOutputCol(output)
+            counted = counter.transform(df.withColumn("_tokens", F.coalesce(tokens, F.array())))
+            return counted.withMetadata(output, width_metadata(self.size)).drop("_tokens")
 
         in_order = F.sort_array(F.collect_list(F.struct("slot", "tf")))
         counts = self.count_terms(df, key, tokens).groupBy(key).agg(in_order.alias("_counts"))
@@ -74,3 +74,10 @@ class Vocabulary(Storable):
         vector = sparse_vector(F.lit(width), slots, values)
         described = vector.alias(output, metadata=width_metadata(width))
         return df.join(counts, key, "left").select(*df.columns, described)
+
+    def _as_counter(self) -> CountVectorizerModel:
+        """As ``CountVectorizerModel.from_vocabulary``, with one call instead of one per term."""
+        terms = self.table.df.select("slot", "term").toArrow().sort_by("slot")["term"].to_pylist()
+        jvm, separator = self.table.df.sparkSession._jvm, uuid4().hex
+        array = jvm.java.util.regex.Pattern.compile(separator).split(separator.join(terms), -1)
+        return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featureloom.plans.partitions import shuffle_partitions
 from featureloom.plans.storage import materialize, store
 from featureloom.settings import ROWS_PER_TASK
 
@@ -21,22 +22,27 @@ def running_totals(
     is cut into ordered blocks that are summed in parallel, and each block is then shifted by the
     total of the blocks before it.
     """
-    table = store(df.withColumns({"_group": F.struct(F.lit(0), *by), "_block": F.lit(0)}), "totals")
+    spark = df.sparkSession
+    table = store(df.withColumn("_block", F.lit(0)), "totals")
     so_far = (
-        Window.partitionBy("_group", "_block")
+        Window.partitionBy(*by, "_block")
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     in_block = {name: F.sum(source).over(so_far) for name, source in totals.items()}
-    if table.n_rows <= ROWS_PER_TASK.of(df.sparkSession):
+    if table.n_rows <= ROWS_PER_TASK.of(spark):
         return table.df.withColumns(in_block).select(*df.columns, *totals)
 
     # Range bounds come from a sample, so the blocks are stored to make every reader agree on them.
-    ranged = table.df.repartitionByRange(*by, *order_by)
-    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()), "blocks")
+    n_blocks = shuffle_partitions(spark)
+    ranged = table.df.repartitionByRange(n_blocks, *by, *order_by)
+    # As one struct, a group also matches itself where its columns are null.
+    placed = {"_block": F.spark_partition_id(), "_group": F.struct(F.lit(0), *by)}
+    blocks = materialize(ranged.withColumns(placed), "blocks")
     shifted = {name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in totals}
     return (
-        blocks.withColumns(in_block)
+        blocks.repartitionById(n_blocks, "_block")
+        .withColumns(in_block)
         .join(F.broadcast(_totals_before(blocks, totals)), ["_group", "_block"], "left")
         .withColumns(shifted)
         .select(*df.columns, *totals)

@@ -58,6 +58,12 @@ def test_moments_of_wide_vectors_match_numpy(spark):
     assert np.allclose(moments.covariance, np.cov(matrix.T, ddof=0), rtol=0, atol=1e-10)
 
 
+@pytest.mark.parametrize("odd_one", [[1.0], [1.0, 2.0, 3.0]])
+def test_moments_refuse_a_vector_of_another_width(spark, odd_one):
+    with pytest.raises(ValueError, match="width is not 2"):
+        vector_moments(spark.createDataFrame([[1.0, 2.0], odd_one], "array<double>"), "value", 2)
+
+
 def test_correlations_match_spark_ml(labelled_vectors):
     ours = {
         "pearson": correlation.pearson_matrix(labelled_vectors, "v", 3),
