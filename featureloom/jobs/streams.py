@@ -85,7 +85,7 @@ def stream_prediction_upsert(
     """Keep exactly one prediction per reading while copies and corrections arrive."""
     run, key, version = Backfill.open(spark, data_dir, work_dir), "reading_id", "received_at"
     model = LinearModel.load(spark, _stored_power_model(run))
-    n_readings = read_table(spark, data_dir, "sensor_readings").count()
+    n_readings = run.decided("n_readings", read_table(spark, data_dir, "sensor_readings").count)
     n_buckets = min(n_readings // _READINGS_PER_BUCKET + 1, _MAX_BUCKETS)
 
     table = BatchTable(spark, run.output, stream_prediction_upsert.columns)

@@ -1,5 +1,6 @@
 """Replay of stored tables through a streaming query, in a way that can be stopped and resumed."""
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -52,34 +53,43 @@ class Backfill:
             fit().save(self.spark, path)
         return path
 
+    def decided(self, name: str, decide: Callable[[], int | str]) -> int | str:
+        """What ``decide`` gave in the first run, even if the tables have grown since."""
+        record = SharedPath(self.spark, f"{self.work_dir}/{name}.json")
+        if not record.exists():
+            record.publish_text(json.dumps(decide()))
+        return json.loads(record.read_text())
+
     def replay(self, table: str, columns: Sequence[str]) -> DataFrame:
         """Some columns of a table as a stream of about ``n_batches``.
 
-        A table with enough files is streamed where it lies. Any other is first cut into files.
+        A table with enough files is streamed where it lies, so a later run also picks up files that
+        were added. Any other is first cut into files.
         """
         rows = read_table(self.spark, self.data_dir, table).select(*columns)
-        in_place = n_input_files(rows) >= self.n_batches
-        path = table_path(self.data_dir, table) if in_place else self._deliver(rows, "parquet")
+
+        def source() -> str:
+            in_place = n_input_files(rows) >= self.n_batches
+            return table_path(self.data_dir, table) if in_place else self._deliver(rows, "parquet")
+
+        path = self.decided("source", source)
         return read_parquet_stream(self.spark, path, rows.schema, self._files_per_batch(path))
 
     def replay_csv(self, archive: str, columns: str) -> DataFrame:
         """An archive table of CSV lines without a header as a stream of files."""
         lines = read_table(self.spark, self.data_dir, archive).select("raw_line")
-        path = self._deliver(lines, "text")
+        path = self.decided("source", lambda: self._deliver(lines, "text"))
         per_batch = self._files_per_batch(path)
         return read_csv_stream(self.spark, path, columns, header=False, files_per_batch=per_batch)
 
     def _deliver(self, rows: DataFrame, file_format: str) -> str:
-        """The folder that holds the rows in enough files to occupy the cluster in every batch."""
-        receipt = SharedPath(self.spark, f"{self.work_dir}/delivered")
-        if not receipt.exists():
-            per_batch = rows.count() // self.n_batches + 1
-            per_core = per_batch // self.spark.sparkContext.defaultParallelism + 1
-            per_file = min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
-            folder = f"inbox-{uuid4().hex}"
-            rows.write.save(f"{self.work_dir}/{folder}", file_format, maxRecordsPerFile=per_file)
-            receipt.publish_text(folder)
-        return f"{self.work_dir}/{receipt.read_text()}"
+        """Write a new folder with enough files to occupy the cluster in every batch."""
+        per_batch = rows.count() // self.n_batches + 1
+        per_core = per_batch // self.spark.sparkContext.defaultParallelism + 1
+        per_file = min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
+        path = f"{self.work_dir}/inbox-{uuid4().hex}"
+        rows.write.save(path, file_format, maxRecordsPerFile=per_file)
+        return path
 
     def _files_per_batch(self, path: str) -> int:
         return math.ceil(n_input_files(self.spark.read.text(path)) / self.n_batches)

@@ -17,7 +17,7 @@ from featureloom.streaming import monitoring, scoring
 from featureloom.streaming.backfill import Backfill
 from featureloom.streaming.ingest import IngestTable
 from featureloom.streaming.matching import match_points
-from featureloom.streaming.sinks import BatchTable, drain
+from featureloom.streaming.sinks import BatchTable, append_to, drain
 from featureloom.streaming.sources import read_csv_stream
 from tests.support import assert_same_rows, rows, run_sql
 
@@ -68,7 +68,21 @@ def test_a_replayed_table_arrives_whole_in_several_batches(spark, tmp_path, n_fi
     drain(stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows(batch))))
     assert len(batches) > 1
     assert_same_rows(sum(batches, []), rows(ids))
-    assert work_dir.exists() == (n_files == 1)
+    assert any(work_dir.rglob("*.parquet")) == (n_files == 1)
+
+
+def test_a_resumed_backfill_takes_new_files_but_keeps_its_decisions(spark, tmp_path):
+    def grow_and_run(first_id):
+        ids = spark.range(first_id, first_id + 30, numPartitions=3).toDF("point_id")
+        ids.write.mode("append").parquet(f"{tmp_path}/points_b.parquet")
+        run = Backfill(spark, str(tmp_path), f"{tmp_path}/work")
+        drain(append_to(run.replay("points_b", ["point_id"]), run.output, run.checkpoint))
+        return run.decided("first_id", lambda: first_id), rows(spark.read.parquet(run.output))
+
+    grow_and_run(0)
+    first_id, stored = grow_and_run(30)
+    assert first_id == 0
+    assert_same_rows(stored, rows(spark.range(60)))
 
 
 @pytest.mark.parametrize(
