@@ -1,7 +1,8 @@
 """Exact similarity joins and neighbour searches by Euclidean distance.
 
 Points are vectors or arrays of ``width`` finite numbers. A table that ``RandomProjections`` has
-hashed is used as it is; any other is hashed on the way.
+hashed is used as it is; any other is hashed on the way. Each hash table is one axis of the grid,
+so a table that is hashed for large joins should have eight of them.
 """
 
 import math
@@ -89,7 +90,8 @@ def nearest_points(
     if math.isfinite(max_distance):
         radius, widest = float(max_distance), max_distance * max(WIDTHS_IN_RADII)
     else:
-        radius = widest = _span(points.df, searches, width)
+        radius = _span(points.df, searches, width)
+        widest = radius * min(WIDTHS_IN_RADII)
     cell_width, n_comparisons = grid.tune(points.df, points.n_rows, radius)
     if n_comparisons <= CROWD:
         searches = _with_reach(_on_axes(searches, hasher), radius, cell_width)
