@@ -17,7 +17,7 @@ from featureloom.operators.features.discretize import QuantileBuckets
 from featureloom.operators.features.vectors import as_array, slice_vectors
 from featureloom.operators.prepare import keep_finite
 from featureloom.operators.stats.distributions import chi_square_tail
-from featureloom.operators.stats.ranks import exact_quantiles
+from featureloom.operators.stats.ranks import exact_quantiles, merge_far_from_cuts
 from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.storage import gather, materialize
@@ -49,12 +49,13 @@ def chi_square_of_bins(
 ) -> list[tuple[ChiSquare, QuantileBuckets]]:
     """Cut continuous columns at their exact quantiles and test the bins against a label.
 
-    Each column uses the labelled rows in which it is finite. The table is read once; both the
-    quantiles and the bins are derived from the counts of its distinct values.
+    Each column uses the labelled rows in which it is finite. Both the quantiles and the bins are
+    derived from the counts of its distinct values.
     """
+    labelled = merge_far_from_cuts(df.where(F.isnotnull(label)), columns, n_bins)
     named = F.map_from_arrays(F.lit(list(columns)), F.array(*columns).cast("array<double>"))
-    entries = df.select(F.explode(named).alias("feature", "value"), F.col(label).alias("label"))
-    counts = _count_cells(keep_finite(entries, ["value"]).where("label IS NOT NULL"))
+    entries = labelled.select(F.explode(named), label).toDF("feature", "value", "label")
+    counts = _count_cells(keep_finite(entries, ["value"]))
     buckets = {
         name: QuantileBuckets(edges) for name, edges in exact_quantiles(counts, n_bins).items()
     }

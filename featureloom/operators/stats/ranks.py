@@ -4,14 +4,21 @@ Equal values are counted before anything is sorted, so a value that fills a thir
 single row here, and the sort of the distinct values is spread over the cluster.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.functions.numeric import finite_or_null
+from featureloom.operators.stats.summaries import DEFAULT_RANK_ERROR, approximate_quantiles
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import running_totals
 from featureloom.plans.storage import gather, store
+from featureloom.settings import ROWS_PER_TASK
+
+# Sketched quantiles this far to either side of a cut are certain to enclose it.
+_MARGIN = 10 * DEFAULT_RANK_ERROR
 
 
 def mean_ranks(df: DataFrame, column: str, output: str, by: Sequence[str] = ()) -> DataFrame:
@@ -43,3 +50,30 @@ def exact_quantiles(counts: DataFrame, n_parts: int) -> dict[str, tuple[float, .
     for feature, value in sorted(cuts.collect()):
         quantiles[feature] = (*quantiles.get(feature, ()), value)
     return quantiles
+
+
+def merge_far_from_cuts(df: DataFrame, columns: Sequence[str], n_parts: int) -> DataFrame:
+    """Spare ``exact_quantiles`` the sorting of columns that have very many distinct values.
+
+    A sketch encloses each cut in a narrow range. All values between two such ranges are replaced
+    with one stand-in, which changes neither the cuts nor the part that any row falls into.
+    """
+    n_distinct = df.agg(*map(F.approx_count_distinct, columns)).first()
+    if max(n_distinct) <= ROWS_PER_TASK.of(df.sparkSession):
+        return df
+
+    def merged(name: str, bounds: Sequence[float]) -> Column:
+        value = result = finite_or_null(name)
+        ends = [-math.inf, *bounds, math.inf]
+        for after, before in zip(ends[::2], ends[1::2]):
+            stand_in = math.nextafter(after, math.inf)
+            result = F.when((value > after) & (value < before), stand_in).otherwise(result)
+        return result
+
+    shares = [
+        min(max(cut / n_parts + side, 0.0), 1.0)
+        for cut in range(1, n_parts)
+        for side in (-_MARGIN, _MARGIN)
+    ]
+    ranges = approximate_quantiles(df, columns, shares, DEFAULT_RANK_ERROR)
+    return df.withColumns({name: merged(name, bounds) for name, bounds in zip(columns, ranges)})

@@ -12,7 +12,9 @@ from featureloom.operators.features.pca import PrincipalComponents
 from featureloom.operators.stats import chi_square, correlation
 from featureloom.operators.stats.distributions import chi_square_tail
 from featureloom.operators.stats.moments import vector_moments
-from tests.support import assert_same_rows, rows, run_sql, values
+from featureloom.operators.stats.ranks import merge_far_from_cuts
+from featureloom.settings import ROWS_PER_TASK
+from tests.support import assert_same_rows, rows, run_sql, session_settings, values
 
 
 @pytest.fixture
@@ -80,6 +82,19 @@ def test_chi_square_matches_spark_ml(labelled_vectors):
     assert_same_rows([(t.feature, t.p_value, t.dof, t.statistic) for t in tests], rows(theirs))
 
 
+def test_merging_values_far_from_the_cuts_changes_no_cut_and_no_test(spark):
+    df = spark.range(0, 30_001, numPartitions=5).selectExpr(
+        "sin(id) AS smooth", "IF(id % 3 = 0, 0D, tan(id)) AS tied", "sin(id) > cos(3 * id) AS label"
+    )
+    columns = ["smooth", "tied"]
+    in_full = chi_square.chi_square_of_bins(df, columns, "label", n_bins=3)
+    with session_settings(spark, {ROWS_PER_TASK.key: 1000}):
+        assert merge_far_from_cuts(df, columns, 3).select("smooth").distinct().count() < 300
+        merged = chi_square.chi_square_of_bins(df, columns, "label", n_bins=3)
+    assert [bins for _, bins in merged] == [bins for _, bins in in_full]
+    assert_same_rows([test for test, _ in merged], [test for test, _ in in_full])
+
+
 def test_chi_square_takes_any_number_of_categories(spark):
     df = spark.range(50_000).selectExpr("array(id) AS v", "id % 2 AS label")
     (test,) = chi_square.chi_square_of_slots(df, "v", "label")
