@@ -25,6 +25,7 @@ from featureloom.llm.spans import (
     replace_spans,
     span,
 )
+from featureloom.plans.partitions import computed_once
 
 # The kinds that are reported on sight, and the kinds that linking adds.
 STRONG_KINDS = ("assign", "access", "hex")
@@ -94,6 +95,7 @@ _COMPLETED_BY_CANDIDATES = {
     "key": ("access", "identifier"),
 }
 _SECRET_KINDS = ("assign", "hex", "password", "key")
+_COMPANION_KINDS = ("identifier", "endpoint")
 
 
 def scan_secrets(
@@ -113,31 +115,33 @@ def scan_secrets(
     Spans of different kinds may overlap. A null or empty text has no spans. Each row is scanned on
     its own, so ids play no part and repeated rows get equal results.
     """
-    text = F.coalesce(named(text_column), F.lit(""))
-    return restore(shelve(docs, found=secret_spans(text, reach)), docs, **{output: "found"})
+    work = shelve(docs, text=F.coalesce(named(text_column), F.lit("")))
+    return restore(_with_secrets(work, reach), docs, **{output: "secrets"})
 
 
 def redact_secrets(
     docs: DataFrame, *, text_column: str = "text", reach: int = 200, mask: str = "[REDACTED]"
 ) -> DataFrame:
     """Replace what ``scan_secrets`` finds by ``mask``. All rows stay; a null text stays null."""
-    text = named(text_column)
-    redacted = replace_spans(text, secret_spans(text, reach), mask)
-    return restore(shelve(docs, redacted=redacted), docs, **{text_column: "redacted"})
+    scanned = _with_secrets(shelve(docs, text=text_column), reach)
+    redacted = replace_spans(F.col("text"), F.col("secrets"), mask)
+    return restore(scanned, docs, **{text_column: redacted})
 
 
-def secret_spans(text: Column, reach: int) -> Column:
-    """The expression behind ``scan_secrets``."""
-
-    def with_linked(strong: Column, weak: Column) -> Column:
-        linked = _link(text, strong, apart_from(weak, strong), reach)
-        return F.when(F.size(weak) > 0, linked).otherwise(strong)
-
-    found = let(
-        _strong_spans(text),
-        lambda strong: let(_weak_spans(text), lambda weak: with_linked(strong, weak)),
+def _with_secrets(work: DataFrame, reach: int) -> DataFrame:
+    text, strong, weak, parts, sure = map(F.col, ("text", "strong", "weak", "parts", "sure"))
+    weak_secrets = (
+        _completed(_of_kinds(parts, (kind,)), _of_kinds(parts, complements))
+        for kind, complements in _COMPLETED_BY_CANDIDATES.items()
+    )
+    linked = (
+        work.withColumns({"strong": _strong_spans(text), "weak": _weak_spans(text)})
+        .withColumn("parts", F.concat(strong, apart_from(weak, strong)))
+        .withColumn("parts", _in_scopes(text, parts, reach))
+        .withColumn("sure", F.concat(_of_kinds(parts, STRONG_KINDS), *weak_secrets))
     )
-    return F.sort_array(found)
+    companions = _completed(_of_kinds(parts, _COMPANION_KINDS), _of_kinds(sure, _SECRET_KINDS))
+    return computed_once(linked, "secrets", F.sort_array(F.concat(sure, companions)["span"]))
 
 
 def _strong_spans(text: Column) -> Column:
@@ -163,32 +167,10 @@ def _weak_spans(text: Column) -> Column:
     )
 
 
-def _link(text: Column, strong: Column, weak: Column, reach: int) -> Column:
-    """The strong spans and the weak ones that a complementary part completes."""
-
-    def completed(parts: Column, kinds: tuple[str, ...], complements: Column) -> Column:
-        def with_partner(own: Column) -> Column:
-            n_partners = let(
-                complements["extent"], lambda others: count_overlapping(own["reach"], others)
-            )
-            return keep_where(own, n_partners, lambda n: n > 0)
-
-        return let(_of_kinds(parts, kinds), with_partner)
-
-    def reported(parts: Column) -> Column:
-        secrets = (
-            completed(parts, (kind,), _of_kinds(parts, complements))
-            for kind, complements in _COMPLETED_BY_CANDIDATES.items()
-        )
-        return let(
-            F.concat(_of_kinds(parts, STRONG_KINDS), *secrets),
-            lambda found: F.concat(
-                found, completed(parts, ("identifier", "endpoint"), _of_kinds(found, _SECRET_KINDS))
-            ),
-        )
-
-    scoped = let(F.concat(strong, weak), lambda spans: _in_scopes(text, spans, reach))
-    return let(scoped, reported)["span"]
+def _completed(parts: Column, complements: Column) -> Column:
+    """The parts that have one of ``complements`` within reach."""
+    n_partners = count_overlapping(parts["reach"], complements["extent"])
+    return keep_where(parts, n_partners, lambda n: n > 0)
 
 
 def _in_scopes(text: Column, spans: Column, reach: int) -> Column:
@@ -209,8 +191,8 @@ def _in_scopes(text: Column, spans: Column, reach: int) -> Column:
             interval(part, shift, reach + 1).alias("reach"),
         )
 
-    breaks = regex_matches(text, _SCOPE_BREAK)["start"]
-    return F.zip_with(spans, count_up_to(spans["start"], breaks), placed)
+    scopes = count_up_to(spans["start"], regex_matches(text, _SCOPE_BREAK)["start"])
+    return F.when(F.size(spans) > 0, F.zip_with(spans, scopes, placed)).otherwise(F.array())
 
 
 def _of_kinds(parts: Column, kinds: tuple[str, ...]) -> Column:

@@ -5,17 +5,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.llm import credentials
+from featureloom.llm import credentials, pii_candidates
+from featureloom.llm.embedding_dedup import find_near_duplicates
 from featureloom.llm.mixing import mix_sources
+from featureloom.llm.ngram_join import NgramJoin
 from featureloom.llm.packing import plan_batches
+from featureloom.llm.passage_dedup import remove_repeated_passages
+from featureloom.llm.pii import PiiModel
+from featureloom.llm.pii_examples import planted_examples
+from featureloom.llm.pivot_search import PivotIndex, quantize
+from featureloom.llm.shard_links import SearchRule
 from featureloom.llm.sharding import assign_shards
-from featureloom.llm.tables import read_documents
+from featureloom.llm.tables import read_documents, read_embeddings, read_labels
 from featureloom.llm.tokens import BytePairTokenizer, word_count
+from featureloom.llm.toxicity import ToxicityModel
+from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import number_rows
 from featureloom.plans.partitions import spread
-from featureloom.plans.storage import materialize
+from featureloom.plans.storage import materialize, store
 
 N_SHARDS = 16
+TOXICITY_THRESHOLD = 0.7
 
 # Sources take these weights in turn, and share this multiple of the corpus's words.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -43,6 +53,17 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and class of each vector, at a cosine of 0.9 or more."""
+    found = find_near_duplicates(read_embeddings(spark, data_dir), SearchRule(threshold=0.9))
+    return found.rows.select("vec_id", "n_links", "component_id", "kept")
+
+
+def ngram_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, at a Jaccard similarity of 0.85 between sets of 4-word shingles."""
+    return NgramJoin(_texts(spark, data_dir), width=4, threshold=0.85).classes()
+
+
 def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's strong secrets, and the spans of all its secrets."""
     kinds = credentials.STRONG_KINDS + credentials.LINKED_KINDS
@@ -52,6 +73,41 @@ def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, by a model that never saw the labels of a third of them."""
+    texts = _texts(spark, data_dir)
+    model = fit_toxicity(texts, read_labels(spark, data_dir))
+    scored = model.transform(texts, TOXICITY_THRESHOLD)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that came earlier, and what was cut from it."""
+    texts = _texts(spark, data_dir).withColumn("n_chars_before", F.length("text"))
+    n_removed = F.zeroifnull(F.col("n_chars_before") - F.length("text")).cast("bigint")
+    return remove_repeated_passages(texts).select(
+        "doc_id", "text", n_removed.alias("n_chars_removed"), "removed"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five with the highest inner product."""
+    embeddings, vector = read_embeddings(spark, data_dir), quantize("embedding", 256)
+    index = PivotIndex.build(embeddings, "vec_id", vector)
+    best = index.search(embeddings.where(F.col("vec_id") % 50 == 0), "vec_id", vector, k=5)
+    return best.withColumnRenamed("id", "vec_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and a digest of each document's certain personal data, and the spans of all of it."""
+    texts = _texts(spark, data_dir)
+    return _span_report(
+        PiiModel.fit(planted_examples(texts)).scan(texts, output="spans"),
+        pii_candidates.CERTAIN_KINDS,
+        lambda span: (_rank(span.kind, pii_candidates.KINDS), span.start),
+    )
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket and batch of each piece of up to 4,096 byte-pair tokens of each document."""
     return plan_batches(_texts(spark, data_dir), BytePairTokenizer.from_rank_file().count("text"))
@@ -68,6 +124,15 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the labels that are not held out. Those of clean documents only give the prior."""
+    known = labels.where(~_is_held_out() & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    (prior,) = verdicts.agg(F.avg("toxic")).first()
+    toxic_ids = store(verdicts.where("toxic = 1").select("doc_id"), "confirmed")
+    return ToxicityModel.fit(lookup_join(docs, toxic_ids, ["doc_id"], "semi"), docs, prior or 0.0)
+
+
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """Deal ``SOURCE_WEIGHTS`` to the sources in the order of their code points, null last."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
@@ -79,6 +144,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _rank(kind: Column, kinds: Sequence[str]) -> Column:
     return F.array_position(F.lit(list(kinds)), kind)
 

@@ -80,7 +80,7 @@ def count_overlapping(spans: Column, others: Column) -> Column:
     """For each of ``spans``, how many ``others`` overlap it: a sort-merge interval join.
 
     They are the ones that begin before it ends, less the ones that have ended when it begins.
-    Both arguments are used twice, so bind costly ones with ``let``.
+    Both arguments are used twice, so they should be cheap, as columns are.
     """
     begun = count_up_to(F.transform(spans["end"], lambda end: end - 1), others["start"])
     ended = count_up_to(spans["start"], others["end"])
@@ -94,7 +94,7 @@ def keep_where(entries: Column, values: Column, accept: Callable[[Column], Colum
 
 
 def apart_from(spans: Column, others: Column) -> Column:
-    """The spans that overlap none of ``others``. Bind costly arguments with ``let``."""
+    """The spans that overlap none of ``others``."""
     return keep_where(spans, count_overlapping(spans, others), lambda n: n == 0)
 
 
