@@ -88,7 +88,10 @@ class PiiModel(Storable):
         )
 
     def scan(self, docs: DataFrame, text_column: str = "text", output: str = "pii") -> DataFrame:
-        """Add the certain and the selected spans, by start, end and kind. They may overlap."""
+        """Add the certain and the selected spans, by start, end and kind. They may overlap.
+
+        A selected span has the model's ``probability``; that of a certain one is null.
+        """
         work = shelve(docs, text=F.coalesce(named(text_column), F.lit("")))
         return restore(self._with_spans(work), docs, **{output: "spans"})
 
@@ -101,11 +104,17 @@ class PiiModel(Storable):
     def _with_spans(self, work: DataFrame) -> DataFrame:
         thresholds = F.create_map(*map(F.lit, chain.from_iterable(self.thresholds.items())))
 
-        def is_selected(candidate: Column) -> Column:
-            return self.trees.probability(candidate.features) >= thresholds[candidate.span.kind]
+        def judged(candidate: Column) -> Column:
+            probability = self.trees.probability(candidate.features)
+            return candidate.span.withField("probability", probability)
 
-        spans = F.concat("certain", F.filter("candidates", is_selected)["span"])
-        return computed_once(with_candidates(work), "spans", F.sort_array(spans))
+        unjudged = F.lit(None).cast("double")
+        certain = F.transform("certain", lambda span: span.withField("probability", unjudged))
+        selected = F.filter(
+            F.transform("candidates", judged), lambda span: span.probability >= thresholds[span.kind]
+        )
+        spans = F.sort_array(F.concat(certain, selected))
+        return computed_once(with_candidates(work), "spans", spans)
 
 
 def _best_cut(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:

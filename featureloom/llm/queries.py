@@ -69,7 +69,10 @@ def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = credentials.STRONG_KINDS + credentials.LINKED_KINDS
     scanned = credentials.scan_secrets(_texts(spark, data_dir), output="spans")
     return _span_report(
-        scanned, credentials.STRONG_KINDS, lambda span: (span.start, _rank(span.kind, kinds))
+        scanned,
+        credentials.STRONG_KINDS,
+        is_base=lambda span: span.kind.isin(*credentials.STRONG_KINDS),
+        order=lambda span: (span.start, _rank(span.kind, kinds)),
     )
 
 
@@ -104,7 +107,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(
         PiiModel.fit(planted_examples(texts)).scan(texts, output="spans"),
         pii_candidates.CERTAIN_KINDS,
-        lambda span: (_rank(span.kind, pii_candidates.KINDS), span.start),
+        is_base=lambda span: span.probability.isNull(),
+        order=lambda span: (_rank(span.kind, pii_candidates.KINDS), span.start),
     )
 
 
@@ -153,9 +157,12 @@ def _rank(kind: Column, kinds: Sequence[str]) -> Column:
 
 
 def _span_report(
-    scanned: DataFrame, base_kinds: Sequence[str], order: Callable[[Column], Sequence[Column]]
+    scanned: DataFrame,
+    base_kinds: Sequence[str],
+    is_base: Callable[[Column], Column],
+    order: Callable[[Column], Sequence[Column]],
 ) -> DataFrame:
-    """Per document the count of each base kind, the SHA-256 of those spans, and all spans."""
+    """Per document the base spans' counts by kind and their SHA-256, and all spans."""
 
     def listed(spans: Column) -> Column:
         def sortable(span: Column) -> Column:
@@ -167,7 +174,7 @@ def _span_report(
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
 
-    base = F.filter("spans", lambda span: span.kind.isin(*base_kinds))
+    base = F.filter("spans", is_base)
     return scanned.select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in base_kinds),
