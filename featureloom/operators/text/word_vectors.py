@@ -3,29 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.arrays import each_entry, each_placed_entry
+from featureloom.functions.arrays import each_entry
 from featureloom.operators.split import DEFAULT_SEED
 from featureloom.operators.storable import Storable
+from featureloom.operators.text import skip_gram
 from featureloom.plans.joins import lookup_join
-from featureloom.plans.ordering import running_totals
-from featureloom.plans.storage import SizedTable, local_frame, store
-
-# Tasks train their own copies of the model, which are averaged afterwards. A copy has to see
-# about this many words before it has learned anything worth averaging.
-_MIN_WORDS_PER_TASK = 100_000
-
-# This many take some minutes, which is as much work as a lost executor should undo.
-_MAX_WORDS_PER_TASK = 50_000_000
+from featureloom.plans.storage import SizedTable, store
 
 
 @dataclass(frozen=True)
 class WordVectors(Storable):
-    """A table with the ``vector``, an array of ``width`` doubles, of every ``word``."""
+    """A table with the ``vector``, of ``width`` doubles, and the ``idf`` of each ``word``."""
 
     table: SizedTable
     width: int
@@ -34,82 +25,37 @@ class WordVectors(Storable):
     def fit(
         cls,
         df: DataFrame,
-        key: str,
         words: str,
         width: int,
         *,
         window: int = 5,
-        max_trained_words: int = 2**18,
+        n_epochs: int = 4,
         seed: int = DEFAULT_SEED,
     ) -> "WordVectors":
-        """Learn a vector for every word, however rare. ``key`` must identify a row.
+        """Learn a vector for every word, however rare and however many there are.
 
-        Each training task holds the whole skip-gram model, so that model is confined to the most
-        frequent words, at most ``max_trained_words``. Every further word is placed by joins at the
-        mean of the trained words within ``window`` of its occurrences, or at zero without any.
+        A word that only ever stands alone has nothing to learn from and keeps its random start.
         """
-        texts = df.select(F.col(key).alias("key"), F.coalesce(words, F.array()).alias("words"))
-        running = texts.select(each_entry("words").alias("word"))
-        counts = store(running.groupBy("word").count(), "words")
-        min_count = _min_count(counts, max_trained_words)
-        trained = store(_train(texts, counts.df, min_count, width, window, seed), "word-vectors")
-        if trained.n_rows == counts.n_rows:
-            return cls(trained, width)
-        rare = _place_by_context(texts, trained, width, window)
-        return cls(store(trained.df.union(rare), "word-vectors"), width)
-
-    def embed(self, df: DataFrame, by: Sequence[str], words: str, output: str) -> DataFrame:
+        holders = df.select(each_entry(F.array_distinct(words)).alias("word")).groupBy("word")
+        idf = F.log((df.count() + 1) / (F.count("*") + 1)).alias("idf")
+        vocabulary = holders.agg(idf).withColumn("key", F.xxhash64("word"))
+        trained = skip_gram.train(df, words, width, window, n_epochs, seed)
+        start = F.array(*skip_gram.initial_entries(F.col("key"), width, seed))
+        table = vocabulary.join(trained, "key", "left").select(
+            "word", F.coalesce("vector", start).alias("vector"), "idf"
+        )
+        return cls(store(table, "word-vectors"), width)
+
+    def embed(
+        self, df: DataFrame, by: Sequence[str], words: str, output: str, by_idf: bool = False
+    ) -> DataFrame:
         """The columns ``by``, which must identify a row, and the mean vector of its words.
 
+        With ``by_idf`` each vector is first multiplied by its word's inverse document frequency.
         Unknown words count as zero vectors, and a row without words gets the zero vector.
         """
         running = df.select(*by, F.explode_outer(words).alias("word"))
-        mean = _per_slot("avg(coalesce(vector[{slot}], 0D))", self.width)
-        return lookup_join(running, self.table, ["word"]).groupBy(*by).agg(mean.alias(output))
-
-
-def _min_count(counts: SizedTable, max_words: int) -> int:
-    """The lowest number of occurrences that no more than ``max_words`` words reach."""
-    if counts.n_rows <= max_words:
-        return 1
-    histogram = counts.df.groupBy("count").agg(F.count("*").alias("n_words"))
-    reached = running_totals(histogram, [F.desc("count")], {"n_reaching": "n_words"})
-    return reached.where(F.col("n_reaching") > max_words).agg(F.max("count")).first()[0] + 1
-
-
-def _train(
-    texts: DataFrame, counts: DataFrame, min_count: int, width: int, window: int, seed: int
-) -> DataFrame:
-    spark = texts.sparkSession
-    n_running = counts.where(F.col("count") >= min_count).agg(F.sum("count")).first()[0]
-    if not n_running:
-        return local_frame(spark, [], "word string, vector array<double>")
-    n_tasks = min(n_running // _MIN_WORDS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
-    n_tasks = max(n_tasks, n_running // _MAX_WORDS_PER_TASK)
-    skip_gram = Word2Vec(
-        inputCol="words",
-        vectorSize=width,
-        windowSize=window,
-        minCount=min_count,
-        numPartitions=n_tasks,
-        seed=seed,
-    )
-    vectors = skip_gram.fit(texts).getVectors()
-    return vectors.select("word", vector_to_array(F.col("vector")).alias("vector"))
-
-
-def _place_by_context(texts: DataFrame, trained: SizedTable, width: int, window: int) -> DataFrame:
-    running = texts.select("key", each_placed_entry("words").alias("place", "word"))
-    nearby = Window.partitionBy("key").orderBy("place").rowsBetween(-window, window)
-    context = F.array(*(F.avg(F.col("vector")[slot]).over(nearby) for slot in range(width)))
-    return (
-        lookup_join(running, trained, ["word"])
-        .withColumn("context", context)
-        .where("vector IS NULL")
-        .groupBy("word")
-        .agg(_per_slot("coalesce(avg(context[{slot}]), 0D)", width).alias("vector"))
-    )
-
-
-def _per_slot(template: str, width: int) -> Column:
-    return F.expr(f"array({', '.join(template.format(slot=slot) for slot in range(width))})")
+        weight = F.col("idf") if by_idf else F.lit(1.0)
+        entries = (F.zeroifnull(F.col("vector")[slot] * weight) for slot in range(self.width))
+        mean = F.array(*map(F.avg, entries)).alias(output)
+        return lookup_join(running, self.table, ["word"]).groupBy(*by).agg(mean)

@@ -117,10 +117,22 @@ def test_every_word_has_a_vector_and_a_text_their_mean(spark, request, data):
         assert (steps**2).sum(axis=1).mean() < 0.9 * between_any_two
 
 
-@pytest.mark.usefixtures("any_limits")
-def test_words_beyond_the_trained_ones_take_the_mean_of_their_context(spark):
-    df = word_lists(spark, *[["sun", "rain"]] * 5, ["sun", "rare", "rain", "rain"], ["alone"])
-    vectors = dict(rows(WordVectors.fit(df, "id", "words", 3, max_trained_words=3).table.df))
-    assert vectors.keys() == {"sun", "rain", "rare", "alone"}
-    assert np.allclose(vectors["rare"], np.mean([vectors[w] for w in ("sun", "rain", "rain")], 0))
-    assert vectors["alone"] == [0, 0, 0]
+def test_every_word_of_a_huge_vocabulary_is_trained(spark):
+    words = "array(string(id % 2), concat('rare ', id % 2, ' ', id), string(id % 2)) AS words"
+    texts = spark.range(264_000).selectExpr(words)
+    table = WordVectors.fit(texts, "words", 3).table.df
+    topics = np.array(values(table.where("word IN ('0', '1')").orderBy("word"), "vector"))
+    words, vectors = zip(*rows(table.where("word LIKE 'rare%'").select("word", "vector")))
+    assert len(words) == 264_000
+    assert np.array_equal(
+        (np.array(vectors) @ topics.T).argmax(1), [int(word[5]) for word in words]
+    )
+
+
+def test_word_vectors_do_not_depend_on_how_the_work_is_divided(spark, request):
+    df = word_lists(spark, *[["sun", "rain"]] * 5, ["sun", "rare", "rain", "rain"], ["alone"], None)
+    vectors = dict(rows(WordVectors.fit(df, "words", 3).table.df.drop("idf")))
+    request.getfixturevalue("tiny_limits")
+    again = dict(rows(WordVectors.fit(df.repartition(3), "words", 3).table.df.drop("idf")))
+    assert vectors.keys() == again.keys() == {"sun", "rain", "rare", "alone"}
+    assert all(any(vectors[word]) and np.allclose(vectors[word], again[word]) for word in vectors)
