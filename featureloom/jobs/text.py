@@ -17,6 +17,7 @@ from featureloom.operators.text.vocabulary import Vocabulary
 from featureloom.operators.text.word_vectors import WordVectors
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.partitions import spread
+from featureloom.plans.storage import materialize
 from featureloom.sources.tables import read_table
 
 _TOKEN_COLUMNS = "sample_id bigint, pos int, token string"
@@ -123,7 +124,7 @@ def _document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 @job("doc_id bigint, term string, tf bigint, weight double")
 def vocabulary_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of each document, weighted by how characteristic they are of it."""
-    documents = _document_terms(spark, data_dir)
+    documents = materialize(_document_terms(spark, data_dir).select("doc_id", "terms"), "terms")
     weights = TermWeights.fit(documents, "terms", min_df=MIN_TEXTS_PER_TERM)
     return weights.transform(documents, "doc_id", "terms")
 
@@ -140,7 +141,7 @@ def bigram_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def word2vec_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A skip-gram vector for every word, and for every sample the mean of its words' vectors."""
     samples = tokens.split_words(texts(spark, data_dir), "text", "words")
-    vectors = WordVectors.fit(samples, "sample_id", "words", EMBEDDING_WIDTH)
+    vectors = WordVectors.fit(samples, "words", EMBEDDING_WIDTH)
     of_words = vectors.table.df.selectExpr("'word' AS kind", "word AS item", "vector")
     of_samples = vectors.embed(samples, ["sample_id"], "words", "vector").selectExpr(
         "'sample' AS kind", "string(sample_id) AS item", "vector"

@@ -4,11 +4,11 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import each_placed_entry
-from featureloom.functions.names import ColumnOrName, as_column
+from featureloom.functions.names import ColumnOrName, as_column, quoted
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.storage import store
 from featureloom.settings import INLINE_ROWS
@@ -25,12 +25,8 @@ def remove_stop_words(
     df: DataFrame, column: str, output: str, stop_words: Sequence[str] | None = None
 ) -> DataFrame:
     """Drop the listed words, by default the built-in English ones, from an array of tokens."""
-    remover = StopWordsRemover(inputCol="_words", outputCol="_kept", locale="en_US")
-    if stop_words is not None:
-        remover.setStopWords(list(stop_words))
-    filtered = remover.transform(df.withColumn("_words", F.coalesce(column, F.array())))
-    kept = F.when(F.isnotnull(column), F.col("_kept"))
-    return filtered.withColumn(output, kept).drop("_words", "_kept")
+    listed = built_in_list() if stop_words is None else stop_words
+    return df.withColumn(output, _without(column, listed))
 
 
 def remove_listed_stop_words(
@@ -50,12 +46,17 @@ def remove_listed_stop_words(
     if len(entries) > limit or len(lists) > _MAX_INLINE_LANGUAGES:
         return _remove_by_join(df, key, column, output, language, listed)
 
-    # Spark folds each list's column into its branch, so a row is filtered by one list only.
-    kept, helpers = F.col(column), [f"_kept_{place}" for place in range(len(lists))]
-    for helper, (lang, words) in zip(helpers, lists.items()):
-        df = remove_stop_words(df, column, helper, words)
-        kept = F.when(as_column(language) == lang, F.col(helper)).otherwise(kept)
-    return df.withColumn(output, kept).drop(*helpers)
+    kept = F.col(column)
+    for lang, words in lists.items():
+        kept = F.when(as_column(language) == lang, _without(column, words)).otherwise(kept)
+    return df.withColumn(output, kept)
+
+
+def _without(column: str, stop_words: Sequence[str]) -> Column:
+    """Both sides go through Spark's ``lower``, as in the join; the list folds into a hash set."""
+    lowered = ", ".join(f"lower(string(X'{word.encode().hex()}'))" for word in stop_words)
+    is_listed = f"lower(word) IN ({lowered or 'NULL'})"
+    return F.expr(f"filter({quoted(column)}, word -> ({is_listed}) IS NOT TRUE)")
 
 
 def _remove_by_join(

@@ -12,8 +12,8 @@ from featureloom.functions.vectors import sparse_vector
 from featureloom.operators.features.vectors import width_metadata
 from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join
-from featureloom.plans.ordering import number_rows
-from featureloom.plans.storage import SizedTable, store
+from featureloom.plans.ordering import number_rows, running_totals
+from featureloom.plans.storage import SizedTable, materialize, store
 from featureloom.settings import INLINE_ROWS
 
 DEFAULT_MAX_SIZE = 2**18
@@ -47,6 +47,8 @@ class Vocabulary(Storable):
         )
         if max_size <= INLINE_ROWS.of(df.sparkSession):
             totals = totals.orderBy(*order).limit(max_size)
+        else:
+            totals = _frequent_enough(materialize(totals, "term-totals"), max_size)
         numbered = number_rows(totals, order, "slot").where(F.col("slot") < max_size)
         return cls(store(numbered.withColumn("slot", F.col("slot").cast("int")), "vocabulary"))
 
@@ -81,3 +83,13 @@ class Vocabulary(Storable):
         jvm, separator = self.table.df.sparkSession._jvm, uuid4().hex
         array = jvm.java.util.regex.Pattern.compile(separator).split(separator.join(terms), -1)
         return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
+
+
+def _frequent_enough(totals: DataFrame, max_size: int) -> DataFrame:
+    """The terms that occur as often as the last one to be kept, found without sorting the rest."""
+    if totals.count() <= max_size:
+        return totals
+    histogram = totals.groupBy("occurrences").count()
+    reached = running_totals(histogram, [F.desc("occurrences")], {"n_reaching": "count"})
+    (cut,) = reached.where(F.col("n_reaching") >= max_size).agg(F.max("occurrences")).first()
+    return totals.where(F.col("occurrences") >= cut)
