@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import each_placed_entry
 from featureloom.functions.text import ngrams
+from featureloom.functions.vectors import dense_vector
 from featureloom.jobs import inputs
 from featureloom.jobs.base import job
-from featureloom.jobs.inputs import EMBEDDING_WIDTH, MAX_POINT_DISTANCE, POINT_WIDTH
+from featureloom.jobs.inputs import MAX_POINT_DISTANCE, POINT_WIDTH
+from featureloom.operators.features.vectors import normalize
 from featureloom.operators.similarity import euclidean, jaccard
 from featureloom.operators.similarity.minhash import MinHash
 from featureloom.operators.similarity.projections import HASHES, RandomProjections
@@ -21,6 +23,11 @@ MAX_SET_DISTANCE = 0.6
 N_NEIGHBORS = 2
 KEY_POINT = (1.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)
 KEY_SET = (1, 3)
+SIGNATURE_LENGTH = 5
+
+# The first few directions of word vectors tell languages apart; topics need more, and more epochs.
+MEANING_WIDTH = 8
+MEANING_EPOCHS = 8
 
 _PAIR_COLUMNS = "id_a bigint, id_b bigint, distance double"
 _NEIGHBOR_COLUMNS = "id_b bigint, id_a bigint, distance double, neighbor_rank int"
@@ -70,7 +77,17 @@ def euclidean_neighbors_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 @job("set_id bigint, hash_table int, min_hash bigint, min_member int")
 def minhash_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """A signature of five hashes for each stored set, which similar sets tend to share."""
-    return MinHash(n_tables=5).describe(spread(_sets(spark, data_dir, "a")), "set_id", "members")
+    sets = spread(_sets(spark, data_dir, "a"))
+    return MinHash(SIGNATURE_LENGTH).describe(sets, "set_id", "members")
+
+
+@job("id_b bigint, id_a bigint, distance double, shared_hashes int, neighbor_rank int")
+def minhash_neighbor_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every new set, the two nearest among the stored sets that share a hash with it."""
+    hasher = MinHash(SIGNATURE_LENGTH)
+    a, b = (spread(_sets(spark, data_dir, side)) for side in "ab")
+    signed = materialize(hasher.transform(a, "members"), "signed-sets")
+    return hasher.nearest(signed, b, "set_id", "members", N_NEIGHBORS, MAX_SET_DISTANCE)
 
 
 @job(_PAIR_COLUMNS)
@@ -120,13 +137,16 @@ def text_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedded_text_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unlabelled text, the two labelled ones nearest in meaning, shared words or not.
 
-    A text's meaning is the mean of its skip-gram word vectors. Texts without words have none.
+    A text's meaning is the direction of its skip-gram word vectors, summed with more weight on
+    words that few texts use. Texts without words have none.
     """
     words = split_words(inputs.texts(spark, data_dir), "text", "words", lowercase=True)
-    vectors = WordVectors.fit(words, "sample_id", "words", EMBEDDING_WIDTH)
+    vectors = WordVectors.fit(words, "words", MEANING_WIDTH, n_epochs=MEANING_EPOCHS)
     worded = words.where(F.col("text").rlike(r"\S"))
-    sides = _labelled_and_not(vectors.embed(worded, ["sample_id", "label"], "words", "meaning"))
-    nearest = euclidean.nearest_points(*sides, "sample", "meaning", EMBEDDING_WIDTH, N_NEIGHBORS)
+    sums = vectors.embed(worded, ["sample_id", "label"], "words", "sum", by_idf=True)
+    meanings = normalize(sums.withColumn("sum", dense_vector("sum")), "sum", "meaning")
+    sides = _labelled_and_not(meanings.drop("sum"))
+    nearest = euclidean.nearest_points(*sides, "sample", "meaning", MEANING_WIDTH, N_NEIGHBORS)
     return _as_text_matches(nearest)
 
 

@@ -11,6 +11,8 @@ row with the set's ``SUMMARY`` and three more columns:
     Null, or a value that two sets agree in only if they also meet at an earlier key.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,18 +44,25 @@ def mean_partners(in_a: str) -> Column:
     return 2.0 * F.count_if(in_a) * F.count_if(~F.col(in_a)) / F.count("*")
 
 
-def find_candidates(keys_a: DataFrame, keys_b: DataFrame, max_distance: float) -> DataFrame:
+def find_candidates(
+    keys_a: DataFrame, keys_b: DataFrame, max_distance: float | Column
+) -> DataFrame:
     """The ``id_a`` and ``id_b`` that share a key and may be close. A pair can appear repeatedly."""
     meetings = pair_join(_with_suffix(keys_b, "b"), measure(_with_suffix(keys_a, "a")), "key")
     return meetings.where(_is_candidate(max_distance)).select("id_a", "id_b")
 
 
 def keep_close(
-    candidates: DataFrame, a: SizedTable, b: SizedTable, max_distance: float
+    candidates: DataFrame,
+    a: SizedTable,
+    b: SizedTable,
+    max_distance: float | Column,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each candidate pair that is closer than ``max_distance``, once, with its ``distance``.
 
-    ``a`` and ``b`` have ``id``, ``size`` and ``members``.
+    ``a`` and ``b`` have ``id``, ``size`` and ``members``. Their columns ``carry`` are returned too,
+    ending in ``_a`` and ``_b``, and ``max_distance`` may refer to them.
     """
     candidates = candidates.distinct()
     if not (a.fits_broadcast and b.fits_broadcast):
@@ -62,18 +71,20 @@ def keep_close(
 
     pairs = candidates
     for side, table in (("a", a), ("b", b)):
-        on, sets = [f"id_{side}"], _with_suffix(table.df.select("id", "size", "members"), side)
+        columns = dict.fromkeys(("id", "size", "members", *carry))
+        on, sets = [f"id_{side}"], _with_suffix(table.df.select(*columns), side)
         counts = estimate_counts(candidates, on, ROWS_PER_TASK.of(pairs.sparkSession))
         pairs = lookup_join(pairs, table.narrowed(sets), on, "inner", row_counts=counts)
     n_shared = F.array_size(F.array_intersect("members_a", "members_b"))
     return (
         computed_once(pairs, "n_shared", n_shared)
-        .select("id_a", "id_b", jaccard_distance("n_shared", "size_a", "size_b").alias("distance"))
+        .withColumn("distance", jaccard_distance("n_shared", "size_a", "size_b"))
         .where(F.col("distance") < max_distance)
+        .select("id_a", "id_b", "distance", *(f"{name}_{side}" for name in carry for side in "ab"))
     )
 
 
-def _is_candidate(max_distance: float) -> Column:
+def _is_candidate(max_distance: float | Column) -> Column:
     """Discards most repeated and nearly all chance meetings before anything is shuffled.
 
     Every bit in which two bitmaps differ proves a member that the sets do not share.

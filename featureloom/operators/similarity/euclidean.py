@@ -6,8 +6,9 @@ so a table that is hashed for large joins should have eight of them.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from featureloom.functions.geometry import Point
 from featureloom.operators.features.vectors import as_array
 from featureloom.operators.similarity.copies import Copies, collapse
+from featureloom.operators.similarity.descent import thin_crowded_cells
 from featureloom.operators.similarity.grid import MAX_AXES, WIDTHS_IN_RADII, Grid
 from featureloom.operators.similarity.projections import HASHES, RandomProjections
 from featureloom.operators.similarity.reach import CROWD, narrow_reach
 from featureloom.operators.storable import Storable
+from featureloom.plans.buckets import BucketedTable
 from featureloom.plans.joins import pair_join
 from featureloom.plans.ordering import smallest, top_k
 from featureloom.plans.partitions import spread
@@ -51,9 +54,27 @@ class PointIndex(Storable):
 
     def join(self, df: DataFrame, key: str, column: str) -> DataFrame:
         """Every pair of a stored point and one of ``df`` strictly closer than ``max_distance``."""
+        return self._join(partial(pair_join, right=self._stored(), on="cell"), df, key, column)
+
+    def for_many_joins(self) -> Callable[[DataFrame, str, str], DataFrame]:
+        """A form of ``join`` that never shuffles the stored points.
+
+        If they are too many to broadcast, they are now bucketed by cell, once for all its calls.
+        """
+        if self.filed.fits_broadcast:
+            return self.join
+        return partial(self._join, BucketedTable.lay_out(self._stored().df, "cell").join)
+
+    def _stored(self) -> SizedTable:
+        return self.filed.narrowed(_unpacked(self.filed.df, "a", self.hasher.width))
+
+    def _join(
+        self, meet: Callable[[DataFrame], DataFrame], df: DataFrame, key: str, column: str
+    ) -> DataFrame:
+        width = self.hasher.width
         leaders, copies = collapse(_points(df, key, column), ["point"])
         searches = _with_reach(_on_axes(leaders, self.hasher), self.max_distance, self.cell_width)
-        pairs = _pairs_in_reach(self.filed, searches, self.hasher)
+        pairs = _within_radius(meet(_unpacked(_probes(searches, self.hasher), "b", width)), width)
         return copies.expand(self.copies.expand(pairs, "id_a"), "id_b")
 
 
@@ -77,7 +98,7 @@ def nearest_points(
 
     Of equal stored points only the ``k`` lowest ids can win, so only those are searched. In crowded
     data each search is first narrowed to a radius that is known to hold ``k`` points, and equal
-    searches are made once.
+    searches are made once. Cells in which many searches would still meet many points are thinned.
     """
     if k < 1 or not max_distance > 0:
         raise ValueError(f"k and max_distance must be positive, got {k} and {max_distance}.")
@@ -102,8 +123,10 @@ def nearest_points(
         searches = materialize(narrowed, "searches")
         cell_widths = [row.cell_width for row in searches.select("cell_width").distinct().collect()]
 
-    filed = measure(grid.file(points.df, cell_widths).select("cell", "id", "point"))
-    pairs = _pairs_in_reach(filed, searches, hasher)
+    filed = grid.file(points.df, cell_widths).select("cell", "id", "point")
+    filed, probes = thin_crowded_cells(filed, _probes(searches, hasher), width, k)
+    met = pair_join(_unpacked(probes, "b", width), measure(_unpacked(filed, "a", width)), "cell")
+    pairs = _within_radius(met, width)
     return copies.expand(top_k(pairs, ["id_b"], ["distance", "id_a"], k, "neighbor_rank"), "id_b")
 
 
@@ -144,15 +167,20 @@ def _with_reach(searches: DataFrame, radius: float, cell_width: float) -> DataFr
     return searches.withColumns({"radius": F.lit(float(radius)), "cell_width": F.lit(cell_width)})
 
 
-def _pairs_in_reach(filed: SizedTable, searches: DataFrame, hasher: RandomProjections) -> DataFrame:
-    """Pair each search with the filed points that lie strictly within its ``radius``."""
-    a, b = Point("a", hasher.width), Point("b", hasher.width)
-    stored = filed.df.withColumns(a.unpack("point")).selectExpr("cell", "id AS id_a", *a.columns)
-    probes = _grid(hasher).probe(spread(searches).withColumns(b.unpack("point")))
-    probes = probes.selectExpr("cell", "id AS id_b", "radius", *b.columns)
+def _probes(searches: DataFrame, hasher: RandomProjections) -> DataFrame:
+    return _grid(hasher).probe(spread(searches)).select("cell", "id", "point", "radius")
+
+
+def _unpacked(df: DataFrame, side: str, width: int) -> DataFrame:
+    """Name the ``id`` and the coordinates of the ``point`` after one side of a join."""
+    unpacked = df.withColumns(Point(side, width).unpack("point")).drop("point")
+    return unpacked.withColumnRenamed("id", f"id_{side}")
+
+
+def _within_radius(pairs: DataFrame, width: int) -> DataFrame:
+    """The pairs of ``_unpacked`` points that lie strictly within the search's ``radius``."""
     return (
-        pair_join(probes, filed.narrowed(stored), "cell")
-        .withColumn("distance", a.distance_to(b))
+        pairs.withColumn("distance", Point("a", width).distance_to(Point("b", width)))
         .where("distance < radius")
         .select("id_a", "id_b", "distance")
     )

@@ -6,8 +6,9 @@ their whole sets.
 """
 
 from collections.abc import Collection
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.sets import as_set, jaccard_distance
@@ -19,16 +20,20 @@ from featureloom.operators.similarity.set_keys import (
     crowded_cores,
     encode_sets,
     join_keys,
+    part_keys,
     rare_keys,
 )
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import smallest, top_k
 from featureloom.plans.partitions import computed_once, spread
-from featureloom.plans.storage import SizedTable, store
+from featureloom.plans.storage import SizedTable, materialize, store
 
 # Encoded sets that agree in these columns are at the same distance from any set of the other table.
 _CONTENT = ("size", "members")
 
+# A search first looks only for sets that differ from it in fewer members than each of these.
+_RISING_DIFFERENCES = (1, 3, 5, 9, 17)
+
 
 def members_of(df: DataFrame, column: str) -> Column:
     """An array or vector column of ``df`` as a set."""
@@ -113,9 +118,36 @@ def _nearest_by_core(cores: DataFrame, k: int, max_distance: float) -> DataFrame
     """
     searches = cores.where("NOT in_a")
     distinct = _first_copies(searches, 1)
-    pairs = _close_pairs(_first_copies(cores.where("in_a"), k), distinct, max_distance)
-    found = _nearest(pairs, k).groupBy(F.col("id_b").alias("id"))
+    nearest = _nearest_in_steps(_first_copies(cores.where("in_a"), k), distinct, k, max_distance)
+    found = nearest.groupBy(F.col("id_b").alias("id"))
     answers = found.agg(F.collect_list("id_a").alias("found")).join(distinct.df.hint("merge"), "id")
     by_core = store(answers.select(*_CONTENT, "found"), "nearest-by-core")
     answered = lookup_join(searches, by_core, _CONTENT, "inner")
     return answered.select(F.explode("found").alias("id_a"), F.col("id").alias("id_b"))
+
+
+def _nearest_in_steps(
+    stored: SizedTable, searches: SizedTable, k: int, max_distance: float
+) -> DataFrame:
+    """The ``k`` nearest ``id_a`` of each ``id_b``, sought at rising distances.
+
+    A step finds every set within its reach, so a search that has ``k`` of them retires. The denser
+    a family is, the earlier that happens, and the keys of early steps are far more selective.
+    """
+    found = []
+    for n_parts in _RISING_DIFFERENCES:
+        probes = part_keys(spread(searches.df), n_parts).where(F.col("n_keys") == n_parts)
+        if probes.isEmpty():
+            break
+        # The nearest that a set with this many differences can be, is to have that many more.
+        out_of_reach = jaccard_distance("n_members_b", F.col("n_members_b") + n_parts, "size_b")
+        reach = F.least(out_of_reach, F.lit(max_distance))
+        met = find_candidates(part_keys(stored.df, n_parts), probes, reach)
+        near = _nearest(keep_close(met, stored, searches, reach, ["n_members"]), k)
+        n_found = F.count("*").over(Window.partitionBy("id_b"))
+        complete = near.withColumn("n_found", n_found).where(F.col("n_found") == k)
+        found.append(materialize(complete.select("id_a", "id_b"), "neighbours"))
+        waiting = searches.df.join(found[-1].selectExpr("id_b AS id"), "id", "anti")
+        searches = searches.narrowed(materialize(waiting, "searches"))
+    rest = _nearest(_close_pairs(stored, searches, max_distance), k).select("id_a", "id_b")
+    return reduce(DataFrame.union, found, rest)

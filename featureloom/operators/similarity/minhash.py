@@ -1,17 +1,25 @@
-"""MinHash signatures (Broder, 1997) and the approximate join that reuses them."""
+"""MinHash signatures (Broder, 1997) and the approximate join and searches that reuse them."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.arrays import each_placed_entry, let
 from featureloom.operators.similarity import candidates
-from featureloom.operators.similarity.copies import Copies, collapse
-from featureloom.operators.similarity.jaccard import check_max_distance, jaccard_join, members_of
+from featureloom.operators.similarity.copies import collapse
+from featureloom.operators.similarity.jaccard import (
+    check_max_distance,
+    jaccard_join,
+    members_of,
+    nearest_sets,
+    nearest_to_set,
+)
 from featureloom.operators.split import DEFAULT_SEED
 from featureloom.plans.joins import lookup_join
+from featureloom.plans.ordering import top_k
 from featureloom.plans.partitions import computed_once, spread
 from featureloom.plans.storage import SizedTable, gather, materialize, store
 
@@ -51,12 +59,10 @@ class MinHash:
         """
         if self.of_table(df) == self:
             return df
-        least = f"array_min(transform(_set, member -> {_HASH}))"
-        signature = F.expr(f"transform({self._salts()}, salt -> {least})")
         return (
             computed_once(df, "_set", members_of(df, column))
             .where(F.array_size("_set") > 0)
-            .withColumn(SIGNATURE, signature)
+            .withColumn(SIGNATURE, self._signature())
             .withMetadata(SIGNATURE, {_METADATA_KEY: asdict(self)})
             .drop("_set")
         )
@@ -93,35 +99,88 @@ class MinHash:
         bands compare fewer distant sets and need more tables for the same recall.
 
         Common members make unrelated sets agree in a band. A bucket that would give its sets more
-        than ``max_partners`` each is not paired up; its sets go through the exact join instead.
+        than ``max_partners`` each is not paired up; the exact join finds the close ones among its
+        sets instead. The result is the same either way.
         """
         check_max_distance(max_distance)
         if not 1 <= band_size <= self.n_tables:
             raise ValueError(f"band_size must lie between 1 and {self.n_tables}, got {band_size}.")
-        sets_a, copies_a = self._banded(a, key, column, band_size)
-        sets_b, copies_b = self._banded(b, key, column, band_size)
-        buckets = _buckets(sets_a.df, in_a=True), _buckets(spread(sets_b.df), in_a=False)
-        crowded = _crowded_buckets(*buckets, max_partners)
-
-        def among(how: str) -> Iterator[DataFrame]:
-            return (lookup_join(s, crowded, ["key"], how, row_counts=crowded.df) for s in buckets)
-
-        keys = (side.drop("in_a", "members") for side in among("anti"))
-        met = candidates.find_candidates(*keys, max_distance)
-        pairs = candidates.keep_close(met, sets_a, sets_b, max_distance)
-        if crowded.n_rows > 0:
-            left_out = (side.select("id", "members").distinct() for side in among("semi"))
-            rest = (materialize(sets, "crowded-sets") for sets in left_out)
-            pairs = pairs.unionByName(jaccard_join(*rest, "id", "members", max_distance)).distinct()
+        banded = [self._banded(side, key, column, band_size) for side in (a, b)]
+        leaders, (copies_a, copies_b) = zip(*(collapse(side.df, ["members"]) for side in banded))
+        sets = [side.narrowed(kept) for side, kept in zip(banded, leaders)]
+        ordinary, crowded = _bucket_rows(*sets, max_partners)
+
+        met = candidates.find_candidates(*ordinary, max_distance)
+        if crowded:
+            rest = (
+                materialize(rows.select("id", "members").distinct(), "sets") for rows in crowded
+            )
+            met = met.union(jaccard_join(*rest, "id", "members", max_distance).select(*met.columns))
+        close = candidates.keep_close(met, *sets, max_distance, ["bands"])
+        pairs = close.where(F.arrays_overlap("bands_a", "bands_b")).drop("bands_a", "bands_b")
         return copies_b.expand(copies_a.expand(pairs, "id_a"), "id_b")
 
+    def nearest(
+        self,
+        a: DataFrame,
+        b: DataFrame,
+        key: str,
+        column: str,
+        k: int,
+        exact_below: float = 0.6,
+        max_partners: int = 1_000,
+    ) -> DataFrame:
+        """For each set of ``b``, the ``k`` nearest of the sets of ``a`` that share a hash with it.
+
+        Returns ``id_a``, ``id_b``, the exact ``distance``, ``shared_hashes`` and ``neighbor_rank``.
+        A set with too few such candidates closer than ``exact_below`` still gets ``k`` if it has
+        that many, but of the distant ones not always the nearest: ranking all that share one common
+        member would be quadratic. Signed tables are not hashed again.
+        """
+        check_max_distance(exact_below)
+        sets = [self._banded(side, key, column, band_size=1) for side in (a, b)]
+        ordinary, crowded = _bucket_rows(*sets, max_partners)
+        met = candidates.find_candidates(*ordinary, exact_below)
+        if crowded:
+            # With its bucket worked into every member, a set resembles only its bucket mates.
+            members = F.transform("members", lambda member: F.xxhash64("key", member))
+            tagged = (rows.select(F.struct("id", "key"), members) for rows in crowded)
+            apart = (materialize(rows.toDF("id", "members"), "sets") for rows in tagged)
+            found = nearest_sets(*apart, "id", "members", k, exact_below)
+            met = met.union(found.select("id_a.id", "id_b.id"))
+        close = candidates.keep_close(met, *sets, exact_below, ["bands"])
+
+        firsts = top_k(_buckets(sets[0].df, in_a=True), ["key"], ["id"], k, "_place")
+        stand_ins = store(firsts.groupBy("key").agg(F.collect_list("id").alias("ids")), "firsts")
+        offered = lookup_join(_buckets(sets[1].df, in_a=False), stand_ins, ["key"], "inner")
+        fillers = offered.select(F.explode("ids").alias("id_a"), F.col("id").alias("id_b"))
+        distant = candidates.keep_close(fillers, *sets, math.inf, ["bands"])
+        pairs = close.union(distant.where(F.col("distance") >= exact_below))
+        n_shared = F.array_size(F.array_intersect("bands_a", "bands_b")).alias("shared_hashes")
+        scored = pairs.select("id_a", "id_b", "distance", n_shared)
+        return top_k(scored, ["id_b"], ["distance", "id_a"], k, "neighbor_rank")
+
+    def nearest_to_set(
+        self, df: DataFrame, key: str, column: str, target: Collection, k: int
+    ) -> DataFrame:
+        """The ``k`` nearest of the rows that share a hash with one set, from a single scan."""
+        signed = self.transform(df, column)
+        member_type = signed.select(members_of(signed, column)).schema[0].dataType
+        asked = signed.withColumn("_set", F.lit(sorted(set(target) - {None})).cast(member_type))
+        (hashes,) = asked.select(self._signature()).first() or ([],)
+        agrees = F.zip_with(SIGNATURE, F.lit(hashes), lambda own, wanted: own == wanted)
+        sharing = signed.where(F.array_contains(agrees, True))
+        return nearest_to_set(sharing, key, column, set(target) - {None}, k)
+
+    def _signature(self) -> Column:
+        least = f"array_min(transform(_set, member -> {_HASH}))"
+        return F.expr(f"transform({self._salts()}, salt -> {least})")
+
     def _salts(self) -> str:
         salts = (f"xxhash64({self.seed}L, {table})" for table in range(self.n_tables))
         return f"array({', '.join(salts)})"
 
-    def _banded(
-        self, df: DataFrame, key: str, column: str, band_size: int
-    ) -> tuple[SizedTable, Copies]:
+    def _banded(self, df: DataFrame, key: str, column: str, band_size: int) -> SizedTable:
         starts = f"sequence(1, {self.n_tables - band_size + 1}, {band_size})"
         bands = f"transform({starts}, start -> xxhash64(start, slice(hashes, start, {band_size})))"
         signed = self.transform(df, column)
@@ -130,9 +189,7 @@ class MinHash:
             F.sort_array(members_of(signed, column)).alias("members"),
             F.expr(let("hashes", SIGNATURE, bands)).alias("bands"),
         ).withColumn("size", F.array_size("members"))
-        stored = store(candidates.summarize_sets(sets), "signed-sets")
-        leaders, copies = collapse(stored.df, ["members"])
-        return stored.narrowed(leaders), copies
+        return store(candidates.summarize_sets(sets), "signed-sets")
 
 
 def _buckets(sets: DataFrame, in_a: bool) -> DataFrame:
@@ -147,10 +204,20 @@ def _buckets(sets: DataFrame, in_a: bool) -> DataFrame:
     )
 
 
-def _crowded_buckets(a: DataFrame, b: DataFrame, max_partners: int) -> SizedTable:
+def _bucket_rows(
+    a: SizedTable, b: SizedTable, max_partners: int
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Both tables' key rows in ordinary buckets, and in crowded ones if there are any."""
+    sides = _buckets(a.df, in_a=True), _buckets(spread(b.df), in_a=False)
     loads = (
-        a.unionByName(b)
+        DataFrame.unionByName(*sides)
         .groupBy("key")
         .agg(F.count("*").alias("n"), candidates.mean_partners("in_a").alias("partners"))
     )
-    return gather(loads.where(F.col("partners") > max_partners), "crowded-buckets")
+    crowded = gather(loads.where(F.col("partners") > max_partners), "crowded-buckets")
+
+    def among(how: str) -> list[DataFrame]:
+        return [lookup_join(side, crowded, ["key"], how, row_counts=crowded.df) for side in sides]
+
+    ordinary = [side.drop("in_a", "members") for side in among("anti")]
+    return ordinary, among("semi") if crowded.n_rows else []

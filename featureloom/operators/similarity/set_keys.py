@@ -16,6 +16,7 @@ from featureloom.functions.arrays import each_entry, for_each_run, let
 from featureloom.functions.sets import jaccard_distance
 from featureloom.operators.similarity.candidates import SUMMARY, mean_partners, summarize_sets
 from featureloom.plans.joins import lookup_join
+from featureloom.plans.partitions import computed_once
 from featureloom.plans.storage import SizedTable, store
 from featureloom.settings import PARTNERS_PER_MEMBER
 
@@ -67,6 +68,25 @@ def rare_keys(sets: DataFrame, max_distance: float) -> DataFrame:
     return _single_keys(_with_min_shared(sets, max_distance), _IS_RARE)
 
 
+def part_keys(sets: DataFrame, n_parts: int) -> DataFrame:
+    """A key for each of ``n_parts`` classes of members in which an encoded set has two or more.
+
+    If a set has all these keys, then any that differs from it in fewer than ``n_parts`` members
+    agrees with it in one whole class (Arasu et al., 2006). ``n_keys`` says how many a set has.
+    """
+    in_part = f"filter(members, code -> pmod(code, {n_parts}) = part)"
+    parts = f"transform(sequence(0, {n_parts - 1}), part -> {in_part})"
+    keys = f"transform(filter({parts}, own -> array_size(own) >= 2), own -> xxhash64(own))"
+    keyed = computed_once(sets, "keys", F.expr(keys))
+    return keyed.selectExpr("*", "posexplode(keys) AS (place, key)").selectExpr(
+        "key",
+        "n_members AS n_left",
+        "get(keys, place - 1) AS previous",
+        "array_size(keys) AS n_keys",
+        *SUMMARY,
+    )
+
+
 def crowded_cores(sets: DataFrame, max_distance: float) -> DataFrame:
     """Encoded sets cut down to their crowded members, where those alone could make a match."""
     core = "slice(members, n_members - n_crowded + 1, n_crowded) AS members"

@@ -17,7 +17,7 @@ from featureloom.plans.joins import pair_join
 from featureloom.plans.storage import local_frame
 from featureloom.settings import PARTNERS_PER_MEMBER
 from tests import brute_force
-from tests.support import assert_same_rows, rows, run_sql, session_settings, values
+from tests.support import assert_same_rows, rows, run_sql, session_settings, values, write_tables
 
 POINTS, SETS = "id bigint, v array<double>", "id bigint, v array<int>"
 
@@ -44,6 +44,15 @@ def nested_sets(seed, n_sets):
     return list(enumerate(sets))
 
 
+def two_nearest(distances):
+    """The rows of a search for two neighbours, given each search's distances to all stored rows."""
+    return [
+        (int(id_a), id_b, float(to_each[id_a]), rank)
+        for id_b, to_each in enumerate(distances)
+        for rank, id_a in enumerate(np.argsort(to_each, kind="stable")[:2], 1)
+    ]
+
+
 def count_joined_rows(monkeypatch, module):
     """A list that gets the number of pairs that each of the module's joins brings together."""
     counts = []
@@ -80,16 +89,23 @@ def test_a_dense_cloud_is_searched_exactly_without_comparing_all_of_it(spark, mo
     n_comparisons = count_joined_rows(monkeypatch, euclidean)
     nearest = rows(euclidean.nearest_points(*frames, "id", "v", 8, k=2, max_distance=1.5))
 
-    distances = (np.linalg.norm(a - point, axis=1) for point in b)
-    expected = [
-        (int(id_a), id_b, float(to_each[id_a]), rank)
-        for id_b, to_each in enumerate(distances)
-        for rank, id_a in enumerate(np.argsort(to_each)[:2], 1)
-    ]
-    assert_same_rows(nearest, expected)
+    assert_same_rows(nearest, two_nearest(np.linalg.norm(a - point, axis=1) for point in b))
     assert sum(n_comparisons) < len(a) * len(b) / 3
 
 
+@pytest.mark.parametrize("spread", [0.003, 0.05])
+def test_searching_one_cloud_from_another_grows_about_linearly(spark, monkeypatch, spread):
+    n_comparisons = count_joined_rows(monkeypatch, euclidean)
+    for n_points in (4000, 8000):
+        a, b = (np.random.default_rng(seed).normal(0, spread, (n_points, 8)) for seed in (0, 1))
+        b += 1 / math.sqrt(8)
+        frames = (local_frame(spark, enumerate(side.tolist()), POINTS) for side in (a, b))
+        nearest = rows(euclidean.nearest_points(*frames, "id", "v", 8, k=2, max_distance=1.5))
+        assert_same_rows(nearest, two_nearest(np.linalg.norm(a - point, axis=1) for point in b))
+    small, large = n_comparisons
+    assert large < 2.5 * small and large < 8000**2 / 10
+
+
 def test_fewer_points_than_wanted_are_all_returned(spark):
     a, b = (spark.createDataFrame([(1, [x, 0.0])], POINTS) for x in (0.0, 5.0))
     assert rows(euclidean.nearest_points(a, b, "id", "v", 2, k=3)) == [(1, 1, 5.0, 1)]
@@ -189,6 +205,18 @@ def test_edited_copies_are_searched_exactly_without_pairing_them_all(spark, monk
     assert sum(n_meetings) < len(expected) / 100
 
 
+def test_searching_a_dense_family_of_sets_grows_about_linearly(spark, monkeypatch):
+    n_meetings, totals = count_joined_rows(monkeypatch, candidates), []
+    for n_sets in (2000, 4000):
+        a, b = (np.random.default_rng(seed).random((n_sets, 24)).argsort(1) < 18 for seed in (0, 1))
+        sets = ([np.flatnonzero(own).tolist() for own in side] for side in (a, b))
+        frames = (local_frame(spark, enumerate(side), SETS) for side in sets)
+        nearest = rows(jaccard.nearest_sets(*frames, "id", "v", 2, 0.6))
+        assert_same_rows(nearest, two_nearest((a ^ own).sum(1) / (a | own).sum(1) for own in b))
+        totals.append(sum(n_meetings) - sum(totals))
+    assert totals[1] < 2.5 * totals[0] and totals[1] < 4000**2 / 2
+
+
 def test_members_may_be_of_any_type(spark):
     df = spark.createDataFrame([(1, ["sun", "rain"]), (2, ["sun"])], "id int, v array<string>")
     pairs = jaccard.jaccard_join(df.where("id = 1"), df, "id", "v", 0.6)
@@ -238,7 +266,7 @@ def test_stored_signatures_are_reused(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_partners", [0, 5])
-def test_sets_in_crowded_buckets_lose_no_pair(spark, max_partners):
+def test_crowded_buckets_give_the_same_pairs_as_any_other(spark, max_partners):
     a, b = overlapping_sets(0, 80), overlapping_sets(1, 40)
     frames = [spark.createDataFrame(side, SETS) for side in (a, b)]
     paired_up, rerouted = (
@@ -246,8 +274,36 @@ def test_sets_in_crowded_buckets_lose_no_pair(spark, max_partners):
         for most in (1_000, max_partners)
     )
     exact = brute_force.close_pairs(a, b, brute_force.jaccard_distance, 0.6)
-    assert len(rerouted) == len(set(rerouted))
-    assert set(paired_up) < set(rerouted) <= set(exact)
+    assert sorted(rerouted) == sorted(set(paired_up))
+    assert set() < set(paired_up) < set(exact)
+
+
+@pytest.mark.parametrize("max_partners", [0, 1_000])
+def test_a_search_on_stored_signatures_finds_the_nearest_candidates(
+    spark, tmp_path, monkeypatch, max_partners
+):
+    hasher, tables, sides = MinHash(n_tables=5), [], [nested_sets(0, 60), nested_sets(1, 40)]
+    sides[0] += [(100 + n, members) for n, members in overlapping_sets(0, 30)]
+    for name, side in zip("ab", sides):
+        hasher.transform(spark.createDataFrame(side, SETS), "v").write.parquet(f"{tmp_path}/{name}")
+        tables.append(spark.read.parquet(f"{tmp_path}/{name}"))
+    one_key = rows(hasher.nearest_to_set(tables[0], "id", "v", sides[1][0][1], k=2))
+    monkeypatch.setattr(MinHash, "_signature", lambda _: pytest.fail("Hashed again."))
+    found = rows(hasher.nearest(*tables, "id", "v", 2, max_partners=max_partners))
+
+    stored, keys = map(rows, tables)
+    agreeing = {
+        (id_a, id_b): (brute_force.jaccard_distance(a, b), n_shared)
+        for id_a, a, hashes_a in stored
+        for id_b, b, hashes_b in keys
+        if (n_shared := sum(np.equal(hashes_a, hashes_b)))
+    }
+    best = brute_force.nearest([(*pair, d) for pair, (d, _) in agreeing.items()], 2)
+    assert_same_rows((row[:4] for row in found), {(*row[:2], *agreeing[row[:2]]) for row in found})
+    assert_same_rows(((row[1], row[4]) for row in found), ((row[1], row[3]) for row in best))
+    close = ((*row[:3], row[4]) for row in found if row[2] < 0.6)
+    assert_same_rows(close, (row for row in best if row[2] < 0.6))
+    assert_same_rows(one_key, ((d, id_a, rank) for id_a, id_b, d, rank in best if id_b == 0))
 
 
 def test_texts_near_in_meaning_are_mostly_in_the_same_language(spark, sample_dir):
@@ -259,3 +315,16 @@ def test_texts_near_in_meaning_are_mostly_in_the_same_language(spark, sample_dir
     assert all(row.label == samples[row.labelled_id][0] for row in nearest)
     agree = [samples[row.unlabelled_id][1] == samples[row.labelled_id][1] for row in nearest]
     assert np.mean(agree) >= 0.8
+
+
+def test_texts_near_in_meaning_predict_hidden_labels(spark, sample_dir, tmp_path):
+    samples = run_sql(
+        sample_dir, "SELECT sample_id, text, label, lang FROM text_samples"
+    ).fetchall()
+    hidden = {n: label for n, _, label, _ in samples if label is not None and n % 4 == 0}
+    masked = [(n, text, None if n in hidden else label, lang) for n, text, label, lang in samples]
+    nearest = jobs.embedded_text_neighbors(spark, write_tables(tmp_path, text_samples=masked))
+    tested = [row for row in nearest.collect() if row.unlabelled_id in hidden]
+    share = np.mean(list(hidden.values()))
+    chance = share**2 + (1 - share) ** 2
+    assert np.mean([row.label == hidden[row.unlabelled_id] for row in tested]) > chance + 0.12
