@@ -14,7 +14,7 @@ from featureloom.operators.models.regression import (
     fit_polynomials,
     fit_ridge_path,
 )
-from featureloom.operators.split import TEST, TRAIN, assign_split
+from featureloom.operators.split import TEST, TRAIN, assign_split, rows_of
 from featureloom.operators.stats.moments import column_moments, column_moments_by
 from featureloom.plans.storage import local_frame
 
@@ -30,9 +30,11 @@ MAX_DEGREE = 3
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares fit of power on the other three numeric sensor columns."""
     columns = ["temperature", "rawdata", "pk", LABEL]
-    moments = column_moments(finite_readings(spark, data_dir, columns), columns)
+    readings = finite_readings(spark, data_dir, columns)
+    moments = column_moments(readings, columns)
     model = LinearModel.solve(moments, columns[:-1])
-    report = (moments.n_rows, model.intercept, *model.coefficients, model.rmse(moments))
+    error = model.rmse(moments, readings, LABEL)
+    report = (moments.n_rows, model.intercept, *model.coefficients, error)
     return local_frame(spark, [report], linear_regression.columns)
 
 
@@ -47,13 +49,13 @@ def ridge_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = column_moments_by(readings, columns, "split")
     if TRAIN not in parts:
         raise NotEnoughRows("There are no readings to train on.")
-    train, test = parts[TRAIN], parts.get(TEST)
+    sizes = parts[TRAIN].n_rows, parts[TEST].n_rows if TEST in parts else 0
 
     def report(reg_param: float) -> tuple:
-        model = LinearModel.solve(train, columns[:-1], reg_param)
-        n_test, test_rmse = (test.n_rows, model.rmse(test)) if test else (0, None)
+        model = LinearModel.solve(parts[TRAIN], columns[:-1], reg_param)
+        errors = {name: model.rmse(parts[name], rows_of(readings, name), LABEL) for name in parts}
         fitted = model.intercept, *model.coefficients
-        return reg_param, train.n_rows, n_test, *fitted, model.rmse(train), test_rmse
+        return reg_param, *sizes, *fitted, errors[TRAIN], errors.get(TEST)
 
     return local_frame(spark, map(report, SWEEP_STRENGTHS), ridge_sweep.columns)
 

@@ -24,9 +24,6 @@ from featureloom.streaming.sinks import BatchTable, drain
 
 FEATURE, LABEL = "temperature", "solarpower"
 
-_READINGS_PER_BUCKET = 2_000_000
-_MAX_BUCKETS = 16_384
-
 
 def _stored_power_model(run: Backfill) -> str:
     """The folder of the least-squares line of power on temperature over all readings."""
@@ -85,13 +82,10 @@ def stream_prediction_upsert(
     """Keep exactly one prediction per reading while copies and corrections arrive."""
     run, key, version = Backfill.open(spark, data_dir, work_dir), "reading_id", "received_at"
     model = LinearModel.load(spark, _stored_power_model(run))
-    n_readings = run.decided("n_readings", read_table(spark, data_dir, "sensor_readings").count)
-    n_buckets = min(n_readings // _READINGS_PER_BUCKET + 1, _MAX_BUCKETS)
-
     table = BatchTable(spark, run.output, stream_prediction_upsert.columns)
     stream = run.replay("sensor_readings", [key, version, FEATURE])
-    drain(scoring.upsert_predictions(stream, key, version, model, table, run.checkpoint, n_buckets))
-    return table.read()
+    drain(scoring.upsert_predictions(stream, key, version, model, table, run.checkpoint))
+    return scoring.latest_versions(table.read())
 
 
 @job("sample_id bigint, probability double, prediction int")

@@ -12,7 +12,6 @@ and leaves the intercept free, which is the objective of ``pyspark.ml``'s ``Line
 """
 
 import math
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,12 +24,14 @@ from pyspark.sql import functions as F
 from featureloom.operators.prepare import refuse_leaked_label
 from featureloom.operators.stats.moments import Moments, column_moments
 from featureloom.operators.storable import Storable
+from featureloom.plans.joins import lookup_join
+from featureloom.plans.storage import gather
 
 LINE_COLUMNS = "reg_param double, n_rows bigint, slope double, intercept double, rmse double"
 
-# The variance left by a perfect fit is a difference of equal terms. Below this share of the
-# label's variance, times the square root of the row count, it is rounding residue and taken as 0.
-_ROUNDING_SHARE = 8 * sys.float_info.epsilon
+# Moments give a fit's squared error as a difference of terms the size of the label's variance.
+# Below this share of it, rounding would show, so the error is summed from the residuals instead.
+_NEAR_PERFECT = 1e-6
 
 # Directions in which the standardised features vary less than this count as collinear.
 _COLLINEARITY = 1e-13
@@ -83,13 +84,17 @@ class LinearModel(Storable):
         """Add the prediction for each row."""
         return df.withColumn(output, self.prediction())
 
-    def rmse(self, moments: Moments) -> float:
-        """The root mean squared error on any rows, given the moments of features and label."""
+    def rmse(self, moments: Moments, rows: DataFrame, label: str) -> float:
+        """The root mean squared error on ``rows``, given the moments of features and label there.
+
+        The rows are only read if the fit is nearly perfect.
+        """
         residual = np.append(np.negative(self.coefficients), 1.0)
-        variance = residual @ moments.covariance @ residual
-        if variance <= _ROUNDING_SHARE * math.sqrt(moments.n_rows) * moments.covariance[-1, -1]:
-            variance = 0.0
-        return math.sqrt(variance + (residual @ moments.mean - self.intercept) ** 2)
+        bias = residual @ moments.mean - self.intercept
+        squared = residual @ moments.covariance @ residual + bias**2
+        if squared < _NEAR_PERFECT * moments.covariance[-1, -1]:
+            (squared,) = rows.agg(F.avg((F.col(label) - self.prediction()) ** 2)).first()
+        return math.sqrt(squared)
 
 
 def fit_ridge_path(
@@ -106,10 +111,43 @@ def fit_lines(
 ) -> DataFrame:
     """Fit ``y`` on the one feature ``x``, for each group and penalty strength.
 
-    Returns the groups with ``reg_param``, ``n_rows``, ``slope``, ``intercept`` and ``rmse``. This
-    is a plain aggregation: it combines within each task first, however large a group is, and
-    works on streams too.
+    Returns the groups with ``reg_param``, ``n_rows``, ``slope``, ``intercept`` and ``rmse``. It
+    takes one pass, and a second over the residuals of any nearly perfect fits.
+    """
+    lines = gather(_lines_from_moments(df, x, y, reg_params, by), "lines")
+    is_near_perfect = F.col("rmse") ** 2 < _NEAR_PERFECT * F.col("_var_y")
+    if lines.df.where(is_near_perfect).isEmpty():
+        return lines.df.drop("_var_y")
+
+    # As one struct, a group also matches itself where its columns are null.
+    group, line = F.struct(F.lit(0), *by).alias("_group"), F.struct(
+        "reg_param", "slope", "intercept"
+    )
+    doubtful = lines.df.where(is_near_perfect).groupBy(group).agg(
+        F.collect_set(line).alias("_lines")
+    )
+    residual = F.col("_y") - F.col("intercept") - F.col("slope") * F.col("_x")
+    pairs = df.select(*by, group, F.col(x).alias("_x"), F.col(y).alias("_y"))
+    measured = (
+        lookup_join(pairs, lines.narrowed(doubtful), ["_group"], "inner")
+        .select(*by, "_x", "_y", F.inline("_lines"))
+        .groupBy(*by, "reg_param", "slope", "intercept")
+        .agg(F.count("*").alias("n_rows"), F.sqrt(F.avg(residual * residual)).alias("rmse"))
+    )
+    return lines.df.where(~is_near_perfect).drop("_var_y").unionByName(measured)
+
+
+def fit_running_lines(stream: DataFrame, x: str, y: str, reg_params: Sequence[float]) -> DataFrame:
+    """``fit_lines`` as a plain aggregation, for rows that cannot be read again.
+
+    The error of a nearly perfect fit is then only known to about 1e-7 of the deviation of ``y``.
     """
+    return _lines_from_moments(stream, x, y, reg_params, by=()).drop("_var_y")
+
+
+def _lines_from_moments(
+    df: DataFrame, x: str, y: str, reg_params: Sequence[float], by: Sequence[str]
+) -> DataFrame:
     refuse_leaked_label(y, [x])
     if min(reg_params) < 0:
         raise ValueError(f"Penalty strengths must not be negative, got {reg_params}.")
@@ -128,14 +166,13 @@ def fit_lines(
     var_x, var_y, cov, slope = map(F.col, ("_var_x", "_var_y", "_cov", "slope"))
     shrunk_slope = cov / (var_x * (1 + F.col("reg_param") / F.sqrt(var_y)))
     unexplained = var_y - slope * (2 * cov - slope * var_x)
-    is_residue = unexplained <= _ROUNDING_SHARE * F.sqrt("n_rows") * var_y
     return (
         moments.where("n_rows > 0")
         .withColumn("reg_param", F.explode(F.lit([float(value) for value in reg_params])))
         .withColumn("slope", F.when((var_x > 0) & (var_y > 0), shrunk_slope).otherwise(0.0))
         .withColumn("intercept", F.col("_mean_y") - slope * F.col("_mean_x"))
-        .withColumn("rmse", F.when(is_residue, 0.0).otherwise(F.sqrt(unexplained)))
-        .select(*by, "reg_param", "n_rows", "slope", "intercept", "rmse")
+        .withColumn("rmse", F.sqrt(F.greatest(unexplained, F.lit(0.0))))
+        .select(*by, "reg_param", "n_rows", "slope", "intercept", "rmse", "_var_y")
     )
 
 
@@ -164,12 +201,14 @@ def fit_polynomials(df: DataFrame, x: str, y: str, max_degree: int) -> list[Poly
 
     offset = F.col(x) - centre
     powers = {f"_power_{n}": math.prod([offset] * n) for n in range(1, top_degree + 1)}
-    all_moments = column_moments(df.withColumns(powers), [*powers, y])
+    expanded = df.withColumns(powers)
+    all_moments = column_moments(expanded, [*powers, y])
     fits = []
     for degree in range(1, top_degree + 1):
         moments = all_moments.of([*range(degree), top_degree])
         model = LinearModel.solve(moments, list(powers)[:degree])
         plain = Polynomial([model.intercept, *model.coefficients])(Polynomial([-centre, 1.0])).coef
         coefficients = tuple(np.pad(plain, (0, degree + 1 - len(plain))).tolist())
-        fits.append(PolynomialFit(degree, moments.n_rows, coefficients, model.rmse(moments)))
+        error = model.rmse(moments, expanded, y)
+        fits.append(PolynomialFit(degree, moments.n_rows, coefficients, error))
     return fits

@@ -31,6 +31,10 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._storage.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether what is at this path is a folder."""
+        return self._storage.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         if not self.exists():
@@ -61,3 +65,7 @@ class SharedPath:
             stream.close()
         if not self._storage.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
+
+    def remove(self) -> None:
+        """Delete a folder that this run has made, with all its content."""
+        self._storage.delete(self._path, True)

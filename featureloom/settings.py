@@ -37,3 +37,6 @@ COPIES_PER_GROUP = Limit("spark.featureloom.copiesPerGroup", 1_000)
 
 # The most partners that sharing one member may give a set. Commoner members only count in twos.
 PARTNERS_PER_MEMBER = Limit("spark.featureloom.partnersPerMember", 1_000)
+
+# The most bytes of files that one batch of a replayed stream takes on.
+BATCH_BYTES = Limit("spark.featureloom.batchBytes", 64 * 2**30)

@@ -1,17 +1,20 @@
 """Replay of stored tables through a streaming query, in a way that can be stopped and resumed."""
 
 import json
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featureloom.operators.storable import Storable
 from featureloom.plans.files import SharedPath, n_input_files
 from featureloom.plans.storage import scratch_path
+from featureloom.settings import BATCH_BYTES
 from featureloom.sources.tables import read_table, table_path
+from featureloom.streaming.sinks import append_to, drain
 from featureloom.streaming.sources import read_csv_stream, read_parquet_stream
 
 # A file with fewer rows costs more to open than it gains by occupying another core.
@@ -53,7 +56,7 @@ class Backfill:
             fit().save(self.spark, path)
         return path
 
-    def decided(self, name: str, decide: Callable[[], int | str]) -> int | str:
+    def decided[T](self, name: str, decide: Callable[[], T]) -> T:
         """What ``decide`` gave in the first run, even if the tables have grown since."""
         record = SharedPath(self.spark, f"{self.work_dir}/{name}.json")
         if not record.exists():
@@ -61,35 +64,50 @@ class Backfill:
         return json.loads(record.read_text())
 
     def replay(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """Some columns of a table as a stream of about ``n_batches``.
+        """Some columns of a table as a stream: each file once, including those added later.
 
-        A table with enough files is streamed where it lies, so a later run also picks up files that
-        were added. Any other is first cut into files.
+        Files are read where they lie, in batches of at most ``spark.featureloom.batchBytes``. If
+        the first run finds too few to make ``n_batches``, it cuts up those and streams the pieces.
         """
+        path = table_path(self.data_dir, table)
         rows = read_table(self.spark, self.data_dir, table).select(*columns)
 
-        def source() -> str:
-            in_place = n_input_files(rows) >= self.n_batches
-            return table_path(self.data_dir, table) if in_place else self._deliver(rows, "parquet")
-
-        path = self.decided("source", source)
-        return read_parquet_stream(self.spark, path, rows.schema, self._files_per_batch(path))
+        def cut_up() -> dict:
+            if n_input_files(rows) >= self.n_batches:
+                return {"files": [], "pieces": None}
+            pieces = f"{self.work_dir}/pieces-{uuid4().hex}"
+            rows.write.save(pieces, "parquet", maxRecordsPerFile=self._rows_per_file(rows))
+            return {
+                "files": [file.rpartition("/")[2] for file in rows.inputFiles()], "pieces": pieces
+            }
+
+        def stream(folder: str) -> DataFrame:
+            return read_parquet_stream(self.spark, folder, rows.schema, self._batch_bytes(folder))
+
+        cut = self.decided("cut", cut_up)
+        parts = [stream(cut["pieces"])] if cut["pieces"] else []
+        if SharedPath(self.spark, path).is_folder():
+            uncut = stream(path).where(~F.col("_metadata.file_name").isin(cut["files"]))
+            parts.append(uncut.select(*columns))
+        return reduce(DataFrame.union, parts)
 
     def replay_csv(self, archive: str, columns: str) -> DataFrame:
-        """An archive table of CSV lines without a header as a stream of files."""
-        lines = read_table(self.spark, self.data_dir, archive).select("raw_line")
-        path = self.decided("source", lambda: self._deliver(lines, "text"))
-        per_batch = self._files_per_batch(path)
-        return read_csv_stream(self.spark, path, columns, header=False, files_per_batch=per_batch)
-
-    def _deliver(self, rows: DataFrame, file_format: str) -> str:
-        """Write a new folder with enough files to occupy the cluster in every batch."""
+        """An archive table of CSV lines without a header as a stream of files.
+
+        Each run first delivers the lines that no earlier one has.
+        """
+        inbox, lines = f"{self.work_dir}/inbox", self.replay(archive, ["raw_line"])
+        drain(append_to(lines, inbox, f"{self.work_dir}/delivery").format("text"))
+        size = self._batch_bytes(inbox)
+        return read_csv_stream(self.spark, inbox, columns, header=False, batch_bytes=size)
+
+    def _rows_per_file(self, rows: DataFrame) -> int:
+        """Few enough for the files to occupy the cluster in every batch."""
         per_batch = rows.count() // self.n_batches + 1
         per_core = per_batch // self.spark.sparkContext.defaultParallelism + 1
-        per_file = min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
-        path = f"{self.work_dir}/inbox-{uuid4().hex}"
-        rows.write.save(path, file_format, maxRecordsPerFile=per_file)
-        return path
+        return min(per_batch, max(per_core, _MIN_ROWS_PER_FILE))
 
-    def _files_per_batch(self, path: str) -> int:
-        return math.ceil(n_input_files(self.spark.read.text(path)) / self.n_batches)
+    def _batch_bytes(self, folder: str) -> int:
+        # Whole files never fill a batch exactly, so each gets a little more than an equal share.
+        share = SharedPath(self.spark, folder).n_bytes() / (self.n_batches - 0.5)
+        return min(int(share) + 1, BATCH_BYTES.of(self.spark))

@@ -17,10 +17,11 @@ def match_points(
 ) -> DataStreamWriter:
     """Append each arriving point's close pairs (``id_a``, ``id_b``, ``distance``) to a table.
 
-    The index is built once. A small batch is broadcast to it, so the stored points never move.
+    The index is built once and laid out once for each start of the stream; only the batches move.
     """
+    join = index.for_many_joins()
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch_id, index.join(batch, key, column))
+        table.append(batch_id, join(batch, key, column))
 
     return for_each_batch(stream, match, checkpoint_path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from featureloom.operators.models.regression import LinearModel, fit_lines
+from featureloom.operators.models.regression import LinearModel, fit_running_lines
 from featureloom.operators.prepare import keep_finite
 from featureloom.streaming.sinks import BatchTable, for_each_batch
 
@@ -58,7 +58,7 @@ def refit_lines(
 
     The stream's state is a single row of moments, so a refit never rereads old rows.
     """
-    lines = fit_lines(keep_finite(stream, [x, y]), x, y, reg_params)
+    lines = fit_running_lines(keep_finite(stream, [x, y]), x, y, reg_params)
 
     def publish(current: DataFrame, batch_id: int) -> None:
         table.replace(batch_id, current)

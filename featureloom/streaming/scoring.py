@@ -12,9 +12,6 @@ from featureloom.operators.models.text import TextClassifier
 from featureloom.operators.prepare import keep_finite
 from featureloom.streaming.sinks import BatchTable, append_to, for_each_batch
 
-# Runs of this many consecutive ids share a bucket, so a batch of recent rows rewrites few buckets.
-_IDS_PER_RUN = 2**20
-
 
 def score_rows(
     stream: DataFrame, keep: Sequence[str], model_path: str, table_path: str, checkpoint_path: str
@@ -43,24 +40,27 @@ def upsert_predictions(
     model: LinearModel,
     table: BatchTable,
     checkpoint_path: str,
-    n_buckets: int,
 ) -> DataStreamWriter:
-    """Keep one row for each whole-number ``key``: its latest version with its ``prediction``.
+    """Store the latest version of each ``key`` with its ``prediction``.
 
     The table's columns are ``key``, ``version``, the features and ``prediction``. Features that
-    are not finite become null, as does their prediction. Equal versions are settled by the greater
-    features, so the outcome does not depend on the order of arrival. ``n_buckets`` must stay the
-    same for the life of the table.
+    are not finite become null, as does their prediction. A batch writes only its own latest rows,
+    however scattered their keys are. Superseded rows vanish as the table compacts itself;
+    until then, read it through ``latest_versions``.
     """
     features = (finite_or_null(name).alias(name) for name in model.features)
     versions = model.transform(stream.select(key, version, *features))
-    bucket = F.pmod(F.floor(F.col(key) / _IDS_PER_RUN), F.lit(n_buckets))
-    latest = F.max(F.struct(version, *model.features, "prediction")).alias("latest")
-
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(latest).select(key, "latest.*")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, batch, bucket, keep_latest)
+        table.append(batch_id, batch, latest_versions)
 
     return for_each_batch(versions, merge, checkpoint_path)
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row for each key in the first column: that of the highest version in the second.
+
+    Equal versions are settled by the further columns, so the order of arrival does not matter.
+    """
+    key, *others = rows.columns
+    return rows.groupBy(key).agg(F.max(F.struct(*others)).alias("latest")).select(key, "latest.*")

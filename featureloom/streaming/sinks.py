@@ -14,6 +14,8 @@ from featureloom.plans.storage import local_frame
 
 Combine = Callable[[DataFrame], DataFrame]
 
+_BATCHES_PER_COMPACTION = 8
+
 
 def append_to(stream: DataFrame, table_path: str, checkpoint_path: str) -> DataStreamWriter:
     """Append a stream to a Parquet table. Spark's file sink hides the files of failed attempts."""
@@ -51,13 +53,28 @@ class BatchTable:
         """The rows as of the last commit."""
         return self._read(self._last_commit()[1].values())
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Add the rows of a batch."""
-        self._commit(batch_id, lambda _: rows.withColumn("bucket", F.lit(batch_id)))
+    def append(self, batch_id: int, rows: DataFrame, combine: Combine = lambda rows: rows) -> None:
+        """Add ``combine`` of a batch's rows as a bucket of its own.
+
+        Every eighth batch also takes in the seven before it, every 64th the 63 before it, and so
+        on. So a row is rewritten only a logarithmic number of times, and the buckets stay few.
+        """
+        span = 1
+        while (batch_id + 1) % (span * _BATCHES_PER_COMPACTION) == 0:
+            span *= _BATCHES_PER_COMPACTION
+
+        def stays(bucket: str) -> bool:
+            return int(bucket) <= batch_id - span
+
+        def compacted(folders: dict[str, str]) -> DataFrame:
+            recent = self._read(folder for bucket, folder in folders.items() if not stays(bucket))
+            return combine(rows.unionByName(recent)).withColumn("bucket", F.lit(batch_id))
+
+        self._commit(batch_id, compacted, stays)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._commit(batch_id, lambda _: rows.withColumn("bucket", F.lit(0)), keep_others=False)
+        self._commit(batch_id, lambda _: rows.withColumn("bucket", F.lit(0)), stays=lambda _: False)
 
     def merge(self, batch_id: int, rows: DataFrame, bucket: Column, combine: Combine) -> None:
         """Rewrite only the buckets that ``rows`` fall into, as ``combine`` of old and new rows.
@@ -78,9 +95,9 @@ class BatchTable:
         self,
         batch_id: int,
         changes: Callable[[dict[str, str]], DataFrame],
-        keep_others: bool = True,
+        stays: Callable[[str], bool] = lambda _: True,
     ) -> None:
-        last_id, folders = self._last_commit()
+        last_id, folders = self._last_commit(expected=(batch_id, batch_id - 1))
         if batch_id <= last_id:
             return
         attempt = f"batch-{batch_id}-{uuid4().hex}"
@@ -90,12 +107,15 @@ class BatchTable:
             for name in SharedPath(self.spark, f"{self.path}/{attempt}").names()
             if name.startswith("bucket=")
         }
-        current = folders | written if keep_others else written
+        current = {bucket: folder for bucket, folder in folders.items() if stays(bucket)} | written
         self._commit_file(batch_id).publish_text(json.dumps(current))
 
-    def _last_commit(self) -> tuple[int, dict[str, str]]:
-        names = SharedPath(self.spark, f"{self.path}/commits").names()
-        last_id = max((int(name) for name in names if name.isdigit()), default=-1)
+    def _last_commit(self, expected: Iterable[int] = ()) -> tuple[int, dict[str, str]]:
+        """The first ``expected`` commit that exists; only failing that are all of them listed."""
+        last_id = next((number for number in expected if self._commit_file(number).exists()), None)
+        if last_id is None:
+            names = SharedPath(self.spark, f"{self.path}/commits").names()
+            last_id = max((int(name) for name in names if name.isdigit()), default=-1)
         return last_id, json.loads(self._commit_file(last_id).read_text()) if last_id >= 0 else {}
 
     def _commit_file(self, batch_id: int) -> SharedPath:

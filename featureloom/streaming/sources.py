@@ -12,7 +12,7 @@ def read_csv_stream(
     columns: str,
     *,
     header: bool,
-    files_per_batch: int | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Read CSV files with the DDL ``columns`` as they appear in a folder.
 
@@ -20,21 +20,21 @@ def read_csv_stream(
     ``malformed_line``. A field that does not parse is null; the rest of its record is kept.
     """
     schema = T.StructType.fromDDL(columns).add("malformed_line", "string")
-    records = _reader(spark, schema, files_per_batch).csv(
+    records = _reader(spark, schema, batch_bytes).csv(
         path, header=header, mode="PERMISSIVE", columnNameOfCorruptRecord="malformed_line"
     )
     return records.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def read_parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read Parquet files as they appear in a folder."""
-    return _reader(spark, schema, files_per_batch).parquet(path)
+    return _reader(spark, schema, batch_bytes).parquet(path)
 
 
 def _reader(
-    spark: SparkSession, schema: T.StructType | str, files_per_batch: int | None
+    spark: SparkSession, schema: T.StructType | str, batch_bytes: int | None
 ) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

@@ -109,3 +109,12 @@ def test_a_stored_model_scores_rows_without_a_label(spark, tmp_path):
 def test_a_label_among_the_features_is_refused(spark):
     with pytest.raises(ValueError, match="must not also be a feature"):
         LinearModel.fit(spark.range(3), ["id"], "id")
+
+
+@pytest.mark.parametrize("error", [0, 2e-5, 3])
+def test_tiny_errors_beside_large_labels_are_reported_exactly(spark, error):
+    y = f"1000 * (id DIV 4) + {error}D * IF(id % 2 = 0, 1, -1) AS y"
+    df = spark.range(4000).selectExpr("IF(id % 4 < 2, 1, NULL) AS g", "double(id DIV 4) AS x", y)
+    expected = pytest.approx(error, abs=1e-8)
+    assert values(fit_lines(df, "x", "y", [0], ["g"]), "rmse") == [expected] * 2
+    assert fit_polynomials(df, "x", "y", 1)[0].rmse == expected

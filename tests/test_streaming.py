@@ -13,13 +13,14 @@ from featureloom.operators.models.regression import LINE_COLUMNS, LinearModel, f
 from featureloom.operators.similarity.euclidean import PointIndex
 from featureloom.plans.files import SharedPath
 from featureloom.plans.storage import local_frame
+from featureloom.settings import BATCH_BYTES, BROADCAST_BYTES, PAIRS_PER_TASK
 from featureloom.streaming import monitoring, scoring
 from featureloom.streaming.backfill import Backfill
 from featureloom.streaming.ingest import IngestTable
 from featureloom.streaming.matching import match_points
 from featureloom.streaming.sinks import BatchTable, append_to, drain
 from featureloom.streaming.sources import read_csv_stream
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, plan_of, rows, run_sql, session_settings
 
 DOUBLING = LinearModel(("x",), (2.0,), 0.0)
 
@@ -71,9 +72,32 @@ def test_a_replayed_table_arrives_whole_in_several_batches(spark, tmp_path, n_fi
     assert any(work_dir.rglob("*.parquet")) == (n_files == 1)
 
 
-def test_a_resumed_backfill_takes_new_files_but_keeps_its_decisions(spark, tmp_path):
+def test_batches_are_bounded_by_bytes(spark, tmp_path):
+    spark.range(0, 900, numPartitions=9).toDF("point_id").write.parquet(
+        f"{tmp_path}/points_b.parquet"
+    )
+    with session_settings(spark, {BATCH_BYTES.key: 1}):
+        stream = Backfill(spark, str(tmp_path), f"{tmp_path}/work").replay("points_b", ["point_id"])
+    sizes = []
+    drain(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [100] * 9
+
+
+def test_a_resumed_ingest_takes_new_lines(spark, tmp_path):
+    for run in (1, 2):
+        lines = spark.range(0, 30, numPartitions=1).selectExpr(
+            "concat('1,2,3,night,', id) raw_line"
+        )
+        lines.write.mode("append").parquet(f"{tmp_path}/sensor_csv_lines.parquet")
+        assert streams.stream_csv_ingest(
+            spark, str(tmp_path), f"{tmp_path}/work"
+        ).count() == 30 * run
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+def test_a_resumed_backfill_takes_new_files_but_keeps_its_decisions(spark, tmp_path, n_files):
     def grow_and_run(first_id):
-        ids = spark.range(first_id, first_id + 30, numPartitions=3).toDF("point_id")
+        ids = spark.range(first_id, first_id + 30, numPartitions=n_files).toDF("point_id")
         ids.write.mode("append").parquet(f"{tmp_path}/points_b.parquet")
         run = Backfill(spark, str(tmp_path), f"{tmp_path}/work")
         drain(append_to(run.replay("points_b", ["point_id"]), run.output, run.checkpoint))
@@ -187,8 +211,9 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, drain_with
     table = BatchTable(spark, inbox.table, f"{inbox.columns}, prediction double")
 
     def upsert():
+        stream = inbox.stream()
         return scoring.upsert_predictions(
-            inbox.stream(), "id", "version", DOUBLING, table, inbox.checkpoint, n_buckets=4
+            stream, "id", "version", DOUBLING, table, inbox.checkpoint
         )
 
     inbox.deliver((1, 5, 1.0), (2, 5, 1.0), (3, 5, 1.0), (-4, 5, 1.0))
@@ -196,7 +221,37 @@ def test_an_older_version_never_replaces_a_newer_one(spark, tmp_path, drain_with
     inbox.deliver((1, 4, 9.0), (2, 6, math.inf), (3, 5, 2.0), (3, 5, math.nan))
     drain_with_crash(upsert)
     expected = [(1, 5, 1.0, 2.0), (2, 6, None, None), (3, 5, 2.0, 4.0), (-4, 5, 1.0, 2.0)]
-    assert_same_rows(rows(table.read()), expected)
+    assert_same_rows(rows(scoring.latest_versions(table.read())), expected)
+
+
+def test_an_upsert_writes_only_its_own_rows_until_the_table_compacts(spark, tmp_path):
+    table, n_written = BatchTable(spark, str(tmp_path), "id bigint, version int"), []
+    for batch_id in range(9):
+        batch = spark.range(
+            0, 10_000, 100 if batch_id else 1
+        ).withColumn("version", F.lit(batch_id))
+        table.append(batch_id, batch, scoring.latest_versions)
+        (folder,) = tmp_path.glob(f"batch-{batch_id}-*")
+        n_written.append(spark.read.parquet(str(folder)).count())
+    assert n_written == [10_000, *[100] * 6, 10_000, 100] and table.read().count() == 10_100
+    expected = [(n, 0 if n % 100 else 8) for n in range(10_000)]
+    assert_same_rows(rows(scoring.latest_versions(table.read())), expected)
+
+
+@pytest.mark.parametrize("n_arriving", [1, 3000])
+def test_a_large_index_is_never_shuffled_for_a_batch(spark, n_arriving):
+    stored = spark.range(600).selectExpr("id", "array(IF(id < 200, id / 1e4, id)) AS v")
+    arriving = spark.range(n_arriving).selectExpr("id", "array(id * 40 + 0.25D) AS v")
+    with session_settings(spark, {BROADCAST_BYTES.key: 2000, PAIRS_PER_TASK.key: 900}):
+        index = PointIndex.build(stored, "id", "v", width=1, max_distance=1.0)
+        pairs, expected = index.for_many_joins()(
+            arriving, "id", "v"
+        ), index.join(arriving, "id", "v")
+        plan = plan_of(pairs)
+        assert_same_rows(rows(pairs), rows(expected))
+    stored_side = [line for line in plan.splitlines() if not line.lstrip().startswith(":")]
+    assert "Bucketed: true" in stored_side[-1] and "Exchange" not in "".join(stored_side)
+    assert ("SelectedBucketsCount: 8 out of 8" in plan) == (n_arriving > 1)
 
 
 def test_matches_are_appended_once(spark, tmp_path, drain_with_crash):
