@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from featureloom.jobs.catalog import all_jobs
 from featureloom.jobs.loggers import compare_period_classifiers
 from featureloom.jobs.solar import compare_regressions
+from featureloom.plans.storage import scratch_scope
 from featureloom.session import build_session
 
 # These read a folder of raw CSV files instead of a folder of tables.
@@ -27,11 +28,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("featureloom").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf))
-    result = runnable[arguments.job](spark, arguments.folder, **dict(arguments.option))
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
+    with scratch_scope(spark):
+        result = runnable[arguments.job](spark, arguments.folder, **dict(arguments.option))
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=60)
 
 
 def _parser(names: Sequence[str]) -> argparse.ArgumentParser:

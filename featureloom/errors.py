@@ -3,3 +3,7 @@
 
 class NotEnoughRows(ValueError):
     """The input holds too few usable rows to learn anything from."""
+
+
+class NothingToLearnFrom(ValueError):
+    """There are rows to score, but none on which their model could be trained."""

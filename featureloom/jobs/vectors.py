@@ -54,12 +54,17 @@ def make_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.where("value != 0")
 
 
-@job("vector_id bigint, value double")
+@job("vector_id bigint, value double", options_decide_columns=True)
 def vector_slice(spark: SparkSession, data_dir: str, slots: Sequence[int] = (1,)) -> DataFrame:
-    """The entries in the chosen slots of every vector that is wide enough to have them."""
+    """The entries in the chosen slots of every vector that is wide enough to have them.
+
+    One slot gives the column ``value``; several give ``value_<slot>`` for each.
+    """
     wide_enough = _mixed_vectors(spark, data_dir, min_width=max(slots) + 1)
     sliced = vectors.slice_vectors(wide_enough, "features", "sliced", slots)
-    return sliced.select("vector_id", _all_entries("sliced"))
+    names = [f"value_{slot}" for slot in slots] if len(slots) > 1 else ["value"]
+    entries = vector_to_array(F.col("sliced"))
+    return sliced.select("vector_id", *(entries[n].alias(name) for n, name in enumerate(names)))
 
 
 @job("vector_id bigint, value double")

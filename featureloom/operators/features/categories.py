@@ -6,6 +6,7 @@ of them is indexed the same way as one with ten.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from featureloom.errors import NotEnoughRows
 from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import number_rows
-from featureloom.plans.storage import SizedTable, local_frame, materialize, read_sized, store
+from featureloom.plans.storage import SizedTable, durable_path, local_frame, materialize, read_sized
 from featureloom.settings import INLINE_ROWS
 
 _TABLE_COLUMNS = "_label string, _index bigint"
@@ -24,13 +25,9 @@ _ROW_OVERHEAD_BYTES = 32
 
 @dataclass(frozen=True)
 class CategoryIndex(Storable):
-    """Labels numbered from 0 by falling frequency, ties in code point order.
-
-    ``labels`` lists them in that order if they are few; ``table`` always holds them.
-    """
+    """A table of labels, numbered from 0 by falling frequency, ties in code point order."""
 
     table: SizedTable
-    labels: tuple[str, ...] | None = None
 
     @property
     def size(self) -> int:
@@ -62,7 +59,7 @@ class CategoryIndex(Storable):
             raise ValueError("Labels must be distinct.")
         table = local_frame(spark, zip(labels, range(len(labels))), _TABLE_COLUMNS)
         n_bytes = sum(len(label.encode()) + _ROW_OVERHEAD_BYTES for label in labels)
-        return cls(SizedTable(table, len(labels), n_bytes), tuple(labels))
+        return cls(SizedTable(table, len(labels), n_bytes))
 
     @classmethod
     def of_column(cls, df: DataFrame, column: str) -> "CategoryIndex":
@@ -83,23 +80,32 @@ class CategoryIndex(Storable):
             ranked = sorted(rows, key=lambda row: (-row["count"], row["_label"]))
             return cls.from_labels(spark, [row["_label"] for row in ranked])
         numbered = number_rows(counts, [F.desc("count"), "_label"], "_index")
-        return cls(store(numbered.drop("count"), "labels"))
+        path = durable_path(spark, "labels")
+        numbered.select("_label", "_index").write.parquet(path)
+        return cls(read_sized(spark, path, _TABLE_COLUMNS))
 
     def transform(
         self, df: DataFrame, column: str, output: str, keep_unseen: bool = False
     ) -> DataFrame:
-        """Add the number of each value, with the labels attached as column metadata.
+        """``number`` the values, and mark the column as nominal with a reference to its labels.
+
+        They lie in the warehouse, or with the index if that was loaded, however many there are.
+        """
+        attribute = {"type": "nominal", "num_vals": self.size + keep_unseen}
+        described = {"ml_attr": attribute, _TABLE_KEY: self._durable_table}
+        return self.number(df, column, output, keep_unseen).withMetadata(output, described)
+
+    def number(
+        self, df: DataFrame, column: str, output: str, keep_unseen: bool = False
+    ) -> DataFrame:
+        """Add the number of each value.
 
         Null and unknown values get null, or the next free number if ``keep_unseen`` is set.
         """
         keyed = df.withColumn("_label", F.col(column).cast("string"))
         index = F.coalesce("_index", F.lit(self.size)) if keep_unseen else F.col("_index")
-        return (
-            lookup_join(keyed, self.table, ["_label"])
-            .withColumn(output, index)
-            .withMetadata(output, self._metadata())
-            .drop("_label", "_index")
-        )
+        numbered = lookup_join(keyed, self.table, ["_label"]).withColumn(output, index)
+        return numbered.drop("_label", "_index")
 
     def restore(self, df: DataFrame, column: str, output: str) -> DataFrame:
         """Add the label of each number in ``column``; null where there is none."""
@@ -107,11 +113,17 @@ class CategoryIndex(Storable):
         labelled = lookup_join(keyed, self.table, ["_index"])
         return labelled.withColumn(output, F.col("_label")).drop("_label", "_index")
 
-    def _metadata(self) -> dict:
-        """A few labels are listed in the form that ``pyspark.ml`` reads; many are referred to."""
-        if self.labels is None:
-            return {_TABLE_KEY: self.table.path}
-        return {"ml_attr": {"type": "nominal", "vals": list(self.labels)}}
+    def labels(self) -> list[str]:
+        """All labels in order, on this machine: what ``IndexToString`` of ``pyspark.ml`` needs."""
+        return self.table.df.toArrow().sort_by("_index")["_label"].to_pylist()
+
+    @cached_property
+    def _durable_table(self) -> str:
+        if self.table.path is not None:
+            return self.table.path
+        path = durable_path(self.table.df.sparkSession, "labels")
+        self.table.df.coalesce(1).write.parquet(path)
+        return path
 
 
 def restore_labels(df: DataFrame, column: str, output: str) -> DataFrame:

@@ -13,7 +13,7 @@ from featureloom.operators.storable import Storable
 
 @dataclass(frozen=True)
 class Imputer(Storable):
-    """The fill value of each column; None for a column without any finite value."""
+    """The fill value of each column."""
 
     fills: Mapping[str, float | None]
 
@@ -24,10 +24,12 @@ class Imputer(Storable):
         columns: Sequence[str],
         strategy: str = "mean",
         rank_error: float = DEFAULT_RANK_ERROR,
+        default: float | None = None,
     ) -> "Imputer":
         """Take the ``mean`` or ``median`` of each column's finite values, all in one pass.
 
         The median is a value of the column whose rank is off by at most the share ``rank_error``.
+        A column without any finite value gets ``default``.
         """
         if strategy == "mean":
             fills = df.agg(*(F.avg(finite_or_null(name)) for name in columns)).first()
@@ -36,7 +38,7 @@ class Imputer(Storable):
             fills = [found[0] if found else None for found in medians]
         else:
             raise ValueError(f"The strategy must be mean or median, got {strategy}.")
-        return cls(dict(zip(columns, fills)))
+        return cls({name: default if fill is None else fill for name, fill in zip(columns, fills)})
 
     def transform(self, df: DataFrame, outputs: Sequence[str] | None = None) -> DataFrame:
         """Replace null and NaN, in place or into ``outputs``. Infinities are values and stay."""

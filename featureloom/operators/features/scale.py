@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.numeric import rescale
 from featureloom.functions.vectors import constant_array, map_entries
+from featureloom.operators.features.vectors import width_metadata
 from featureloom.operators.stats.summaries import summarize_slots
 from featureloom.operators.storable import Storable
 
@@ -37,7 +38,8 @@ class MinMaxScale(Storable):
             vector_to_array(F.col(column)),
             lambda value, slot: rescale(value, low[slot], high[slot]),
         )
-        return df.withColumn(output, array_to_vector(scaled))
+        declared = width_metadata(len(self.minimum))
+        return df.withColumn(output, array_to_vector(scaled)).withMetadata(output, declared)
 
 
 @dataclass(frozen=True)
@@ -56,4 +58,4 @@ class MaxAbsScale(Storable):
         """Add the scaled vectors. A slot that was always zero is left as it is."""
         divisors = constant_array([largest or 1.0 for largest in self.largest])
         scaled = map_entries(column, lambda slot, value: value / divisors[slot])
-        return df.withColumn(output, scaled)
+        return df.withColumn(output, scaled).withMetadata(output, width_metadata(len(self.largest)))

@@ -4,26 +4,53 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import RFormula, RFormulaModel
+from pyspark.ml.feature import RFormula
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
+from featureloom.functions.names import quoted
 from featureloom.operators.features.categories import CategoryIndex
 from featureloom.operators.features.one_hot import OneHot
-from featureloom.operators.features.vectors import assemble
+from featureloom.operators.features.vectors import assemble, interact
 from featureloom.operators.prepare import refuse_leaked_label
 from featureloom.operators.storable import Storable
 
 
+@dataclass(frozen=True)
+class FeatureEncoder(Storable):
+    """Assembles indicator slots for categories, then numeric and vector columns, as ``features``.
+
+    Null and unseen values set no slot, and with ``drop_last`` neither does the rarest category.
+    """
+
+    categories: Mapping[str, CategoryIndex]
+    numeric: tuple[str, ...]
+    drop_last: bool = True
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, categorical: Sequence[
+            str
+        ], numeric: Sequence[str], drop_last: bool = True
+    ) -> "FeatureEncoder":
+        """Learn the values of every categorical column in one pass."""
+        return cls(CategoryIndex.fit_each(df, categorical), tuple(numeric), drop_last)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add ``features``."""
+        indicators = [f"_indicator_{place}" for place in range(len(self.categories))]
+        encoded = _indicate(df, self.categories, indicators, self.drop_last)
+        return assemble(encoded, [*indicators, *self.numeric]).drop(*indicators)
+
+
 @dataclass(frozen=True)
 class TabularEncoder(Storable):
     """Indexes a text label and assembles indicator slots for categories, then the numbers."""
 
     label: str
     label_index: CategoryIndex
-    categories: Mapping[str, CategoryIndex]
-    numeric: tuple[str, ...]
+    features: FeatureEncoder
 
     @classmethod
     def fit(
@@ -32,30 +59,28 @@ class TabularEncoder(Storable):
         """Learn the values of the label and of every categorical column in one pass."""
         refuse_leaked_label(label, [*categorical, *numeric])
         indexes = _fit_indexes(df, [label, *categorical])
-        return cls(label, indexes.pop(label), indexes, tuple(numeric))
+        return cls(label, indexes.pop(label), FeatureEncoder(indexes, tuple(numeric)))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features``, and ``label`` if the table has the label column."""
         if self.label in df.columns:
             df = self.label_index.transform(df, self.label, "label")
-        indicators = [f"_indicator_{place}" for place in range(len(self.categories))]
-        encoded = _indicate(df, self.categories, indicators)
-        return assemble(encoded, [*indicators, *self.numeric]).drop(*indicators)
+        return self.features.transform(df)
 
 
 @dataclass(frozen=True)
 class FormulaEncoder(Storable):
     """Builds ``features`` and ``label`` from an R-style formula such as ``y ~ a + b + a:b``.
 
-    Spark evaluates the formula. Text columns are turned into indicator vectors beforehand, which
-    admits empty strings, a single category and more categories than one machine could count. The
-    rarest category of a column is always the baseline that sets no slot.
+    Spark resolves the formula into ``terms``. Text columns become indicator vectors through tables,
+    which admits empty strings, a single category and more categories than one machine could count.
+    The rarest category of a column is always the baseline that sets no slot.
     """
 
     label: str
     label_index: CategoryIndex | None
     categories: Mapping[str, CategoryIndex]
-    terms: RFormulaModel
+    terms: tuple[str, ...]
 
     @staticmethod
     def columns_of(df: DataFrame, formula: str) -> list[str]:
@@ -74,18 +99,30 @@ class FormulaEncoder(Storable):
         used = cls.columns_of(df, formula)
         label = used[0]
         indexes = _fit_indexes(df, [n for n, kind in df.dtypes if kind == "string" and n in used])
-        label_index = indexes.pop(label, None)
-        encoded = _encode_text(df, label, label_index, indexes)
-        return cls(label, label_index, indexes, RFormula(formula=formula).fit(encoded))
+        return cls(label, indexes.pop(label, None), indexes, _terms(df, used, formula))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``features``, and ``label`` if the table has the label column."""
-        text = [name for name, kind in df.dtypes if kind == "string" and name != "label"]
-        kept = df.withColumn("_text", F.struct(*text))
-        built = self.terms.transform(
-            _encode_text(kept, self.label, self.label_index, self.categories)
-        )
-        return built.withColumns({name: F.col("_text")[name] for name in text}).drop("_text")
+        indicators = {name: f"_indicator_{place}" for place, name in enumerate(self.categories)}
+        encoded, parts = _indicate(df, self.categories, list(indicators.values())), []
+        for place, term in enumerate(self.terms):
+            factors = [indicators.get(name, name) for name in term.split(":")]
+            parts.append(factors[0] if len(factors) == 1 else f"_term_{place}")
+            if len(factors) > 1:
+                encoded = interact(encoded, factors, parts[-1])
+        built = assemble(encoded, parts).select(*map(quoted, df.columns), "features")
+        if self.label not in df.columns:
+            return built
+        if self.label_index is None:
+            return built.withColumn("label", F.col(self.label).cast("double"))
+        return self.label_index.transform(built, self.label, "label")
+
+
+def _terms(df: DataFrame, columns: Sequence[str], formula: str) -> tuple[str, ...]:
+    """A formula's terms, such as ``a`` and ``a:b``: its slots if all columns were numbers."""
+    numbers = df.sparkSession.range(0).select(*(F.lit(0.0).alias(name) for name in columns))
+    features = RFormula(formula=formula).fit(numbers).transform(numbers).schema["features"]
+    return tuple(slot["name"] for slot in features.metadata["ml_attr"]["attrs"]["numeric"])
 
 
 def _fit_indexes(df: DataFrame, columns: Sequence[str]) -> dict[str, CategoryIndex]:
@@ -97,23 +134,14 @@ def _fit_indexes(df: DataFrame, columns: Sequence[str]) -> dict[str, CategoryInd
 
 
 def _indicate(
-    df: DataFrame, categories: Mapping[str, CategoryIndex], outputs: Sequence[str]
+    df: DataFrame,
+    categories: Mapping[str, CategoryIndex],
+    outputs: Sequence[str],
+    drop_last: bool = True,
 ) -> DataFrame:
     """Encode each text column into its output as an indicator vector."""
     widths = {}
     for (name, index), output in zip(categories.items(), outputs, strict=True):
-        df = index.transform(df, name, output)
-        widths[output] = index.size - 1
+        df = index.number(df, name, output)
+        widths[output] = max(index.size - drop_last, 0)
     return OneHot(widths).transform(df)
-
-
-def _encode_text(
-    df: DataFrame,
-    label: str,
-    label_index: CategoryIndex | None,
-    categories: Mapping[str, CategoryIndex],
-) -> DataFrame:
-    """Replace a text label with its number and text features with indicator vectors."""
-    if label_index is not None and label in df.columns:
-        df = label_index.transform(df, label, label)
-    return _indicate(df, categories, list(categories))

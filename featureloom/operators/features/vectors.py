@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.geometry import Point
-from featureloom.functions.vectors import vector_width
+from featureloom.functions.vectors import sparse_vector, vector_entries, vector_width
 
 
 def is_vector(df: DataFrame, column: str) -> bool:
@@ -49,8 +49,56 @@ def keep_width(df: DataFrame, column: str, width: int) -> DataFrame:
 
 
 def assemble(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
-    """Concatenate numeric and vector columns, in order. A null or NaN number fails the query."""
-    return feature.VectorAssembler(inputCols=list(columns), outputCol=output).transform(df)
+    """Concatenate numeric and vector columns, in order. A null or NaN number fails the query.
+
+    Only the total width is declared. Spark's assembler would describe every declared slot of its
+    inputs in the schema, but joins them by their real widths, so it is told that each has one.
+    """
+    widths = {name: _width(df, name) for name in columns if is_vector(df, name)}
+    stand_ins = {name: f"_part_{place}" for place, name in enumerate(widths)}
+    renamed = df.select(
+        "*", *(
+            df[name].alias(alias, metadata=width_metadata(1)) for name, alias in stand_ins.items()
+        )
+    )
+    inputs = [stand_ins.get(name, name) for name in columns]
+    assembled = feature.VectorAssembler(inputCols=inputs, outputCol=output).transform(renamed)
+    total = sum(widths.get(name, 1) for name in columns)
+    return assembled.withMetadata(output, width_metadata(total)).drop(*stand_ins.values())
+
+
+def interact(df: DataFrame, columns: Sequence[str], output: str) -> DataFrame:
+    """All products of one entry from each numeric or vector column, the last varying fastest."""
+    total, entries = 1, F.array(_entry(F.lit(0), F.lit(1.0)))
+    for name in columns:
+        if is_vector(df, name):
+            width, factor = _width(df, name), vector_entries(df[name])
+        else:
+            width, factor = 1, F.array(_entry(F.lit(0), df[name].cast("double")))
+        total, entries = total * width, _products(entries, factor, width)
+    product = sparse_vector(F.lit(total), entries["slot"], entries["value"])
+    return df.withColumn(output, product).withMetadata(output, width_metadata(total))
+
+
+def _products(entries: Column, factor: Column, width: int) -> Column:
+    def times_factor(one: Column) -> Column:
+        return F.transform(
+            factor, lambda two: _entry(one.slot * width + two.slot, one.value * two.value)
+        )
+
+    return F.flatten(F.transform(entries, times_factor))
+
+
+def _entry(slot: Column, value: Column) -> Column:
+    return F.struct(slot.alias("slot"), value.alias("value"))
+
+
+def _width(df: DataFrame, column: str) -> int:
+    """The declared width of a vector column, or else that of its first vector."""
+    width = declared_width(df, column)
+    if width is None:
+        (width,) = df.where(df[column].isNotNull()).select(vector_width(df[column])).first() or (0,)
+    return width
 
 
 def slice_vectors(df: DataFrame, column: str, output: str, slots: Sequence[int]) -> DataFrame:

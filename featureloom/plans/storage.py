@@ -3,7 +3,8 @@
 import math
 import re
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
@@ -22,6 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # One task reads this much in less time than it takes to set up a shuffle.
 _ONE_TASK_BYTES = 4 * 2**20
 
+_open_scopes: list[str] = []
+
 
 @dataclass(frozen=True)
 class SizedTable:
@@ -45,9 +48,30 @@ class SizedTable:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under the checkpoint folder that all executors share.
 
-    Results are read from such folders lazily, so the library never removes them.
+    Results are read from such folders lazily, so only a ``scratch_scope`` ever removes them.
     """
-    return f"{_shared_folder(spark).rstrip('/')}/featureloom/{purpose}-{uuid4().hex}"
+    parent = _open_scopes[
+        -1
+    ] if _open_scopes else f"{_shared_folder(spark).rstrip('/')}/featureloom"
+    return f"{parent}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put this process's scratch tables in a new folder for the length of a block, then remove it.
+
+    Results must be written or collected inside the block.
+    """
+    _open_scopes.append(scratch_path(spark, "run"))
+    try:
+        yield
+    finally:
+        SharedPath(spark, _open_scopes.pop()).remove()
+
+
+def durable_path(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder in the warehouse, for what must outlast the scratch tables."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/featureloom/{purpose}-{uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from tempfile import TemporaryDirectory
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from featureloom.functions import vectors as vector_functions
 from featureloom.functions.numeric import bucketize
 from featureloom.jobs import encoding, preparation
+from featureloom.jobs.vectors import vector_slice
 from featureloom.operators.features import vectors
 from featureloom.operators.features.categories import CategoryIndex, restore_labels
 from featureloom.operators.features.discretize import QuantileBuckets
@@ -20,8 +22,9 @@ from featureloom.operators.features.one_hot import OneHot
 from featureloom.operators.features.scale import MaxAbsScale, MinMaxScale
 from featureloom.operators.features.tabular import FormulaEncoder, TabularEncoder
 from featureloom.operators.stats.summaries import summarize_slots
+from featureloom.plans import storage
 from tests.brute_force import hash_slot
-from tests.support import assert_same_rows, rows, run_sql, values
+from tests.support import assert_same_rows, rows, run_sql, values, write_tables
 
 each_dataset = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 
@@ -157,11 +160,34 @@ def test_labels_travel_with_an_indexed_column_through_storage(spark, tmp_path):
     assert values(kept.orderBy("id"), "number") == [1, 2, 0, 3, 3]
 
 
-def test_spark_ml_can_read_the_labels_of_an_indexed_column(spark):
-    df = spark.createDataFrame(["x", "y", "y"], "string")
-    indexed = CategoryIndex.fit(df, "value").transform(df, "value", "number")
-    restored = IndexToString(inputCol="number", outputCol="name").transform(indexed)
-    assert values(restored, "name") == ["x", "y", "y"]
+@pytest.mark.parametrize("n_labels", [2000, 2001])
+def test_an_indexed_column_keeps_its_labels_outside_the_scratch_folder(spark, tmp_path, n_labels):
+    df = spark.range(n_labels).selectExpr("string(id) AS value")
+    with TemporaryDirectory(dir=tmp_path) as scratch, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "_shared_folder", lambda _: scratch)
+        index = CategoryIndex.fit(df, "value")
+        index.transform(df, "value", "number").write.parquet(f"{tmp_path}/indexed")
+    indexed = spark.read.parquet(f"{tmp_path}/indexed")
+    assert indexed.schema["number"].metadata["ml_attr"] == {"type": "nominal", "num_vals": n_labels}
+    labels = CategoryIndex.of_column(indexed, "number").labels()
+    by_spark = IndexToString(inputCol="number", outputCol="name", labels=labels).transform(indexed)
+    for restored in (restore_labels(indexed, "number", "name"), by_spark):
+        assert restored.where("name = value").count() == n_labels
+
+
+def test_a_million_categories_leave_the_schema_small(spark):
+    df = spark.range(1_000_000).selectExpr("lpad(id, 6, '0') kind", "string(id % 2) y", "2D x")
+    for encoder in (TabularEncoder.fit(df, "y", ["kind"], ["x"]), FormulaEncoder.fit(df, "y ~ .")):
+        encoded = encoder.transform(df.where("kind = '123456'"))
+        assert len(encoded.schema.json()) < 10_000
+        assert values(encoded, "features") == [Vectors.sparse(10**6, {123_456: 1.0, 999_999: 2.0})]
+
+
+def test_several_slots_become_columns_of_one_row(spark, tmp_path):
+    parts = {"width": 4, "slots": [1, 3], "vals": [5.0, 7.0]}
+    data_dir = write_tables(tmp_path, feature_vectors=[(9, parts, None)])
+    (row,) = vector_slice(spark, data_dir, slots=(3, 0, 1)).collect()
+    assert row.asDict() == {"vector_id": 9, "value_3": 7.0, "value_0": 0.0, "value_1": 5.0}
 
 
 @pytest.mark.parametrize("largest", [2, 10**9])
@@ -188,7 +214,9 @@ def test_a_tabular_encoding_applies_to_unlabelled_rows_with_new_categories(spark
         TabularEncoder.fit(weather, "sky", ["sky"], ["speed"])
 
 
-@pytest.mark.parametrize("formula", ["y ~ wind + speed", "y ~ . - sky", "sky ~ wind + speed:y"])
+@pytest.mark.parametrize(
+    "formula", ["y ~ wind + speed", "y ~ . - sky", "sky ~ wind + speed:y", "sky ~ speed * y"]
+)
 def test_formulas_mean_the_same_as_in_spark_ml(weather, formula):
     ours = FormulaEncoder.fit(weather, formula).transform(weather)
     theirs = RFormula(formula=formula).fit(weather).transform(weather)
@@ -201,3 +229,8 @@ def test_a_single_category_takes_no_slot(weather):
     by_formula = FormulaEncoder.fit(one_wind, "y ~ wind + speed").transform(weather.drop("y"))
     by_lists = TabularEncoder.fit(one_wind, "sky", ["wind"], ["speed"]).transform(weather)
     assert entries(by_formula, "features") == entries(by_lists, "features") == [[1], [2], [3], [4]]
+
+
+def test_an_interaction_multiplies_indicators_and_numbers(weather):
+    encoded = FormulaEncoder.fit(weather, "y ~ sky:wind:speed").transform(weather)
+    assert entries(encoded, "features") == [[0, 1], [2, 0], [0, 0], [0, 0]]

@@ -7,10 +7,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from featureloom.plans.copies import number_copies
+from featureloom.plans.files import SharedPath
 from featureloom.plans.joins import lookup_join, pair_join, tiled_join
 from featureloom.plans.ordering import number_rows, running_totals, top_k
 from featureloom.plans.partitions import spread
-from featureloom.plans.storage import CHECKPOINT_SETTING, gather, measure, scratch_path, store
+from featureloom.plans.storage import (
+    CHECKPOINT_SETTING,
+    gather,
+    measure,
+    scratch_path,
+    scratch_scope,
+    store,
+)
 from featureloom.settings import BROADCAST_BYTES
 from tests.support import assert_same_rows, plan_of, rows, session_settings, values
 
@@ -111,3 +120,21 @@ def test_only_an_input_with_few_files_is_spread(spark, tmp_path):
     many = spark.read.parquet(f"{tmp_path}/many")
     assert spread(many) is many
     assert spread(spark.read.parquet(many.inputFiles()[0])).rdd.getNumPartitions() == n_cores
+
+
+@pytest.mark.usefixtures("any_limits")
+def test_copies_are_numbered_from_zero(spark):
+    counts = {None: 2, "hot": 95, "even": 20, "single": 1}
+    df = spark.createDataFrame(
+        [(name,) for name, n in counts.items() for _ in range(n)], "x string"
+    )
+    expected = [(name, copy) for name, n in counts.items() for copy in range(n)]
+    assert_same_rows(rows(number_copies(df, "copy")), expected)
+
+
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    outside = store(spark.range(3), "outside")
+    with scratch_scope(spark):
+        inside = store(spark.range(3), "inside")
+        assert rows(inside.df) == rows(outside.df)
+    assert SharedPath(spark, outside.path).exists() and not SharedPath(spark, inside.path).exists()
