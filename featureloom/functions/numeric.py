@@ -31,10 +31,12 @@ def is_binary(label: ColumnOrName) -> Column:
     return as_column(label).isin(0, 1)
 
 
-def whole_number(value: ColumnOrName) -> Column:
-    """A number or text as a 64-bit integer; null unless it is a whole number in that range."""
-    whole = as_column(value).try_cast("bigint")
-    return F.when(whole == as_column(value).try_cast("double"), whole)
+def whole_number(text: ColumnOrName) -> Column:
+    """A text such as ``12``, ``12.0`` or ``1.2e1`` as an exact 64-bit integer, or else null."""
+    exact = as_column(text).try_cast("decimal(38, 19)")
+    return F.coalesce(
+        as_column(text).try_cast("bigint"), F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    )
 
 
 def rescale(value: ColumnOrName, low: Column, high: Column) -> Column:

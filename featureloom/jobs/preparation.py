@@ -49,11 +49,11 @@ def drop_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.drop_missing(_readings(spark, data_dir))
 
 
-@job("reading_id bigint, v1 double, v2 double, v3 double, v4 double")
+@job("reading_id bigint, v1 double, v2 double, v3 double, v4 double", options_decide_columns=True)
 def sql_transform(
     spark: SparkSession, data_dir: str, statement: str = SUM_AND_PRODUCT
 ) -> DataFrame:
-    """Derive two features from temperature (v1) and power (v2) with a SQL statement."""
+    """Derive features from temperature (v1) and power (v2); returns the statement's own columns."""
     operands = _readings(spark, data_dir).selectExpr("*", "temperature AS v1", "solarpower AS v2")
     return prepare.sql_transform(operands, statement)
 

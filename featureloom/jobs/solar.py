@@ -13,6 +13,7 @@ from featureloom.jobs.inputs import PLAIN_AND_RIDGE
 from featureloom.operators import prepare
 from featureloom.operators.models.evaluation import binned_means
 from featureloom.operators.models.regression import LINE_COLUMNS, fit_lines, fit_ridge_path
+from featureloom.plans.storage import materialize
 from featureloom.sources.csv_files import read_inferred
 from featureloom.sources.line_archive import restore_files_with_header
 from featureloom.sources.tables import read_table
@@ -26,8 +27,10 @@ def load_exports(spark: SparkSession, csv_path: str) -> DataFrame:
     """The records that have every field, and a finite temperature and power, as a typed table.
 
     One stray word makes inference call a whole column text, so the numeric columns are cast again.
+    One fraction would make it round a whole column of ids, so those are parsed from their text.
     """
-    inferred = read_inferred(spark, csv_path, header=True, keep_as_text=["sky note"])
+    as_written = ["station no", "epoch ms", "sky note"]
+    inferred = read_inferred(spark, csv_path, header=True, keep_as_text=as_written)
     complete = prepare.drop_nulls(prepare.sanitize_column_names(inferred))
     typed = complete.withColumns(
         {name: whole_number(name) for name in ("station_no", "epoch_ms")}
@@ -77,10 +80,11 @@ def solar_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def solar_fit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured and predicted power for each degree of temperature, small enough to plot."""
-    scored = solar_batch_score(spark, data_dir).withColumnsRenamed(
-        {"label": "solarpower"} | {f"prediction_{name}": name for name in MODEL_NAMES}
-    )
-    curve = binned_means(scored, "temperature", ["temperature", "solarpower", *MODEL_NAMES], 1.0)
+    examples = load_examples(spark, _restore_exports(spark, data_dir))
+    parsed = materialize(examples.selectExpr("temperature", "label AS solarpower"), "examples")
+    models = fit_ridge_path(parsed, ["temperature"], "solarpower", PLAIN_AND_RIDGE)
+    scored = parsed.withColumns({name: m.prediction() for name, m in zip(MODEL_NAMES, models)})
+    curve = binned_means(scored, "temperature", scored.columns, 1.0)
     return curve.withColumnRenamed("bin", "degree")
 
 

@@ -16,12 +16,16 @@ def read_inferred(
     """Read CSV files of unknown schema, inferring the types from every record.
 
     Columns named in ``keep_as_text`` stay strings whatever they look like, so ``007`` survives.
+    Numbers are int, bigint or double; Spark alone would call some with an exponent decimals.
     """
+
+    def type_of(field: T.StructField) -> T.DataType:
+        if field.name in keep_as_text:
+            return T.StringType()
+        return T.DoubleType() if isinstance(field.dataType, T.DecimalType) else field.dataType
+
     inferred = spark.read.csv(path, header=header, inferSchema=True)
-    fields = [
-        T.StructField(field.name, T.StringType()) if field.name in keep_as_text else field
-        for field in inferred.schema
-    ]
+    fields = [T.StructField(field.name, type_of(field)) for field in inferred.schema]
     if fields == inferred.schema.fields:
         return inferred
     return spark.read.csv(path, header=header, schema=T.StructType(fields))

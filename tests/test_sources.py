@@ -63,3 +63,18 @@ def test_archived_files_with_different_headers_are_refused(spark):
     lines = spark.createDataFrame([(1, 1, "a,b"), (2, 1, "b,a")], TABLE_COLUMNS["solar_csv_lines"])
     with pytest.raises(Exception, match="Expected the header a,b but found b,a"):
         restore_files_with_header(lines)
+
+
+@pytest.mark.parametrize("stray", ["ERR", "1.5"])
+def test_a_stray_field_does_not_change_the_ids_of_other_records(spark, tmp_path, stray):
+    # The broken line is made up for the test.
+    lines = [SOLAR_HEADER, "12.0,9007199254740993,1,2,3,a", f"{stray},{stray},1,2,3,b"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    ids = solar.load_exports(spark, str(tmp_path)).select("station_no", "epoch_ms")
+    assert_same_rows(rows(ids), [(12, 9007199254740993), (None, None)])
+
+
+def test_numbers_with_an_exponent_are_doubles(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("x\n1.5e1\n7")
+    inferred = read_inferred(spark, str(tmp_path), header=True)
+    assert inferred.dtypes == [("x", "double")] and rows(inferred) == [(15.0,), (7.0,)]
