@@ -4,6 +4,8 @@ Jobs with a ``split`` column fit their features and their model on the training
 score all rows, so the test rows give an honest estimate of quality.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from featureloom.errors import NotEnoughRows
 from featureloom.functions.numeric import is_binary
 from featureloom.functions.vectors import all_finite
 from featureloom.jobs import inputs
-from featureloom.jobs.base import job, log
+from featureloom.jobs.base import fitting_for, job, log
 from featureloom.jobs.inputs import LIGHT_PENALTY, N_COMPONENTS, SENSOR_FEATURES, VECTOR_WIDTH
 from featureloom.jobs.vectors import assemble_impressions
 from featureloom.operators.features.categories import CategoryIndex
@@ -21,14 +23,14 @@ from featureloom.operators.features.pca import PrincipalComponents
 from featureloom.operators.features.tabular import TabularEncoder
 from featureloom.operators.features.vectors import assemble
 from featureloom.operators.models import classification as models
-from featureloom.operators.models import evaluation
+from featureloom.operators.models import evaluation, selection
 from featureloom.operators.models.text import TextClassifier
 from featureloom.operators.models.trees import profile_tree
 from featureloom.operators.prepare import keep_finite
 from featureloom.operators.split import TEST, TRAIN, assign_split, rows_of
 from featureloom.operators.text.tokens import regex_tokenize
 from featureloom.operators.text.vocabulary import Vocabulary
-from featureloom.plans.storage import local_frame, materialize
+from featureloom.plans.storage import durable_path, local_frame, materialize
 
 _READING_COLUMNS = (
     "reading_id bigint, temperature double, solarpower double, rawdata double, pk double, label int"
@@ -43,9 +45,18 @@ def _period_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble(labelled, SENSOR_FEATURES)
 
 
+def _examples_of_all_periods(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CategoryIndex]:
+    """Split readings as examples, labelled with the number of their period, and those numbers."""
+    readings = inputs.labelled_readings(spark, data_dir)
+    periods = CategoryIndex.fit(readings, "time_of_day")
+    labelled = periods.number(readings, "time_of_day", "label")
+    return assemble(assign_split(labelled, "reading_id"), SENSOR_FEATURES), periods
+
+
 def _train_and_score(estimator: Estimator, examples: DataFrame) -> DataFrame:
     """Fit a two-class model to the training part of split examples and score all of them."""
-    return models.score_binary(models.train(estimator, rows_of(examples, TRAIN)), examples)
+    with fitting_for(examples):
+        return models.score_binary(models.train(estimator, rows_of(examples, TRAIN)), examples)
 
 
 def _train_on_both_classes(estimator: Estimator, examples: DataFrame) -> tuple[Model, int]:
@@ -88,14 +99,31 @@ def logistic_binary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job(f"{_READING_COLUMNS}, split string, prediction int, probability double")
 def logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each reading's period of the day from its numbers."""
-    readings = inputs.labelled_readings(spark, data_dir)
-    periods = CategoryIndex.fit(readings, "time_of_day")
-    labelled = periods.transform(readings, "time_of_day", "label")
-    examples = assemble(assign_split(labelled, "reading_id"), SENSOR_FEATURES)
-    model = models.train(models.logistic_regression(), rows_of(examples, TRAIN))
+    examples, _ = _examples_of_all_periods(spark, data_dir)
+    with fitting_for(examples):
+        model = models.train(models.logistic_regression(), rows_of(examples, TRAIN))
     return models.score_multiclass(model, examples)
 
 
+@job(
+    "reading_id bigint, temperature double, solarpower double, rawdata double, pk double, "
+    "time_of_day string, split string, class_name string, p_logistic double, p_tree double, "
+    "p_forest double"
+)
+def sensor_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every period of the day for each reading, by three models."""
+    examples, periods = _examples_of_all_periods(spark, data_dir)
+    estimators = {
+        "p_logistic": models.logistic_regression().setFamily("multinomial"),
+        "p_tree": models.decision_tree(),
+        "p_forest": models.random_forest(),
+    }
+    with models.TrainingSet.cached(rows_of(examples, TRAIN)) as training:
+        if training.has_one_class:
+            raise NotEnoughRows("The training rows are all from one period.")
+        return models.class_probabilities(training.fit_each(estimators), examples, periods)
+
+
 @job(f"{_READING_COLUMNS}, split string, leaf int, probability double, prediction int")
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the commonest period of the day from the others with a tree of three levels."""
@@ -153,13 +181,30 @@ def hashed_click_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labelled texts and score every text, labelled or not."""
     samples = inputs.texts(spark, data_dir)
-    scored = TextClassifier.fit(samples, LIGHT_PENALTY).transform(samples)
+    with fitting_for(samples):
+        scored = TextClassifier.fit(samples, LIGHT_PENALTY).transform(samples)
     return scored.withColumn("label", F.when(is_binary("label"), F.col("label")))
 
 
 @job(f"sample_id bigint, label int, {_SCORE_COLUMNS}")
 def text_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score labelled texts with a vocabulary-based classifier and log its held-out ROC area."""
+    scored = _scored_texts(spark, data_dir)
+    log.info("ROC area on the held-out texts: %s.", _held_out_area(scored).first().auc)
+    return scored
+
+
+@job("n_positive bigint, n_negative bigint, auc double")
+def text_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC area of the vocabulary-based text classifier on the texts that it never saw."""
+    return _held_out_area(_scored_texts(spark, data_dir))
+
+
+def _held_out_area(scored: DataFrame) -> DataFrame:
+    return evaluation.roc_auc(rows_of(scored, TEST), "probability", "label")
+
+
+def _scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = inputs.texts(spark, data_dir).where(is_binary("label"))
     samples = assign_split(regex_tokenize(labelled, "text", "terms"), "sample_id")
     vocabulary = Vocabulary.fit(rows_of(samples, TRAIN), "terms", min_df=inputs.MIN_TEXTS_PER_TERM)
@@ -167,10 +212,27 @@ def text_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _train_and_score(models.logistic_regression(LIGHT_PENALTY), examples)
 
     columns = ["sample_id", "label", "split", "probability", "prediction"]
-    scored = materialize(scored.select(*columns), "text-scores")
-    held_out = evaluation.roc_auc(rows_of(scored, TEST), "probability", "label").first()
-    log.info("ROC area on the held-out texts: %s.", held_out.auc)
-    return scored
+    return materialize(scored.select(*columns), "text-scores")
+
+
+@job(selection.REPORT_COLUMNS)
+def text_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    widths: Sequence[int] = (20, 2**18),
+    reg_params: Sequence[float] = (LIGHT_PENALTY, 100.0),
+    model_path: str | None = None,
+) -> DataFrame:
+    """Compare widths and penalties of the text classifier on three folds, and store the winner.
+
+    It is refitted on all labelled texts and saved in ``model_path`` or else in the warehouse.
+    """
+    samples = inputs.texts(spark, data_dir)
+    chosen = selection.cross_validate_text(samples, "sample_id", widths, reg_params)
+    model_path = model_path or durable_path(spark, "text-model")
+    chosen.model.save(spark, model_path)
+    log.info("The chosen text model is in %s.", model_path)
+    return chosen.report
 
 
 @job(f"vector_id bigint, label int, {_SCORE_COLUMNS}")
@@ -179,6 +241,7 @@ def pca_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = inputs.feature_arrays(spark, data_dir, VECTOR_WIDTH).where(is_binary("label"))
     vectors = assign_split(labelled, "vector_id")
     training = rows_of(vectors, TRAIN)
-    components = PrincipalComponents.fit(training, "features", VECTOR_WIDTH, N_COMPONENTS)
+    with fitting_for(vectors):
+        components = PrincipalComponents.fit(training, "features", VECTOR_WIDTH, N_COMPONENTS)
     examples = components.transform(vectors, "features", "features")
     return _train_and_score(models.logistic_regression(LIGHT_PENALTY), examples)

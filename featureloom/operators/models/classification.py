@@ -5,11 +5,10 @@ statistics. This module fixes the seeds, caches the training rows for as long as
 and turns the scores into plain columns.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
@@ -20,12 +19,12 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.errors import NotEnoughRows
 from featureloom.functions.vectors import vector_element
-from featureloom.operators.features.categories import most_frequent
+from featureloom.operators.features.categories import CategoryIndex, most_frequent
 from featureloom.operators.features.vectors import is_vector
 from featureloom.operators.models.evaluation import roc_auc
 from featureloom.operators.models.logistic import LogisticWeights
@@ -95,10 +94,16 @@ class TrainingSet:
 
     def fit_each(self, estimators: Mapping[str, Estimator]) -> dict[str, Model]:
         """Fit several models side by side, so that one's tasks fill the gaps between another's."""
-        inherit_settings = inheritable_thread_target(self.rows.sparkSession)
-        with ThreadPoolExecutor(len(estimators)) as pool:
-            fits = [pool.submit(inherit_settings(e.fit), self.rows) for e in estimators.values()]
-        return {name: fit.result() for name, fit in zip(estimators, fits)}
+        spark, listed = self.rows.sparkSession, list(estimators.values())
+        return dict(zip(estimators, side_by_side(spark, lambda each: each.fit(self.rows), listed)))
+
+
+def side_by_side[A, B](spark: SparkSession, work: Callable[[A], B], items: Sequence[A]) -> list[B]:
+    """Do ``work`` that runs Spark jobs for several items at once."""
+    inherit_settings = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inherit_settings(work), item) for item in items]
+    return [result.result() for result in running]
 
 
 def train(estimator: Estimator, df: DataFrame) -> Model:
@@ -120,15 +125,42 @@ def score_binary(model: Model | LogisticWeights, df: DataFrame) -> DataFrame:
 
 
 def score_multiclass(model: Model, df: DataFrame) -> DataFrame:
-    """Add the most probable label as ``prediction``, and its ``probability``."""
+    """Add the ``probabilities`` of all labels, the ``prediction`` and its ``probability``."""
     return (
         model.transform(df)
-        .withColumn("probability", F.array_max(vector_to_array(F.col("probability"))))
+        .withColumn("probabilities", vector_to_array(F.col("probability")))
+        .withColumn("probability", F.array_max("probabilities"))
         .withColumn("prediction", F.col("prediction").cast("int"))
         .drop("rawPrediction")
     )
 
 
+def score_each(models: Mapping[object, Model], df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """In one scan, ``keep`` and the ``probability`` of label 1 for every row and ``model``."""
+    scores = []
+    for place, (name, model) in enumerate(models.items()):
+        df = score_binary(model, df).select(*df.columns, F.col("probability").alias(f"_p{place}"))
+        scores.append(
+            F.struct(F.lit(name).alias("model"), F.col(f"_p{place}").alias("probability"))
+        )
+    return df.select(*keep, F.inline(F.array(*scores)))
+
+
+def class_probabilities(
+    models: Mapping[str, Model], df: DataFrame, classes: CategoryIndex
+) -> DataFrame:
+    """One row for each row and ``class_name``, with a column of its probability for each model.
+
+    A class above the highest one that a model was trained on has probability 0.
+    """
+    columns = df.columns
+    for name, model in models.items():
+        df = score_multiclass(model, df).select(*df.columns, F.col("probabilities").alias(name))
+    by_class = df.withColumn("_class", F.explode(F.sequence(F.lit(0), F.lit(classes.size - 1))))
+    shares = (F.zeroifnull(F.get(name, "_class")).alias(name) for name in models)
+    return classes.restore(by_class, "_class", "class_name").select(*columns, "class_name", *shares)
+
+
 def compare_classifiers(estimators: Mapping[str, Estimator], df: DataFrame) -> DataFrame:
     """Train two-class models on the training part of a split table and test them on the rest.
 
@@ -137,12 +169,8 @@ def compare_classifiers(estimators: Mapping[str, Estimator], df: DataFrame) -> D
     with TrainingSet.cached(rows_of(df, TRAIN)) as training:
         models = training.fit_each(estimators)
 
-    held_out = rows_of(df, TEST)
-    scores = (
-        score_binary(model, held_out).select(F.lit(name).alias("model"), "probability", "label")
-        for name, model in models.items()
-    )
-    areas = roc_auc(reduce(DataFrame.union, scores), "probability", "label", ["model"])
+    scores = score_each(models, rows_of(df, TEST), ["label"])
+    areas = roc_auc(scores, "probability", "label", ["model"])
     results = {row.model: (row.n_positive + row.n_negative, row.auc) for row in areas.collect()}
 
     def report(name: str) -> tuple:

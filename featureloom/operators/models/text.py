@@ -24,15 +24,16 @@ class TextClassifier(Storable):
         cls, df: DataFrame, reg_param: float = 0.001, max_iter: int = 10, width: int = DEFAULT_WIDTH
     ) -> "TextClassifier":
         """Learn from the rows that have a text and a ``label`` of 0 or 1."""
-        examples = _with_token_counts(df.where(is_binary("label")), width)
+        examples = with_token_counts(df.where(is_binary("label")), width)
         return cls(LogisticWeights.of(train(logistic_regression(reg_param, max_iter), examples)))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to the rows that have a text, labelled or not."""
-        examples = _with_token_counts(df, width=len(self.model.weights))
+        examples = with_token_counts(df, width=len(self.model.weights))
         return score_binary(self.model, examples).drop("features")
 
 
-def _with_token_counts(df: DataFrame, width: int) -> DataFrame:
+def with_token_counts(df: DataFrame, width: int) -> DataFrame:
+    """The rows that have a ``text``, with its hashed token counts as ``features``."""
     tokenized = tokenize(df.where(F.isnotnull("text")), "text", "_words")
     return hash_tokens(tokenized, "_words", "features", width).drop("_words")

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from itertools import accumulate
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAIN, TEST = "train", "test"
@@ -33,8 +33,7 @@ def assign_split(
     """
     if not weights or min(weights.values()) <= 0:
         raise ValueError(f"Weights must be positive, got {dict(weights)}.")
-    draw = F.md5(F.concat_ws(":", F.lit(seed), F.col(key))).substr(1, 8)
-    total = sum(weights.values())
+    draw, total = _draw(key, seed), sum(weights.values())
     *bounded, (last_part, _) = zip(weights, accumulate(weights.values()))
     part = F.lit(last_part)
     for name, share in reversed(bounded):
@@ -43,6 +42,14 @@ def assign_split(
     return df.withColumn("split", part)
 
 
+def assign_fold(df: DataFrame, key: str, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add a ``fold`` for cross-validation: the draw of ``assign_split`` modulo ``n_folds``."""
+    if n_folds < 2:
+        raise ValueError(f"There must be at least two folds, got {n_folds}.")
+    number = F.conv(_draw(key, seed), 16, 10).cast("bigint")
+    return df.withColumn("fold", (number % n_folds).cast("int"))
+
+
 def rows_of(df: DataFrame, part: str) -> DataFrame:
     """The rows that ``assign_split`` gave to ``part``."""
     return df.where(F.col("split") == part)
@@ -51,3 +58,7 @@ def rows_of(df: DataFrame, part: str) -> DataFrame:
 def split_sizes(df: DataFrame) -> DataFrame:
     """The number of rows in each part, counted in one pass."""
     return df.groupBy("split").agg(F.count("*").alias("n_rows"))
+
+
+def _draw(key: str, seed: int) -> Column:
+    return F.md5(F.concat_ws(":", F.lit(seed), F.col(key))).substr(1, 8)

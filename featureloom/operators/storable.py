@@ -1,6 +1,8 @@
 """Storage of fitted models, so that they can be applied long after the session that fitted them."""
 
+import importlib
 import json
+import pkgutil
 from dataclasses import fields
 from typing import ClassVar, Self
 from uuid import uuid4
@@ -10,6 +12,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from featureloom import operators
 from featureloom.plans.files import SharedPath
 from featureloom.plans.storage import SizedTable, read_sized
 
@@ -74,7 +77,7 @@ def _write(value: object, path: str) -> object:
 def _read(description: object, spark: SparkSession, path: str) -> object:
     match description:
         case {"kind": kind, "fields": content}:
-            return Storable.kinds[kind](**_read(content, spark, path))
+            return _class_named(kind)(**_read(content, spark, path))
         case {"table": part, "schema": schema}:
             return read_sized(spark, f"{path}/{part}", T.StructType.fromJson(schema))
         case {"stage": part}:
@@ -86,3 +89,11 @@ def _read(description: object, spark: SparkSession, path: str) -> object:
         case list():
             return tuple(description)
     return description
+
+
+def _class_named(kind: str) -> type[Storable]:
+    """A storable class, even one that whoever loads a pipeline with it never imported."""
+    if kind not in Storable.kinds:
+        for module in pkgutil.walk_packages(operators.__path__, f"{operators.__name__}."):
+            importlib.import_module(module.name)
+    return Storable.kinds[kind]

@@ -22,6 +22,11 @@ TINY_LIMITS = {
 }
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featureloom.errors import NothingToLearnFrom
 from featureloom.jobs import classification as jobs
 from featureloom.jobs import loggers, streams
 from featureloom.jobs.inputs import SENSOR_FEATURES, texts
@@ -249,3 +250,21 @@ def test_roc_area_of_each_group_counts_ties_half(spark):
 def test_roc_area_refuses_more_than_two_classes(spark):
     with pytest.raises(Exception, match="A label must be 0 or 1, got 2"):
         evaluation.roc_auc(spark.range(3), "id", "id").collect()
+
+
+def test_the_split_of_logger_records_does_not_depend_on_their_files(spark, tmp_path, monkeypatch):
+    lines = [f"{n % 40},{n % 7},3,{'night' if n % 3 else 'morning'},4" for n in range(2000)]
+    monkeypatch.setattr(models, "compare_classifiers", lambda _, df: df.select(*FEATURES, "split"))
+    splits = []
+    for n_files in (1, 3):
+        (folder := tmp_path / str(n_files)).mkdir()
+        for n in range(n_files):
+            (folder / f"{n}.csv").write_text("\n".join(lines[n::n_files]))
+        splits.append(rows(loggers.compare_period_classifiers(spark, str(folder))))
+    assert_same_rows(*splits)
+
+
+def test_texts_to_score_without_any_label_are_an_error(spark, tmp_path):
+    data_dir = write_tables(tmp_path, text_samples=[(n, "some text", None, "en") for n in range(5)])
+    with pytest.raises(NothingToLearnFrom):
+        jobs.text_classification(spark, data_dir)

@@ -1,10 +1,13 @@
 """What holds for all jobs: empty input, plans that scale, and the command line."""
 
+import logging
+
 import pytest
 from pyspark.sql.types import StructType
 
 from featureloom import cli
 from featureloom.jobs import classification, preparation, regression
+from featureloom.jobs.base import job as declare_job
 from featureloom.jobs.catalog import all_jobs
 from tests.support import plan_of, rows, values
 
@@ -40,3 +43,25 @@ def test_the_command_line_stores_a_result_but_never_overwrites_one(spark, sample
 def test_the_command_line_passes_options_to_a_job(spark, sample_dir, tmp_path):
     cli.main(["run", "tf_idf", sample_dir, "--option", "width=4", "--output", f"{tmp_path}/result"])
     assert set(values(spark.read.parquet(f"{tmp_path}/result"), "slot")) == {0, 1, 2, 3}
+
+
+def test_a_declared_column_that_is_absent_is_an_error(spark):
+    misspelt = declare_job("id bigint, totl bigint")(lambda spark, _: spark.range(1))
+    with pytest.raises(ValueError, match="totl"):
+        misspelt(spark, "unused")
+
+
+def test_a_statement_decides_its_own_columns(spark, sample_dir):
+    statement = "SELECT reading_id, v1 - v2 AS diff FROM __THIS__"
+    assert preparation.sql_transform(spark, sample_dir, statement).columns == ["reading_id", "diff"]
+
+
+def test_split_sizes_and_the_held_out_area_are_reported(spark, sample_dir, caplog):
+    with caplog.at_level(logging.INFO, "featureloom.jobs"):
+        preparation.train_test_split(spark, sample_dir)
+        classification.text_holdout_evaluation(spark, sample_dir)
+    sizes, (area,) = (record.args for record in caplog.records if record.name == "featureloom.jobs")
+    assert sizes == dict(rows(preparation.split_row_counts(spark, sample_dir)))
+    assert 0.7 < area == pytest.approx(
+        classification.text_holdout_auc(spark, sample_dir).first().auc
+    )

@@ -1,8 +1,10 @@
 """Every fitted model gives the same results after it has been stored and loaded."""
 
+import inspect
 import math
 
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from featureloom.operators.features.categories import CategoryIndex, restore_labels
@@ -15,6 +17,7 @@ from featureloom.operators.features.tabular import FormulaEncoder, TabularEncode
 from featureloom.operators.models.regression import LinearModel
 from featureloom.operators.models.text import TextClassifier
 from featureloom.operators.similarity.euclidean import PointIndex
+from featureloom.operators.stages import Stage
 from featureloom.operators.stats.chi_square import ChiSquareSelector
 from featureloom.operators.text.tf_idf import SlotWeights, TermWeights
 from featureloom.operators.text.vocabulary import Vocabulary
@@ -35,7 +38,7 @@ MODELS = [
     (SlotWeights, ["v"], "transform", ["v", "out"]),
     (TermWeights, ["words"], "transform", ["id", "words"]),
     (Vocabulary, ["words"], "transform", ["id", "words", "out"]),
-    (WordVectors, ["id", "words", 2], "embed", [["id"], "words", "out"]),
+    (WordVectors, ["words", 2], "embed", [["id"], "words", "out"]),
     (LinearModel, [["id"], "label"], "transform", []),
     (TextClassifier, [], "transform", []),
 ]
@@ -89,3 +92,24 @@ def test_a_model_of_another_kind_is_refused(spark, tmp_path):
     OneHot({"id": 1}).save(spark, str(tmp_path))
     with pytest.raises(TypeError, match="holds a OneHot, not a LinearModel"):
         LinearModel.load(spark, str(tmp_path))
+
+
+def test_fitted_operators_chain_in_a_spark_pipeline_that_is_saved_whole(spark, examples, tmp_path):
+    def by_name(method, arguments):
+        names = [
+            name for name in inspect.signature(method).parameters if name not in ("self", "df")
+        ]
+        return dict(zip(names, arguments))
+
+    stages, expected = [], examples
+    for kind, fitting, method, applying in MODELS:
+        if method == "transform" and "out" in applying:
+            applying = [kind.__name__ if value == "out" else value for value in applying]
+            stages.append(
+                Stage(kind, by_name(kind.fit, fitting), by_name(kind.transform, applying))
+            )
+            expected = kind.fit(examples, *fitting).transform(expected, *applying)
+    Pipeline(stages=stages).fit(examples).save(f"{tmp_path}/pipeline")
+    result = PipelineModel.load(f"{tmp_path}/pipeline").transform(examples)
+    assert len(stages) == 8 and listed(result) == listed(expected)
+    assert all(f"{tmp_path}/pipeline" in file for file in result.inputFiles())
