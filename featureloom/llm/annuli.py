@@ -19,9 +19,9 @@ def score_bound[T](
     """The most that a query can score in an annulus, for arrays and for columns alike.
 
     The query has this ``norm`` and ``distance`` from the pivot. The annulus holds vectors between
-    ``near`` and ``far`` from it, with norms up to ``longest``. By the triangle inequality they are at
-    least ``gap`` from the query, and ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``. The small terms make sure
-    that rounding can only loosen the bound.
+    ``near`` and ``far`` from it, with norms up to ``longest``. By the triangle inequality they are
+    at least ``gap`` from the query, and ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``. The small terms make
+    sure that rounding can only loosen the bound.
     """
     gap = greatest(greatest(distance - far, near - distance), distance * 0)
     squares = norm * norm + longest * longest
@@ -33,7 +33,7 @@ def search_page(page: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best rows of a page, among those that reach its ``floor``.
 
     A query takes the annuli in the order of their bounds, twice as many in each step, and is done
-    when no bound left reaches its k-th best score. ``n_compared`` says how many rows it looked at.
+    when no bound left reaches its k-th best score.
     """
     page = page.sort_by([(name, "ascending") for name in ("pivot", "distance", "id")])
     ids, own_ids = page["id"].to_numpy(), queries["id"].to_numpy()
@@ -44,11 +44,12 @@ def search_page(page: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     # Doubles multiply far faster than integers, and are exact as long as no sum reaches 2 ** 53.
     is_small = queries["norm"].to_numpy().max() * page["norm"].to_numpy().max() < 2**52
     vectors, probes = (
-        as_matrix(table["vector"]).astype(float if is_small else np.int64) for table in (page, queries)
+        as_matrix(table["vector"]).astype(
+            float if is_small else np.int64
+        ) for table in (page, queries)
     )
     floors = queries["floor"].to_numpy()
     best_scores, best_ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), int)
-    n_compared = np.zeros(len(queries), int)
     for first, last in pairwise(2 ** np.arange(len(starts).bit_length() + 1) - 1):
         needed = np.maximum(floors, best_scores[:, -1])
         loses_tie = (bounds == best_scores[:, -1:]) & (least_ids > best_ids[:, -1:])
@@ -57,10 +58,10 @@ def search_page(page: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             who, rows = np.flatnonzero(due[:, annulus]), slice(starts[annulus], ends[annulus])
             scores = inner_products(probes[who], vectors[rows]).astype(np.int64)
             scores[own_ids[who, None] == ids[rows]] = NO_SCORE
-            n_compared[who] += scores.shape[1]
             gains = scores.max(1) >= needed[who]
             who = who[gains]
-            best_scores[who], best_ids[who] = _merge(best_scores[who], best_ids[who], scores[gains], ids[rows])
+            merged = _merge(best_scores[who], best_ids[who], scores[gains], ids[rows])
+            best_scores[who], best_ids[who] = merged
 
     found = (best_scores > NO_SCORE) & (best_scores >= floors[:, None])
     who = found.nonzero()[0]
@@ -70,7 +71,6 @@ def search_page(page: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             "query_id": own_ids[who],
             "id": best_ids[found],
             "score": best_scores[found],
-            "n_compared": n_compared[who],
         }
     )
 

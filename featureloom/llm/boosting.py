@@ -21,8 +21,8 @@ _CALIBRATION_STEPS = 50
 class BoostedTrees(Storable):
     """Complete binary trees, one to a row, whose leaves add up to log-odds.
 
-    Node ``i`` has the children ``2 i + 1`` and ``2 i + 2``. It sends an example to the second if the
-    feature in ``slots[i]`` exceeds ``cuts[i]``.
+    Node ``i`` has the children ``2 i + 1`` and ``2 i + 2``. It sends an example to the second if
+    the feature in ``slots[i]`` exceeds ``cuts[i]``.
     """
 
     slots: np.ndarray
@@ -61,7 +61,9 @@ class BoostedTrees(Storable):
             chances = sigmoid(design @ line)
             curvature = (design.T * chances * (1 - chances)) @ design + 1e-6 * np.eye(2)
             line += np.linalg.solve(curvature, design.T @ (targets - chances))
-        return replace(self, leaves=self.leaves * line[0], bias=float(self.bias * line[0] + line[1]))
+        return replace(
+            self, leaves=self.leaves * line[0], bias=float(self.bias * line[0] + line[1])
+        )
 
     def margins(self, features: np.ndarray) -> np.ndarray:
         """The log-odds of each row of a matrix."""
@@ -87,7 +89,9 @@ class BoostedTrees(Storable):
             return tree.leaves[node - self.slots.shape[1]]
 
         def margin(values: Column) -> Column:
-            return F.aggregate(trees, F.lit(self.bias), lambda total, tree: total + leaf(tree, values))
+            return F.aggregate(
+                trees, F.lit(self.bias), lambda total, tree: total + leaf(tree, values)
+            )
 
         return 1 / (1 + F.exp(-let(features, margin)))
 

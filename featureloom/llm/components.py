@@ -26,8 +26,10 @@ def connected_components(links: DataFrame, seed: int = 0) -> SizedTable:
     ``links`` has the non-null columns ``left`` and ``right``, of one type. Their direction and
     repeated links do not matter.
     """
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-            for end in ("left", "right"))
+    ends = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("left", "right")
+    )
     ranked = links.where("left <> right").select(F.sort_array(F.array(*ends)).alias("ends"))
     stored = store(ranked.selectExpr("ends[0] AS low", "ends[1] AS high").distinct(), "links")
     node_type = links.schema["left"].dataType.simpleString()
@@ -51,10 +53,8 @@ def connected_components(links: DataFrame, seed: int = 0) -> SizedTable:
 def least_in_component(nodes: DataFrame, components: SizedTable, value: str) -> DataFrame:
     """Replace ``value`` in a table with one row per ``node`` by the least one in its component."""
     rooted = nodes.join(components.df, "node", "left")
-    least = rooted.where(F.col("root").isNotNull()).groupBy("root").agg(
-        F.min(value).alias("_least"), F.count("*").alias("n")
-    )
-    table = store(least, "classes")
+    by_root = rooted.where(F.col("root").isNotNull()).groupBy("root")
+    table = store(by_root.agg(F.min(value).alias("_least"), F.count("*").alias("n")), "classes")
     # Nodes without links get roots of their own, or they would all meet under one null key.
     spread = rooted.withColumn("root", F.coalesce("root", "node"))
     joined = lookup_join(spread, table.narrowed(table.df.drop("n")), ["root"], row_counts=table.df)

@@ -163,7 +163,9 @@ def _weak_spans(text: Column) -> Column:
     proposed = F.concat(*map(candidates, _WEAK_FORMATS))
     in_order = F.sort_array(F.filter(proposed, lambda part: part.kind.isNotNull()))
     return let(
-        in_order, lambda parts: F.filter(parts, lambda part, i: ~part.eqNullSafe(F.get(parts, i - 1)))
+        in_order, lambda parts: F.filter(
+            parts, lambda part, i: ~part.eqNullSafe(F.get(parts, i - 1))
+        )
     )
 
 

@@ -59,8 +59,8 @@ def find_near_duplicates(
 ) -> NearDuplicates:
     """Link the rows whose cosine reaches the rule's threshold, and name one to keep in each class.
 
-    Adds ``n_links`` (the other rows linked directly), ``component_id`` (the smallest id reachable by
-    links, the row's own included) and ``kept`` (whether that is the row's id). Every link is
+    Adds ``n_links`` (the other rows linked directly), ``component_id`` (the smallest id reachable
+    by links, the row's own included) and ``kept`` (whether that is the row's id). Every link is
     verified in double precision, so none is false, and a cosine exactly at the threshold counts.
 
     Vectors that are null, empty or zero, or hold a null, NaN or infinity, link with nothing. A
@@ -71,7 +71,9 @@ def find_near_duplicates(
     neighbours, chosen from a search of width ``build_beam``.
     """
     if not 0 < rule.threshold <= 1 or not 2 <= degree <= build_beam:
-        raise ValueError("The threshold must lie in (0, 1], the degree between 2 and the build beam.")
+        raise ValueError(
+            "The threshold must lie in (0, 1], the degree between 2 and the build beam."
+        )
     vector = named(vector_column).cast("array<double>")
     is_usable = is_finite_vector(vector) & F.exists(vector, lambda value: value != 0)
     hashes = F.format_string("%016x%016x", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
@@ -90,7 +92,9 @@ def find_near_duplicates(
     counted = nodes.join(counts, "node", "left").selectExpr(
         "node", "first", "n - 1 + zeroifnull(n_others) AS n_links"
     )
-    classes = store(least_in_component(counted.where("n_links > 0"), components, "first"), "classes")
+    classes = store(
+        least_in_component(counted.where("n_links > 0"), components, "first"), "classes"
+    )
     component_id = F.coalesce("first", "id")
     rows = restore(
         lookup_join(work.drop("vector"), classes, ["node"]),

@@ -72,7 +72,7 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mixture itself: each row of ``mix_sources`` as often as it is taken, numbered ``copy``."""
+    """The mixture: each row of ``mix_sources`` as often as it is taken, numbered ``copy``."""
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
     return mixed.withColumn("copy", F.explode(numbers))
 
@@ -112,7 +112,7 @@ def _rate(max_copies: int) -> Column:
 
 
 def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> SizedTable:
-    """Add each source's ``tilt``, and the ``whole`` tokens that its rates give when rounded down."""
+    """Add each source's ``tilt``, and the ``whole`` tokens that its rates give rounded down."""
     target, source_size = F.col("target"), F.col("source_size")
     start = (
         F.when(target <= 0, -_FULL_TILT)

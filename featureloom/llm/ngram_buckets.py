@@ -65,7 +65,9 @@ def shingle_order(texts: DataFrame, width: int, n_common: int) -> ShingleOrder:
     return ShingleOrder(hashes[ranks], ranks, by_rank["holder"].to_numpy())
 
 
-def bucket_members(texts: DataFrame, width: int, threshold: Fraction, order: Broadcast) -> DataFrame:
+def bucket_members(
+    texts: DataFrame, width: int, threshold: Fraction, order: Broadcast
+) -> DataFrame:
     """Each ``bucket`` that the set with a ``key`` belongs to. Sets that match none have no row."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

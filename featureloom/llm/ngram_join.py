@@ -74,7 +74,9 @@ class NgramJoin:
         self._sets = materialize(_describe_sets(self._rows, width), "sets")
         first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row"))
         distinct = self._sets.where("n_shingles > 0").groupBy("node", "key", "n_shingles")
-        self._nodes = materialize(distinct.agg(first.alias("first"), F.count("*").alias("n")), "nodes")
+        self._nodes = materialize(
+            distinct.agg(first.alias("first"), F.count("*").alias("n")), "nodes"
+        )
 
     def classes(self) -> DataFrame:
         """For each input row ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -110,7 +112,7 @@ class NgramJoin:
         return named.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard")
 
     def link_counts(self) -> DataFrame:
-        """For each input row ``doc_id``, its ``set_id`` in ``pairs``, and its ``n_links`` to rows."""
+        """For each input row ``doc_id``, its ``set_id`` in ``pairs`` and ``n_links`` to rows."""
         both_ways = self._all_links.selectExpr("stack(2, left, right, right, left) AS (own, node)")
         copies = store(self._nodes.select("node", "n"), "copies")
         partners = lookup_join(both_ways, copies, ["node"], "inner").select("own", "n")
@@ -124,7 +126,7 @@ class NgramJoin:
         )
 
     def _classified(self) -> DataFrame:
-        """The row of each document's set, with the ``first`` row of its class unless it is alone."""
+        """Each row's set, with the ``first`` row of its class unless it is alone."""
         sizes = self._sets.groupBy("node").agg(F.count("*").alias("n"))
         return lookup_join(self._sets, self._firsts, ["node"], row_counts=sizes)
 
@@ -154,9 +156,10 @@ class NgramJoin:
 
     @cached_property
     def _members(self) -> DataFrame:
-        """The nodes of each ``bucket`` with two or more, and the share of a slice that they fill."""
-        share = F.greatest(F.col("n_shingles") / self._slice_shingles, F.lit(1 / _MOST_SETS_PER_SLICE))
-        nodes = self._nodes.select("key", "node", "first.row", F.least(share, F.lit(0.5)).alias("load"))
+        """The nodes of each ``bucket`` with two or more, and their ``load`` on a slice."""
+        share = F.least(F.col("n_shingles") / self._slice_shingles, F.lit(0.5))
+        load = F.greatest(share, F.lit(1 / _MOST_SETS_PER_SLICE))
+        nodes = self._nodes.select("key", "node", "first.row", load.alias("load"))
         buckets = bucket_members(self._rows, self._width, self._threshold, self._order)
         members = materialize(buckets.join(nodes, "key").drop("key"), "members")
         sizes = members.groupBy("bucket").agg(
@@ -170,9 +173,11 @@ class NgramJoin:
         return self._join_tiles(tiled, _spanning_forest, "left binary, right binary")
 
     def _join_tiles(
-        self, tiled: DataFrame, report: Callable[[list[_Member], Links], Iterator[dict]], columns: str
+        self, tiled: DataFrame, report: Callable[
+            [list[_Member], Links], Iterator[dict]
+        ], columns: str
     ) -> DataFrame:
-        """Send each member's text to its ``tiles``, and ``report`` the links in each tile's trie."""
+        """Send each member's text to its ``tiles``, and ``report`` the links in each one."""
         width, threshold, order = self._width, self._threshold, self._order
 
         def members(batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
@@ -205,7 +210,7 @@ class NgramJoin:
 
 
 def _describe_sets(rows: DataFrame, width: int) -> DataFrame:
-    """For each row the ``n_shingles`` of its set, and the ``node`` and ``key`` that name the set."""
+    """For each row the ``n_shingles`` of its set, and the ``node`` and ``key`` that name it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -233,12 +238,15 @@ def _slice(n_slices: Column) -> Column:
 def _chain_tiles(members: DataFrame) -> DataFrame:
     """Add ``tiles`` in which each slice of a bucket meets the next."""
     own, last_tile = _slice(F.col("n_slices")), F.greatest(F.col("n_slices") - 2, F.lit(0))
-    return members.withColumn("tiles", F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own, last_tile)))
+    tiles = F.sequence(F.greatest(own - 1, F.lit(0)), F.least(own, last_tile))
+    return members.withColumn("tiles", tiles)
 
 
 def _open_tiles(members: DataFrame) -> DataFrame:
     """Add ``tiles`` in which all members of a bucket meet, except within its largest ``group``."""
-    groups = members.groupBy("bucket", "group").agg(F.sum("load").alias("load"), F.count("*").alias("n"))
+    groups = members.groupBy("bucket", "group").agg(
+        F.sum("load").alias("load"), F.count("*").alias("n")
+    )
     layout = groups.groupBy("bucket").agg(
         F.max_by("group", "load").alias("core"),
         F.ceil(F.max("load")).alias("n_core_slices"),

@@ -73,13 +73,14 @@ def plan_batches(
     position = uniform_draw(seed, "doc_key", "copy", "token_start")
     shuffled = filled.withColumns({"bucket": bucketize("n_tokens", splits), "position": position})
     placed = total_before(shuffled, "bucket", "position", F.lit(1), "rank")
-    return placed.withColumn("rows_per_batch", of_bucket("rows_per_batch")).select(
+    batched = placed.withColumn("rows_per_batch", of_bucket("rows_per_batch")).select(
         *pieces.columns,
         "bucket",
         of_bucket("padded_length").alias("padded_length"),
         (of_bucket("first_batch") + F.expr("rank DIV rows_per_batch")).alias("batch_id"),
         F.expr("int(rank % rows_per_batch)").alias("batch_row"),
-    ).unionByName(pieces.where(F.col("n_tokens") == 0), allowMissingColumns=True)
+    )
+    return batched.unionByName(pieces.where(F.col("n_tokens") == 0), allowMissingColumns=True)
 
 
 def fill_batches(

@@ -2,7 +2,8 @@
 
 Strict formats are always reported. Loose formats propose many more spans (``pii_candidates``),
 boosted trees judge each by its format and context, and a calibrated threshold for each kind selects
-among them. The trees become one expression, so a scan is a projection: no shuffle, no Python worker.
+among them. The trees become one expression, so a scan is a projection: no shuffle, no Python
+worker.
 """
 
 from dataclasses import dataclass
@@ -51,7 +52,7 @@ class PiiModel(Storable):
         depth: int = 5,
         miss_cost: float = 2.0,
     ) -> Self:
-        """Learn from rows of ``text`` and all its personal ``spans`` (``start``, ``end``, ``kind``).
+        """Learn from rows of ``text`` and all its personal ``spans``: start, end and kind.
 
         Without annotations of your own, use ``planted_examples``. At most ``max_candidates`` of the
         labelled candidates are collected. Thresholds minimise the errors on held-out texts, where a
@@ -84,7 +85,10 @@ class PiiModel(Storable):
         of_kind = {kind: held & (kinds == kind) for kind in KINDS}
         return cls(
             trees,
-            {kind: _best_cut(chances[own], labels[own], miss_cost) for kind, own in of_kind.items()},
+            {
+                kind: _best_cut(chances[own], labels[own], miss_cost)
+                for kind, own in of_kind.items()
+            },
         )
 
     def scan(self, docs: DataFrame, text_column: str = "text", output: str = "pii") -> DataFrame:
@@ -111,7 +115,9 @@ class PiiModel(Storable):
         unjudged = F.lit(None).cast("double")
         certain = F.transform("certain", lambda span: span.withField("probability", unjudged))
         selected = F.filter(
-            F.transform("candidates", judged), lambda span: span.probability >= thresholds[span.kind]
+            F.transform(
+                "candidates", judged
+            ), lambda span: span.probability >= thresholds[span.kind]
         )
         spans = F.sort_array(F.concat(certain, selected))
         return computed_once(with_candidates(work), "spans", spans)

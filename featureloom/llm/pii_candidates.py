@@ -123,7 +123,9 @@ def _features(kind: Column, before: Column, value: Column, after: Column) -> Col
         up_to_last = F.regexp_substr(before, F.lit(rf"(?s).*(?<!\pL)(?:{'|'.join(cues)})(?!\pL)"))
         return F.coalesce(F.length(before) - F.length(up_to_last), F.lit(_CONTEXT_CHARS))
 
-    own_cue = F.coalesce(*(F.when(kind == name, distance_from(cues)) for name, cues in CUES.items()))
+    own_cue = F.coalesce(
+        *(F.when(kind == name, distance_from(cues)) for name, cues in CUES.items())
+    )
     features = (
         *(kind == name for name in KINDS),
         *(F.regexp_count(value, F.lit(pattern)) for pattern in _COUNTED),

@@ -35,7 +35,9 @@ _TELLING = {
     "card": ("37## ###### ####!", "34############!", "4###.####.####.###!", "36##-######-###!"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##"),
     "ssn": ("###-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "ES######################"),
+    "iban": (
+        "DE## #### #### #### #### ##", "GB## ^^^^ #### #### #### ##", "ES######################"
+    ),
 }
 
 # Formats that are personal only if their context says so.
@@ -72,8 +74,9 @@ def planted_examples(
     contexts = materialize(sample.union(docs.sparkSession.sql("SELECT ''")).distinct(), "excerpts")
     uses = F.sequence(F.lit(1), F.lit(math.ceil(n_examples / contexts.count() - 0.5)))
 
-    def pick(options: Column, n_options: int, *purpose: Column) -> Column:
-        return options[F.pmod(F.xxhash64(F.lit(seed), "excerpt", "use", *purpose), F.lit(n_options))]
+    def pick(options: Column, n_options: int | Column, *purpose: Column) -> Column:
+        draw = F.xxhash64(F.lit(seed), "excerpt", "use", *purpose)
+        return options[F.pmod(draw, F.lit(n_options))]
 
     def filled(symbol: Column, place: Column) -> Column:
         drawn = (
@@ -87,15 +90,20 @@ def planted_examples(
         return F.replace(value, F.lit("!"), missing.cast("string"))
 
     cases = _cases()
-    listed = F.from_json(F.lit(json.dumps(cases)), "array<struct<kind: string, format: string, cues: array<string>>>")
-    chosen = contexts.withColumn("use", F.explode(uses)).withColumn("case", pick(listed, len(cases)))
+    listed = F.from_json(
+        F.lit(json.dumps(cases)), "array<struct<kind: string, format: string, cues: array<string>>>"
+    )
+    chosen = contexts.withColumn("use", F.explode(uses)).withColumn(
+        "case", pick(listed, len(cases))
+    )
     cue = pick(F.col("case.cues"), F.size("case.cues"), F.lit("cue"))
     connector = pick(F.lit(list(_CONNECTORS)), len(_CONNECTORS), F.lit("connector"))
     lead_in = F.when(cue == "", "").otherwise(F.concat(cue, connector))
+    drawn_value = F.array_join(F.transform(F.split("case.format", ""), filled), "")
     parts = chosen.select(
         "case.kind",
         F.concat(F.substring("excerpt", 1, _EXCERPT_CHARS), F.lit(" "), lead_in).alias("before"),
-        let(F.array_join(F.transform(F.split("case.format", ""), filled), ""), with_check_digit).alias("value"),
+        let(drawn_value, with_check_digit).alias("value"),
         F.substring("excerpt", _EXCERPT_CHARS + 1, _EXCERPT_CHARS).alias("after"),
     )
     planted = span(F.length("before"), F.length("before") + F.length("value"), F.col("kind"))

@@ -66,13 +66,15 @@ class PivotIndex(Storable):
         sample_rows: int = 4096,
         page_rows: int = 16_384,
     ) -> Self:
-        """Index every row. Pivots are k-means centres of ``sample_rows``; they affect only speed."""
+        """Index every row. Pivots, which affect only speed, are centres of ``sample_rows``."""
         usable = _usable(vectors, id_column, vector)
         sample = usable.orderBy(F.xxhash64("id", "vector")).limit(sample_rows).toArrow()
         pivots = _choose_pivots(as_matrix(sample["vector"]).astype(float), n_pivots)
         distance = F.array_min("distances")
         pivot = (F.array_position("distances", distance) - 1).cast("int")
-        measured = _with_distances(usable, pivots).withColumns({"pivot": pivot, "distance": distance})
+        measured = _with_distances(usable, pivots).withColumns(
+            {"pivot": pivot, "distance": distance}
+        )
         keyed = materialize(measured.drop("distances"), "keys")
 
         # The file that a row comes from parts even rows that are equal in everything.
@@ -99,18 +101,22 @@ class PivotIndex(Storable):
     ) -> DataFrame:
         """Each query's ``k`` highest scores, or all if there are fewer.
 
-        Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``. Ties go to the smaller id. Rows
-        with the query's own id are no candidates. A repeated candidate is listed as often as it
-        occurs; a repeated query is answered once. There may be any number of queries: a task
+        Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``. Ties go to the smaller id.
+        Rows with the query's own id are no candidates. A repeated candidate is listed as often as
+        it occurs; a repeated query is answered once. There may be any number of queries: a task
         searches one page for about ``block_queries`` of them.
         """
         if k < 1:
             raise ValueError(f"At least one neighbour must be asked for, got {k}.")
         distinct = _usable(queries, id_column, vector).distinct()
         measured = _with_distances(distinct, self.pivots)
-        asked = materialize(measured.withColumn("query", F.monotonically_increasing_id()), "queries")
+        asked = materialize(
+            measured.withColumn("query", F.monotonically_increasing_id()), "queries"
+        )
 
-        to_pivots = asked.select("query", "norm", F.posexplode("distances").alias("pivot", "distance"))
+        to_pivots = asked.select(
+            "query", "norm", F.posexplode("distances").alias("pivot", "distance")
+        )
         entries = pair_join(to_pivots, self.directory, "pivot")
         measures = map(F.col, ("norm", "distance", "near", "far", "longest"))
         bound = score_bound(*measures, F.greatest, F.least)
@@ -140,15 +146,18 @@ class PivotIndex(Storable):
         crowds = visits.groupBy("page").agg(F.count("*").alias("n"))
         blocks = store(crowds.withColumn("n_blocks", F.ceil(F.col("n") / block_queries)), "blocks")
         dealt = lookup_join(visits, blocks, ["page"], "inner", row_counts=blocks.df)
-        probes = dealt.withColumn("block", F.pmod(F.xxhash64("query"), "n_blocks")).join(asked, "query")
+        own_block = F.pmod(F.xxhash64("query"), "n_blocks")
+        probes = dealt.withColumn("block", own_block).join(asked, "query")
         visited = lookup_join(self.rows.df, blocks, ["page"], "inner")
         pages = visited.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        pages, probes = (df.drop("n", "n_blocks").groupBy("page", "block") for df in (pages, probes))
+        pages, probes = (
+            df.drop("n", "n_blocks").groupBy("page", "block") for df in (pages, probes)
+        )
 
         def search(page: pa.Table, queries: pa.Table) -> pa.Table:
             return search_page(page, queries, k) if len(queries) else pa.table({})
 
-        columns = "query long, query_id long, id long, score long, n_compared long"
+        columns = "query long, query_id long, id long, score long"
         return pages.cogroup(probes).applyInArrow(search, columns)
 
 
@@ -156,7 +165,9 @@ def _usable(df: DataFrame, id_column: str, vector: ColumnOrName) -> DataFrame:
     rows = df.select(named(id_column).cast("bigint").alias("id"), named(vector).alias("vector"))
     if not isinstance(rows.schema["vector"].dataType.elementType, IntegralType):
         raise TypeError("Vectors must hold integers; quantize them first.")
-    whole = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda value: value.isNotNull()))
+    whole = rows.where(
+        F.col("id").isNotNull() & F.forall("vector", lambda value: value.isNotNull())
+    )
     return whole.withColumn("vector", F.col("vector").cast("array<bigint>"))
 
 
@@ -181,7 +192,8 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = as_matrix(batch["vector"]).astype(float)
-            norms, offsets = np.linalg.norm(vectors, axis=1), np.arange(len(batch) + 1) * len(pivots)
+            norms = np.linalg.norm(vectors, axis=1)
+            offsets = np.arange(len(batch) + 1) * len(pivots)
             distances = pa.ListArray.from_arrays(offsets, _distances(vectors, pivots).ravel())
             measured = batch.append_column("norm", norms).append_column("distances", distances)
             yield measured.filter(norms < _LONGEST_NORM)

@@ -8,9 +8,7 @@ from featureloom.plans.partitions import shuffle_partitions
 _BLOCKS_PER_TASK = 8
 
 
-def total_before(
-    rows: DataFrame, by: str, position: str, amount: Column, output: str
-) -> DataFrame:
+def total_before(rows: DataFrame, by: str, position: str, amount: Column, output: str) -> DataFrame:
     """Add the sum of ``amount`` over the rows of the same group at a smaller ``position``.
 
     Positions must be spread like random draws over an interval of length one or more. Cutting

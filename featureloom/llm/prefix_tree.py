@@ -26,7 +26,9 @@ class PrefixTree:
         _, numbers, counts = np.unique(np.concatenate(sets), False, True, True)
         renumbered = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[numbers]
         paths = [path[path >= 0] for path in np.split(renumbered, np.cumsum(sizes)[:-1])]
-        viable = (i for i, path in enumerate(paths) if len(path) >= least_overlap(sizes[i], threshold))
+        viable = (
+            i for i, path in enumerate(paths) if len(path) >= least_overlap(sizes[i], threshold)
+        )
 
         self._sets = np.array(sorted(viable, key=lambda i: paths[i].astype(">u4").tobytes()), int)
         self._paths = [paths[i] for i in self._sets]
@@ -45,9 +47,10 @@ class PrefixTree:
     def links(self, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield a set, partners that reach the Jaccard threshold with it, and the overlaps.
 
-        Every pair of sets from different ``groups`` comes once. All sets walk down the tree together
-        as probes, and the overlap counted along an edge serves every path below it. A probe leaves
-        a subtree when the members still to come on either side cannot make up what it lacks.
+        Every pair of sets from different ``groups`` comes once. All sets walk down the tree
+        together as probes, and the overlap counted along an edge serves every path below it. A
+        probe leaves a subtree when the members still to come on either side cannot make up what it
+        lacks.
         """
         groups, n_paths = groups[self._sets], len(self._paths)
         nodes = [(0, n_paths, 0, np.arange(n_paths), np.zeros(n_paths, int))] if n_paths else []

@@ -1,9 +1,9 @@
 """A linear classifier from positive and unlabelled rows (Kiryo et al., 2017).
 
 Unlabelled rows are a mixture in which positives have the share ``prior``. Their loss as negatives,
-less ``prior`` times that of the known positives, therefore estimates the loss of the true negatives.
-A flexible model can push that estimate below zero by memorising the known positives. Whenever that
-happens, training steps back up instead: the non-negative risk estimator.
+less ``prior`` times that of the known positives, therefore estimates the loss of the true
+negatives. A flexible model can push that estimate below zero by memorising the known positives.
+Whenever that happens, training steps back up instead: the non-negative risk estimator.
 """
 
 from typing import NamedTuple

@@ -41,7 +41,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32("text").alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
-    placed = assign_shards(materialize(digests, "digests"), N_SHARDS, group="text_hash", size="size")
+    placed = assign_shards(
+        materialize(digests, "digests"), N_SHARDS, group="text_hash", size="size"
+    )
     return placed.select(
         "doc_id",
         "size",
@@ -60,7 +62,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ngram_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class of each document, at a Jaccard similarity of 0.85 between sets of 4-word shingles."""
+    """The class of each document, at a Jaccard similarity of 0.85 between their 4-word shingles."""
     return NgramJoin(_texts(spark, data_dir), width=4, threshold=0.85).classes()
 
 
@@ -125,7 +127,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes, rotating_weights(sizes), "size", budget=MIX_BUDGET, max_copies=MAX_COPIES
     )
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

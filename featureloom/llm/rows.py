@@ -18,7 +18,7 @@ def shelve(df: DataFrame, /, **working: ColumnOrName) -> DataFrame:
 
 
 def restore(work: DataFrame, original: DataFrame, /, **outputs: ColumnOrName) -> DataFrame:
-    """Undo ``shelve``: the columns of ``original``, with ``outputs`` replacing or following them."""
+    """Undo ``shelve``: the columns of ``original``, replaced or followed by ``outputs``."""
     waiting = {name.lower(): named(value).alias(name) for name, value in outputs.items()}
     replaced, columns = set(waiting), []
     for place, name in enumerate(original.columns):

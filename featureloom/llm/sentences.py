@@ -24,8 +24,8 @@ _WIDE_STOPS = [list(mark.encode()) for mark in "。！？"]
 class RunRule(NamedTuple):
     """Which runs of consecutive sentences are compared.
 
-    A run needs ``n_sentences``, and ``min_bytes`` besides white space, because tiny sentences repeat
-    by chance. With ``long_bytes`` it may have fewer sentences, so that passages with little
+    A run needs ``n_sentences``, and ``min_bytes`` besides white space, because tiny sentences
+    repeat by chance. With ``long_bytes`` it may have fewer sentences, so that passages with little
     punctuation are found too.
     """
 

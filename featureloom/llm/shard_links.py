@@ -70,10 +70,10 @@ class ShardLinks:
         for queries, shard, layers in searches:
             graph = SmallWorld(self._units[shard], layers)
             audits.append(self._widen_beam(graph, queries, shard))
-            if audits[-1].beam is None:
+            if (beam := audits[-1].beam) is None:
                 is_scanned[queries] = True
                 continue
-            nodes, is_close, is_scanned[queries] = self._search(graph, self._units[queries], audits[-1].beam)
+            nodes, is_close, is_scanned[queries] = self._search(graph, self._units[queries], beam)
             pairs.append(np.stack([queries[is_close.nonzero()[0]], shard[nodes[is_close]]]))
 
         left, right = np.unique(np.sort(np.hstack(pairs), 0), axis=1)
@@ -122,8 +122,9 @@ class ShardLinks:
 
     def _verify(self, left: np.ndarray, right: np.ndarray) -> None:
         """Count and unite the pairs whose cosine, in double precision, reaches the threshold."""
-        parts = np.array_split(np.arange(len(left)), len(left) * self._vectors.shape[1] // _SCAN_CELLS + 1)
-        products = [np.vecdot(self._vectors[left[part]], self._vectors[right[part]]) for part in parts]
+        n_parts = len(left) * self._vectors.shape[1] // _SCAN_CELLS + 1
+        parts = np.array_split(np.stack([left, right]), n_parts, axis=1)
+        products = [np.vecdot(*self._vectors[part]) for part in parts]
         cosines = np.concatenate(products) / (self._norms[left] * self._norms[right])
         left, right = (end[cosines >= self._rule.threshold] for end in (left, right))
         np.add.at(self.n_links, left, self._copies[right])
@@ -134,7 +135,8 @@ class ShardLinks:
         """Compare queries with a whole shard, some of whose nodes count their links themselves."""
         candidates = self._vectors[shard].T
         for part in np.array_split(queries, len(queries) * len(shard) // _SCAN_CELLS + 1):
-            cosines = self._vectors[part] @ candidates / np.outer(self._norms[part], self._norms[shard])
+            norms = np.outer(self._norms[part], self._norms[shard])
+            cosines = self._vectors[part] @ candidates / norms
             linked = (cosines >= self._rule.threshold) & (part[:, None] != shard)
             self.n_links[part] += linked @ self._copies[shard]
             self.n_links[shard] += np.where(counts_itself, 0, self._copies[part] @ linked)

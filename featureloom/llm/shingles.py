@@ -69,7 +69,7 @@ class ShingleOrder(NamedTuple):
     holders: np.ndarray
 
     def arrange(self, shingles: np.ndarray) -> np.ndarray:
-        """A set in this order: rare shingles keep their negative hash, common ones get their rank."""
+        """A set in this order: rare shingles as negative hashes, then common ones as ranks."""
         if not len(self.common):
             return shingles
         places = self.common.searchsorted(shingles).clip(max=len(self.common) - 1)

@@ -150,7 +150,7 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
 
 
 def _running_totals(steps: Column) -> Column:
-    """Prefix sums by doubling: pass ``p`` adds to each entry the one ``2 ** p`` places before it."""
+    """Prefix sums by doubling: pass ``p`` adds to each entry the one ``2 ** p`` before it."""
 
     def add_earlier(totals: Column, p: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), p)

@@ -87,7 +87,9 @@ class BytePairTokenizer:
 def _encode(
     ranks: dict[bytes, int], pattern: str, batches: Iterator[pa.Array]
 ) -> Iterator[Iterator[list[int]]]:
-    encoding = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def ids_of(raw: pa.Scalar) -> list[int]:
         ids = []

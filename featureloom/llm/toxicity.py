@@ -129,7 +129,8 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
     known = column >= 0
     cells, counts = np.unique(owner[known] << 32 | column[known], return_counts=True)
     rows, columns = np.divmod(cells, 2**32)
-    return SparseRows(len(texts), rows, columns, counts / np.sqrt(1 + n_words[rows] / _SMOOTHING_WORDS))
+    values = counts / np.sqrt(1 + n_words[rows] / _SMOOTHING_WORDS)
+    return SparseRows(len(texts), rows, columns, values)
 
 
 def _with_features(texts: DataFrame, terms: np.ndarray) -> DataFrame:
@@ -167,7 +168,9 @@ def _telling_terms(
 
     n_examples = examples.count()
     counts = examples.mapInArrow(count_all, "term long, n long").groupBy("term").sum("n")
-    usual = counts.toDF("term", "n").where(F.col("n") >= max(2, _LEAST_SHARE_OF_EXAMPLES * n_examples))
+    usual = counts.toDF("term", "n").where(
+        F.col("n") >= max(2, _LEAST_SHARE_OF_EXAMPLES * n_examples)
+    )
     candidates = usual.orderBy(F.desc("n"), "term").limit(_MOST_CANDIDATE_TERMS).toArrow()
     terms, observed = candidates["term"].to_numpy(), candidates["n"].to_numpy()
     if not len(terms) or not n_texts:

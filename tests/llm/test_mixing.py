@@ -60,7 +60,9 @@ def awkward_rows():
 
 
 def test_sources_reach_their_targets_whatever_the_layout(spark, any_limits):
-    weights = {"hot": 1.0, "small": 9.0, "middle": 1.5, None: 0.4, "": 0.05, "tied": 0.5, "wordless": 1.0}
+    weights = {
+        "hot": 1.0, "small": 9.0, "middle": 1.5, None: 0.4, "": 0.05, "tied": 0.5, "wordless": 1.0
+    }
     docs = corpus.with_clashing_columns(frame(spark, awkward_rows(), SIZED), "rate", "target")
     listed = frame(spark, [*weights.items(), ("absent", 5.0), ("unlisted", math.nan)], WEIGHTS)
     mixed = mix_sources(docs, listed, "size", budget=0.9, max_copies=3)

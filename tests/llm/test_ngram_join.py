@@ -60,7 +60,9 @@ def awkward_rows():
     texts += [" ".join(passage + words(f"own {n}", n)) for n in range(40)]
     texts += [texts[20]] * 25 + ["x" * 100_000]
     rows = list(enumerate(texts, -5))
-    return [*rows, rows[30], rows[-1], (None, texts[33]), (None, "no id at all"), (7, "id used twice")]
+    return [
+        *rows, rows[30], rows[-1], (None, texts[33]), (None, "no id at all"), (7, "id used twice")
+    ]
 
 
 @settings(max_examples=200, deadline=None)
@@ -82,11 +84,15 @@ def test_the_tree_finds_each_similar_pair_once(sets, threshold, stretch):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.none() | st.text("aAbé\0 \t\n\x0b\x1c\x85", max_size=40), min_size=2, max_size=6))
+@given(
+    st.lists(st.none() | st.text("aAbé\0 \t\n\x0b\x1c\x85", max_size=40), min_size=2, max_size=6)
+)
 def test_hashed_shingles_overlap_exactly_as_their_words_do(texts):
     hashed = [set(own) for own in shingle_sets(pa.array(texts, pa.string()), 3)]
     plain = [shingles(text, 3) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in plain for b in plain
+    ]
 
 
 @pytest.mark.parametrize(
@@ -101,7 +107,9 @@ def test_classes_pairs_and_counts_match_brute_force(spark, width, threshold, div
     sets = [shingles(text, width) for _, text in rows]
     links = links_by_brute_force(sets, threshold)
     set_ids = [
-        corpus.smallest_id(row[0] for row, other in zip(rows, sets) if other == own) if own else doc_id
+        corpus.smallest_id(
+            row[0] for row, other in zip(rows, sets) if other == own
+        ) if own else doc_id
         for (doc_id, _), own in zip(rows, sets)
     ]
     counts = [(row[0], set_ids[i], sum(i in pair for pair in links)) for i, row in enumerate(rows)]

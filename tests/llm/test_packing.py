@@ -45,7 +45,10 @@ def assert_full_batches(plan, batch_tokens):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 9), min_size=1, max_size=11), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 9), min_size=1, max_size=11),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, n_buckets):
     def padded(boundaries):
         return sum(n * min(b for b in boundaries if b >= size) for size, n in histogram.items())
@@ -63,7 +66,9 @@ def test_batches_hold_every_token_of_odd_rows_once(spark, any_limits):
     rows += [rows[0]] * 45 + [(None, "no id"), (1, "same id 😀"), (200, None), (201, "")]
     rows += [(202, "  \n\n".join(prose(n, 3) for n in range(120)))]
     docs = corpus.with_clashing_columns(frame(spark, rows), "bucket", "copy")
-    plan = plan_batches(docs, TOKENIZER.count("text"), max_length=128, n_buckets=4, batch_tokens=500)
+    plan = plan_batches(
+        docs, TOKENIZER.count("text"), max_length=128, n_buckets=4, batch_tokens=500
+    )
     pieces = plan.collect()
     assert_full_batches(pieces, 500)
     assert sorted(piece.doc_id for piece in pieces if piece.batch_id is None) == [200, 201]

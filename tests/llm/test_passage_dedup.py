@@ -73,7 +73,9 @@ def test_odd_rows_ties_and_passages_without_punctuation(spark):
     huge = prose("huge", 5000)
     unchanged = [(1, f"{passage}\n{unbroken}"), (2, None), (3, ""), (4, " \n"), (5, "No. No. No.")]
     unchanged += [(6, "No. No. No."), (7, huge), unchanged[0]]
-    later = [(8, f"{own} {passage.replace(' ', '  ')} Bye."), (9, f"é😀\n{unbroken}"), (None, passage)]
+    later = [
+        (8, f"{own} {passage.replace(' ', '  ')} Bye."), (9, f"é😀\n{unbroken}"), (None, passage)
+    ]
     docs = corpus.with_clashing_columns(frame(spark, [*unchanged, *later, (10, huge)]), "removed")
     rows = remove_repeated_passages(docs).collect()
     expected = [*unchanged, (8, f"{own} Bye."), (9, "é😀\n"), (None, ""), (10, "")]

@@ -57,7 +57,9 @@ def certain_spans(text):
 
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
-    docs, path = frame(spark, [(n, prose(n, 4)) for n in range(300)]), tmp_path_factory.mktemp("pii")
+    docs, path = frame(
+        spark, [(n, prose(n, 4)) for n in range(300)]
+    ), tmp_path_factory.mktemp("pii")
     PiiModel.fit(planted_examples(docs)).save(spark, str(path))
     return PiiModel.load(spark, str(path))
 
@@ -72,13 +74,17 @@ def test_precision_and_recall_on_unseen_examples(spark, model):
     docs = frame(spark, [(n, prose(-n, 4)) for n in range(1, 200)])
     rows = model.scan(planted_examples(docs, n_examples=1500, seed=1)).collect()
     undecided = [row for row in rows if not certain_spans(row.text)]
-    n_right = sum(len({span[:3] for span in row.pii} & set(map(tuple, row.spans))) for row in undecided)
+    n_right = sum(
+        len({span[:3] for span in row.pii} & set(map(tuple, row.spans))) for row in undecided
+    )
     assert n_right > 0.95 * sum(len(row.spans) for row in undecided) > 400
     assert n_right > 0.95 * sum(len(row.pii) for row in undecided)
 
 
 def test_certain_spans_of_random_fragments(spark, tmp_path):
-    fragments = ["a", "x.y", "@", "@b.test", ".", "-", "_", " ", "+", "+1", "(", ")", "é😀", "\n", "٣"]
+    fragments = [
+        "a", "x.y", "@", "@b.test", ".", "-", "_", " ", "+", "+1", "(", ")", "é😀", "\n", "٣"
+    ]
     fragments += ["0", "25", "256", "000000000000007", "1.2.3", "4111 1111 1111 1111", "555-0143"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(fragments, k=40)) for _ in range(600)] + [None, ""]
@@ -96,7 +102,9 @@ def test_certain_spans_of_random_fragments(spark, tmp_path):
 def test_redaction_of_odd_and_very_long_texts(spark, model):
     harmless = [None, "", "plain", "a" * 300_000, "1" * 100_000]
     texts = [*harmless, "é a@b.test, " * 5_000, "a@b" + ".c" * 50_000]
-    rows = sorted(model.redact(corpus.with_clashing_columns(frame(spark, enumerate(texts)))).collect())
+    rows = sorted(
+        model.redact(corpus.with_clashing_columns(frame(spark, enumerate(texts)))).collect()
+    )
     assert [row.text for row in rows] == [*harmless, "é [PII], " * 5_000, "[PII]"]
     corpus.assert_clashing_columns_survive(rows)
 

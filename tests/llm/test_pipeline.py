@@ -34,7 +34,9 @@ def kept(spark, tmp_path_factory):
     texts = [(n, text_of(n, n in TOXIC)) for n in range(300)]
     texts += [(300, texts[1][1]), (301, f"{texts[2][1]} more"), texts[3], (302, WITH_SECRET)]
     texts += [(303, None), (304, None), (305, ""), (None, "no id"), (306, corpus.prose(1, 4000))]
-    labels = [(n, 1, int(n in TOXIC)) for n in range(200)] + [(None, 1, 1), (7, None, None), (5, 1, 1)]
+    labels = [(n, 1, int(n in TOXIC)) for n in range(200)] + [
+        (None, 1, 1), (7, None, None), (5, 1, 1)
+    ]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts, labels)
     docs = read_documents(spark, folder)
     results = {"input": docs.collect()}
@@ -60,9 +62,13 @@ def test_only_the_secret_changes(kept):
 
 
 def test_the_mixture_has_half_as_many_words_again(kept):
-    before, after = (sum(len((r.text or "").split()) for r in kept[s]) for s in ("secrets", "mixing"))
+    before, after = (
+        sum(len((r.text or "").split()) for r in kept[s]) for s in ("secrets", "mixing")
+    )
     assert abs(after - 1.5 * before) <= 32_000 / 2 + 3 * 100
-    assert set(kept["mixing"]) <= set(kept["secrets"]) and max(Counter(kept["mixing"]).values()) == 2
+    assert set(kept["mixing"]) <= set(kept["secrets"]) and max(
+        Counter(kept["mixing"]).values()
+    ) == 2
 
 
 def test_every_copy_is_packed(kept):

@@ -67,7 +67,9 @@ def test_clustered_vectors_are_mostly_never_compared(spark, monkeypatch):
         return visit(self, visits, *arguments)
 
     monkeypatch.setattr(PivotIndex, "_visit", counting)
-    assert bag(search(spark, rows, queries, 5, page_rows=200)) == bag(by_brute_force(rows, queries, 5))
+    assert bag(search(spark, rows, queries, 5, page_rows=200)) == bag(
+        by_brute_force(rows, queries, 5)
+    )
     assert sum(n_visits) < len(queries) * 25 / 4
 
 
@@ -82,7 +84,9 @@ def test_a_saved_index_answers_later_queries(spark, tmp_path):
     table, vector = frame(spark, rows, VECTORS), quantize("embedding", 256)
     PivotIndex.build(table, "vec_id", vector).save(spark, str(tmp_path))
     index = PivotIndex.load(spark, str(tmp_path))
-    assert bag(index.search(table, "vec_id", vector, 2).collect()) == bag(by_brute_force(rows, rows, 2))
+    assert bag(index.search(table, "vec_id", vector, 2).collect()) == bag(
+        by_brute_force(rows, rows, 2)
+    )
     assert index.search(table.limit(0), "vec_id", vector, 2).collect() == []
 
 

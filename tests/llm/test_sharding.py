@@ -58,7 +58,11 @@ def test_a_huge_group_gets_a_shard_and_the_rest_is_even(spark, any_limits):
 
 def test_tied_groups_are_dealt_evenly_and_written_in_slot_order(spark, tmp_path):
     docs = spark.range(400).toDF("doc_id")
-    write_shards(assign_shards(docs, 4, group="doc_id", size=F.lit(1), lane_groups=400), f"{tmp_path}/shards", 60)
+    write_shards(
+        assign_shards(docs, 4, group="doc_id", size=F.lit(1), lane_groups=400),
+        f"{tmp_path}/shards",
+        60,
+    )
     for shard in range(4):
         parts = (pq.read_table(f"{tmp_path}/shards/shard={shard}/part={part}") for part in (0, 1))
         assert [slot for part in parts for slot in part["slot"].to_pylist()] == list(range(100))

@@ -21,7 +21,9 @@ VOCABULARY = words("vocabulary", 400)
 
 def text_of(seed, is_toxic):
     draw = random.Random(seed)
-    own = draw.choices(VOCABULARY, k=draw.randrange(20, 200)) + draw.choices(INSULTS, k=3 * is_toxic)
+    own = draw.choices(
+        VOCABULARY, k=draw.randrange(20, 200)
+    ) + draw.choices(INSULTS, k=3 * is_toxic)
     return " ".join(draw.sample(own, len(own)))
 
 
@@ -36,12 +38,16 @@ def model(spark, tmp_path_factory):
 
 def test_unseen_texts_are_told_apart_though_most_toxic_ones_were_unlabelled(spark, model):
     docs = frame(spark, [(n, text_of(n, n % 2)) for n in range(2000, 2400)])
-    assert np.mean([row.predicted == row.doc_id % 2 for row in model.transform(docs).collect()]) > 0.99
+    assert np.mean(
+        [row.predicted == row.doc_id % 2 for row in model.transform(docs).collect()]
+    ) > 0.99
 
 
 def test_odd_texts_case_punctuation_and_the_end_of_a_long_text(spark, model):
     filler = " ".join(VOCABULARY * 100)
-    texts = [None, "", " ", filler, "“XAXA”, QÉQÉ!!\xa0(Jaffy)", f"{filler} {' '.join(INSULTS * 20)}"]
+    texts = [
+        None, "", " ", filler, "“XAXA”, QÉQÉ!!\xa0(Jaffy)", f"{filler} {' '.join(INSULTS * 20)}"
+    ]
     docs = corpus.with_clashing_columns(frame(spark, enumerate(texts)), "score")
     rows = sorted(model.transform(docs).collect())
     assert [row.predicted for row in rows] == [0, 0, 0, 0, 1, 1]
