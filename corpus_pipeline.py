@@ -42,7 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Every row stays, and a null text stays null.
     """
     work = shelve(docs, text="text", original="text", n_chars="n_chars")
-    n_chars = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
+    is_changed = F.col("text") != F.col("original")
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return restore(redact_secrets(work), docs, text="text", n_chars=n_chars)
 
 
