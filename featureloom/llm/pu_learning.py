@@ -36,13 +36,14 @@ def fit_non_negative_pu(
     prior: float,
     start: np.ndarray,
     *,
-    penalty: float = 1e-4,
+    penalty: float = 3e-5,
     n_steps: int = 150,
-    step_size: float = 0.1,
+    step_size: float = 0.3,
 ) -> np.ndarray:
     """Minimise the non-negative risk under the sigmoid loss by Adam, beginning at ``start``.
 
-    ``penalty`` draws the weights, but not the intercept, towards zero.
+    Features are taken to speak for the positive class, so no weight goes below zero. ``penalty``
+    draws them towards it. The intercept is free.
     """
     weights = start.astype(float)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -55,6 +56,7 @@ def fit_non_negative_pu(
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
         weights -= step_size * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
+        weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
 

@@ -60,7 +60,7 @@ class ToxicityModel(Storable):
         id_column: str = "doc_id",
         text_column: str = "text",
         max_examples: int = 20_000,
-        max_terms: int = 4096,
+        max_terms: int = 32_768,
         block_rows: int = 32_768,
         seed: int = 0,
     ) -> Self:
