@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.llm.pii_candidates import CUES, HARMLESS_CUES, luhn_sum
-from featureloom.llm.rows import named
+from featureloom.llm.rows import lowest_draws, named, uniform_draw
 from featureloom.llm.spans import let, span
 from featureloom.plans.storage import materialize
 
@@ -69,8 +69,9 @@ def planted_examples(
     """
     text = F.coalesce(named(text_column), F.lit(""))
     place = F.pmod(F.xxhash64(text), F.length(text) + 1).cast("int")
-    excerpts = docs.select(F.substring(text, place, 2 * _EXCERPT_CHARS).alias("excerpt"))
-    sample = excerpts.orderBy(F.xxhash64(F.lit(seed), "excerpt")).limit(n_examples - 1)
+    excerpt = F.substring(text, place, 2 * _EXCERPT_CHARS).alias("excerpt")
+    excerpts = docs.select(excerpt, uniform_draw(seed, text).alias("draw"))
+    sample = lowest_draws(excerpts, n_examples - 1).drop("draw")
     contexts = materialize(sample.union(docs.sparkSession.sql("SELECT ''")).distinct(), "excerpts")
     uses = F.sequence(F.lit(1), F.lit(math.ceil(n_examples / contexts.count() - 0.5)))
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegralType
 
 from featureloom.functions.names import ColumnOrName
 from featureloom.llm.annuli import NO_SCORE, score_bound, search_page
-from featureloom.llm.rows import named
+from featureloom.llm.rows import lowest_draws, named, uniform_draw
 from featureloom.llm.vector_arrays import as_matrix, inner_products
 from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join, pair_join
@@ -68,7 +68,8 @@ class PivotIndex(Storable):
     ) -> Self:
         """Index every row. Pivots, which affect only speed, are centres of ``sample_rows``."""
         usable = _usable(vectors, id_column, vector)
-        sample = usable.orderBy(F.xxhash64("id", "vector")).limit(sample_rows).toArrow()
+        drawn = usable.withColumn("draw", uniform_draw(0, "id", "vector"))
+        sample = lowest_draws(drawn, sample_rows).toArrow()
         pivots = _choose_pivots(as_matrix(sample["vector"]).astype(float), n_pivots)
         distance = F.array_min("distances")
         pivot = (F.array_position("distances", distance) - 1).cast("int")

@@ -40,5 +40,15 @@ def uniform_draw(seed: int, *values: ColumnOrName) -> Column:
     return (bits + 0.5) / 2**52
 
 
+def lowest_draws(df: DataFrame, n_rows: int) -> DataFrame:
+    """A repeatable sample: at most ``n_rows`` distinct rows, those of the lowest uniform ``draw``.
+
+    Draws far too high to make it are dropped first, or every task would offer ``n_rows`` of its
+    own.
+    """
+    likely = df.where(F.col("draw") < (2 * n_rows + 100) / max(df.count(), 1))
+    return likely.distinct().orderBy("draw").limit(n_rows)
+
+
 def _shelf_name(place: int) -> str:
     return f"_input_{place}"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.names import ColumnOrName
 from featureloom.llm.pu_learning import SparseRows, fit_non_negative_pu, sigmoid
-from featureloom.llm.rows import named, restore, shelve, uniform_draw
+from featureloom.llm.rows import lowest_draws, named, restore, shelve, uniform_draw
 from featureloom.llm.text_arrays import find_words, hash_ranges, joined_bytes, text_chunks
 from featureloom.operators.storable import Storable
 from featureloom.plans.storage import materialize
@@ -76,7 +76,7 @@ class ToxicityModel(Storable):
         draw = uniform_draw(seed, id_column, text_column).alias("draw")
         corpus = unlabelled.select(draw, named(text_column).alias("text"))
         confirmed = materialize(toxic.select(draw, named(text_column).alias("text")), "toxic")
-        drawn = confirmed.select("draw").orderBy("draw").limit(max_examples)
+        drawn = lowest_draws(confirmed.select("draw"), max_examples)
         examples = confirmed.where(F.col("draw") <= (drawn.agg(F.max("draw")).first()[0] or 0))
 
         n_texts = corpus.count()

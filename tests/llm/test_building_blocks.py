@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featureloom.llm import spans
 from featureloom.llm.components import connected_components
 from featureloom.llm.prefix_sums import total_before
-from featureloom.llm.rows import restore, shelve
+from featureloom.llm.rows import lowest_draws, restore, shelve, uniform_draw
 from featureloom.settings import ROWS_PER_TASK
 from tests.llm import corpus
 from tests.llm.corpus import frame
@@ -41,6 +41,11 @@ def test_totals_before_each_row(spark):
         assert row.total == sum(earlier)
 
 
+def test_a_sample_is_the_rows_of_the_lowest_draws(spark):
+    drawn = spark.range(5000).withColumn("draw", uniform_draw(1, "id"))
+    assert lowest_draws(drawn, 30).collect() == drawn.orderBy("draw").take(30)
+
+
 def test_outputs_replace_their_namesakes_and_other_columns_survive(spark):
     df = spark.sql("SELECT 1 AS a, 2 AS a, 3 AS `b.c`, 4 AS OUT, 5 AS _input_0")
     result = restore(shelve(df, a="b.c"), df, out="a", new=F.lit(6))
