@@ -43,11 +43,8 @@ def search_page(page: pa.Table, queries: pa.Table, k: int) -> pa.Table:
 
     # Doubles multiply far faster than integers, and are exact as long as no sum reaches 2 ** 53.
     is_small = queries["norm"].to_numpy().max() * page["norm"].to_numpy().max() < 2**52
-    vectors, probes = (
-        as_matrix(table["vector"]).astype(
-            float if is_small else np.int64
-        ) for table in (page, queries)
-    )
+    number_type = np.float64 if is_small else np.int64
+    vectors, probes = (as_matrix(table["vector"]).astype(number_type) for table in (page, queries))
     floors = queries["floor"].to_numpy()
     best_scores, best_ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), int)
     for first, last in pairwise(2 ** np.arange(len(starts).bit_length() + 1) - 1):

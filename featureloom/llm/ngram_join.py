@@ -29,8 +29,6 @@ from featureloom.plans.storage import SizedTable, materialize, store
 # However short its sets are, a slice of a bucket holds about this many at most.
 _MOST_SETS_PER_SLICE = 512
 
-Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
-
 
 class _Member(NamedTuple):
     tile: dict
@@ -39,6 +37,10 @@ class _Member(NamedTuple):
     shingles: np.ndarray
 
 
+Links = Iterator[tuple[int, np.ndarray, np.ndarray]]
+Report = Callable[[list[_Member], Links], Iterator[dict]]
+
+
 class NgramJoin:
     """Links the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
@@ -172,11 +174,7 @@ class NgramJoin:
     def _spanning_links(self, tiled: DataFrame) -> DataFrame:
         return self._join_tiles(tiled, _spanning_forest, "left binary, right binary")
 
-    def _join_tiles(
-        self, tiled: DataFrame, report: Callable[
-            [list[_Member], Links], Iterator[dict]
-        ], columns: str
-    ) -> DataFrame:
+    def _join_tiles(self, tiled: DataFrame, report: Report, columns: str) -> DataFrame:
         """Send each member's text to its ``tiles``, and ``report`` the links in each one."""
         width, threshold, order = self._width, self._threshold, self._order
 

@@ -115,9 +115,8 @@ class PiiModel(Storable):
         unjudged = F.lit(None).cast("double")
         certain = F.transform("certain", lambda span: span.withField("probability", unjudged))
         selected = F.filter(
-            F.transform(
-                "candidates", judged
-            ), lambda span: span.probability >= thresholds[span.kind]
+            F.transform("candidates", judged),
+            lambda span: span.probability >= thresholds[span.kind],
         )
         spans = F.sort_array(F.concat(certain, selected))
         return computed_once(with_candidates(work), "spans", spans)

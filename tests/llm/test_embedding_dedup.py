@@ -86,6 +86,5 @@ def test_empty_and_tiny_tables(spark, rows):
 
 def test_the_query_on_sample_data(spark, sample_dir):
     rows = read_embeddings(spark, sample_dir).select("vec_id", "embedding").collect()
-    assert bag(
-        queries.embedding_duplicates(spark, sample_dir).collect()
-    ) == bag(by_brute_force(rows))
+    found = queries.embedding_duplicates(spark, sample_dir).collect()
+    assert bag(found) == bag(by_brute_force(rows))

@@ -106,12 +106,8 @@ def test_classes_pairs_and_counts_match_brute_force(spark, width, threshold, div
 
     sets = [shingles(text, width) for _, text in rows]
     links = links_by_brute_force(sets, threshold)
-    set_ids = [
-        corpus.smallest_id(
-            row[0] for row, other in zip(rows, sets) if other == own
-        ) if own else doc_id
-        for (doc_id, _), own in zip(rows, sets)
-    ]
+    holders = ([row[0] for row, other in zip(rows, sets) if other == own] for own in sets)
+    set_ids = [corpus.smallest_id(ids) if sets[i] else rows[i][0] for i, ids in enumerate(holders)]
     counts = [(row[0], set_ids[i], sum(i in pair for pair in links)) for i, row in enumerate(rows)]
     assert bag(join.link_counts().collect()) == bag(counts)
     pairs = {(*sorted((set_ids[i], set_ids[j])), float(s)) for (i, j), s in links.items() if s < 1}

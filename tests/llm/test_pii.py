@@ -57,9 +57,8 @@ def certain_spans(text):
 
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
-    docs, path = frame(
-        spark, [(n, prose(n, 4)) for n in range(300)]
-    ), tmp_path_factory.mktemp("pii")
+    docs = frame(spark, [(n, prose(n, 4)) for n in range(300)])
+    path = tmp_path_factory.mktemp("pii")
     PiiModel.fit(planted_examples(docs)).save(spark, str(path))
     return PiiModel.load(spark, str(path))
 

@@ -66,9 +66,8 @@ def test_the_mixture_has_half_as_many_words_again(kept):
         sum(len((r.text or "").split()) for r in kept[s]) for s in ("secrets", "mixing")
     )
     assert abs(after - 1.5 * before) <= 32_000 / 2 + 3 * 100
-    assert set(kept["mixing"]) <= set(kept["secrets"]) and max(
-        Counter(kept["mixing"]).values()
-    ) == 2
+    assert set(kept["mixing"]) <= set(kept["secrets"])
+    assert max(Counter(kept["mixing"]).values()) == 2
 
 
 def test_every_copy_is_packed(kept):

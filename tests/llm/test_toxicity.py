@@ -21,9 +21,8 @@ VOCABULARY = words("vocabulary", 400)
 
 def text_of(seed, is_toxic):
     draw = random.Random(seed)
-    own = draw.choices(
-        VOCABULARY, k=draw.randrange(20, 200)
-    ) + draw.choices(INSULTS, k=3 * is_toxic)
+    own = draw.choices(VOCABULARY, k=draw.randrange(20, 200))
+    own += draw.choices(INSULTS, k=3 * is_toxic)
     return " ".join(draw.sample(own, len(own)))
 
 
@@ -38,9 +37,8 @@ def model(spark, tmp_path_factory):
 
 def test_unseen_texts_are_told_apart_though_most_toxic_ones_were_unlabelled(spark, model):
     docs = frame(spark, [(n, text_of(n, n % 2)) for n in range(2000, 2400)])
-    assert np.mean(
-        [row.predicted == row.doc_id % 2 for row in model.transform(docs).collect()]
-    ) > 0.99
+    scored = model.transform(docs).collect()
+    assert np.mean([row.predicted == row.doc_id % 2 for row in scored]) > 0.99
 
 
 def test_odd_texts_case_punctuation_and_the_end_of_a_long_text(spark, model):
