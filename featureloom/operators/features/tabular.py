@@ -30,9 +30,11 @@ class FeatureEncoder(Storable):
 
     @classmethod
     def fit(
-        cls, df: DataFrame, categorical: Sequence[
-            str
-        ], numeric: Sequence[str], drop_last: bool = True
+        cls,
+        df: DataFrame,
+        categorical: Sequence[str],
+        numeric: Sequence[str],
+        drop_last: bool = True,
     ) -> "FeatureEncoder":
         """Learn the values of every categorical column in one pass."""
         return cls(CategoryIndex.fit_each(df, categorical), tuple(numeric), drop_last)

@@ -50,9 +50,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     Results are read from such folders lazily, so only a ``scratch_scope`` ever removes them.
     """
-    parent = _open_scopes[
-        -1
-    ] if _open_scopes else f"{_shared_folder(spark).rstrip('/')}/featureloom"
+    parent = _open_scopes[-1] if _open_scopes else f"{_shared_folder(spark)}/featureloom"
     return f"{parent}/{purpose}-{uuid4().hex}"
 
 
@@ -134,7 +132,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="featureloom-"))

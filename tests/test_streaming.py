@@ -244,11 +244,9 @@ def test_a_large_index_is_never_shuffled_for_a_batch(spark, n_arriving):
     arriving = spark.range(n_arriving).selectExpr("id", "array(id * 40 + 0.25D) AS v")
     with session_settings(spark, {BROADCAST_BYTES.key: 2000, PAIRS_PER_TASK.key: 900}):
         index = PointIndex.build(stored, "id", "v", width=1, max_distance=1.0)
-        pairs, expected = index.for_many_joins()(
-            arriving, "id", "v"
-        ), index.join(arriving, "id", "v")
+        pairs = index.for_many_joins()(arriving, "id", "v")
         plan = plan_of(pairs)
-        assert_same_rows(rows(pairs), rows(expected))
+        assert_same_rows(rows(pairs), rows(index.join(arriving, "id", "v")))
     stored_side = [line for line in plan.splitlines() if not line.lstrip().startswith(":")]
     assert "Bucketed: true" in stored_side[-1] and "Exchange" not in "".join(stored_side)
     assert ("SelectedBucketsCount: 8 out of 8" in plan) == (n_arriving > 1)
