@@ -36,7 +36,7 @@ def assign_shards(
     group: ColumnOrName,
     size: ColumnOrName,
     id_column: str = "doc_id",
-    lane_groups: int = 50_000,
+    lane_groups: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
