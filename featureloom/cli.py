@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 
+from featureloom.jobs.base import Job
 from featureloom.jobs.catalog import all_jobs
 from featureloom.jobs.loggers import compare_period_classifiers
 from featureloom.jobs.solar import compare_regressions
@@ -18,7 +19,12 @@ CSV_REPORTS = (compare_regressions, compare_period_classifiers)
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line."""
-    runnable = all_jobs() | {report.__name__: report for report in CSV_REPORTS}
+    offer([*all_jobs().values(), *CSV_REPORTS], argv)
+
+
+def offer(jobs: Sequence[Job], argv: Sequence[str] | None = None) -> None:
+    """Run a command line that lists and runs these functions of a session and a folder."""
+    runnable = {job.__name__: job for job in jobs}
     arguments = _parser(sorted(runnable)).parse_args(argv)
     if arguments.command == "list":
         for name, run in runnable.items():

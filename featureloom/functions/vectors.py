@@ -98,12 +98,27 @@ def constant_array(values: Sequence[float]) -> Column:
 
 
 def dense_array(width: ColumnOrName, slots: ColumnOrName, values: ColumnOrName) -> Column:
-    """All ``width`` entries of dense or sparse parts as an array; meant for narrow vectors."""
-    expanded = F.transform(
-        F.sequence(F.lit(0), as_column(width) - 1),
-        lambda slot: _listed_value(slots, values, slot),
+    """All ``width`` entries of dense or sparse parts as an array."""
+    slots, values = as_column(slots), as_column(values)
+
+    def zeros_before(slot: Column, place: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), slot - F.coalesce(F.get(slots, place - 1) + 1, F.lit(0)))
+
+    runs = F.transform(
+        slots, lambda slot, n: F.array_append(zeros_before(slot, n), F.get(values, n))
+    )
+    expanded = F.concat(F.flatten(runs), zeros_before(as_column(width), F.array_size(slots)))
+    return F.when(slots.isNull(), values).otherwise(expanded)
+
+
+def element_of_parts(
+    width: ColumnOrName, slots: ColumnOrName, values: ColumnOrName, slot: int
+) -> Column:
+    """``vector_element`` of dense or sparse parts, without building their vector."""
+    place = (F.array_position(slots, slot) - 1).cast("int")
+    return F.when(F.isnull(slots), F.get(values, slot)).when(
+        as_column(width) > slot, F.coalesce(F.get(values, place), F.lit(0.0))
     )
-    return F.when(F.isnull(slots), as_column(values)).otherwise(expanded)
 
 
 def vector_width(vector: ColumnOrName) -> Column:
@@ -115,9 +130,7 @@ def vector_width(vector: ColumnOrName) -> Column:
 def vector_element(vector: ColumnOrName, slot: int) -> Column:
     """The entry of a vector in ``slot``, from 0; null if the vector is too short."""
     parts = F.unwrap_udt(vector)
-    return F.when(parts["size"].isNull(), F.get(parts["values"], slot)).when(
-        parts["size"] > slot, _listed_value(parts["indices"], parts["values"], F.lit(slot))
-    )
+    return element_of_parts(parts["size"], parts["indices"], parts["values"], slot)
 
 
 def vector_entries(vector: ColumnOrName) -> Column:
@@ -143,8 +156,3 @@ def map_entries(vector: ColumnOrName, change: Callable[[Column, Column], Column]
 def nonzero_slots(vector: ColumnOrName) -> Column:
     """The slots of a vector that are not zero: the set that the vector stands for."""
     return F.filter(vector_entries(vector), lambda entry: entry["value"] != 0)["slot"]
-
-
-def _listed_value(slots: ColumnOrName, values: ColumnOrName, slot: Column) -> Column:
-    place = (F.array_position(slots, slot) - 1).cast("int")
-    return F.coalesce(F.get(values, place), F.lit(0.0))

@@ -67,7 +67,7 @@ def solar_regression_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 )
 def solar_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power that the plain and the ridge line predict for every clean export record."""
-    examples = load_examples(spark, _restore_exports(spark, data_dir))
+    examples = materialize(load_examples(spark, _restore_exports(spark, data_dir)), "examples")
     models = fit_ridge_path(examples, ["temperature"], "label", PLAIN_AND_RIDGE)
     return examples.withColumns(
         {f"prediction_{name}": model.prediction() for name, model in zip(MODEL_NAMES, models)}
@@ -80,11 +80,10 @@ def solar_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def solar_fit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured and predicted power for each degree of temperature, small enough to plot."""
-    examples = load_examples(spark, _restore_exports(spark, data_dir))
-    parsed = materialize(examples.selectExpr("temperature", "label AS solarpower"), "examples")
-    models = fit_ridge_path(parsed, ["temperature"], "solarpower", PLAIN_AND_RIDGE)
-    scored = parsed.withColumns({name: m.prediction() for name, m in zip(MODEL_NAMES, models)})
-    curve = binned_means(scored, "temperature", scored.columns, 1.0)
+    scored = solar_batch_score(spark, data_dir).withColumnsRenamed(
+        {"label": "solarpower"} | {f"prediction_{name}": name for name in MODEL_NAMES}
+    )
+    curve = binned_means(scored, "temperature", ["temperature", "solarpower", *MODEL_NAMES], 1.0)
     return curve.withColumnRenamed("bin", "degree")
 
 

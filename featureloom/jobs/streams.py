@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.jobs import inputs
-from featureloom.jobs.base import job
+from featureloom.jobs.base import fitting_for, job
 from featureloom.jobs.inputs import LIGHT_PENALTY, MAX_POINT_DISTANCE, PLAIN_AND_RIDGE, POINT_WIDTH
 from featureloom.jobs.loggers import LOGGER_COLUMNS
 from featureloom.operators.models.regression import LINE_COLUMNS, LinearModel
@@ -94,7 +94,8 @@ def stream_text_scoring(
 ) -> DataFrame:
     """Classify arriving unlabelled texts with a stored model."""
     run, texts = Backfill.open(spark, data_dir, work_dir), inputs.texts(spark, data_dir)
-    model_path = run.stored_model(lambda: TextClassifier.fit(texts, LIGHT_PENALTY))
+    with fitting_for(texts.where(F.isnull("label"))):
+        model_path = run.stored_model(lambda: TextClassifier.fit(texts, LIGHT_PENALTY))
     unlabelled = run.replay("text_samples", ["sample_id", "text", "label"]).where(F.isnull("label"))
     drain(scoring.score_texts(unlabelled, ["sample_id"], model_path, run.output, run.checkpoint))
     return spark.read.schema(stream_text_scoring.columns).parquet(run.output)

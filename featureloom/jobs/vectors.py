@@ -70,8 +70,8 @@ def vector_slice(spark: SparkSession, data_dir: str, slots: Sequence[int] = (1,)
 @job("vector_id bigint, value double")
 def vector_element(spark: SparkSession, data_dir: str, slot: int = 0) -> DataFrame:
     """One slot of every vector as a plain number."""
-    value = vector_functions.vector_element("features", slot)
-    return _mixed_vectors(spark, data_dir).withColumn("value", value)
+    value = vector_functions.element_of_parts(*VECTOR_PARTS, slot)
+    return inputs.valid_vector_parts(spark, data_dir).withColumn("value", value)
 
 
 @job("vector_id bigint, slot int, l1_value double, linf_value double")

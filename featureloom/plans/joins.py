@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.plans.partitions import shuffle_partitions
-from featureloom.plans.storage import SizedTable, measure
+from featureloom.plans.storage import SizedTable, materialize, store
 from featureloom.settings import BROADCAST_BYTES, PAIRS_PER_TASK, ROWS_PER_TASK
 
 # Only this many of the heaviest keys are split. Every other key is joined in the ordinary way,
@@ -63,13 +63,15 @@ def lookup_join(
 def pair_join(left: DataFrame, right: SizedTable, on: str) -> DataFrame:
     """Inner join in which a key may have many rows on either side.
 
-    If one side is small it is broadcast; otherwise this is a ``tiled_join``.
+    If one side is small it is broadcast; otherwise this is a ``tiled_join``. That samples both
+    sides before it joins them, so they are stored rather than computed for each step.
     """
     if right.fits_broadcast:
         return left.join(F.broadcast(right.df), on)
-    if measure(left).fits_broadcast:
-        return right.df.join(F.broadcast(left), on)
-    return tiled_join(left, right, on)
+    stored = store(left, "join-keys")
+    if stored.fits_broadcast:
+        return right.df.join(F.broadcast(stored.df), on)
+    return tiled_join(stored.df, right.narrowed(materialize(right.df, "join-keys")), on)
 
 
 def tiled_join(left: DataFrame, right: SizedTable, on: str) -> DataFrame:

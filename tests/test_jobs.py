@@ -1,6 +1,7 @@
 """What holds for all jobs: empty input, plans that scale, and the command line."""
 
 import logging
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
@@ -9,6 +10,7 @@ from featureloom import cli
 from featureloom.jobs import classification, preparation, regression
 from featureloom.jobs.base import job as declare_job
 from featureloom.jobs.catalog import all_jobs
+from featureloom.plans.storage import gather
 from tests.support import plan_of, rows, values
 
 
@@ -20,7 +22,9 @@ def test_empty_tables_give_an_empty_result_with_the_declared_columns(spark, empt
 
 
 def test_filters_and_projections_reach_the_scan(spark, sample_dir):
-    lines = plan_of(regression.station_regressions(spark, sample_dir))
+    with mock.patch("featureloom.operators.models.regression.gather", wraps=gather) as gathered:
+        regression.station_regressions(spark, sample_dir)
+    lines = plan_of(gathered.call_args.args[0])
     assert "PushedFilters: [IsNotNull(temperature)" in lines
     assert "ReadSchema: struct<station_id:bigint,temperature:double,solarpower:double>" in lines
     assert "features:struct<width:int>," in plan_of(preparation.select_columns(spark, sample_dir))

@@ -136,5 +136,5 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
     outside = store(spark.range(3), "outside")
     with scratch_scope(spark):
         inside = store(spark.range(3), "inside")
-        assert rows(inside.df) == rows(outside.df)
+        assert_same_rows(rows(inside.df), rows(outside.df))
     assert SharedPath(spark, outside.path).exists() and not SharedPath(spark, inside.path).exists()

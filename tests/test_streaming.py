@@ -143,8 +143,11 @@ def test_a_job_that_crashed_halfway_resumes(spark, awkward_dir, tmp_path, job, s
 def test_a_batch_that_comes_again_is_not_appended_again(spark, awkward_dir, tmp_path, job):
     first = rows(job(spark, awkward_dir, str(tmp_path)))
     # Without its last commit, the checkpoint looks as if the stream had stopped just before it.
-    for name in ("2", ".2.crc"):
-        (tmp_path / "checkpoint" / "commits" / name).unlink()
+    commits = tmp_path / "checkpoint" / "commits"
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    assert last > 0
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
     assert_same_rows(rows(job(spark, awkward_dir, str(tmp_path))), first)
 
 
