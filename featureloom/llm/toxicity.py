@@ -9,7 +9,7 @@ text takes part, and no task holds more than a block.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -62,32 +62,44 @@ class ToxicityModel(Storable):
         max_examples: int = 20_000,
         max_terms: int = 32_768,
         block_rows: int = 32_768,
+        block_entries: int = 2**20,
         seed: int = 0,
     ) -> Self:
         """Learn from confirmed ``toxic`` rows and a corpus of which the share ``prior`` is toxic.
 
-        At most ``max_examples`` of the confirmed rows are used, and all of the corpus. Ids only
-        decide that draw and the blocks. Repeated rows count each time, and a null text counts as an
-        empty one. Without a telling term, as with an empty table, every text scores ``prior``.
+        All of the corpus is used, in blocks of about ``block_rows`` texts or ``block_entries``
+        non-zero features at most. Of the confirmed rows, at most ``max_examples`` are used, and no
+        more than fill a block. Ids only decide that draw and the blocks. Repeated rows count each
+        time, and a null text counts as an empty one. Without a telling term, as with an empty
+        table, every text scores ``prior``.
         """
         if not 0 <= prior <= 1:
             raise ValueError(f"The prior must be a share, got {prior}.")
         prior = min(max(prior, 1e-6), 1 - 1e-6)
         draw = uniform_draw(seed, id_column, text_column).alias("draw")
-        corpus = unlabelled.select(draw, named(text_column).alias("text"))
-        confirmed = materialize(toxic.select(draw, named(text_column).alias("text")), "toxic")
+        text = F.make_valid_utf8(named(text_column)).alias("text")
+        corpus = unlabelled.select(draw, text)
+        confirmed = materialize(toxic.select(draw, text), "toxic")
         drawn = lowest_draws(confirmed.select("draw"), max_examples)
         examples = confirmed.where(F.col("draw") <= (drawn.agg(F.max("draw")).first()[0] or 0))
 
-        n_texts = corpus.count()
-        terms, lifts = _telling_terms(examples, corpus, n_texts, prior, max_terms)
-        start = np.append(np.log(lifts) / 2, math.log(prior / (1 - prior)))
+        counts = _telling(_count_terms(examples, corpus), prior, max_terms)
+        terms, start = counts.terms, np.log(np.append(np.sqrt(counts.lifts), prior / (1 - prior)))
         if not len(terms):
             return cls(terms, start)
-        positives = _sparse_rows(_with_features(examples, terms).limit(max_examples).toArrow())
-        block = F.floor(F.col("draw") * math.ceil(n_texts / block_rows))
-        blocks = _with_features(corpus, terms).withColumn("block", block)
-        return cls(terms, _averaged_weights(positives, blocks, prior, start))
+        n_fitting = math.ceil(counts.n_examples * block_entries / counts.in_examples.sum())
+        positives = _with_features(examples, terms).orderBy("draw").limit(
+            min(n_fitting, max_examples)
+        )
+        n_blocks = math.ceil(
+            max(counts.n_texts / block_rows, counts.in_texts.sum() / block_entries)
+        )
+        blocks = _with_features(corpus, terms).withColumn(
+            "block", F.floor(F.col("draw") * n_blocks)
+        )
+        return cls(
+            terms, _averaged_weights(_sparse_rows(positives.toArrow()), blocks, prior, start)
+        )
 
     def score(self, text: ColumnOrName) -> Column:
         """From 0 to 1 for a whole text; null and empty texts score as any without known terms."""
@@ -99,7 +111,7 @@ class ToxicityModel(Storable):
             margins = [_features(chunk["text"], terms).margins(weights) for chunk in chunks]
             return pa.array(sigmoid(np.concatenate([np.zeros(0), *margins])))
 
-        return toxicity(named(text))
+        return toxicity(F.make_valid_utf8(named(text)))
 
     def transform(
         self, docs: DataFrame, threshold: float = 0.7, text_column: str = "text"
@@ -110,6 +122,21 @@ class ToxicityModel(Storable):
         return restore(scored, docs, score="score", predicted=predicted)
 
 
+class _TermCounts(NamedTuple):
+    """How many of the examples, and how many of all texts, hold each term."""
+
+    terms: np.ndarray
+    in_examples: np.ndarray
+    in_texts: np.ndarray
+    n_examples: int
+    n_texts: int
+
+    @property
+    def lifts(self) -> np.ndarray:
+        """How many times as likely each term is in an example as in any text."""
+        return self.in_examples / np.maximum(self.in_texts, 1) * self.n_texts / self.n_examples
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text's number and the hash of each word and stem, and how many words each text has."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
@@ -154,10 +181,21 @@ def _sparse_rows(described: pa.Table) -> SparseRows:
     return SparseRows(len(ordered), rows, columns.astype(np.intp), values.astype(float))
 
 
-def _telling_terms(
-    examples: DataFrame, corpus: DataFrame, n_texts: int, prior: float, max_terms: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen terms, and how many times as often examples hold them as texts of the corpus."""
+def _telling(counts: _TermCounts, prior: float, max_terms: int) -> _TermCounts:
+    """The terms that the examples hold most clearly more often than chance would have it."""
+    lifts = counts.lifts
+    evidence = 2 * counts.in_examples * (np.log(lifts) - 1 + 1 / lifts)
+    telling = (evidence >= _LEAST_EVIDENCE) & ((lifts - 1) * prior >= _LEAST_GAIN * (1 - prior))
+    chosen = np.flatnonzero(telling)[np.argsort(-evidence[telling], kind="stable")[:max_terms]]
+    return counts._replace(
+        terms=counts.terms[chosen],
+        in_examples=counts.in_examples[chosen],
+        in_texts=counts.in_texts[chosen],
+    )
+
+
+def _count_terms(examples: DataFrame, corpus: DataFrame) -> _TermCounts:
+    """Count the terms that recur among the examples."""
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -166,7 +204,7 @@ def _telling_terms(
             once = held.group_by(["owner", "term"], use_threads=False).aggregate([])
             yield pa.record_batch(pc.value_counts(once["term"]).flatten(), ["term", "n"])
 
-    n_examples = examples.count()
+    n_examples, n_texts = examples.count(), corpus.count()
     counts = examples.mapInArrow(count_all, "term long, n long").groupBy("term").sum("n")
     usual = counts.toDF("term", "n").where(
         F.col("n") >= max(2, _LEAST_SHARE_OF_EXAMPLES * n_examples)
@@ -174,14 +212,8 @@ def _telling_terms(
     candidates = usual.orderBy(F.desc("n"), "term").limit(_MOST_CANDIDATE_TERMS).toArrow()
     terms, observed = candidates["term"].to_numpy(), candidates["n"].to_numpy()
     if not len(terms) or not n_texts:
-        return terms[:0], np.zeros(0)
-
-    expected = np.maximum(_n_holders(corpus, terms), 1) * n_examples / n_texts
-    lifts = observed / expected
-    evidence = 2 * (observed * np.log(lifts) - (observed - expected))
-    telling = (evidence >= _LEAST_EVIDENCE) & ((lifts - 1) * prior >= _LEAST_GAIN * (1 - prior))
-    chosen = np.flatnonzero(telling)[np.argsort(-evidence[telling], kind="stable")[:max_terms]]
-    return terms[chosen], lifts[chosen]
+        return _TermCounts(terms[:0], observed[:0], observed[:0], n_examples, n_texts)
+    return _TermCounts(terms, observed, _n_holders(corpus, terms), n_examples, n_texts)
 
 
 def _n_holders(corpus: DataFrame, terms: np.ndarray) -> np.ndarray:

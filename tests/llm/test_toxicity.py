@@ -89,3 +89,14 @@ def test_the_query_ranks_held_out_documents_without_their_labels(spark, sample_d
     read_documents(spark, sample_dir).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     again = sorted(queries.toxicity_scores(spark, str(tmp_path)).collect())
     assert [row.score for row in again] == pytest.approx([row.score for row in scored])
+
+
+def test_a_toxic_text_that_fills_a_third_of_the_corpus_hides_no_other(spark):
+    rows = [(n, text_of(n, n % 5 == 0)) for n in range(1000)]
+    rows += [(n, text_of(-1, True)) for n in range(1000, 1500)]
+    confirmed = [row for row in rows if row[0] % 2 and (row[0] % 5 == 0 or row[0] >= 1000)]
+    tables = frame(spark, confirmed), frame(spark, rows)
+    model = ToxicityModel.fit(*tables, prior=700 / 1500, block_entries=20_000)
+    docs = frame(spark, [(n, text_of(n, n % 2)) for n in range(2000, 2400)])
+    scored = model.transform(docs).collect()
+    assert np.mean([row.predicted == row.doc_id % 2 for row in scored]) > 0.95
