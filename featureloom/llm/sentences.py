@@ -20,18 +20,23 @@ _STOPS = np.isin(np.arange(256), list(b".!?"))
 _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
 _WIDE_STOPS = [list(mark.encode()) for mark in "。！？"]
 
+# In a run-on sentence, about one word in this many ends a clause, by its length and outer bytes.
+_WORDS_PER_CLAUSE = 4
+
 
 class RunRule(NamedTuple):
     """Which runs of consecutive sentences are compared.
 
     A run needs ``n_sentences``, and ``min_bytes`` besides white space, because tiny sentences
-    repeat by chance. With ``long_bytes`` it may have fewer sentences, so that passages with little
-    punctuation are found too.
+    repeat by chance. With ``long_bytes`` it may have fewer sentences. A sentence of more than
+    ``max_words`` counts as clauses, which end after the same words wherever they stand, so that
+    passages without punctuation are found too.
     """
 
     n_sentences: int = 3
     min_bytes: int = 100
     long_bytes: int = 160
+    max_words: int = 40
 
 
 class Runs(NamedTuple):
@@ -49,7 +54,7 @@ def sentence_runs(texts: pa.Array, rule: RunRule) -> Runs:
     Together they cover any passage of whole sentences that meets the rule. A line feed also ends a
     sentence. White space does not count towards a hash; a run includes that which follows it.
     """
-    sentences, n_bytes = _sentences(texts)
+    sentences, n_bytes = _sentences(texts, rule.max_words)
     places, bytes_before = np.arange(len(n_bytes)), np.concatenate([[0], np.cumsum(n_bytes)])
 
     def end_after(size: int) -> np.ndarray:
@@ -76,7 +81,7 @@ def sentence_runs(texts: pa.Array, rule: RunRule) -> Runs:
     return Runs(sentences.text[first], hashes, sentences.starts[first], sentences.ends[last])
 
 
-def _sentences(texts: pa.Array) -> tuple[Runs, np.ndarray]:
+def _sentences(texts: pa.Array, max_words: int) -> tuple[Runs, np.ndarray]:
     """Every sentence as a run of its own, and its number of bytes besides white space."""
     data, offsets = joined_bytes(texts)
     leads = np.flatnonzero(data[:-2] >= 0xE0)
@@ -92,6 +97,9 @@ def _sentences(texts: pa.Array) -> tuple[Runs, np.ndarray]:
     n_words_before = words.ends.searchsorted(breaks, "right")
     closes[n_words_before[n_words_before > 0] - 1] = True
     n_words = np.diff(np.flatnonzero(closes), prepend=-1)
+    ends_clause = (data[words.starts] + final + words.ends - words.starts) % _WORDS_PER_CLAUSE == 0
+    closes |= np.repeat(n_words > max_words, n_words) & ends_clause
+    n_words = np.diff(np.flatnonzero(closes), prepend=-1)
     first_word = np.cumsum(n_words) - n_words
 
     place = (np.arange(len(closes)) - np.repeat(first_word, n_words)).view(np.uint64)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -15,15 +16,28 @@ from tests.llm import corpus
 from tests.llm.corpus import bag, frame, prose, words
 
 
-def runs(text, rule):
-    """The words, start and end of each shortest run from or up to a sentence."""
-    sentences, starts, is_open = [], [], False
+def clauses(text, rule):
+    """The matches of the words of each sentence, or of each clause of a very long one."""
+    sentences, is_open = [], False
     for match in re.finditer(r"([^\s。！？]+)([\s。！？]*)", text, re.ASCII):
         if not is_open:
-            sentences.append(())
-            starts.append(match.start())
-        sentences[-1] += (match[1],)
+            sentences.append([])
+        sentences[-1].append(match)
         is_open = not (re.search(r"""[.!?]["')\]]?$""", match[1]) or re.search("[\n。！？]", match[2]))
+    for sentence in sentences:
+        raw = [match[1].encode() for match in sentence]
+        ends = [
+            n for n, word in enumerate(raw[:-1], 1) if (word[0] + word[-1] + len(word)) % 4 == 0
+        ]
+        edges = [0, *(ends if len(sentence) > rule.max_words else ()), len(sentence)]
+        yield from (sentence[low:high] for low, high in pairwise(edges))
+
+
+def runs(text, rule):
+    """The words, start and end of each shortest run from or up to a sentence."""
+    matches = list(clauses(text, rule))
+    sentences = [tuple(match[1] for match in own) for own in matches]
+    starts = [own[0].start() for own in matches]
     sizes, n = [len("".join(own).encode()) for own in sentences], len(sentences)
 
     def shortest(choices):
@@ -53,7 +67,7 @@ def read_in_order(rows, rule):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.none() | st.text("ab é😀.?\")\n。", max_size=60), min_size=1, max_size=4))
 def test_hashed_runs_are_the_runs_of_the_words(texts):
-    rule = RunRule(2, 5, 12)
+    rule = RunRule(2, 5, 12, 2)
     found = sentence_runs(pa.array(texts, pa.string()), rule)
     expected = [(n, *run) for n, text in enumerate(texts) for run in runs(text or "", rule)]
     assert list(zip(found.text, found.starts, found.ends)) == [(n, a, b) for n, _, a, b in expected]
@@ -84,6 +98,14 @@ def test_odd_rows_ties_and_passages_without_punctuation(spark):
     corpus.assert_clashing_columns_survive(rows)
 
 
+def test_a_passage_inside_texts_without_any_punctuation(spark):
+    passage = words("passage", 51)
+    rows = [(n, " ".join([*words(n, 30), *passage, *words(-n - 1, 30)])) for n in (10, 20)]
+    first, second = sorted(remove_repeated_passages(frame(spark, rows)).collect())
+    lost = set(rows[1][1].split()) - set(second.text.split())
+    assert first.text == rows[0][1] and lost <= set(passage) and len(lost) > 35
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
