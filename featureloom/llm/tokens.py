@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Merging is quadratic in the length of an unbroken run, so texts are encoded in stretches.
 _LONGEST_STRETCH = 8192
-_UP_TO_LAST_WORD_END = re.compile(r".*\S(?=\s)", re.DOTALL)
+_UP_TO_LAST_WORD_END = re.compile(r".*\S(?=[\t-\r ])", re.DOTALL)
 
 
 def word_count(text: ColumnOrName) -> Column:
