@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The text that a task works on at a time. Its temporary arrays take about twenty times as much.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2**20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
