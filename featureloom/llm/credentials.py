@@ -108,7 +108,7 @@ def scan_secrets(
     (32 or more hexadecimal digits). With at most ``reach`` characters and no scope break between
     them, these are reported too:
 
-    - a ``password``, of any length, near an identifier or endpoint;
+    - a ``password``, even a short one, near an identifier or endpoint;
     - a ``key``, any random-looking run, near an identifier;
     - an ``identifier`` or ``endpoint`` near a reported secret.
 
@@ -160,13 +160,12 @@ def _weak_spans(text: Column) -> Column:
         found = regex_matches(text, weak.pattern, last_group=1)
         return F.transform(found, lambda hit: span(hit.start, hit.end, weak.kind_of(hit.value)))
 
+    def without_repeats(parts: Column) -> Column:
+        return F.filter(parts, lambda part, i: ~part.eqNullSafe(F.get(parts, i - 1)))
+
     proposed = F.concat(*map(candidates, _WEAK_FORMATS))
     in_order = F.sort_array(F.filter(proposed, lambda part: part.kind.isNotNull()))
-    return let(
-        in_order, lambda parts: F.filter(
-            parts, lambda part, i: ~part.eqNullSafe(F.get(parts, i - 1))
-        )
-    )
+    return let(in_order, without_repeats)
 
 
 def _completed(parts: Column, complements: Column) -> Column:

@@ -111,14 +111,11 @@ class PivotIndex(Storable):
             raise ValueError(f"At least one neighbour must be asked for, got {k}.")
         distinct = _usable(queries, id_column, vector).distinct()
         measured = _with_distances(distinct, self.pivots)
-        asked = materialize(
-            measured.withColumn("query", F.monotonically_increasing_id()), "queries"
-        )
+        numbered = measured.withColumn("query", F.monotonically_increasing_id())
+        asked = materialize(numbered, "queries")
 
-        to_pivots = asked.select(
-            "query", "norm", F.posexplode("distances").alias("pivot", "distance")
-        )
-        entries = pair_join(to_pivots, self.directory, "pivot")
+        to_each_pivot = F.posexplode("distances").alias("pivot", "distance")
+        entries = pair_join(asked.select("query", "norm", to_each_pivot), self.directory, "pivot")
         measures = map(F.col, ("norm", "distance", "near", "far", "longest"))
         bound = score_bound(*measures, F.greatest, F.least)
         home = F.min_by("page", F.struct("distance", -bound, "page")).alias("page")
@@ -128,13 +125,8 @@ class PivotIndex(Storable):
 
         kth = nearby.groupBy("query").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
         floors = homes.withColumnRenamed("page", "home").join(kth, "query", "left")
-        floored = asked.join(floors, "query").select(
-            "query",
-            "norm",
-            "home",
-            F.coalesce("floor", F.lit(NO_SCORE)).alias("floor"),
-            F.posexplode("distances").alias("pivot", "distance"),
-        )
+        floor = F.coalesce("floor", F.lit(NO_SCORE)).alias("floor")
+        floored = asked.join(floors, "query").select("query", "norm", "home", floor, to_each_pivot)
         promising = pair_join(floored, self.directory, "pivot").where(bound >= F.col("floor"))
         visits = promising.where("page <> home").select("query", "page", "floor").distinct()
         farther = self._visit(materialize(visits, "visits"), asked, k, block_queries)

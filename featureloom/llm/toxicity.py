@@ -84,22 +84,17 @@ class ToxicityModel(Storable):
         examples = confirmed.where(F.col("draw") <= (drawn.agg(F.max("draw")).first()[0] or 0))
 
         counts = _telling(_count_terms(examples, corpus), prior, max_terms)
-        terms, start = counts.terms, np.log(np.append(np.sqrt(counts.lifts), prior / (1 - prior)))
-        if not len(terms):
-            return cls(terms, start)
+        start = np.log(np.append(np.sqrt(counts.lifts), prior / (1 - prior)))
+        if not len(counts.terms):
+            return cls(counts.terms, start)
+
         n_fitting = math.ceil(counts.n_examples * block_entries / counts.in_examples.sum())
-        positives = _with_features(examples, terms).orderBy("draw").limit(
-            min(n_fitting, max_examples)
-        )
-        n_blocks = math.ceil(
-            max(counts.n_texts / block_rows, counts.in_texts.sum() / block_entries)
-        )
-        blocks = _with_features(corpus, terms).withColumn(
-            "block", F.floor(F.col("draw") * n_blocks)
-        )
-        return cls(
-            terms, _averaged_weights(_sparse_rows(positives.toArrow()), blocks, prior, start)
-        )
+        described = _with_features(examples, counts.terms).orderBy("draw")
+        positives = _sparse_rows(described.limit(min(n_fitting, max_examples)).toArrow())
+        n_blocks = max(counts.n_texts / block_rows, counts.in_texts.sum() / block_entries)
+        block = F.floor(F.col("draw") * math.ceil(n_blocks))
+        blocks = _with_features(corpus, counts.terms).withColumn("block", block)
+        return cls(counts.terms, _averaged_weights(positives, blocks, prior, start))
 
     def score(self, text: ColumnOrName) -> Column:
         """From 0 to 1 for a whole text; null and empty texts score as any without known terms."""
