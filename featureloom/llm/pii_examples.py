@@ -94,9 +94,8 @@ def planted_examples(
     listed = F.from_json(
         F.lit(json.dumps(cases)), "array<struct<kind: string, format: string, cues: array<string>>>"
     )
-    chosen = contexts.withColumn("use", F.explode(uses)).withColumn(
-        "case", pick(listed, len(cases))
-    )
+    repeated = contexts.withColumn("use", F.explode(uses))
+    chosen = repeated.withColumn("case", pick(listed, len(cases)))
     cue = pick(F.col("case.cues"), F.size("case.cues"), F.lit("cue"))
     connector = pick(F.lit(list(_CONNECTORS)), len(_CONNECTORS), F.lit("connector"))
     lead_in = F.when(cue == "", "").otherwise(F.concat(cue, connector))

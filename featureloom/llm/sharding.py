@@ -45,7 +45,8 @@ def assign_shards(
     ``size`` counts as 0. A group larger than a fair share gets a shard to itself. Groups of equal
     size are taken in the order of their hashes. Slots follow a seeded shuffle of the ids, and
     repeated rows and rows without an id each get their own. The result does not depend on how the
-    input is partitioned. ``lane_groups`` is about how many groups one heap schedules.
+    input is partitioned, except that rows equal in id, group and size may swap their slots.
+    ``lane_groups`` is about how many groups one heap schedules.
 
     ``rows`` is read three times, so store it first if it is costly.
     """
@@ -55,7 +56,7 @@ def assign_shards(
         rows,
         group=F.xxhash64(named(group), named(group).isNull()),
         size=F.greatest(named(size).cast("bigint"), F.lit(0)),
-        position=uniform_draw(seed, id_column, group),
+        position=uniform_draw(seed, id_column, group, size),
     )
     totals = work.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     groups = materialize(totals, "groups")
