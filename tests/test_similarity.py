@@ -306,10 +306,21 @@ def test_a_search_on_stored_signatures_finds_the_nearest_candidates(
     assert_same_rows(one_key, ((d, id_a, rank) for id_a, id_b, d, rank in best if id_b == 0))
 
 
-def test_texts_near_in_meaning_are_mostly_in_the_same_language(spark, sample_dir):
+@pytest.fixture(scope="module")
+def nearest_in_meaning(spark, sample_dir, tmp_path_factory):
+    """The sample texts with a quarter of their labels hidden, those labels, and the neighbours."""
+    query = "SELECT sample_id, text, label, lang FROM text_samples"
+    samples = run_sql(sample_dir, query).fetchall()
+    hidden = {n: label for n, _, label, _ in samples if label is not None and n % 4 == 0}
+    masked = [(n, text, None if n in hidden else label, lang) for n, text, label, lang in samples]
+    data_dir = write_tables(tmp_path_factory.mktemp("masked"), text_samples=masked)
+    return data_dir, hidden, jobs.embedded_text_neighbors(spark, data_dir).collect()
+
+
+def test_texts_near_in_meaning_are_mostly_in_the_same_language(nearest_in_meaning):
+    data_dir, _, nearest = nearest_in_meaning
     query = r"SELECT sample_id, label, lang FROM text_samples WHERE text ~ '(?s).*[^\t-\r ].*'"
-    samples = {n: (label, lang) for n, label, lang in run_sql(sample_dir, query).fetchall()}
-    nearest = jobs.embedded_text_neighbors(spark, sample_dir).collect()
+    samples = {n: (label, lang) for n, label, lang in run_sql(data_dir, query).fetchall()}
     wanted = [(n, rank) for n, (label, _) in samples.items() if label is None for rank in (1, 2)]
     assert_same_rows([(row.unlabelled_id, row.neighbor_rank) for row in nearest], wanted)
     assert all(row.label == samples[row.labelled_id][0] for row in nearest)
@@ -317,14 +328,9 @@ def test_texts_near_in_meaning_are_mostly_in_the_same_language(spark, sample_dir
     assert np.mean(agree) >= 0.8
 
 
-def test_texts_near_in_meaning_predict_hidden_labels(spark, sample_dir, tmp_path):
-    samples = run_sql(
-        sample_dir, "SELECT sample_id, text, label, lang FROM text_samples"
-    ).fetchall()
-    hidden = {n: label for n, _, label, _ in samples if label is not None and n % 4 == 0}
-    masked = [(n, text, None if n in hidden else label, lang) for n, text, label, lang in samples]
-    nearest = jobs.embedded_text_neighbors(spark, write_tables(tmp_path, text_samples=masked))
-    tested = [row for row in nearest.collect() if row.unlabelled_id in hidden]
+def test_texts_near_in_meaning_predict_hidden_labels(nearest_in_meaning):
+    _, hidden, nearest = nearest_in_meaning
+    tested = [row for row in nearest if row.unlabelled_id in hidden]
     share = np.mean(list(hidden.values()))
     chance = share**2 + (1 - share) ** 2
     assert np.mean([row.label == hidden[row.unlabelled_id] for row in tested]) > chance + 0.12
