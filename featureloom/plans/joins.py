@@ -33,15 +33,29 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row for each key.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A small table is broadcast. With a large
-    one, the rows of a hot key are dealt to many tasks, each of which gets that key's table row.
-    Finding those keys takes a pass over ``rows``, unless ``row_counts`` already tells about how
-    many rows, ``n``, each key has.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A small table is broadcast; with a large
+    one this is a ``salted_join``.
     """
-    on, spark = list(on), rows.sparkSession
     if table.fits_broadcast:
-        return rows.join(F.broadcast(table.df), on, how)
+        return rows.join(F.broadcast(table.df), list(on), how)
+    return salted_join(rows, table, on, how, row_counts=row_counts)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: SizedTable,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    row_counts: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup_join`` by a shuffle, whatever the size of ``table``.
 
+    The rows of a hot key are dealt to many tasks, each of which gets that key's table row. Finding
+    those keys takes a pass over ``rows``, unless ``row_counts`` already tells about how many rows,
+    ``n``, each key has.
+    """
+    on, spark = list(on), rows.sparkSession
     max_rows, key = ROWS_PER_TASK.of(spark), _key_hash(table, on)
     if row_counts is None:
         row_counts = estimate_counts(rows, on, max_rows)
