@@ -16,7 +16,7 @@ from featureloom.llm.rows import named, restore, row_key, shelve
 from featureloom.llm.sentences import RunRule, sentence_runs
 from featureloom.llm.spans import merge_spans, replace_spans
 from featureloom.llm.text_arrays import GOLDEN, text_chunks
-from featureloom.plans.joins import lookup_join
+from featureloom.plans.joins import lookup_join, salted_join
 from featureloom.plans.storage import materialize, store
 
 _LAST_TURN = 2**63 - 1
@@ -86,7 +86,8 @@ def _cuts(runs: DataFrame) -> DataFrame:
     holders = new.groupBy("run").agg(F.min("turn").alias("first"), F.count("*").alias("n"))
     repeated = store(holders.where("n > 1"), "repeats")
     firsts = repeated.narrowed(repeated.df.drop("n"))
-    late = lookup_join(new, firsts, ["run"], "inner", row_counts=repeated.df).where("turn > first")
+    # Repeated runs are a fixed share of any corpus, so their table is never worth broadcasting.
+    late = salted_join(new, firsts, ["run"], "inner", row_counts=repeated.df).where("turn > first")
     covered = late.drop("first").unionByName(runs.where("again"))
     by_row = covered.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
     return by_row.select("row", merge_spans(F.col("covered")).alias("removed"))
