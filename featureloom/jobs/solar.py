@@ -11,8 +11,13 @@ from featureloom.functions.numeric import whole_number
 from featureloom.jobs.base import job
 from featureloom.jobs.inputs import PLAIN_AND_RIDGE
 from featureloom.operators import prepare
-from featureloom.operators.models.evaluation import binned_means
-from featureloom.operators.models.regression import LINE_COLUMNS, fit_lines, fit_ridge_path
+from featureloom.operators.models.regression import (
+    LINE_COLUMNS,
+    LinearModel,
+    fit_lines,
+    fit_ridge_path,
+)
+from featureloom.operators.stats.moments import group_means
 from featureloom.plans.storage import materialize
 from featureloom.sources.csv_files import read_inferred
 from featureloom.sources.line_archive import restore_files_with_header
@@ -80,11 +85,14 @@ def solar_batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def solar_fit_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measured and predicted power for each degree of temperature, small enough to plot."""
-    scored = solar_batch_score(spark, data_dir).withColumnsRenamed(
-        {"label": "solarpower"} | {f"prediction_{name}": name for name in MODEL_NAMES}
-    )
-    curve = binned_means(scored, "temperature", ["temperature", "solarpower", *MODEL_NAMES], 1.0)
-    return curve.withColumnRenamed("bin", "degree")
+    examples = load_examples(spark, _restore_exports(spark, data_dir))
+    binned = examples.withColumn("degree", F.floor("temperature"))
+    curve, moments = group_means(binned, ["temperature", "label"], "degree")
+    # The mean of a line's predictions is its prediction at the mean.
+    lines = (LinearModel.solve(moments, ["temperature"], penalty) for penalty in PLAIN_AND_RIDGE)
+    return curve.withColumns(
+        {f"mean_{name}": line.prediction() for name, line in zip(MODEL_NAMES, lines)}
+    ).withColumnsRenamed({"temperature": "mean_temperature", "label": "mean_solarpower"})
 
 
 @job(

@@ -21,16 +21,6 @@ def regression_errors(
     )
 
 
-def binned_means(df: DataFrame, x: str, columns: Sequence[str], bin_width: float) -> DataFrame:
-    """The data of a chart of any number of rows: means of ``columns`` along ``x``.
-
-    Returns ``bin`` (``x / bin_width`` rounded down), ``n_rows`` and a ``mean_`` for each column.
-    """
-    means = (F.avg(name).alias(f"mean_{name}") for name in columns)
-    bins = df.groupBy(F.floor(F.col(x) / bin_width).alias("bin"))
-    return bins.agg(F.count("*").alias("n_rows"), *means)
-
-
 def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     """The exact ROC curve: one row for each distinct score, as ``threshold``.
 

@@ -15,6 +15,7 @@ from featureloom.errors import NotEnoughRows
 from featureloom.functions.arrays import each_placed_entry
 from featureloom.functions.names import quoted
 from featureloom.operators.features.vectors import as_array
+from featureloom.plans.storage import gather
 
 # A covariance matrix of this width takes 32 MB. Hashed vectors are far wider; slice them first.
 MAX_WIDTH = 2048
@@ -60,6 +61,37 @@ def column_moments_by(df: DataFrame, columns: Sequence[str], part: str) -> dict[
     return {name: _to_moments(summaries) for name, *summaries in rows}
 
 
+def group_means(df: DataFrame, columns: Sequence[str], by: str) -> tuple[DataFrame, Moments]:
+    """Each group's ``n_rows`` and means of ``columns``, and all rows' moments, in one pass."""
+    by_group = df.groupBy(by).agg(F.array(*_column_summaries(columns)).alias("summaries"))
+    groups, width = gather(by_group, "group-moments").df, len(columns)
+    own = [F.col("summaries")[place] for place in range(width)]
+    n_rows = own[0]["n_rows"]
+
+    def pooled(value: Column) -> Column:
+        return F.sum(n_rows * value) / F.sum(n_rows)
+
+    means = groups.agg(*(pooled(summary["mean"]) for summary in own)).first()
+    offsets = [summary["mean"] - F.lit(mean) for summary, mean in zip(own, means)]
+
+    def overall(place: int) -> Column:
+        covariances = (
+            own[place]["covariances"][step] + offsets[place] * offsets[(place + step) % width]
+            for step in _steps(width)
+        )
+        return F.struct(
+            F.zeroifnull(F.sum(n_rows)).alias("n_rows"),
+            pooled(own[place]["mean"]).alias("mean"),
+            F.min(own[place]["low"]).alias("low"),
+            F.max(own[place]["high"]).alias("high"),
+            F.array(*map(pooled, covariances)).alias("covariances"),
+        )
+
+    listed = (summary["mean"].alias(name) for summary, name in zip(own, columns))
+    moments = _to_moments(groups.agg(*map(overall, range(width))).first())
+    return groups.select(by, n_rows.alias("n_rows"), *listed), moments
+
+
 def vector_moments(df: DataFrame, column: str, width: int) -> Moments:
     """The moments of the slots of a vector or array column of finite numbers."""
     if width > MAX_WIDTH:
