@@ -2,7 +2,7 @@
 
 Documents with equal sets become one node. Nodes go to buckets in which every similar pair meets
 (``ngram_buckets``), buckets are cut into tiles of bounded size, and each tile's sets are stored in
-a trie and joined by walking it (``prefix_tree``). Only texts that have a candidate are shuffled.
+a trie and joined by walking it (``prefix_tree``). Only texts with a candidate go to the tiles.
 """
 
 from collections.abc import Callable, Iterator

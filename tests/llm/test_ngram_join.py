@@ -5,6 +5,7 @@ import re
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from featureloom.llm import ngram_join, queries
 from featureloom.llm.ngram_join import NgramJoin
 from featureloom.llm.prefix_tree import PrefixTree
+from featureloom.llm.queries_sql import SHINGLE_CLASSES
 from featureloom.llm.shingles import shingle_sets
 from featureloom.llm.tables import read_documents
 from tests.llm import corpus
@@ -156,3 +158,13 @@ def test_the_query_on_sample_data(spark, sample_dir):
     rows = read_documents(spark, sample_dir).select("doc_id", "text").collect()
     found = queries.ngram_duplicates(spark, sample_dir).collect()
     assert bag(found) == bag(classes_by_brute_force(rows, 4, 0.85))
+
+
+def test_the_query_matches_its_sql(spark, sample_dir, tmp_path):
+    odd = [(-1, None), (-2, " "), (-3, "Two WORDS"), (None, "two\twords"), (-4, "É"), (-5, "é")]
+    sample = read_documents(spark, sample_dir).select("doc_id", "text")
+    sample.union(frame(spark, odd + odd[-1:])).write.parquet(f"{tmp_path}/documents.parquet")
+    connection = duckdb.connect()
+    connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+    expected = connection.execute(SHINGLE_CLASSES).fetchall()
+    assert bag(queries.ngram_duplicates(spark, str(tmp_path)).collect()) == bag(expected)
