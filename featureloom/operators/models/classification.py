@@ -7,7 +7,7 @@ and turns the scores into plain columns.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -19,6 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasSeed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from featureloom.operators.features.vectors import is_vector
 from featureloom.operators.models.evaluation import roc_auc
 from featureloom.operators.models.logistic import LogisticWeights
 from featureloom.operators.split import DEFAULT_SEED, TEST, TRAIN, rows_of
+from featureloom.plans.copies import lay_out_by_content
 from featureloom.plans.partitions import persisted
 from featureloom.plans.storage import local_frame
 
@@ -38,6 +40,10 @@ COMPARISON_COLUMNS = "model string, n_rows bigint, n_train bigint, n_test bigint
 # rows.
 _MIN_ROWS_PER_TASK = 20_000
 
+# Rows that are laid out anew fill this many small tasks before the tasks grow to their full size.
+_N_SMALL_TASKS = 64
+_MAX_ROWS_PER_TASK = 1_000_000
+
 
 def logistic_regression(reg_param: float = 0.0, max_iter: int = 10) -> LogisticRegression:
     """Logistic regression with an L2 penalty on standardised features.
@@ -93,9 +99,23 @@ class TrainingSet:
             yield cls(packed.withMetadata("label", classes), n_rows, lowest == highest)
 
     def fit_each(self, estimators: Mapping[str, Estimator]) -> dict[str, Model]:
-        """Fit several models side by side, so that one's tasks fill the gaps between another's."""
+        """Fit several models side by side, so that one's tasks fill the gaps between another's.
+
+        Trees draw their samples partition by partition. Estimators with a seed therefore get the
+        rows laid out by content, and give the same model for any files, cluster and retries.
+        """
         spark, listed = self.rows.sparkSession, list(estimators.values())
-        return dict(zip(estimators, side_by_side(spark, lambda each: each.fit(self.rows), listed)))
+        any_draws = any(isinstance(each, HasSeed) for each in listed)
+        with persisted(self._by_content()) if any_draws else nullcontext() as laid_out:
+
+            def fit(estimator: Estimator) -> Model:
+                return estimator.fit(laid_out if isinstance(estimator, HasSeed) else self.rows)
+
+            return dict(zip(estimators, side_by_side(spark, fit, listed)))
+
+    def _by_content(self) -> DataFrame:
+        n_small = min(self.n_rows // _MIN_ROWS_PER_TASK, _N_SMALL_TASKS)
+        return lay_out_by_content(self.rows, max(n_small, self.n_rows // _MAX_ROWS_PER_TASK) + 1)
 
 
 def side_by_side[A, B](spark: SparkSession, work: Callable[[A], B], items: Sequence[A]) -> list[B]:
@@ -109,7 +129,7 @@ def side_by_side[A, B](spark: SparkSession, work: Callable[[A], B], items: Seque
 def train(estimator: Estimator, df: DataFrame) -> Model:
     """Fit one classifier."""
     with TrainingSet.cached(df) as training:
-        return estimator.fit(training.rows)
+        return training.fit_each({"model": estimator})["model"]
 
 
 def score_binary(model: Model | LogisticWeights, df: DataFrame) -> DataFrame:

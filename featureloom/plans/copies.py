@@ -1,4 +1,4 @@
-"""Telling equal rows apart in a way that does not depend on how the input is laid out."""
+"""Numbering and dealing out equal rows in ways that do not depend on how the input is laid out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from featureloom.plans.partitions import shuffle_partitions
 from featureloom.plans.storage import materialize
 from featureloom.settings import ROWS_PER_TASK
 
+# This is no setting, because it decides which rows share a partition and settings change no result.
+_COPIES_DEALT_TOGETHER = 100_000
+
 
 def number_copies(df: DataFrame, output: str) -> DataFrame:
     """Number the rows of each group of entirely equal rows from 0.
@@ -28,3 +31,22 @@ def number_copies(df: DataFrame, output: str) -> DataFrame:
         blocks = blocks.union(later.repartition(shuffle_partitions(spark), *columns, first))
     numbers = F.sequence(first, F.least(first + block, n_copies) - 1)
     return blocks.select(*columns, F.explode(numbers).alias(output))
+
+
+def lay_out_by_content(df: DataFrame, n_partitions: int) -> DataFrame:
+    """Deal and sort the rows so that what each partition holds depends on their values alone.
+
+    Copies travel as counts, and a large count goes to many partitions.
+    """
+    columns, block = [quoted(name) for name in df.columns], F.lit(_COPIES_DEALT_TOGETHER)
+    n_copies, first = F.col("_n_copies"), F.col("_first_copy")
+    starts = F.sequence(F.lit(0).cast("bigint"), n_copies - 1, block)
+    return (
+        df.groupBy(*columns)
+        .agg(F.count("*").alias("_n_copies"))
+        .withColumn("_first_copy", F.explode(starts))
+        .repartition(n_partitions, *columns, first)
+        .sortWithinPartitions(*columns)
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + block, n_copies) - 1)))
+        .select(*columns)
+    )

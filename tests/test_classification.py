@@ -268,3 +268,15 @@ def test_texts_to_score_without_any_label_are_an_error(spark, tmp_path):
     data_dir = write_tables(tmp_path, text_samples=[(n, "some text", None, "en") for n in range(5)])
     with pytest.raises(NothingToLearnFrom):
         jobs.text_classification(spark, data_dir)
+
+
+def test_a_forest_does_not_depend_on_the_order_and_partitions_of_its_rows(spark):
+    numbers = spark.range(25_000).selectExpr(
+        "sin(id % 20000) AS a", "cos(id % 400) AS b", "int(a + b + sin(7 * id) > 0) AS label"
+    )
+    examples = assemble(numbers, ["a", "b"])
+    one, other = (
+        models.score_binary(models.train(models.random_forest(3), layout), examples)
+        for layout in (examples.coalesce(1), examples.repartition(7, "b"))
+    )
+    assert values(one, "probability") == values(other, "probability")

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.plans.copies import number_copies
+from featureloom.plans.copies import lay_out_by_content, number_copies
 from featureloom.plans.files import SharedPath
 from featureloom.plans.joins import lookup_join, pair_join, tiled_join
 from featureloom.plans.ordering import number_rows, running_totals, top_k
@@ -138,3 +138,16 @@ def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
         inside = store(spark.range(3), "inside")
         assert_same_rows(rows(inside.df), rows(outside.df))
     assert SharedPath(spark, outside.path).exists() and not SharedPath(spark, inside.path).exists()
+
+
+def test_a_layout_by_content_keeps_all_rows_and_spreads_a_hot_one(spark):
+    def partitions(n_before):
+        table = spark.range(0, 1_000_000, 1, n_before).selectExpr("IF(id < 50, id, NULL) AS `a.b`")
+        laid_out = lay_out_by_content(table, 8)
+        return laid_out.groupBy(F.spark_partition_id(), "`a.b`").count().collect()
+
+    counted = partitions(1)
+    assert Counter(counted) == Counter(partitions(5))
+    assert sorted(value for _, value, n in counted if n == 1) == list(range(50))
+    shares = [n for _, value, n in counted if value is None]
+    assert sum(shares) == 999_950 and max(shares) <= 400_000
