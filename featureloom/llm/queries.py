@@ -14,15 +14,15 @@ from featureloom.llm.passage_dedup import remove_repeated_passages
 from featureloom.llm.pii import PiiModel
 from featureloom.llm.pii_examples import planted_examples
 from featureloom.llm.pivot_search import PivotIndex, quantize
+from featureloom.llm.rows import rows_of_drawn_ids
 from featureloom.llm.shard_links import SearchRule
 from featureloom.llm.sharding import assign_shards
 from featureloom.llm.tables import read_documents, read_embeddings, read_labels
 from featureloom.llm.tokens import BytePairTokenizer, word_count
 from featureloom.llm.toxicity import ToxicityModel
-from featureloom.plans.joins import lookup_join
 from featureloom.plans.ordering import number_rows
 from featureloom.plans.partitions import spread
-from featureloom.plans.storage import materialize, store
+from featureloom.plans.storage import materialize
 
 N_SHARDS = 16
 TOXICITY_THRESHOLD = 0.7
@@ -132,13 +132,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the labels that are not held out. Those of clean documents only give the prior."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+    """Train on the labels that are not held out. Those of clean documents only give the prior.
+
+    All labels count towards the prior, and all documents are the unlabelled texts. The confirmed
+    examples are the documents of at most ``max_examples`` toxic ids.
+    """
     known = labels.where(~_is_held_out() & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     (prior,) = verdicts.agg(F.avg("toxic")).first()
-    toxic_ids = store(verdicts.where("toxic = 1").select("doc_id"), "confirmed")
-    return ToxicityModel.fit(lookup_join(docs, toxic_ids, ["doc_id"], "semi"), docs, prior or 0.0)
+    confirmed = rows_of_drawn_ids(docs, verdicts.where("toxic = 1"), "doc_id", max_examples)
+    return ToxicityModel.fit(confirmed, docs, prior or 0.0, max_examples=max_examples)
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:

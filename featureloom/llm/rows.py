@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.names import ColumnOrName, quoted
+from featureloom.plans.storage import materialize
 
 
 def named(value: ColumnOrName) -> Column:
@@ -50,5 +51,17 @@ def lowest_draws(df: DataFrame, n_rows: int) -> DataFrame:
     return likely.distinct().orderBy("draw").limit(n_rows)
 
 
+def rows_of_drawn_ids(df: DataFrame, listed: DataFrame, id_column: str, n_ids: int) -> DataFrame:
+    """All rows of a repeatable sample of at most ``n_ids`` of the ids that ``listed`` has too.
+
+    Only ids are shuffled. The sample is bounded, so it is broadcast to the rows at any size.
+    """
+    own, wanted = (table.select(named(id_column).alias("id")).distinct() for table in (df, listed))
+    shared = own.join(wanted, "id", "semi").withColumn("draw", uniform_draw(0, "id"))
+    sample = lowest_draws(materialize(shared, "ids"), n_ids)
+    work = shelve(df, id=id_column)
+    return restore(work.join(F.broadcast(sample), "id", "semi"), df)
+
+
 def _shelf_name(place: int) -> str:
     return f"_input_{place}"

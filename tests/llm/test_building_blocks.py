@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from featureloom.llm import spans
 from featureloom.llm.components import connected_components
 from featureloom.llm.prefix_sums import total_before
-from featureloom.llm.rows import lowest_draws, restore, shelve, uniform_draw
+from featureloom.llm.rows import lowest_draws, restore, rows_of_drawn_ids, shelve, uniform_draw
 from featureloom.settings import ROWS_PER_TASK
 from tests.llm import corpus
 from tests.llm.corpus import frame
-from tests.support import session_settings
+from tests.support import plan_of, session_settings
 
 
 @pytest.mark.parametrize("links_per_task", [100_000, 60])
@@ -70,3 +70,20 @@ def test_spans_are_found_joined_and_replaced_by_code_point(spark):
         assert [(span.start, span.end) for span in row.a] == a
         assert row.n == [sum(start < high and low < end for low, high in b) for start, end in a]
         assert row.masked == re.sub("(?:[ab][b😀]*)+", "_", row.text)
+
+
+def test_drawn_ids_are_those_of_both_tables_and_bring_all_their_rows(spark, tiny_limits):
+    rows = [(n % 200, f"text {n}") for n in range(400)] + [(None, "no id")]
+    listed = frame(spark, [(n, None) for n in (None, 0, *range(0, 5000, 4))])
+
+    def drawn(n_ids, n_partitions):
+        docs = corpus.with_clashing_columns(frame(spark, rows, n_partitions=n_partitions))
+        return rows_of_drawn_ids(docs, listed, "doc_id", n_ids)
+
+    sample = drawn(20, 1)
+    chosen = sorted(sample.collect())
+    assert len(chosen) == 40 and len({row.doc_id for row in chosen}) == 20
+    assert chosen == sorted(drawn(20, 5).collect())
+    assert "BroadcastHashJoin" in plan_of(sample)
+    assert {row.doc_id for row in drawn(1000, 2).collect()} == set(range(0, 200, 4))
+    corpus.assert_clashing_columns_survive(chosen)
