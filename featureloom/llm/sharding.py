@@ -1,18 +1,21 @@
 """Shards of nearly equal size that keep groups whole, by longest-processing-time scheduling.
 
 Groups are sorted by size and each goes to the least-loaded shard (Graham, 1969). There are about
-as many groups as rows, so no single heap can see them all. The few heavy groups are scheduled
-first. All others are dealt into lanes of bounded size, and every lane continues that schedule
-with its own heap, starting from its share of the loads that the heavy groups left.
+as many groups as rows, but groups of equal size are interchangeable. So one heap runs over the
+histogram of sizes and decides how many groups of each size a shard takes, and the groups find their
+shards in parallel, by their rank within their size. Sizes that sum to ``total`` take at most about
+``sqrt(2 * total)`` different values, and the histogram is streamed through the heap.
 """
 
 import heapq
-import math
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, batched
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from featureloom.functions.names import ColumnOrName
 from featureloom.llm.prefix_sums import total_before
@@ -20,13 +23,10 @@ from featureloom.llm.rows import named, restore, shelve, uniform_draw
 from featureloom.plans.joins import lookup_join
 from featureloom.plans.storage import materialize, store
 
-# A group is heavy if it fills more than one part in this many of a shard. So there are never more
-# heavy groups than this many for each shard.
-_HEAVY_PER_SHARD = 16
-_HEAVY_LANE = -1
-
-# A lane holds enough groups to even out all shards on its own.
-_LEAST_LANE_GROUPS_PER_SHARD = 32
+_QUOTAS = pa.schema(
+    {"size": pa.int64(), "shards": pa.list_(pa.int32()), "ends": pa.list_(pa.int64())}
+)
+_SIZES_PER_BATCH = 1024
 
 
 def assign_shards(
@@ -36,7 +36,6 @@ def assign_shards(
     group: ColumnOrName,
     size: ColumnOrName,
     id_column: str = "doc_id",
-    lane_groups: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
@@ -46,7 +45,6 @@ def assign_shards(
     size are taken in the order of their hashes. Slots follow a seeded shuffle of the ids, and
     repeated rows and rows without an id each get their own. The result does not depend on how the
     input is partitioned, except that rows equal in id, group and size may swap their slots.
-    ``lane_groups`` is about how many groups one heap schedules.
 
     ``rows`` is read three times, so store it first if it is costly.
     """
@@ -60,7 +58,7 @@ def assign_shards(
     )
     totals = work.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     groups = materialize(totals, "groups")
-    schedule = store(_schedule(groups, n_shards, lane_groups), "schedule")
+    schedule = store(_schedule(groups, n_shards), "schedule")
     placed = lookup_join(work, schedule, ["group"], "inner", row_counts=groups)
     numbered = total_before(placed, "shard", "position", F.lit(1), "slot")
     return restore(numbered, rows, shard="shard", slot="slot")
@@ -76,40 +74,44 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 250_000) -
     ordered.write.partitionBy("shard", "part").parquet(path)
 
 
-def longest_first(sizes: np.ndarray, loads: np.ndarray, first_shard: int = 0) -> np.ndarray:
-    """The shard of each size, when the largest goes first and always to the least-loaded shard.
+def longest_first(
+    histogram: Iterable[tuple[int, int]], n_shards: int
+) -> Iterator[tuple[int, Counter[int]]]:
+    """For each size and its number of groups, given largest first, how many each shard takes.
 
-    Among equally loaded shards the one with fewer groups wins, then the next from ``first_shard``.
+    Every group goes to the least-loaded shard. Among equally loaded shards the one with fewer
+    groups wins, then the lowest.
     """
-    n_shards = len(loads)
-    heap = [(load, 0, (shard - first_shard) % n_shards) for shard, load in enumerate(loads)]
-    heapq.heapify(heap)
-    turns = np.empty(len(sizes), np.int32)
-    for place in np.argsort(-sizes, kind="stable"):
-        load, n_groups, turn = heap[0]
-        heapq.heapreplace(heap, (load + sizes[place], n_groups + 1, turn))
-        turns[place] = turn
-    return (turns + first_shard % n_shards) % n_shards
-
-
-def _schedule(groups: DataFrame, n_shards: int, lane_groups: int) -> DataFrame:
+    heap = [(0, 0, shard) for shard in range(n_shards)]
+    for size, n_left in histogram:
+        taken = Counter()
+        while n_left:
+            # One by one, the least-loaded shard would get at least an even share of equal groups.
+            n = (n_left + n_shards - 1) // n_shards
+            load, n_groups, shard = heap[0]
+            heapq.heapreplace(heap, (load + n * size, n_groups + n, shard))
+            taken[shard] += n
+            n_left -= n
+        yield size, taken
+
+
+def _schedule(groups: DataFrame, n_shards: int) -> DataFrame:
     """The ``shard`` of each ``group``."""
-    n_groups, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    is_heavy = F.col("size") > total / (n_shards * _HEAVY_PER_SHARD)
-    heavy = np.array([size for (size,) in groups.where(is_heavy).select("size").collect()], int)
-    heavy_loads = np.bincount(longest_first(heavy, np.zeros(n_shards)), heavy, n_shards)
-    light_total = max(total - heavy.sum(), 1)
-
-    def schedule_lane(key: tuple[pa.Scalar], lane: pa.Table) -> pa.Table:
-        number, lane = key[0].as_py(), lane.sort_by("group")
-        sizes = lane["size"].to_numpy()
-        if number == _HEAVY_LANE:
-            shards = longest_first(sizes, np.zeros(n_shards))
-        else:
-            shards = longest_first(sizes, heavy_loads * (sizes.sum() / light_total), number)
-        return pa.table({"group": lane["group"], "shard": shards})
-
-    n_lanes = math.ceil(n_groups / max(lane_groups, n_shards * _LEAST_LANE_GROUPS_PER_SHARD))
-    lane = F.when(is_heavy, _HEAVY_LANE).otherwise(F.pmod("group", F.lit(max(n_lanes, 1))))
-    lanes = groups.select("group", "size", lane.alias("lane")).groupBy("lane")
-    return lanes.applyInArrow(schedule_lane, "group bigint, shard int")
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = ((row["size"], row["n"]) for batch in batches for row in batch.to_pylist())
+        records = (
+            {"size": size, "shards": list(taken), "ends": list(accumulate(taken.values()))}
+            for size, taken in longest_first(counts, n_shards)
+        )
+        for some in batched(records, _SIZES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), _QUOTAS)
+
+    histogram = groups.groupBy("size").agg(F.count("*").alias("n"))
+    ordered = histogram.repartition(1).sortWithinPartitions(F.desc("size"))
+    quotas = store(ordered.mapInArrow(deal, from_arrow_schema(_QUOTAS)), "quotas")
+    drawn = groups.select("group", "size", uniform_draw(0, "group").alias("position"))
+    ranked = total_before(drawn, "size", "position", F.lit(1), "rank")
+    turn = F.size(F.filter("ends", lambda end: end <= F.col("rank")))
+    dealt = lookup_join(ranked, quotas, ["size"], "inner", row_counts=histogram)
+    return dealt.select("group", F.col("shards")[turn].alias("shard"))

@@ -37,7 +37,9 @@ def test_the_heap_always_serves_the_least_loaded_shard():
     sizes, expected = np.random.default_rng(1).integers(1, 500, 300), np.zeros(7)
     for size in sorted(sizes, reverse=True):
         expected[expected.argmin()] += size
-    assert sorted(np.bincount(longest_first(sizes, np.zeros(7)), sizes)) == sorted(expected)
+    dealt = list(longest_first(sorted(Counter(sizes).items(), reverse=True), 7))
+    found = [sum(size * taken[shard] for size, taken in dealt) for shard in range(7)]
+    assert sorted(found) == sorted(expected)
 
 
 def test_a_huge_group_gets_a_shard_and_the_rest_is_even(spark, any_limits):
@@ -45,7 +47,7 @@ def test_a_huge_group_gets_a_shard_and_the_rest_is_even(spark, any_limits):
     rows = [(n, f"family {n // 2}", int(draw.lognormvariate(4, 1))) for n in range(3000)]
     rows += [(n, "huge", 90) for n in range(3000, 4500)]
     rows += [(None, None, None), (None, None, -4), (1, "", 0), rows[0], rows[0]]
-    options = {"group": "family", "size": "size", "lane_groups": 1}
+    options = {"group": "family", "size": "size"}
     docs = corpus.with_clashing_columns(frame(spark, rows, SIZED), "shard")
     placed = assign_shards(docs, 8, **options).collect()
     assert bag(row[:3] for row in placed) == bag(rows)
@@ -56,10 +58,24 @@ def test_a_huge_group_gets_a_shard_and_the_rest_is_even(spark, any_limits):
     assert bag(assign_shards(docs.repartition(5), 8, **options).collect()) == bag(placed)
 
 
+def test_many_mid_sized_groups_are_placed_as_by_one_heap(spark, any_limits):
+    draw = random.Random(3)
+    sizes = [int(draw.lognormvariate(4, 1)) for _ in range(30_000)]
+    rows = [(n, f"single {n}", size) for n, size in enumerate(sizes)]
+    rows += [(30_000 + n, f"copies {n % 40}", 1000) for n in range(40 * 12)]
+    expected = np.zeros(16, int)
+    for size in sorted(sizes + [12_000] * 40, reverse=True):
+        expected[expected.argmin()] += size
+    placed = assign_shards(frame(spark, rows, SIZED), 16, group="family", size="size").collect()
+    assert_valid(placed, lambda row: row.family)
+    assert loads(placed)[-1] - loads(placed)[0] <= 1
+    assert loads(placed) == sorted(expected)
+
+
 def test_tied_groups_are_dealt_evenly_and_written_in_slot_order(spark, tmp_path):
     docs = spark.range(400).toDF("doc_id")
     write_shards(
-        assign_shards(docs, 4, group="doc_id", size=F.lit(1), lane_groups=400),
+        assign_shards(docs, 4, group="doc_id", size=F.lit(1)),
         f"{tmp_path}/shards",
         60,
     )
