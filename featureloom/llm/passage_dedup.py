@@ -3,24 +3,31 @@
 Every run of a few consecutive sentences is hashed. The hashes are joined across the whole corpus,
 and all sentences of a run that is not the first of its kind are cut. Only hashes and places are
 grouped, after aggregation within each task, so a passage that most documents share is no burden.
+
+Long passages may begin and end inside sentences, so windows of words are compared too. There is
+one for every word, so they travel in stretches (``word_windows``). Single windows are compared only
+where different stretches share an anchor, as at the edges of a passage. That misses no repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.llm.rows import named, restore, row_key, shelve
-from featureloom.llm.sentences import RunRule, sentence_runs
-from featureloom.llm.spans import merge_spans, replace_spans
+from featureloom.llm.sentences import RunRule, Runs, sentence_runs, single_words
+from featureloom.llm.spans import merge_spans, replace_spans, with_substrings
 from featureloom.llm.text_arrays import GOLDEN, text_chunks
+from featureloom.llm.word_windows import stretches, word_windows
 from featureloom.plans.joins import lookup_join, salted_join
 from featureloom.plans.storage import materialize, store
 
 _LAST_TURN = 2**63 - 1
 
+_RUN_COLUMNS = "run bigint, row bigint, turn bigint, start int, end int"
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -29,7 +36,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Cut every repeated run of sentences from the texts, except where it comes first.
+    """Cut every repeated run of sentences or words from the texts, except where it comes first.
 
     First means in the document with the smallest integer id, and earliest within it. Null ids come
     last. Rows that tie on their id, repeated rows among them, do not cut each other. Runs are told
@@ -41,13 +48,18 @@ def remove_repeated_passages(
     """
     if rule.n_sentences < 1:
         raise ValueError(f"A run needs at least one sentence, got {rule}.")
+    if rule.passage_words < 1:
+        raise ValueError(f"A passage needs at least one word, got {rule}.")
     work = shelve(
         docs,
         row=row_key(id_column, text_column),
         turn=F.coalesce(named(id_column).cast("bigint"), F.lit(_LAST_TURN)),
         text=text_column,
     )
-    cuts = store(_cuts(materialize(_hashed_runs(work, rule), "runs")), "cuts")
+    texts = work.select("row", "turn", "text")
+    covered = _repeated_sentences(texts, rule).union(_repeated_words(texts, rule.passage_words))
+    merged = _spans_by_row(covered).select("row", merge_spans(F.col("spans")).alias("removed"))
+    cuts = store(merged, "cuts")
     return restore(
         lookup_join(work, cuts, ["row"]),
         docs,
@@ -56,38 +68,120 @@ def remove_repeated_passages(
     )
 
 
-def _hashed_runs(work: DataFrame, rule: RunRule) -> DataFrame:
+def _repeated_sentences(texts: DataFrame, rule: RunRule) -> DataFrame:
+    """The ``row``, ``start`` and ``end`` of the runs of sentences that came earlier."""
+    runs = materialize(_hashed_runs(texts, rule), "runs")
+    late = _with_first_turn(runs.where("NOT again"), "inner").where("turn > first")
+    return _places(late).union(_places(runs.where("again")))
+
+
+def _repeated_words(texts: DataFrame, n_words: int) -> DataFrame:
+    """Each ``row``, ``start`` and ``end`` that windows of words which came earlier cover."""
+    hashed = materialize(_hashed_stretches(texts, n_words), "stretches")
+    new = hashed.where("NOT again")
+    holders = new.groupBy("anchor").agg(F.count("*").alias("n"))
+    shared = materialize(_with_anchor_in(new, holders.where("n > 1")), "shared")
+    is_late = F.coalesce(F.col("turn") > F.col("first"), F.lit(False))
+    judged = materialize(_with_first_turn(shared, "left").withColumn("late", is_late), "judged")
+
+    # A late stretch is cut whole, and the first of its kind stands in for all its windows.
+    early = judged.where("NOT late")
+    differ = (F.min("run") < F.max("run")).alias("differ")
+    kinds = early.groupBy("anchor").agg(F.count("*").alias("n"), differ)
+    edges = _with_anchor_in(early, kinds.where("differ"))
+    windows = materialize(_hashed_windows(_excerpts(texts, edges), n_words), "windows")
+    late = _with_first_turn(windows, "inner").where("turn > first")
+    return _places(late).union(_places(judged.where("late"))).union(_places(hashed.where("again")))
+
+
+def _hashed_runs(texts: DataFrame, rule: RunRule) -> DataFrame:
     """One row for each ``run``; ``again`` says that its own text had it earlier."""
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             runs = sentence_runs(chunk["text"], rule)
-            in_own_text = runs.hashes + runs.text.view(np.uint64) * GOLDEN
-            again = np.ones(len(in_own_text), bool)
-            again[np.unique(in_own_text, return_index=True)[1]] = False
-            yield pa.record_batch(
-                {
-                    "run": runs.hashes.view(np.int64),
-                    "row": chunk["row"].take(runs.text),
-                    "turn": chunk["turn"].take(runs.text),
-                    "start": runs.starts.astype(np.int32),
-                    "end": runs.ends.astype(np.int32),
-                    "again": again,
-                }
-            )
-
-    columns = "run bigint, row bigint, turn bigint, start int, end int, again boolean"
-    return work.select("row", "turn", "text").mapInArrow(hash_runs, columns)
-
-
-def _cuts(runs: DataFrame) -> DataFrame:
-    """The stretches to be ``removed`` from each ``row`` that has any."""
-    new = runs.where("NOT again")
-    holders = new.groupBy("run").agg(F.min("turn").alias("first"), F.count("*").alias("n"))
+            yield _as_batch(chunk, runs, again=_is_again(runs))
+
+    return texts.mapInArrow(hash_runs, f"{_RUN_COLUMNS}, again boolean")
+
+
+def _hashed_stretches(texts: DataFrame, n_words: int) -> DataFrame:
+    """Every stretch with its ``anchor`` and, marked ``again``, what a text repeats of itself."""
+
+    def hash_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            windows, anchors = word_windows(single_words(chunk["text"]), n_words)
+            anchored, anchors = stretches(windows, anchors.view(np.int64))
+            yield _as_batch(chunk, anchored, anchor=anchors, again=np.zeros(len(anchors), bool))
+            own, again = stretches(windows, _is_again(windows))
+            no_anchors = np.zeros(len(again), np.int64)
+            yield _as_batch(chunk, own, anchor=no_anchors, again=again).filter(again)
+
+    return texts.mapInArrow(hash_stretches, f"{_RUN_COLUMNS}, anchor bigint, again boolean")
+
+
+def _hashed_windows(excerpts: DataFrame, n_words: int) -> DataFrame:
+    """One row for each window of the excerpts, with its place in the whole text."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            windows, _ = word_windows(single_words(chunk["text"]), n_words)
+            origin = chunk["origin"].to_numpy()[windows.text]
+            placed = windows._replace(starts=windows.starts + origin, ends=windows.ends + origin)
+            yield _as_batch(chunk, placed)
+
+    return excerpts.mapInArrow(hash_windows, _RUN_COLUMNS)
+
+
+def _excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The ``text`` at each of ``places``, which begins at ``origin`` in that of its ``row``."""
+
+    def cut_out(between: Callable[[Column, Column], Column]) -> Column:
+        return F.transform("spans", lambda at: F.struct(at.start, between(at.start, at.end)))
+
+    wanted = lookup_join(texts, store(_spans_by_row(places), "excerpts"), ["row"], "inner")
+    parts = F.inline(with_substrings(F.col("text"), cut_out)).alias("origin", "text")
+    return wanted.select("row", "turn", parts)
+
+
+def _with_first_turn(runs: DataFrame, how: str) -> DataFrame:
+    """Join the ``first`` turn of each ``run`` that occurs more than once."""
+    holders = runs.groupBy("run").agg(F.min("turn").alias("first"), F.count("*").alias("n"))
     repeated = store(holders.where("n > 1"), "repeats")
     firsts = repeated.narrowed(repeated.df.drop("n"))
     # Repeated runs are a fixed share of any corpus, so their table is never worth broadcasting.
-    late = salted_join(new, firsts, ["run"], "inner", row_counts=repeated.df).where("turn > first")
-    covered = late.drop("first").unionByName(runs.where("again"))
-    by_row = covered.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("covered"))
-    return by_row.select("row", merge_spans(F.col("covered")).alias("removed"))
+    return salted_join(runs, firsts, ["run"], how, row_counts=repeated.df)
+
+
+def _with_anchor_in(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """The rows whose ``anchor`` is listed in ``counts``, beside its number of rows ``n``."""
+    listed = store(counts, "anchors")
+    return salted_join(rows, listed, ["anchor"], "semi", row_counts=listed.df)
+
+
+def _places(runs: DataFrame) -> DataFrame:
+    return runs.select("row", "start", "end")
+
+
+def _spans_by_row(places: DataFrame) -> DataFrame:
+    return places.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def _is_again(runs: Runs) -> np.ndarray:
+    in_own_text = runs.hashes + runs.text.view(np.uint64) * GOLDEN
+    again = np.ones(len(in_own_text), bool)
+    again[np.unique(in_own_text, return_index=True)[1]] = False
+    return again
+
+
+def _as_batch(chunk: pa.RecordBatch, runs: Runs, **more: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "run": runs.hashes.view(np.int64),
+            "row": chunk["row"].take(runs.text),
+            "turn": chunk["turn"].take(runs.text),
+            "start": runs.starts.astype(np.int32),
+            "end": runs.ends.astype(np.int32),
+            **more,
+        }
+    )

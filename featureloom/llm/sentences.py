@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from featureloom.llm.text_arrays import (
     GOLDEN,
+    Words,
     find_words,
     hash_ranges,
     is_not_blank,
@@ -30,13 +31,15 @@ class RunRule(NamedTuple):
     A run needs ``n_sentences``, and ``min_bytes`` besides white space, because tiny sentences
     repeat by chance. With ``long_bytes`` it may have fewer sentences. A sentence of more than
     ``max_words`` counts as clauses, which end after the same words wherever they stand, so that
-    passages without punctuation are found too.
+    passages without punctuation are found too. Any ``passage_words`` consecutive words are a run
+    as well, wherever their sentences begin and end.
     """
 
     n_sentences: int = 3
     min_bytes: int = 100
     long_bytes: int = 160
     max_words: int = 40
+    passage_words: int = 50
 
 
 class Runs(NamedTuple):
@@ -81,15 +84,27 @@ def sentence_runs(texts: pa.Array, rule: RunRule) -> Runs:
     return Runs(sentences.text[first], hashes, sentences.starts[first], sentences.ends[last])
 
 
-def _sentences(texts: pa.Array, max_words: int) -> tuple[Runs, np.ndarray]:
-    """Every sentence as a run of its own, and its number of bytes besides white space."""
+def single_words(texts: pa.Array) -> Runs:
+    """Every word as a run of its own."""
     data, offsets = joined_bytes(texts)
+    words, _ = _words(data, offsets)
+    return _located(data, offsets, words.starts, hash_ranges(data, words.starts, words.ends))
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words, and the places of the full-width stops, which part words as white space does."""
     leads = np.flatnonzero(data[:-2] >= 0xE0)
     triples = data[leads[:, None] + np.arange(3)]
     wide_stops = leads[(triples[:, None] == _WIDE_STOPS).all(2).any(1)]
     in_word = is_not_blank(data)
     in_word[wide_stops[:, None] + np.arange(3)] = False
-    words = find_words(in_word, offsets)
+    return find_words(in_word, offsets), wide_stops
+
+
+def _sentences(texts: pa.Array, max_words: int) -> tuple[Runs, np.ndarray]:
+    """Every sentence as a run of its own, and its number of bytes besides white space."""
+    data, offsets = joined_bytes(texts)
+    words, wide_stops = _words(data, offsets)
 
     final, before_final = data[words.ends - 1], data[words.ends - 2]
     closes = _STOPS[final] | _CLOSERS[final] & _STOPS[before_final]
@@ -104,7 +119,13 @@ def _sentences(texts: pa.Array, max_words: int) -> tuple[Runs, np.ndarray]:
 
     place = (np.arange(len(closes)) - np.repeat(first_word, n_words)).view(np.uint64)
     placed = mix(hash_ranges(data, words.starts, words.ends) + place * GOLDEN)
-    starts = words.starts[first_word]
+    hashes = np.add.reduceat(placed, first_word)
+    sentences = _located(data, offsets, words.starts[first_word], hashes)
+    return sentences, np.add.reduceat(words.ends - words.starts, first_word)
+
+
+def _located(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> Runs:
+    """The runs that reach from each of the bytes ``starts`` to the next, or to their text's end."""
     text = offsets.searchsorted(starts, "right") - 1
     ends = np.minimum(np.append(starts, len(data))[1:], offsets[text + 1] - 1)
 
@@ -112,5 +133,4 @@ def _sentences(texts: pa.Array, max_words: int) -> tuple[Runs, np.ndarray]:
     origin, starts, ends = (
         at - continuations.searchsorted(at) for at in (offsets[text], starts, ends)
     )
-    sentences = Runs(text, np.add.reduceat(placed, first_word), starts - origin, ends - origin)
-    return sentences, np.add.reduceat(words.ends - words.starts, first_word)
+    return Runs(text, hashes, starts - origin, ends - origin)

@@ -53,11 +53,19 @@ def runs(text, rule):
     return [(tuple(sentences[i:j]), starts[i], starts[j]) for i, j in sorted(found - {None})]
 
 
+def windows(text, rule):
+    """The words, start and end of each window of words."""
+    matches = [match for own in clauses(text, rule) for match in own]
+    found, n = [match[1] for match in matches], rule.passage_words
+    starts = [*(match.start() for match in matches), len(text)]
+    return [(tuple(found[i : i + n]), starts[i], starts[i + n]) for i in range(len(found) - n + 1)]
+
+
 def read_in_order(rows, rule):
     seen, cleaned = set(), []
     for doc_id, text in sorted(rows):
         cut = set()
-        for run, start, end in runs(text, rule):
+        for run, start, end in runs(text, rule) + windows(text, rule):
             cut.update(range(start, end) if run in seen else ())
             seen.add(run)
         cleaned.append((doc_id, "".join(c for place, c in enumerate(text) if place not in cut)))
@@ -106,6 +114,36 @@ def test_a_passage_inside_texts_without_any_punctuation(spark):
     assert first.text == rows[0][1] and lost <= set(passage) and len(lost) > 35
 
 
+def test_punctuated_passages_that_begin_and_end_inside_sentences(spark, any_limits):
+    rows, expected = [], []
+    for n_words in range(51, 61):
+        passage = words(f"passage {n_words}", n_words)
+        for place in (17, 25, 33):
+            passage[place] += "."
+        for copy in range(4):
+            doc_id = 4 * n_words + copy
+            before = [prose(f"é {doc_id}", 4), "é😀", *words(f"before {doc_id}", 5)]
+            after = [*words(f"after {doc_id}", 5), prose(doc_id, 4)]
+            planted = passage if copy < 3 else words(f"clean {doc_id}", n_words)
+            rows.append((doc_id, " ".join(before + planted + after)))
+            expected.append((doc_id, " ".join(before + after)) if copy in (1, 2) else rows[-1])
+    cleaned = remove_repeated_passages(frame(spark, rows)).select("doc_id", "text")
+    pairs = zip(sorted(cleaned.collect()), expected, strict=True)
+    assert [row.doc_id for row, due in pairs if row != due] == []
+
+
+def test_every_repeated_window_is_cut_and_nothing_else(spark):
+    draw, source, rows = random.Random(2), words("source", 1500), [(-1, "la " * 52)]
+    for doc_id in range(80):
+        starts = draw.choices(range(len(source)), k=3)
+        pieces = (" ".join(source[start : start + draw.randint(45, 70)]) for start in starts)
+        rows.append((doc_id, " ".join(pieces)))
+    rows += [(100 + doc_id, text) for doc_id, text in rows[:5]]
+    rule = RunRule(long_bytes=10**6, min_bytes=10**6)
+    cleaned = remove_repeated_passages(frame(spark, rows), rule).select("doc_id", "text")
+    assert sorted(cleaned.collect()) == read_in_order(rows, rule)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(frame(spark, [])).collect() == []
 
