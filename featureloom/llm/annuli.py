@@ -10,6 +10,12 @@ from featureloom.llm.vector_arrays import as_matrix, inner_products
 
 NO_SCORE = -(2**63)
 
+# Scores beyond 64 bits are held at this magnitude, which still ranks them against all others.
+OVERFLOW = 2**63 - 1
+
+# No bound is lower, so that even as a double it stays apart from ``NO_SCORE``.
+_LOWEST_BOUND = -(2.0**62)
+
 _ROWS_PER_ANNULUS = 256
 
 
@@ -26,7 +32,8 @@ def score_bound[T](
     gap = greatest(greatest(distance - far, near - distance), distance * 0)
     squares = norm * norm + longest * longest
     slack = 1e-6 * (squares + distance * distance + far * far)
-    return least((squares - gap * gap) / 2 + slack, norm * longest * (1 + 1e-12))
+    bound = least((squares - gap * gap) / 2 + slack, norm * longest * (1 + 1e-12))
+    return greatest(bound, distance * 0 + _LOWEST_BOUND)
 
 
 def search_page(page: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -53,7 +60,7 @@ def search_page(page: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         due = (first <= turns) & (turns < last) & (bounds >= needed[:, None]) & ~loses_tie
         for annulus in np.flatnonzero(due.any(0)):
             who, rows = np.flatnonzero(due[:, annulus]), slice(starts[annulus], ends[annulus])
-            scores = inner_products(probes[who], vectors[rows]).astype(np.int64)
+            scores = _scores(probes[who], vectors[rows])
             scores[own_ids[who, None] == ids[rows]] = NO_SCORE
             gains = scores.max(1) >= needed[who]
             who = who[gains]
@@ -72,6 +79,18 @@ def search_page(page: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     )
 
 
+def _scores(probes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products up to ``OVERFLOW``. Pairs that might wrap use unbounded integers."""
+    scores = inner_products(probes, vectors).astype(np.int64)
+    if probes.dtype == np.int64:
+        may_wrap = np.outer(*(np.linalg.norm(side, axis=1) for side in (probes, vectors))) > 2.0**62
+        for probe in np.flatnonzero(may_wrap.any(1)):
+            rows = may_wrap[probe]
+            exact = inner_products(probes[[probe]].astype(object), vectors[rows].astype(object))
+            scores[probe, rows] = exact[0].clip(-OVERFLOW, OVERFLOW)
+    return scores
+
+
 def _annuli(page: pa.Table, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The first row of each annulus of a sorted page, and each query's bound for each annulus."""
     pivots, distances, norms = (page[name].to_numpy() for name in ("pivot", "distance", "norm"))

@@ -18,28 +18,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from featureloom.functions.names import ColumnOrName
-from featureloom.llm.annuli import NO_SCORE, score_bound, search_page
+from featureloom.llm.annuli import NO_SCORE, OVERFLOW, score_bound, search_page
 from featureloom.llm.rows import lowest_draws, named, uniform_draw
-from featureloom.llm.vector_arrays import as_matrix, inner_products
+from featureloom.llm.vector_arrays import as_matrix, inner_products, is_finite_vector
 from featureloom.operators.storable import Storable
 from featureloom.plans.joins import lookup_join, pair_join
 from featureloom.plans.ordering import top_k
 from featureloom.plans.storage import SizedTable, materialize, store
 
-# The product of two vectors that are shorter than this fits a 64-bit integer.
-_LONGEST_NORM = 3e9
-
 _LLOYD_STEPS = 8
 
 
 def quantize(vector: ColumnOrName, scale: float) -> Column:
-    """Each component times ``scale``, rounded down; null where that is no 64-bit integer."""
+    """Each component times ``scale``, rounded down; null for a vector that is not finite.
+
+    It is an error if a component of a finite vector then exceeds 64 bits.
+    """
 
     def whole(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        problem = F.format_string("The component %s does not fit 64 bits when quantized.", value)
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(problem))
 
-    return F.transform(named(vector), whole)
+    return F.when(is_finite_vector(named(vector)), F.transform(named(vector), whole))
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,8 @@ class PivotIndex(Storable):
     """The pivots, all rows with their page and key, and the range of keys that each page holds.
 
     Ids are integers and vectors are arrays of integers; see ``quantize``. A row takes no part,
-    neither in the index nor as a query, if its id or vector is null, or the vector holds a null or
-    has a norm of three billion or more. A shorter vector continues with zeros.
+    neither in the index nor as a query, if its id or vector is null, or the vector holds a null.
+    A shorter vector continues with zeros.
     """
 
     pivots: np.ndarray
@@ -106,6 +107,8 @@ class PivotIndex(Storable):
         Rows with the query's own id are no candidates. A repeated candidate is listed as often as
         it occurs; a repeated query is answered once. There may be any number of queries: a task
         searches one page for about ``block_queries`` of them.
+
+        Vectors may have any norm. It is an error only if a score to be returned exceeds 64 bits.
         """
         if k < 1:
             raise ValueError(f"At least one neighbour must be asked for, got {k}.")
@@ -132,7 +135,9 @@ class PivotIndex(Storable):
         farther = self._visit(materialize(visits, "visits"), asked, k, block_queries)
 
         best = top_k(nearby.union(farther), ["query"], [F.desc("score"), "id"], k, "rank")
-        return best.select("query_id", "rank", "id", "score")
+        problem = F.format_string("The score of %d and %d does not fit 64 bits.", "query_id", "id")
+        score = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(F.raise_error(problem))
+        return best.select("query_id", "rank", "id", score.alias("score"))
 
     def _visit(self, visits: DataFrame, asked: DataFrame, k: int, block_queries: int) -> DataFrame:
         """Search each ``page`` for its queries, in as many blocks as their number calls for."""
@@ -188,8 +193,7 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
             norms = np.linalg.norm(vectors, axis=1)
             offsets = np.arange(len(batch) + 1) * len(pivots)
             distances = pa.ListArray.from_arrays(offsets, _distances(vectors, pivots).ravel())
-            measured = batch.append_column("norm", norms).append_column("distances", distances)
-            yield measured.filter(norms < _LONGEST_NORM)
+            yield batch.append_column("norm", norms).append_column("distances", distances)
 
     return rows.mapInArrow(
         measure, "id long, vector array<long>, norm double, distances array<double>"

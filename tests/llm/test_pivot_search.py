@@ -5,6 +5,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from featureloom.llm.pivot_search import PivotIndex, quantize
 from featureloom.llm.queries import nearest_embeddings
@@ -56,6 +57,28 @@ def test_scores_too_large_for_doubles_are_exact(spark):
     assert bag(search(spark, rows, rows[:3], 3)) == bag(by_brute_force(rows, rows[:3], 3))
 
 
+def test_very_long_vectors_are_candidates_and_queries(spark):
+    rows = list(enumerate(np.random.default_rng(4).standard_normal((60, 3)).tolist()))
+    rows += [(60, [2e7, 0.0, 0.0]), (61, [0.0, 1e12, 1e12]), (62, [1.0, 1e12, -1e12])]
+    found = search(spark, rows, rows, 5, n_pivots=4, page_rows=20)
+    assert bag(found) == bag(by_brute_force(rows, rows, 5))
+
+
+def test_only_a_returned_score_must_fit_64_bits(spark):
+    rows = [(0, [1e12]), (1, [-1e12]), (2, [1.0])]
+    assert bag(search(spark, rows, rows[:1], 1)) == bag(by_brute_force(rows, rows[:1], 1))
+    for queries, k in ((rows[:1], 2), ([(3, [1e12])], 1)):
+        with pytest.raises(PySparkException, match="does not fit 64 bits"):
+            search(spark, rows, queries, k, page_rows=1)
+
+
+def test_a_finite_vector_that_cannot_be_quantized_is_an_error(spark):
+    rows = [(0, [1.0]), (1, [2.0]), (2, [1e30, math.nan]), (None, [1e30])]
+    assert bag(search(spark, rows, rows, 1)) == bag(by_brute_force(rows, rows, 1))
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        search(spark, [*rows, (3, [1e30])], rows, 1)
+
+
 def test_clustered_vectors_are_mostly_never_compared(spark, monkeypatch):
     random = np.random.default_rng(2)
     points = random.standard_normal((20, 16)).repeat(250, 0) + random.normal(0, 0.05, (5000, 16))
