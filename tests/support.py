@@ -3,7 +3,8 @@
 import io
 import math
 import re
-from contextlib import contextmanager, redirect_stdout
+import threading
+from contextlib import contextmanager, redirect_stdout, suppress
 from pathlib import Path
 
 import duckdb
@@ -79,6 +80,34 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def with_shuffled_bytes(spark, compute):
+    """What ``compute`` returns, and the bytes of the shuffle files that appear while it runs."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+    sizes, finished = {}, threading.Event()
+
+    def look():
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    def watch():
+        # Spark removes the files of earlier steps whenever it collects garbage.
+        while not finished.wait(0.3):
+            look()
+
+    look()
+    before, watcher = sum(sizes.values()), threading.Thread(target=watch)
+    watcher.start()
+    try:
+        result = compute()
+    finally:
+        finished.set()
+        watcher.join()
+    look()
+    return result, sum(sizes.values()) - before
+
+
 def _sort_key(row):
     """Order by the exact columns first, so that rounding in the doubles cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
